@@ -1,0 +1,250 @@
+"""Says which rules of an XSD a record breaks.
+
+Spark's validator only tells valid from invalid. Here the XSD becomes a constant list of rules and
+a record becomes a list of its nodes; Spark expressions then check each node against its rule.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import xml.etree.ElementTree as ET
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from regmill.functions.values import failed_checks
+from regmill.functions.xml import each_value
+from regmill.functions.xml_trees import own_text
+from regmill.schemas.lexical import LEXICAL_FORMS, XML_SPACE
+from regmill.schemas.paths import ATTRIBUTE_PREFIX
+from regmill.schemas.xsd import Declaration, SimpleType, parse_xsd
+
+# Each kind of violation, with the words that follow the path in a readable reason.
+EXPLANATIONS = {
+    "unknown": "is not allowed here",
+    "missing": "is required but missing",
+    "choice": "must hold exactly one of its alternatives",
+    "type": "is not a value of its type",
+    "pattern": "does not match its pattern",
+    "enumeration": "is not one of the allowed codes",
+    "length": "is too short or too long",
+    "digits": "has too many digits",
+    "range": "is out of range",
+    "order": "is out of order or repeated",
+    "text": "must not hold text",
+}
+LAYOUT_VIOLATIONS = ("order", "text")
+
+_NODES = "array<struct<path string, rule_no int, text string, members array<string>>>"
+_RULES = """array<struct<
+    members array<string>, required array<string>, repeatable array<string>,
+    choices array<struct<branches array<string>, required boolean>>,
+    base string, patterns array<string>, enumeration array<string>,
+    min_length int, max_length int, total_digits int, fraction_digits int,
+    bounds array<struct<value string, side int, inclusive boolean>>
+>>"""
+_BOUNDS = {
+    "minInclusive": (-1, True),
+    "minExclusive": (-1, False),
+    "maxInclusive": (1, True),
+    "maxExclusive": (1, False),
+}
+
+
+def xsd_violations(xml: Column, xsd: str) -> Column:
+    """Every violation in well-formed XML text, as a list of (path, violation, value) structs."""
+    rule_numbers: dict[str, int] = {}
+    rule_of_path = {
+        path: rule_numbers.setdefault(_rule_json(declaration), len(rule_numbers))
+        for path, declaration in _declarations(xsd)
+        if not declaration.is_open
+    }
+    rules = F.from_json(F.lit(f"[{','.join(rule_numbers)}]"), _RULES)
+
+    def check(node: Column) -> Column:
+        rule = F.get(rules, node.rule_no)
+        return F.concat(_structure_violations(node, rule), _value_violations(node, rule))
+
+    def declared_nodes(text: str) -> list[tuple]:
+        return _nodes(text, rule_of_path)
+
+    return F.flatten(F.transform(each_value(declared_nodes, _NODES, xml), check))
+
+
+def explain_violations(violations: Column) -> Column:
+    """One readable line for a list of violations; '' if it is empty."""
+    wording = F.create_map(*(F.lit(part) for item in EXPLANATIONS.items() for part in item))
+
+    def sentence(found: Column) -> Column:
+        value = F.concat(F.lit("('"), found.value, F.lit("')"))
+        return F.concat_ws(" ", found.path, value, F.try_element_at(wording, found.violation))
+
+    return F.array_join(F.array_distinct(F.transform(violations, sentence)), "; ")
+
+
+def _declarations(xsd: str) -> list[tuple[str, Declaration]]:
+    """All declarations by path. The document itself has the empty path and holds the root."""
+    root = parse_xsd(xsd)
+    return [("", Declaration("", members=(root,))), *root.walk()]
+
+
+def _nodes(text: str, rule_of_path: dict[str, int]) -> list[tuple]:
+    """The declared elements and attributes of a document; nothing below unknown ones."""
+    document = ET.Element("")
+    try:
+        document.append(ET.fromstring(text))
+    except ET.ParseError:
+        return []
+    nodes, pending = [], [("", document)]
+    while pending:
+        path, element = pending.pop()
+        if path not in rule_of_path:
+            continue
+        members = [child.tag for child in element]
+        prefix = f"{path}." if path else ""
+        pending += [(prefix + child.tag, child) for child in reversed(element)]
+        for name, value in element.items():
+            members.append(ATTRIBUTE_PREFIX + name)
+            if (attribute := prefix + members[-1]) in rule_of_path:
+                nodes.append((attribute, rule_of_path[attribute], value, []))
+        nodes.append((path, rule_of_path[path], own_text(element), members))
+    return nodes
+
+
+def _rule_json(declaration: Declaration) -> str:
+    members = declaration.members
+    rule = {
+        "members": [member.name for member in members],
+        "required": [member.name for member in members if member.required],
+        "repeatable": [member.name for member in members if member.repeats],
+        "choices": [vars(choice) for choice in declaration.choices],
+    }
+    return json.dumps(rule | (_value_rule(declaration.text) if declaration.text else {}))
+
+
+def _value_rule(text: SimpleType) -> dict[str, object]:
+    def number(*names: str) -> int | None:
+        return next((int(text.facets[name]) for name in names if name in text.facets), None)
+
+    return {
+        "base": text.base,
+        "patterns": [_java_pattern(pattern) for pattern in text.patterns],
+        "enumeration": text.enumeration,
+        "min_length": number("length", "minLength"),
+        "max_length": number("length", "maxLength"),
+        "total_digits": number("totalDigits"),
+        "fraction_digits": number("fractionDigits"),
+        "bounds": [
+            {"value": text.facets[facet], "side": side, "inclusive": inclusive}
+            for facet, (side, inclusive) in _BOUNDS.items()
+            if facet in text.facets
+        ],
+    }
+
+
+def _java_pattern(pattern: str) -> str:
+    """An XSD pattern covers the whole value, and knows ^ and $ only as plain characters."""
+    escaped = re.sub(
+        r"\\.|\[(?:\\.|[^\]])*\]|([$^])",
+        lambda match: f"\\{match[1]}" if match[1] else match[0],
+        pattern,
+    )
+    return _whole(escaped)
+
+
+def _whole(pattern: str) -> str:
+    return rf"\A(?:{pattern})\z"
+
+
+def _finding(path: Column, violation: Column, value: Column | None = None) -> Column:
+    value = F.lit(None).cast("string") if value is None else value
+    return F.struct(path.alias("path"), violation.alias("violation"), value.alias("value"))
+
+
+def _structure_violations(node: Column, rule: Column) -> Column:
+    """Violations that are reported at the path of one of the node's members."""
+
+    def is_out_of_place(member: Column, place: Column) -> Column:
+        here = F.array_position(rule.members, member)
+        before = F.array_position(rule.members, F.get(node.members, place - 1))
+        repeated = (here == before) & ~F.array_contains(rule.repeatable, member)
+        return (here > 0) & ~member.startswith(ATTRIBUTE_PREFIX) & ((here < before) | repeated)
+
+    def report(members: Column, violation: str) -> Column:
+        parent = F.when(node.path != "", node.path)
+        return F.transform(
+            members, lambda member: _finding(F.concat_ws(".", parent, member), F.lit(violation))
+        )
+
+    def not_among(names: Column, others: Column) -> Column:
+        return F.filter(names, lambda name: ~F.array_contains(others, name))
+
+    return F.concat(
+        report(not_among(node.members, rule.members), "unknown"),
+        report(not_among(rule.required, node.members), "missing"),
+        report(F.filter(node.members, is_out_of_place), "order"),
+    )
+
+
+def _value_violations(node: Column, rule: Column) -> Column:
+    """Violations that are reported at the node's own path."""
+
+    def is_broken(choice: Column) -> Column:
+        taken = F.size(F.filter(choice.branches, lambda name: F.array_contains(node.members, name)))
+        return (taken > 1) | (choice.required & (taken == 0))
+
+    trimmed = F.trim(node.text, F.lit(XML_SPACE))
+    of_container = {"choice": F.exists(rule.choices, is_broken), "text": trimmed != ""}
+    violations = (
+        F.when(rule.base.isNull(), failed_checks(of_container))
+        .when(rule.base == "string", failed_checks(_text_facets(node.text, rule)))
+        .when(~_is_of_type(trimmed, rule.base), F.array(F.lit("type")))
+        .otherwise(failed_checks(_text_facets(trimmed, rule) | _number_facets(trimmed, rule)))
+    )
+    value = F.when(rule.base.isNotNull(), node.text)
+    return F.transform(violations, lambda violation: _finding(node.path, violation, value))
+
+
+def _is_of_type(value: Column, base: Column) -> Column:
+    verdict = F.lit(True)
+    for name, form in LEXICAL_FORMS.items():
+        is_spelt_right = value.rlike(_whole(form))
+        if name in ("int", "long"):
+            is_spelt_right &= value.try_cast(name).isNotNull()
+        verdict = F.when(base == name, is_spelt_right).otherwise(verdict)
+    return verdict
+
+
+def _text_facets(value: Column, rule: Column) -> dict[str, Column]:
+    length = F.length(value)
+    return {
+        "pattern": F.exists(rule.patterns, lambda pattern: ~F.regexp_like(value, pattern)),
+        "enumeration": ~F.array_contains(rule.enumeration, value),
+        "length": (rule.min_length > length) | (rule.max_length < length),
+    }
+
+
+def _number_facets(value: Column, rule: Column) -> dict[str, Column]:
+    """Leading zeros and trailing fraction zeros do not count as digits."""
+    whole = F.length(F.regexp_extract(value, r"^[+-]?0*(\d*)", 1))
+    fraction = F.length(F.regexp_extract(value, r"\.(\d*[1-9])", 1))
+
+    def is_beyond(bound: Column) -> Column:
+        order = _compare(value, bound.value)
+        return (order == bound.side) | ((order == 0) & ~bound.inclusive)
+
+    return {
+        "digits": (rule.total_digits < whole + fraction) | (rule.fraction_digits < fraction),
+        "range": F.exists(rule.bounds, is_beyond),
+    }
+
+
+def _compare(left: Column, right: Column) -> Column:
+    """-1, 0 or 1 for numbers of any size: doubles decide, and decimals break their ties."""
+
+    def order(data_type: str) -> Column:
+        first, second = left.try_cast(data_type), right.try_cast(data_type)
+        return F.when(first < second, -1).when(first > second, 1)
+
+    return F.coalesce(order("double"), order("decimal(38,19)"), order("timestamp"), F.lit(0))
