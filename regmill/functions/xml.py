@@ -49,7 +49,7 @@ def local_names(xml: Column) -> Column:
     """`xml` without prefixes and namespace declarations. Text and values stay as they are."""
     xml = F.ltrim(xml, F.lit("\ufeff"))
     stripped = F.regexp_replace(xml, f"(?s)({_VERBATIM})|{_DECLARATION}|{_PREFIX}", "$1")
-    return F.when(xml.contains("xmlns") | xml.rlike("<[^<>:]*+:"), stripped).otherwise(xml)
+    return F.when(xml.contains("xmlns") | xml.rlike(":[^0-9 ]"), stripped).otherwise(xml)
 
 
 def xml_fault(xml: Column) -> Column:
@@ -70,6 +70,11 @@ def share_xsd(spark: SparkSession, xsd: str) -> str:
     return Scratch.new(spark, "xsd").write_text("row.xsd", xsd)
 
 
+def read_xml(xml: Column, schema: StructType) -> Column:
+    """A struct of `schema`, from text that is known to fit it."""
+    return F.from_xml(xml, schema, _READ_OPTIONS)
+
+
 def parse_xml(xml: Column, schema: StructType, xsd_uri: str | None = None) -> Column:
     """A struct of `schema` plus CORRUPT_FIELD, which is set if the text is invalid or untypable."""
     fields = [field for field in schema.fields if field.name != CORRUPT_FIELD]
@@ -79,7 +84,7 @@ def parse_xml(xml: Column, schema: StructType, xsd_uri: str | None = None) -> Co
 
 def is_parsed(parsed: Column) -> Column:
     """Whether a result of `parse_xml` holds a sound value."""
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+    return parsed[CORRUPT_FIELD].isNull() & parsed.isNotNull()
 
 
 def parsed_value(parsed: Column) -> Column:
@@ -103,9 +108,9 @@ def fit_to_schema(xml: Column, schema: StructType) -> Column:
     def fit(text: str) -> tuple[bool, str | None, str | None]:
         try:
             root, misfits = ET.fromstring(text), Misfits()
-        except ET.ParseError:
+            conform(root, shape, misfits)
+        except (ET.ParseError, RecursionError):
             return False, None, None
-        conform(root, shape, misfits)
         rescued = {path: "\n".join(found) for path, found in misfits.unknown.items()}
         return (
             not misfits.has_mistyped,

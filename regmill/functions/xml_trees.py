@@ -96,7 +96,7 @@ def content(element: ET.Element) -> str:
 
 def own_text(element: ET.Element) -> str:
     """The text that stands directly in an element, as written."""
-    return (element.text or "") + "".join(child.tail or "" for child in element)
+    return (element.text or "") + "".join([child.tail for child in element if child.tail])
 
 
 def _open_limits(data_type: T.DataType) -> tuple[Decimal, Decimal] | None:

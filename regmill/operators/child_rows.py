@@ -7,8 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from regmill.operators.mapping import sql_text
-from regmill.schemas.paths import has_path, path_sql
+from regmill.schemas.paths import has_path, path_sql, sql_text
 
 
 @dataclass(frozen=True)

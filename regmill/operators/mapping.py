@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from regmill.schemas.paths import has_path, path_sql
+from regmill.schemas.paths import has_path, path_sql, presence_sql, sql_text
 from regmill.sources.tables import collect_settings
 
 RULE_KINDS = ("value", "present", "size", "tag", "shape", "none")
@@ -44,9 +44,9 @@ class Field:
         found = {path: path_sql(root, path) for path in self.paths if has_path(schema, path)}
         sources = list(found.values())
         if self.kind == "present":
-            return f"({sources[0]} IS NOT NULL)" if sources else "false"
+            return presence_sql(root, self.paths[0], schema) if sources else "false"
         if self.kind == "tag":
-            return self._tag_sql(found)
+            return self._tag_sql(root, schema)
         if self.kind == "none" or not sources:
             return f"CAST(NULL AS {self.spark_type})"
         if self.kind == "size":
@@ -55,11 +55,11 @@ class Field:
             return self._shape_sql(root, found)
         return sources[0] if len(sources) == 1 else f"coalesce({', '.join(sources)})"
 
-    def _tag_sql(self, found: dict[str, str]) -> str:
+    def _tag_sql(self, root: str, schema: StructType) -> str:
         branches = [
-            f"WHEN {found[path]} IS NOT NULL THEN {sql_text(label)}"
+            f"WHEN {presence_sql(root, path, schema)} THEN {sql_text(label)}"
             for path, label in zip(self.paths, self.labels)
-            if path in found
+            if has_path(schema, path)
         ]
         has_fallback = len(self.labels) > len(self.paths)
         fallback = sql_text(self.labels[-1]) if has_fallback else "CAST(NULL AS string)"
@@ -79,11 +79,6 @@ def value(name: str, *paths: str) -> Field:
     return Field(name, paths)
 
 
-def sql_text(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 class Mapping:
     """The flat columns that can be taken from the struct column `root`."""
 
@@ -110,12 +105,6 @@ class Mapping:
         )
         return rows.selectExpr(*(f"{source} AS `{name}`" for source, name in zip(sources, names)))
 
-    def source_paths(self, names: Sequence[str]) -> list[str]:
-        """The nested paths that `select` reads for `names`."""
-        paths = [name for name in names if name not in self.fields]
-        mapped = (self.fields[name] for name in names if name in self.fields)
-        return paths + [f"{self.root}.{path}" for field in mapped for path in field.paths]
-
 
 class FieldMap:
     """The column dictionary of the wide silver tables, read from a configuration table."""

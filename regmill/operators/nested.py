@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regmill.functions.xml import parse_xml, parsed_value
-from regmill.operators.mapping import sql_text
 from regmill.operators.xml_records import with_document
-from regmill.schemas.paths import find_leaves, leaves, path_sql
+from regmill.schemas.paths import find_leaves, leaves, path_sql, sql_text
 
 
 def values_sql(root: str, paths: Sequence[str]) -> str:

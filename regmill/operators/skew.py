@@ -36,10 +36,13 @@ class HotKeys:
     salts: int = 1
 
     @staticmethod
-    def find(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the keys, reading no other column. Input too small to matter is not read."""
+    def find(rows: DataFrame, keys: Sequence[str], is_stored: bool = True) -> HotKeys:
+        """Count the keys, reading no other column.
+
+        If all rows come from files (`is_stored`) that are too small to matter, nothing is read.
+        """
         limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-        if _is_stored_in_less_than(rows, limit * _STORED_BYTES_PER_ROW):
+        if is_stored and _is_stored_in_less_than(rows, limit * _STORED_BYTES_PER_ROW):
             return HotKeys(tuple(keys))
         sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
         hot = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(MAX_HOT_KEYS)

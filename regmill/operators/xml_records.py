@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from regmill.functions.xml import (
     fit_to_schema,
+    is_parsed,
     is_xsd_valid,
     local_names,
     parse_xml,
@@ -17,7 +18,7 @@ from regmill.functions.xml import (
     share_xsd,
     xml_fault,
 )
-from regmill.functions.xsd_rules import explain_violations, xsd_violations
+from regmill.operators.xsd_rules import explain_violations, with_violations
 from regmill.session import task_count
 
 VALID = "XML is valid"
@@ -36,13 +37,13 @@ def with_document(records: DataFrame, text: Column) -> DataFrame:
 
 
 def with_payload(
-    records: DataFrame, document: Column, row_type: StructType, xsd: str | None
+    records: DataFrame, text: Column, document: Column, row_type: StructType, xsd: str | None
 ) -> DataFrame:
-    """Add `payload`, the typed record or null if it is bad, and `rescued_data`.
+    """Add `payload`, the typed `document`, or else `corrupted_record`, the `text` of a bad one.
 
     With an XSD, a record is bad if it is invalid or a value is too large for its column. Without
     one, only values that do not fit their types make it bad, and unknown elements are kept in
-    `rescued_data`.
+    `rescued_data`. A null document is bad.
     """
     records = records.withColumn("_document", document)
     if xsd is None:
@@ -52,9 +53,13 @@ def with_payload(
     else:
         parsed = parse_xml(F.col("_document"), row_type, share_xsd(records.sparkSession, xsd))
         rescued = F.lit(None).cast("string")
-    columns = {"rescued_data": rescued, "payload": parsed_value(F.col("_parsed"))}
-    typed = records.withColumn("_parsed", parsed).withColumns(columns)
-    return typed.drop("_document", "_fit", "_parsed")
+    # Within one projection Spark parses only once, and the wide struct is not copied again.
+    columns = {
+        "corrupted_record": F.when(~is_parsed(parsed), text),
+        "rescued_data": rescued,
+        "payload": parsed_value(parsed),
+    }
+    return records.withColumns(columns).drop("_document", "_fit")
 
 
 def with_validity(records: DataFrame, text: Column, xsds: Mapping[str, str]) -> DataFrame:
@@ -71,10 +76,10 @@ def with_validity(records: DataFrame, text: Column, xsds: Mapping[str, str]) ->
 def with_verdict(records: DataFrame, text: Column, xsd: str) -> DataFrame:
     """Add `is_xsd_valid` and `xsd_validation_result`, which says what is wrong in plain words."""
     document = F.col("document")
-    checked = with_document(records, text).withColumns(
+    checked = with_violations(with_document(records, text), document, xsd).withColumns(
         {
             "is_xsd_valid": is_xsd_valid(document, share_xsd(records.sparkSession, xsd)),
-            "violations": explain_violations(xsd_violations(document, xsd)),
+            "violations": explain_violations("violations"),
         }
     )
     root = F.regexp_extract(document, r"<(\w[^\s/>]*)", 1)

@@ -30,21 +30,19 @@ def bad_rows(raw: DataFrame) -> DataFrame:
     return raw.where("corrupted_record IS NOT NULL")
 
 
-def raw(files: DataFrame, landing: str, settings: RegimeSettings, release: Release) -> DataFrame:
+def raw(
+    files: DataFrame, landing: str, row_tag: str, row_type: StructType, xsd: str | None
+) -> DataFrame:
     """Every row element of the files, good or bad, and one bad row for each broken file.
 
     A good row has its typed `payload`; a bad one has its text in `corrupted_record` instead.
     """
-    elements = scan_rows(files, landing, settings.row_tag)
-    document = F.when(~F.col("is_fault"), local_names(F.col("xml")))
-    typed = with_payload(elements, document, release.row_type, _row_xsd(settings, release))
-    return typed.select(
-        *FILE_COLUMNS,
-        F.current_timestamp().alias("ingested_at"),
-        F.when(F.col(PAYLOAD).isNull(), F.col("xml")).alias("corrupted_record"),
-        "rescued_data",
-        PAYLOAD,
-    )
+    elements = scan_rows(files, landing, row_tag)
+    text = F.col("xml")
+    document = F.when(~F.col("is_fault"), local_names(text))
+    typed = with_payload(elements, text, document, row_type, xsd)
+    ingested_at = F.current_timestamp().alias("ingested_at")
+    return typed.select(*FILE_COLUMNS, ingested_at, "corrupted_record", "rescued_data", PAYLOAD)
 
 
 def quarantine(rows: DataFrame, xsd: str | None) -> DataFrame:
@@ -61,12 +59,12 @@ def quarantine(rows: DataFrame, xsd: str | None) -> DataFrame:
 
 
 def file_headers(
-    files: DataFrame, landing: str, settings: RegimeSettings, release: Release
+    files: DataFrame, landing: str, row_tag: str, header_type: StructType, parse_names: bool
 ) -> DataFrame:
     """One row per file, even a blank or broken one, with its header and what its name says."""
-    name_parts = batch_name_parts(name_to_parse(settings.enable_filename_regex))
+    name_parts = batch_name_parts(name_to_parse(parse_names))
     return (
-        with_headers(files, landing, settings.row_tag, release.header_type)
+        with_headers(files, landing, row_tag, header_type)
         .select(*FILE_COLUMNS, F.current_timestamp().alias("ingested_at"), HEADER)
         .withColumns(name_parts)
     )
@@ -79,10 +77,17 @@ def quarantine_table(settings: RegimeSettings, release: Release) -> TablePlan:
 
 def bronze_tables(landing: str, settings: RegimeSettings, release: Release) -> list[TablePlan]:
     """The tables that are loaded from the files below the URI `landing`."""
-    context = {"landing": landing, "settings": settings, "release": release}
+    place = {"landing": landing, "row_tag": settings.row_tag}
+    rows = partial(raw, **place, row_type=release.row_type, xsd=_row_xsd(settings, release))
+    headers = partial(
+        file_headers,
+        **place,
+        header_type=release.header_type,
+        parse_names=settings.enable_filename_regex,
+    )
     return [
-        TablePlan(settings.raw_table, ARRIVALS, partial(raw, **context)),
-        TablePlan(settings.header_table, ARRIVALS, partial(file_headers, **context)),
+        TablePlan(settings.raw_table, ARRIVALS, rows),
+        TablePlan(settings.header_table, ARRIVALS, headers),
         quarantine_table(settings, release),
     ]
 

@@ -7,47 +7,42 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmill.plans import emir, mifir
-from regmill.plans.bronze import LINEAGE
-from regmill.reports.basis import FILE_ORDER, POSITION, RECENCY, TRANSACTION
-from regmill.sources.tables import read_table, replay_table, stream_table
+from regmill.plans import mifir
+from regmill.sources.tables import read_table, stream_table, table_folder
 from regmill.storage import Scratch
 from regmill.streaming import state
 from regmill.streaming.repairs import RecordCounts
 
+BATCHES = 3
 FIRST_UPDATE_UNTIL = datetime(2024, 6, 10, tzinfo=UTC)
 
 
 def stream_file_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive one row per source file from the stream of raw MiFIR rows."""
     register = state.FileRegister(Scratch.new(spark, "file-register"))
-    register.update(replay_table(spark, data_dir, "mifir_bronze", LINEAGE))
+    register.backfill(table_folder(spark, data_dir, "mifir_bronze"), BATCHES)
     return register.read()
 
 
 def stream_transaction_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeated and resent MiFIR reports from the stream, keeping real corrections."""
     reports = state.DistinctReports(Scratch.new(spark, "distinct-reports"))
-    reports.update(replay_table(spark, data_dir, "mifir_bronze"))
-    return mifir.TRANSACTION_FIELDS.select(
-        reports.read(), *TRANSACTION, "trade_dt", "instrument_isin", "quantity_unit", "price_amount"
-    )
+    reports.backfill(table_folder(spark, data_dir, "mifir_bronze"), BATCHES)
+    return reports.read().select(*reports.FIELDS)
 
 
 def stream_transaction_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track whether each MiFIR transaction is live or cancelled as its rows stream in."""
-    columns = (*TRANSACTION, *FILE_ORDER, "quantity_unit", "corrupted_record")
-    paths = mifir.TRANSACTION_FIELDS.source_paths(columns)
     states = state.TransactionStates(Scratch.new(spark, "transaction-states"))
-    states.update(replay_table(spark, data_dir, "mifir_bronze", paths))
+    states.backfill(table_folder(spark, data_dir, "mifir_bronze"), BATCHES)
     return states.read()
 
 
 def stream_rejection_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of arriving, rejected and rescued rows for both regimes."""
-    hours = state.HourlyRejections(Scratch.new(spark, "hourly-rejections"))
     regimes = ("emir", "mifir")
-    hours.update({regime: stream_table(spark, data_dir, f"{regime}_bronze") for regime in regimes})
+    hours = state.HourlyRejections(Scratch.new(spark, "hourly-rejections"), regimes)
+    hours.update(*(stream_table(spark, data_dir, f"{regime}_bronze") for regime in regimes))
     return hours.read()
 
 
@@ -63,10 +58,8 @@ def stream_transaction_envelope(spark: SparkSession, data_dir: str) -> DataFrame
 
 def trade_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of open EMIR positions current by merging in each batch of snapshots."""
-    columns = (*POSITION, *RECENCY, *state.OpenTrades.TERMS, "corrupted_record")
-    paths = emir.TRADE_FIELDS.source_paths(columns)
     trades = state.OpenTrades(Scratch.new(spark, "open-trades"))
-    trades.update(replay_table(spark, data_dir, "emir_bronze", paths))
+    trades.backfill(table_folder(spark, data_dir, "emir_bronze"), BATCHES)
     return trades.read()
 
 

@@ -178,8 +178,9 @@ def load_restart(
     """
     catalog, scratch = catalog_of(spark, data_dir), Scratch.new(spark, "load-restart")
 
-    def new_run() -> RegimeJob:
-        return RegimeJob(MIFIR, catalog, scratch / "volume", scratch / "warehouse")
+    def new_run(pages_per_batch: int | None = None) -> RegimeJob:
+        folders = (scratch / "volume", scratch / "warehouse")
+        return RegimeJob(MIFIR, catalog, *folders, pages_per_batch=pages_per_batch)
 
     files, day = _landing(spark, data_dir, MIFIR), utc_date("file_modification_time")
     first_day, last_day = first_wave
@@ -188,8 +189,9 @@ def load_restart(
     job.update(discover=False)
     first_run = job.read(MIFIR.header_table).select("file_path", F.lit(1).alias("run_no"))
 
-    job.deliver(files.where(~day.between(first_day, last_day)))
-    job.tables.update_partly({MIFIR.header_table: 1, MIFIR.raw_table: 0})
+    job.deliver(files.where(day < first_day))
+    job.deliver(files.where(day > last_day))
+    new_run(pages_per_batch=1).tables.update_partly({MIFIR.raw_table: 1, MIFIR.header_table: 1})
     job = new_run()
     job.update(discover=False)
     job.update(discover=False)

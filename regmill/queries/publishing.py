@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regmill.functions.dates import utc_date
-from regmill.functions.xml import parse_xml
+from regmill.functions.xml import read_xml
 from regmill.plans import emir, mifir
 from regmill.plans.bronze import good_rows, quarantine_table
 from regmill.plans.table import PAYLOAD, PROCESSED_AT, REPORTING_DATE, TablePlan
 from regmill.queries.inputs import catalog_of, current_release, field_map_of
 from regmill.reports.basis import stack, with_values
+from regmill.schemas.paths import keep_paths
 from regmill.settings import EMIR, MIFIR, RegimeSettings
 from regmill.sinks.batch_tables import PartitionedTable
 from regmill.sinks.xml_export import write_xml
 from regmill.sources.landing import FileArea
-from regmill.sources.tables import read_table, replay_table, stream_table
+from regmill.sources.tables import read_table, replay, stream_table, table_folder
 from regmill.sources.xml_rows import scan_rows
 from regmill.storage import Scratch, materialize
 from regmill.streaming.tables import StreamingTables
@@ -127,7 +128,7 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         "trade_beneficiary": "beneficiary_rows",
     }
     folder = Scratch.new(spark, "silver-restart")
-    inputs = {EMIR.raw_table: replay_table(spark, data_dir, "emir_bronze")}
+    inputs = {EMIR.raw_table: replay(table_folder(spark, data_dir, "emir_bronze"), batches=3)}
     plans = emir.silver_tables(EMIR, field_map_of(spark, data_dir))
     stops = {"trade": 1, "trade_schedule": 2, "trade_beneficiary": 0}
     StreamingTables(folder, inputs, plans).update_partly(stops)
@@ -168,7 +169,8 @@ def xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
     row_type = current_release(catalog_of(spark, data_dir), MIFIR).row_type
     raw = with_values(good_rows(read_table(spark, data_dir, "mifir_bronze")), PAYLOAD)
     rows = raw.select(utc_date("file_modification_time").alias("arrival_date"), PAYLOAD)
-    rows = rows.to(StructType().add("arrival_date", "date").add(PAYLOAD, row_type))
+    if rows.schema[PAYLOAD].dataType != row_type:
+        rows = rows.to(StructType().add("arrival_date", "date").add(PAYLOAD, row_type))
     export = FileArea(Scratch.new(spark, "export"), MIFIR.regime)
     write_xml(rows, PAYLOAD, export.folder, "FinInstrmRptgTxRpt", MIFIR.row_tag, ["arrival_date"])
 
@@ -182,10 +184,12 @@ def xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "instrument_full_name",
         "buyer_account_owner_count",
     )
+    paths = [path for name in names for path in mifir.TRANSACTION_FIELDS.fields[name].paths]
+    paths = [path for path in paths if "." in path]
     files = materialize(export.submissions(), "exported")
     written = scan_rows(files, export.folder.uri, MIFIR.row_tag).select(
         F.regexp_extract("stored_as", "arrival_date=([^/]*)", 1).cast("date").alias("arrival_date"),
-        parse_xml(F.col("xml"), row_type).alias(PAYLOAD),
+        read_xml(F.col("xml"), keep_paths(row_type, paths)).alias(PAYLOAD),
     )
     flat = mifir.TRANSACTION_FIELDS.select(written, "arrival_date", *names)
     counted = flat.withColumnRenamed("buyer_account_owner_count", "buyer_owners")

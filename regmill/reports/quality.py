@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regmill.functions.values import lei_problem
-from regmill.functions.xsd_rules import LAYOUT_VIOLATIONS, xsd_violations
 from regmill.operators.skew import lookup_join
 from regmill.operators.xml_records import spread, with_document, with_texts
+from regmill.operators.xsd_rules import LAYOUT_VIOLATIONS, with_violations
 from regmill.plans.bronze import bad_rows
 from regmill.plans.emir import TRADE_FIELDS
 from regmill.reports.basis import POSITION, trade_reports, transaction_reports, with_values
@@ -25,10 +25,8 @@ def violation_counts(raw: DataFrame, xsd: str) -> DataFrame:
 
     Order and repetition are left out: one misplaced element would count against its neighbours.
     """
-    documents = _rejected_documents(raw)
-    found = F.transform(
-        xsd_violations(F.col("document"), xsd), lambda violation: violation.dropFields("value")
-    )
+    documents = with_violations(_rejected_documents(raw), F.col("document"), xsd)
+    found = F.transform("violations", lambda violation: violation.dropFields("value"))
     violations = documents.select(F.sort_array(found).alias("found")).select(
         "found", F.posexplode_outer("found").alias("place", "one")
     )

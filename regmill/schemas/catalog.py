@@ -45,11 +45,6 @@ class Release:
             self._file("master_xsd"), parts, self.row_tag
         )
 
-    def check(self) -> None:
-        """Fail now, and not half-way through a load, if a schema is neither stored nor derivable."""
-        if not (self.row_type.fields and self.header_type is not None):
-            raise MissingSchema(f"{self.label} gives the row element {self.row_tag} no content")
-
     def prepared_files(self) -> dict[str, str]:
         """The text of the three files that the loader works from, by file name."""
         return {

@@ -49,13 +49,18 @@ def find_leaves(schema: StructType, name: str, below: str = "") -> list[str]:
     ]
 
 
-def has_path(schema: StructType, path: str) -> bool:
+def type_at(schema: StructType, path: str) -> DataType | None:
+    """The type of one value at `path`; None if the schema has no such path."""
     current: DataType = schema
     for name in step_names(path):
         if not isinstance(current, StructType) or name not in current.names:
-            return False
+            return None
         current = entry_type(current[name].dataType)
-    return True
+    return current
+
+
+def has_path(schema: StructType, path: str) -> bool:
+    return type_at(schema, path) is not None
 
 
 def keep_paths(schema: StructType, paths: Iterable[str]) -> StructType:
@@ -76,6 +81,26 @@ def _keep(data_type: DataType, wanted: list[list[str]]) -> DataType:
     return StructType(kept)
 
 
+def sql_text(text: str) -> str:
+    """A SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def presence_sql(root: str, path: str, schema: StructType) -> str:
+    """SQL for whether the element at `path` is there, even if it is empty.
+
+    A bare null test on a struct makes a Parquet scan read all of it. Using the value of one leaf
+    as well changes no result, and lets the scan read that leaf alone.
+    """
+    tests, found = [f"{path_sql(root, path)} IS NOT NULL"], type_at(schema, path)
+    below = [leaf for leaf, _ in leaves(found)] if isinstance(found, StructType) else []
+    if below:
+        leaf = path_sql(root, f"{path}.{below[0]}")
+        tests.append(f"({leaf} = {leaf}) IS TRUE")
+    return f"({' OR '.join(tests)})"
+
+
 def path_sql(root: str, path: str) -> str:
     """SQL for the value at `path` below the expression `root`; one list level for each `[]`."""
     return _steps_sql(root, steps(path))

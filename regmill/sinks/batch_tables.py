@@ -7,6 +7,7 @@ deleted, which makes the tables safe on object stores. A table has one writer at
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -18,6 +19,7 @@ from regmill.storage import Folder
 MAX_PENDING_CHANGES = 32
 
 _WHOLE, _CHANGES = "whole", "changes"
+_SCHEMA_FILE = "_schema.json"
 
 
 class BatchTable:
@@ -26,7 +28,6 @@ class BatchTable:
     def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
         self.folder = folder
         self._partition_by = list(partition_by)
-        self._schema: StructType | None = None
 
     def commits(self) -> list[str]:
         """The names of the stored batches, in the order of their numbers."""
@@ -48,21 +49,19 @@ class BatchTable:
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         commit = f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.partitionBy(self._partition_by).parquet(self._folder_of(commit).uri)
+        self._folder_of(commit).write_text(_SCHEMA_FILE, rows.schema.json())
         (self.folder / "_commits").write_text(commit)
-        self._schema = rows.schema
 
     def _folder_of(self, commit: str) -> Folder:
         return self.folder / f"commit={commit}"
 
     def _read_folders(self, folders: Sequence[Folder]) -> DataFrame:
-        spark = self.folder.spark
+        if not (commits := self.commits()):
+            raise LookupError(f"nothing has been stored in {self.folder} yet")
+        schema = StructType.fromJson(json.loads(self._folder_of(commits[-1]).read_text(_SCHEMA_FILE)))
         if not folders:
-            if self._schema is None:
-                raise LookupError(f"nothing has been stored in {self.folder} yet")
-            return spark.createDataFrame([], self._schema)
-        reader = spark.read.option("basePath", self.folder.uri)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
+            return self.folder.spark.createDataFrame([], schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.uri)
         return reader.parquet(*(folder.uri for folder in folders)).drop("commit")
 
 
@@ -71,7 +70,7 @@ class MergedTable(BatchTable):
 
     `combine` reduces rows to one per key, and must give the same result however the rows are
     grouped beforehand. A batch is stored as its own changes, which `read` folds in. The table is
-    rewritten only once those outweigh it, so a batch costs in proportion to its own size.
+    rewritten only once those are twice its size, so a batch costs in proportion to its own size.
     """
 
     def __init__(self, folder: Folder, combine: Callable[[DataFrame], DataFrame]):
@@ -97,10 +96,6 @@ class MergedTable(BatchTable):
         rows = self.read_commits(live)
         return self._combine(rows) if len(live) > 1 else rows
 
-    def read_uncombined(self) -> DataFrame:
-        """The stored rows and pending changes, for a reader that first picks a few keys."""
-        return self.read_commits(self._live_commits())
-
     def _live_commits(self) -> list[str]:
         commits = self.commits()
         rewrites = [place for place, commit in enumerate(commits) if f"-{_WHOLE}-" in commit]
@@ -108,7 +103,7 @@ class MergedTable(BatchTable):
 
     def _is_rewrite_due(self, live: Sequence[str]) -> bool:
         whole, *pending = (self._folder_of(commit).size_bytes() for commit in live)
-        return len(pending) >= MAX_PENDING_CHANGES or 2 * sum(pending) >= whole
+        return len(pending) >= MAX_PENDING_CHANGES or sum(pending) >= 2 * whole
 
 
 class PartitionedTable(BatchTable):

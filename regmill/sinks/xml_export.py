@@ -12,6 +12,8 @@ from regmill.storage import Folder
 
 ROWS_PER_FILE = 500_000
 
+_PLAIN_DECIMAL_PLACES = 6
+
 
 def write_xml(
     rows: DataFrame,
@@ -46,4 +48,5 @@ def _decimals_as_text(data_type: T.DataType) -> T.DataType:
         )
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_decimals_as_text(data_type.elementType))
-    return T.StringType() if isinstance(data_type, T.DecimalType) else data_type
+    is_fine = isinstance(data_type, T.DecimalType) and data_type.scale > _PLAIN_DECIMAL_PLACES
+    return T.StringType() if is_fine else data_type

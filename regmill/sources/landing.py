@@ -29,8 +29,10 @@ ARRIVAL_SCHEMA = (
     .add("stored_as", "string")
     .add("size_bytes", "long")
 )
-ARRIVALS_PER_PAGE = 100_000
+ARRIVALS_PER_PAGE = 10_000
 
+_RECORDED_ON = "recorded_on"
+_LOG_SCHEMA = StructType(list(ARRIVAL_SCHEMA)).add(_RECORDED_ON, "date")
 _ENTRY = "stored_as string, is_folder boolean, size_bytes bigint, modified_micros bigint"
 _ARROW_ENTRY = pa.struct(
     {
@@ -119,18 +121,21 @@ class ArrivalLog:
 
     def read(self) -> DataFrame:
         """The arrivals up to this call; later ones do not show in the result."""
-        return self.table.spark.read.schema(ARRIVAL_SCHEMA).parquet(self.table.create().uri)
+        pages = self.table.spark.read.schema(_LOG_SCHEMA).parquet(self.table.create().uri)
+        return pages.drop(_RECORDED_ON)
 
     def stream(self, pages_per_batch: int | None = None) -> DataFrame:
-        return stream_parquet(self.table.create(), ARRIVAL_SCHEMA, pages_per_batch)
+        return stream_parquet(self.table.create(), _LOG_SCHEMA, pages_per_batch).drop(_RECORDED_ON)
 
-    def record(self, files: DataFrame, page_size: int = ARRIVALS_PER_PAGE) -> None:
+    def record(self, files: DataFrame) -> None:
         """Append those of `files` that are not yet known. Repeating it after a crash is safe."""
         known = self.read()
         if known.inputFiles():
             files = files.join(known, "stored_as", "left_anti")
-        writer = files.select(*ARRIVAL_SCHEMA.names).write.option("maxRecordsPerFile", page_size)
-        writer.mode("append").parquet(self.table.uri)
+        # A partitioned write leaves no empty page behind, which would wake every table.
+        pages = files.select(*ARRIVAL_SCHEMA.names, F.current_date().alias(_RECORDED_ON))
+        writer = pages.write.option("maxRecordsPerFile", ARRIVALS_PER_PAGE)
+        writer.parquet(self.table.uri, mode="append", partitionBy=_RECORDED_ON)
 
 
 def _entries(tree: FileTree, folder: str, recursive: bool) -> pa.RecordBatch:

@@ -32,10 +32,19 @@ def new_parser() -> expat.XMLParserType:
     return parser
 
 
-def row_tag_pattern(row_tag: str) -> re.Pattern[bytes]:
-    """Matches whatever looks like a start or end tag of the row element, with any prefix."""
+def row_tags(block: bytes, row_tag: str) -> Iterator[re.Match[bytes]]:
+    """Whatever looks like a start or end tag of the row element, with any prefix.
+
+    Searching for the bare name first is many times faster than trying a pattern at every tag.
+    """
+    name = re.escape(row_tag.encode())
     attributes = rb"""(?:\s(?:[^<>"']++|"[^<"]*+"|'[^<']*+')*+|/)?"""
-    return re.compile(rb"<(/?)(?:[^\s<>/:]++:)?" + re.escape(row_tag.encode()) + attributes + b">")
+    whole_tag = re.compile(rb"<(/?)(?:[^\s<>/:]++:)?" + name + attributes + b">")
+    searched = 0
+    for found in re.finditer(name + rb"[\s/>]", block):
+        start, searched = block.rfind(b"<", searched, found.start()), found.end()
+        if start >= 0 and (tag := whole_tag.match(block, start)):
+            yield tag
 
 
 def guess_cut(file: NativeFile, row_tag: str, start: int, length: int) -> int | None:
@@ -45,7 +54,7 @@ def guess_cut(file: NativeFile, row_tag: str, start: int, length: int) -> int |
     comment, nor a row from an element of the same name within one.
     """
     window = file.read_at(min(length - 1, CUT_SEARCH_BYTES), start)
-    for tag, following in pairwise(row_tag_pattern(row_tag).finditer(window)):
+    for tag, following in pairwise(row_tags(window, row_tag)):
         if (tag[1] or tag[0].endswith(b"/>")) and not following[1]:
             return start + tag.end()
     return None
@@ -64,7 +73,7 @@ class RowScan:
         self.envelope = list(envelope)
         self.is_broken = False
         self._file = file
-        self._row_tag = row_tag_pattern(row_tag)
+        self._row_tag = row_tag
         self._block, self._block_start = b"", start
         self._depth = 0
         self._rows_started = 0
@@ -106,7 +115,7 @@ class RowScan:
 
     def _block_boundaries(self) -> Iterator[int]:
         done = 0
-        for tag in self._row_tag.finditer(self._block):
+        for tag in row_tags(self._block, self._row_tag):
             self._feed_between_tags(self._block[done : tag.start()])
             done = tag.end()
             was_in_row, rows_before = self._depth > 0, self._rows_started

@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from regmill.schemas.paths import keep_paths
 from regmill.storage import Folder, Scratch
 
 MAX_SETTINGS_ROWS = 20_000
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    """Where a data folder keeps the table `name`: in the file or folder NAME.parquet."""
+    return Folder.at(spark, data_dir) / f"{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name` of a data folder, stored there as the file or folder NAME.parquet."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_folder(spark, data_dir, name).uri)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -28,9 +27,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream of the files that are added to it."""
+    """A table as a stream of the files that are added to it."""
     schema = read_table(spark, data_dir, name).schema
-    return stream_parquet(Folder.at(spark, table_path(data_dir, name)), schema)
+    return stream_parquet(table_folder(spark, data_dir, name), schema)
 
 
 def stream_parquet(
@@ -47,28 +46,22 @@ def stream_parquet(
     return reader.parquet(table.uri)
 
 
-def replay_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    paths: Iterable[str] | None = None,
-    batches: int = 3,
+def replay(
+    table: Folder, batches: int, select: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
-    """Stream a stored table in several micro-batches, to build an incremental table from history.
+    """A stream of `select`, a row-wise projection, over a stored table in several micro-batches.
 
-    Only the nested `paths` are read, if given. A table with enough files is streamed where it
-    lies. A micro-batch cannot hold part of a file, so any other is first cut into more files.
+    A table with enough files is streamed where it lies. A micro-batch cannot hold part of a file,
+    so the projection of any other table is first cut into more files.
     """
-    location = Folder.at(spark, table_path(data_dir, name))
-    table = spark.read.parquet(location.uri)
-    if paths is not None:
-        table = spark.read.schema(keep_paths(table.schema, paths)).parquet(location.uri)
-    if len(table.inputFiles()) < batches:
-        location = Scratch.new(spark, f"{name}-slices")
-        rows_per_file = max(1, math.ceil(table.count() / batches))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(location.uri)
-        table = spark.read.schema(table.schema).parquet(location.uri)
-    return stream_parquet(location, table.schema, max(1, len(table.inputFiles()) // batches))
+    stored = table.spark.read.parquet(table.uri)
+    if (files := len(stored.inputFiles())) >= batches:
+        return select(stream_parquet(table, stored.schema, math.ceil(files / batches)))
+    rows, slices = select(stored), Scratch.new(table.spark, "slices")
+    rows_per_file = math.ceil(stored.count() / batches)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(slices.uri)
+    files = sum(name.endswith(".parquet") for name in slices.names())
+    return stream_parquet(slices, rows.schema, math.ceil(files / batches))
 
 
 def collect_settings(table: DataFrame) -> list[Row]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from regmill.functions.xml import CORRUPT_FIELD, each_value, parse_xml
+from regmill.functions.xml import each_value, read_xml
 from regmill.functions.xml_trees import Misfits, Shape, conform
 from regmill.schemas.lexical import XML_SPACE
 from regmill.schemas.xsd import local_name
@@ -36,16 +36,13 @@ def with_headers(files: DataFrame, root: str, row_tag: str, header_type: StructT
         try:
             with tree.open(name) as file:
                 header = _HeaderBuilder(row_tag, shape).read(file)
-        except (expat.ExpatError, FileNotFoundError, PermissionError):
+            conform(header, shape, Misfits())
+        except (expat.ExpatError, RecursionError, FileNotFoundError, PermissionError):
             return None
-        conform(header, shape, Misfits())
         return ET.tostring(header, encoding="unicode")
 
-    parsed = parse_xml(each_value(read_header, "string", "stored_as"), header_type)
-    spread = files.repartition(task_count(files.sparkSession), "stored_as")
-    return spread.withColumn(HEADER, parsed).withColumn(
-        HEADER, F.col(HEADER).dropFields(CORRUPT_FIELD)
-    )
+    header = read_xml(each_value(read_header, "string", "stored_as"), header_type)
+    return files.repartition(task_count(files.sparkSession), "stored_as").withColumn(HEADER, header)
 
 
 class _FirstRow(Exception):

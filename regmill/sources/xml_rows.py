@@ -20,6 +20,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from regmill.functions.xml import each_value
@@ -27,7 +28,7 @@ from regmill.session import task_count
 from regmill.sources.files import FileTree
 from regmill.sources.row_boundaries import RowScan, guess_cut
 
-SPLIT_BYTES = 8 << 20
+SPLIT_BYTES = 4 << 20
 MAX_RANGES_PER_FILE = 1 << 16
 BATCH_CHARACTERS = 1 << 20
 
@@ -87,8 +88,11 @@ def _confirmed_parts(files: DataFrame, tree: FileTree, row_tag: str, split_bytes
     part = each_value(measure_part, _PART, "file.stored_as", "range_no", length)
     measured = _deal_out(ranges, tasks).select("file.stored_as", "*", part.alias("part"))
     schema = StructType(list(measured.schema.fields)).add("first_row_no", "long")
+    # Timestamps come in labelled with the session's time zone, but must go back as UTC.
+    as_declared = to_arrow_schema(schema)
     by_file = measured.repartition(tasks, "stored_as").groupBy("stored_as")
-    return by_file.applyInArrow(_chain, schema).drop("stored_as")
+    chained = by_file.applyInArrow(lambda parts: _chain(parts).cast(as_declared), schema)
+    return chained.drop("stored_as")
 
 
 def _measure(file: pa.NativeFile, row_tag: str, range_no: int, range_bytes: int) -> tuple | None:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RUN_ID = uuid.uuid4().hex
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -28,6 +30,8 @@ class Folder:
         return Folder(spark, file_system.makeQualified(hadoop_path).toString())
 
     def __truediv__(self, name: str) -> Self:
+        if ".." in name.split("/"):
+            raise ValueError(f"{name!r} does not lie inside {self.uri}")
         return replace(self, uri=f"{self.uri}/{name.strip('/')}")
 
     def __str__(self) -> str:
@@ -68,6 +72,14 @@ class Folder:
             stream.close()
         return target.uri
 
+    def read_text(self, name: str) -> str:
+        file_system, path = (self / name)._resolve()
+        stream = file_system.open(path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def _resolve(self):
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -77,10 +89,14 @@ class Folder:
 class Scratch(Folder):
     """A folder that this run made for itself, and the only kind the library ever deletes from."""
 
+    @staticmethod
+    def of_run(spark: SparkSession) -> Scratch:
+        """All the scratch space of this process, below the cluster's shared checkpoint folder."""
+        return Scratch(spark, (_shared_root(spark) / f"regmill-{_RUN_ID}").uri)
+
     @staticmethod
     def new(spark: SparkSession, label: str) -> Scratch:
-        """A fresh folder below the cluster's shared checkpoint folder."""
-        return Scratch(spark, (_shared_root(spark) / f"{label}-{uuid.uuid4().hex}").uri)
+        return Scratch.of_run(spark) / f"{label}-{uuid.uuid4().hex}"
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` here and read them back: a lineage cut that outlives any executor."""

@@ -16,9 +16,12 @@ from regmill.storage import Scratch
 
 
 def due_files(landing: FileArea, loaded: DataFrame, now: datetime, days: int) -> DataFrame:
-    """The files in the landing folder that are among `loaded` and arrived `days` or more ago."""
+    """The files in the landing folder that are among `loaded` and arrived `days` or more ago.
+
+    A file that has changed in size since it was loaded is never due.
+    """
     expired = loaded.where(F.col("file_modification_time") <= F.lit(now - timedelta(days=days)))
-    return landing.listing().join(expired, "stored_as", "left_semi")
+    return landing.listing().join(expired, ["stored_as", "size_bytes"], "left_semi")
 
 
 def archive(due: DataFrame, landing: FileArea, processed: FileArea) -> None:

@@ -53,7 +53,6 @@ class RegimeJob:
         self._home = warehouse / settings.regime
         self._pages_per_batch = pages_per_batch
         release = catalog.release(settings.regime, settings.schema_release, settings.row_tag)
-        release.check()
         self._plans = bronze_tables(self.landing.folder.uri, settings, release)
         if field_map is not None and settings.regulation in SILVER_TABLES:
             self._plans += SILVER_TABLES[settings.regulation](settings, field_map)

@@ -76,13 +76,7 @@ class QuarantineReplay:
     def _reparse(self, rows: DataFrame) -> DataFrame:
         text = F.col("corrupted_record")
         documents = with_document(spread(bad_rows(rows).select(*LINEAGE, text)), text)
-        release = self._release
-        typed = with_payload(documents, F.col("document"), release.row_type, release.row_xsd)
-        is_recovered = F.isnotnull(PAYLOAD)
-        return typed.select(
-            *LINEAGE,
-            F.when(~is_recovered, text).alias("corrupted_record"),
-            "rescued_data",
-            PAYLOAD,
-            F.when(is_recovered, "recovered").otherwise("quarantined").alias("outcome"),
-        )
+        row_type, xsd = self._release.row_type, self._release.row_xsd
+        typed = with_payload(documents, text, F.col("document"), row_type, xsd)
+        outcome = F.when(text.isNull(), "recovered").otherwise("quarantined")
+        return typed.select(*LINEAGE, text, "rescued_data", PAYLOAD, outcome.alias("outcome"))

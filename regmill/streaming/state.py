@@ -9,7 +9,7 @@ applied to a Parquet table, which is the only state there is.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from regmill.functions.dates import utc_date, utc_hour
 from regmill.operators.ordered import greatest_per_key
-from regmill.operators.skew import lookup_join
+from regmill.operators.skew import HotKeys, lookup_join
 from regmill.plans import mifir
-from regmill.plans.bronze import LINEAGE, good_rows
+from regmill.plans.bronze import LINEAGE
 from regmill.plans.table import PAYLOAD
 from regmill.reports.basis import (
     ACTION,
@@ -34,7 +34,9 @@ from regmill.reports.basis import (
 )
 from regmill.reports.transactions import file_movements, state_after_file
 from regmill.sinks.batch_tables import BatchTable, MergedTable
+from regmill.sources.tables import replay
 from regmill.storage import Folder
+from regmill.streaming.tables import start_query
 
 MAX_DAYS_TO_LIST = 1_000
 
@@ -45,17 +47,28 @@ class StatefulTable(ABC):
     def __init__(self, folder: Folder):
         self.folder = folder
 
+    def update(self, *streams: DataFrame) -> None:
+        """Take in all that is new in the streams of the source tables."""
+        self._consume(self.changes(*streams))
+
+    def backfill(self, source: Folder, batches: int) -> None:
+        """Build a new table from its stored source in one go, in about so many batches."""
+        self._consume(replay(source, batches, self.changes))
+
+    @abstractmethod
+    def changes(self, *sources: DataFrame) -> DataFrame:
+        """What each source row contributes, as a row-wise projection."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch. Doing so again, or after a crash half-way, changes nothing more."""
+        """Take in a batch of changes. Repeating this, even after a crash half-way, is harmless."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
 
-    def _consume(self, stream: DataFrame) -> None:
-        writer = stream.writeStream.foreachBatch(self.apply).trigger(availableNow=True)
-        query = writer.option("checkpointLocation", (self.folder / "_progress").uri).start()
+    def _consume(self, changes: DataFrame) -> None:
+        query = start_query(changes.writeStream.foreachBatch(self.apply), self.folder / "_progress")
         try:
             query.awaitTermination()
         finally:
@@ -69,12 +82,13 @@ class FileRegister(StatefulTable):
         super().__init__(folder)
         self._files = BatchTable(folder / "files")
 
-    def update(self, raw: DataFrame) -> None:
-        self._consume(raw.select(*LINEAGE))
+    def changes(self, raw: DataFrame) -> DataFrame:
+        return raw.select(*LINEAGE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The hash aggregate leaves about one row per file for the slower, sorting one.
-        files = batch.distinct().dropDuplicates(["file_path"])
+        variants = batch.groupBy(*LINEAGE).count()
+        files = greatest_per_key(variants, ["file_path"], ["count"]).drop("count")
         if self._files.commits():
             files = files.join(self._files.read(), "file_path", "left_anti")
         self._files.append(files, batch_id)
@@ -84,43 +98,33 @@ class FileRegister(StatefulTable):
 
 
 class DistinctReports(StatefulTable):
-    """Each distinct new MiFIR report once, with the lineage of one of its copies.
+    """Each distinct new MiFIR report once: its main fields, all of it as JSON, and a file it is in.
 
-    Reports are equal if the SHA-256 digests of their whole content are. Equal reports share their
-    trade date, so a batch is compared only with the stored reports of its own trade dates.
+    Reports are equal if the SHA-256 digests of that JSON are. Equal reports share their trade date,
+    so a batch is compared only with the stored reports of its own trade dates.
     """
 
-    _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    FIELDS = (*TRANSACTION, "trade_dt", "instrument_isin", "quantity_unit", "price_amount")
+    _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._reports = BatchTable(folder / "reports")
 
-    def update(self, raw: DataFrame) -> None:
-        report = F.col(f"{PAYLOAD}.New")
-        digest = F.unhex(F.sha2(F.to_json(report, self._EXACT_JSON), 256))
-        self._consume(
-            good_rows(raw)
-            .where(report.isNotNull())
-            .select(
-                digest.alias("digest"),
-                utc_date(report.Tx.TradDt).alias("trade_date"),
-                *LINEAGE,
-                PAYLOAD,
-            )
-        )
+    def changes(self, raw: DataFrame) -> DataFrame:
+        new = F.col(f"{PAYLOAD}.New")
+        reports = raw.where(new.isNotNull()).withColumn("report", F.to_json(new, self._EXACT_JSON))
+        keys = {"digest": F.unhex(F.sha2("report", 256)), "trade_date": utc_date("trade_dt")}
+        return transaction_reports(reports, *self.FIELDS, "report", "file_path").withColumns(keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._reports.commits():
-            self._reports.append(batch.dropDuplicates(["digest"]), batch_id)
-            return
-        with _cached(batch):
-            stored = self._stored_for(batch)
-            fresh = batch.dropDuplicates(["digest"]).join(stored, "digest", "left_anti")
-            self._reports.append(fresh, batch_id)
+        fresh = batch.dropDuplicates(["digest"])
+        if self._reports.commits():
+            fresh = fresh.join(self._stored_for(batch), "digest", "left_anti")
+        self._reports.append(fresh, batch_id)
 
     def read(self) -> DataFrame:
-        return self._reports.read().select(*LINEAGE, PAYLOAD)
+        return self._reports.read().drop("digest", "trade_date")
 
     def _stored_for(self, batch: DataFrame) -> DataFrame:
         days = [day for (day,) in batch.select("trade_date").distinct().take(MAX_DAYS_TO_LIST + 1)]
@@ -143,9 +147,9 @@ class OpenTrades(StatefulTable):
         super().__init__(folder)
         self._positions = MergedTable(folder / "positions", self._latest)
 
-    def update(self, raw: DataFrame) -> None:
+    def changes(self, raw: DataFrame) -> DataFrame:
         reports = position_reports(raw, *self.TERMS)
-        self._consume(reports.withColumn("first_reporting_ts", F.col("reporting_ts")))
+        return reports.withColumn("first_reporting_ts", F.col("reporting_ts"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._positions.merge(batch, batch_id)
@@ -169,22 +173,23 @@ class TransactionStates(StatefulTable):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._files = MergedTable(folder / "files", self._per_file)
+        self._files = BatchTable(folder / "files")
         self._states = MergedTable(
             folder / "states", lambda states: greatest_per_key(states, TRANSACTION, ["batch_id"])
         )
 
-    def update(self, raw: DataFrame) -> None:
-        self._consume(file_movements(raw, "quantity_unit"))
+    def changes(self, raw: DataFrame) -> DataFrame:
+        return file_movements(raw, "quantity_unit")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with _cached(batch):
-            self._files.merge(batch, batch_id)
-            files = self._files.read_uncombined()
-            if self._states.commits():
-                mentioned = batch.select(*TRANSACTION).distinct()
-                files = self._per_file(lookup_join(files, mentioned, TRANSACTION, "left_semi"))
-            self._states.merge(self._state(files).withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self._files.append(self._per_file(batch), batch_id)
+        *earlier, latest = self._files.commits()
+        files = self._files.read_commits([latest])
+        if earlier:
+            mentioned = files.select(*TRANSACTION).distinct()
+            known = lookup_join(self._files.read_commits(earlier), mentioned, TRANSACTION, "semi")
+            files = self._per_file(files.unionByName(known))
+        self._states.merge(self._state(files).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
         return self._states.read().drop("batch_id")
@@ -216,18 +221,20 @@ class HourlyRejections(StatefulTable):
 
     _COUNTS = ("total_rows", "rejected_rows", "rescued_rows")
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, regimes: Sequence[str]):
         super().__init__(folder)
+        self._regimes = regimes
         self._hours = MergedTable(folder / "hours", self._add_up)
 
-    def update(self, raw_by_regime: Mapping[str, DataFrame]) -> None:
+    def changes(self, *raw_tables: DataFrame) -> DataFrame:
+        """Takes one raw table for each regime, in the same order."""
         ones = (F.lit(True), F.isnotnull("corrupted_record"), F.isnotnull("rescued_data"))
         columns = [
             utc_hour("file_modification_time").alias("window_start"),
             *(one.cast("long").alias(name) for one, name in zip(ones, self._COUNTS)),
         ]
-        narrow = {regime: raw.select(*columns) for regime, raw in raw_by_regime.items()}
-        self._consume(stack("regime", narrow))
+        narrow = (raw.select(*columns) for raw in raw_tables)
+        return stack("regime", dict(zip(self._regimes, narrow, strict=True)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._hours.merge(batch, batch_id)
@@ -262,12 +269,12 @@ class EnvelopedTransactions(StatefulTable):
         self._headers = BatchTable(folder / "headers")
         self._rows = BatchTable(folder / "transactions", partition_by=["stage"])
 
-    def update(self, raw: DataFrame, headers: DataFrame) -> None:
+    def changes(self, raw: DataFrame, headers: DataFrame) -> DataFrame:
         inputs = {
             "row": transaction_reports(raw, *self._ROW),
             "header": mifir.ENVELOPE_FIELDS.select(headers, *self._HEADER),
         }
-        self._consume(stack("kind", inputs))
+        return stack("kind", inputs)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with _cached(batch):
@@ -278,7 +285,8 @@ class EnvelopedTransactions(StatefulTable):
             if last_commit := self._rows.commits()[-1:]:
                 waiting = self._rows.read_commits(last_commit).where("stage = 'waiting'")
                 rows = rows.unionByName(waiting.select(*self._ROW))
-            joined = lookup_join(rows, self._headers.read(), ["file_path"], "left")
+            bulk_files = HotKeys.find(rows, ["file_path"], is_stored=False)
+            joined = bulk_files.join(rows, self._headers.read(), "left")
             stage = F.when(F.isnull("kind"), "waiting").otherwise("joined")
             self._rows.append(joined.withColumn("stage", stage).drop("kind"), batch_id)
 

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from regmill.plans.table import TablePlan
 from regmill.sources.tables import stream_parquet
@@ -83,12 +83,20 @@ class StreamingTables:
         if partition_by:
             # Adaptive execution merges small days and splits large ones into files of even size.
             rows = rows.hint("rebalance", *partition_by)
-        return (
-            rows.writeStream.format("parquet")
-            .option("checkpointLocation", (self.folder / "_progress" / name).uri)
-            .trigger(availableNow=True)
-            .start((self.folder / name).uri, partitionBy=list(partition_by) or None)
-        )
+        writer = rows.writeStream.format("parquet").option("path", (self.folder / name).uri)
+        return start_query(writer.partitionBy(*partition_by), self.folder / "_progress" / name)
+
+
+def start_query(writer: DataStreamWriter, progress: Folder) -> StreamingQuery:
+    """Start a query that resumes from `progress` and stops when no input is left.
+
+    A stop before the first batch is planned can leave a temporary file behind, over which Spark
+    refuses to start. Nothing has been stored at that point, so a fresh checkpoint takes over.
+    """
+    attempts = progress.names()
+    planned = (progress / attempts[-1] / "offsets").names() if attempts else []
+    attempt = attempts[-1] if any(name.isdigit() for name in planned) else f"{len(attempts):06d}"
+    return writer.trigger(availableNow=True).start(checkpointLocation=(progress / attempt).uri)
 
 
 @contextmanager
