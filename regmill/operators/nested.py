@@ -22,7 +22,9 @@ def values_sql(root: str, paths: Sequence[str]) -> str:
         for _ in range(depth - 1):
             values = f"flatten(array_compact({values}))"
         lists.append(f"coalesce(CAST({values} AS array<string>), array())")
-    return f"array_compact(concat({', '.join(lists)}))" if lists else "CAST(array() AS array<string>)"
+    if not lists:
+        return "CAST(array() AS array<string>)"
+    return f"array_compact(concat({', '.join(lists)}))"
 
 
 def find_field(rows: DataFrame, root: str, name: str) -> DataFrame:

@@ -86,9 +86,8 @@ def with_neighbours(
     block receives a summary of the others. Without it, a plain window is used.
     """
     if not split_groups:
-        return rows.withColumns(
-            {name: spec.combine(spec.over(keys, order, spec.column)) for name, spec in columns.items()}
-        )
+        near = {name: spec.over(keys, order, spec.column) for name, spec in columns.items()}
+        return rows.withColumns({name: columns[name].combine(near[name]) for name in columns})
     spark = rows.sparkSession
     block_count = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = rows.repartitionByRange(block_count, *keys, *order)
@@ -98,15 +97,12 @@ def with_neighbours(
     summaries = blocks.groupBy(*piece).agg(
         *(spec.of_block(order).alias(name) for name, spec in columns.items())
     )
-    carried = summaries.select(
-        *piece,
-        F.count("*").over(Window.partitionBy(*keys)).alias("_pieces"),
-        *(spec.over(keys, ["_block"], name).alias(f"_far_{name}") for name, spec in columns.items()),
-    )
+    far = (spec.over(keys, ["_block"], name).alias(f"_{name}") for name, spec in columns.items())
+    piece_count = F.count("*").over(Window.partitionBy(*keys)).alias("_pieces")
     # Only its first and its last group can reach beyond a block: two rows per block at most.
-    carried = F.broadcast(carried.where(F.col("_pieces") > 1))
+    carried = F.broadcast(summaries.select(*piece, piece_count, *far).where("_pieces > 1"))
     results = (
-        spec.combine(spec.over(piece, order, spec.column), F.col(f"_far_{name}")).alias(name)
+        spec.combine(spec.over(piece, order, spec.column), F.col(f"_{name}")).alias(name)
         for name, spec in columns.items()
     )
     return blocks.join(carried, piece, "left").select(*rows.columns, *results)

@@ -75,6 +75,19 @@ def lookup_join(
     return HotKeys.find(rows, keys).join(rows, lookup, how)
 
 
+def evenly_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Arrange rows for a partitioned write: one file for a small value, many tasks for a large one.
+
+    Only adaptive execution can split a large value. Without it the rows stay where they are,
+    since a whole day would otherwise go to one task.
+    """
+    switches = ["spark.sql.adaptive.enabled"]
+    if rows.isStreaming:
+        switches.append("spark.sql.adaptive.streaming.stateless.enabled")
+    is_adaptive = all(rows.sparkSession.conf.get(name).lower() == "true" for name in switches)
+    return rows.hint("rebalance", *columns) if columns and is_adaptive else rows
+
+
 def _is_stored_in_less_than(rows: DataFrame, size_bytes: int) -> bool:
     files = rows.inputFiles()
     if not 0 < len(files) <= _MAX_FILES_TO_MEASURE:

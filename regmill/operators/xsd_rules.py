@@ -47,7 +47,12 @@ _RULES = """array<struct<
 >>"""
 
 # For each bound, how a value that breaks it compares with it: below, equal or above.
-_BOUNDS = {"minInclusive": [-1], "minExclusive": [-1, 0], "maxInclusive": [1], "maxExclusive": [0, 1]}
+_BOUNDS = {
+    "minInclusive": [-1],
+    "minExclusive": [-1, 0],
+    "maxInclusive": [1],
+    "maxExclusive": [0, 1],
+}
 
 # Conditions on a `node` with its `text` and `rule`. Leading zeros and trailing fraction zeros are
 # no digits. Doubles compare numbers of any size, and decimals break their ties.
@@ -61,7 +66,8 @@ _COMPARISON = " ".join(
 _FACET_CHECKS = {
     "pattern": "exists(node.rule.patterns, pattern -> node.text NOT RLIKE pattern)",
     "enumeration": "NOT array_contains(node.rule.enumeration, node.text)",
-    "length": "node.rule.min_length > length(node.text) OR node.rule.max_length < length(node.text)",
+    "length": """node.rule.min_length > length(node.text)
+        OR node.rule.max_length < length(node.text)""",
     "digits": f"""node.rule.fraction_digits < {_FRACTION_DIGITS}
         OR node.rule.total_digits < {_WHOLE_DIGITS} + {_FRACTION_DIGITS}""",
     "range": f"""exists(node.rule.bounds,
@@ -78,21 +84,9 @@ def with_violations(records: DataFrame, document: Column, xsd: str) -> DataFrame
         for path, declaration in root.walk()
         if declaration.text
     }
-    rules = f"from_json({sql_text('[' + ','.join(rule_numbers) + ']')}, {sql_text(_RULES)})"
-    facets = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in _FACET_CHECKS.items())
-    ruled = f"transform(_nodes, found -> named_struct('found', found, 'rule', {rules}[found.rule_no]))"
-    # White space counts in strings only.
-    nodes = f"""transform({ruled}, node -> struct(
-        node.found, node.rule,
-        if(node.rule.base = 'string', node.found.value,
-           btrim(node.found.value, {sql_text(XML_SPACE)})) AS text))"""
-    violations = f"""flatten(transform({nodes}, node -> transform(
-        CASE WHEN node.found.violation IS NOT NULL THEN array(node.found.violation)
-             WHEN NOT {_is_of_type_sql()} THEN array('type')
-             ELSE array_compact(array({facets})) END,
-        violation -> struct(node.found.path, violation, node.found.value))))"""
-    walked = records.withColumn("_nodes", each_value(_Walk(root, rule_of_path).nodes, _NODES, document))
-    return walked.withColumn("violations", F.expr(violations)).drop("_nodes")
+    nodes = each_value(_Walk(root, rule_of_path).nodes, _NODES, document)
+    violations = F.expr(_violations_sql("_nodes", f"[{','.join(rule_numbers)}]"))
+    return records.withColumn("_nodes", nodes).withColumn("violations", violations).drop("_nodes")
 
 
 def explain_violations(violations: str) -> Column:
@@ -136,10 +130,10 @@ class _Walk:
         return nodes
 
     def _check_layout(self, path: str, declaration: Declaration, names: list[str]) -> list[tuple]:
-        misplaced = [(path + step, kind, None, None) for step, kind in _misplaced(declaration, names)]
+        misplaced = list(_misplaced(declaration, names))
         if not misplaced and len(self._sound_layouts) < _REMEMBERED_LAYOUTS:
             self._sound_layouts.add((path, *names))
-        return misplaced
+        return [(path + step, violation, None, None) for step, violation in misplaced]
 
 
 def _misplaced(declaration: Declaration, names: Sequence[str]) -> Iterator[tuple[str, str]]:
@@ -191,6 +185,23 @@ def _java_pattern(pattern: str) -> str:
     return rf"\A(?:{escaped})\z"
 
 
+def _violations_sql(found: str, rules_json: str) -> str:
+    """Pairs each node with its rule and its text, in which only strings keep their white space."""
+    rules = f"from_json({sql_text(rules_json)}, {sql_text(_RULES)})"
+    ruled = f"transform({found}, found -> struct(found, {rules}[found.rule_no] AS rule))"
+    trimmed = f"btrim(node.found.value, {sql_text(XML_SPACE)})"
+    text = f"if(node.rule.base = 'string', node.found.value, {trimmed})"
+    nodes = f"transform({ruled}, node -> struct(node.found, node.rule, {text} AS text))"
+    facets = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in _FACET_CHECKS.items())
+    kinds = f"""CASE
+        WHEN node.found.violation IS NOT NULL THEN array(node.found.violation)
+        WHEN NOT {_is_of_type_sql()} THEN array('type')
+        ELSE array_compact(array({facets}))
+    END"""
+    report = "struct(node.found.path, violation, node.found.value)"
+    return f"flatten(transform({nodes}, node -> transform({kinds}, violation -> {report})))"
+
+
 def _is_of_type_sql() -> str:
     branches = ["WHEN 'string' THEN true"]
     for name, form in LEXICAL_FORMS.items():

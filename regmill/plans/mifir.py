@@ -137,7 +137,7 @@ def submission_file(headers: DataFrame, field_map: FieldMap, settings: RegimeSet
 
 
 def with_parsed_signature(headers: DataFrame) -> DataFrame:
-    """The header table with the signature's XML text replaced by a struct, and nothing else changed.
+    """The whole header table, with only the signature's XML text replaced by a struct.
 
     `signature_status` is ABSENT, PARSED or CORRUPT. A corrupt signature is not well-formed or has
     a serial that is no 64-bit integer; it becomes null, and its text goes to `corrupted_record`.

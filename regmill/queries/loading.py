@@ -146,8 +146,8 @@ def emir_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mifir_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record each MiFIR file with its vendor wrapper and application header."""
-    headers = _loaded_headers(spark, data_dir, MIFIR)
-    return mifir.ENVELOPE_FIELDS.select(headers, *FILE_COLUMNS, "has_header", *mifir.ENVELOPE_FIELDS)
+    headers, fields = _loaded_headers(spark, data_dir, MIFIR), mifir.ENVELOPE_FIELDS
+    return fields.select(headers, *FILE_COLUMNS, "has_header", *fields)
 
 
 def load_without_validation(spark: SparkSession, data_dir: str) -> DataFrame:

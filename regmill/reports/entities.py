@@ -102,7 +102,8 @@ def _isin_paths_by_link(raw: DataFrame, underlying: str) -> dict[str, list[str]]
     paths: dict[str, list[str]] = {"BASKET": [], "INDEX": [], "DIRECT": []}
     for path in find_leaves(raw.schema[PAYLOAD].dataType, "ISIN", below=underlying):
         names = step_names(path)
-        paths["BASKET" if "Bskt" in names else "INDEX" if "Indx" in names else "DIRECT"].append(path)
+        link = "BASKET" if "Bskt" in names else "INDEX" if "Indx" in names else "DIRECT"
+        paths[link].append(path)
     return paths
 
 

@@ -72,5 +72,5 @@ def busiest_instruments(raw: DataFrame, one_in: int = 100) -> DataFrame:
         F.collect_list(F.struct("instrument_isin", "reports")).alias("candidates"),
         F.sum("reports").alias("total_reports"),
     )
-    counted = with_values(summary.select(F.inline("candidates"), "total_reports"), "instrument_isin")
-    return counted.where(F.col("reports") * one_in >= F.col("total_reports"))
+    counted = summary.select(F.inline("candidates"), "total_reports")
+    return counted.where(isin.isNotNull() & (F.col("reports") * one_in >= F.col("total_reports")))

@@ -154,5 +154,5 @@ def implausible_valuations(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
 
 
 def _distance(value: Column, centre: Column, spread: str) -> Column:
-    deviation = F.when(F.isnotnull(spread), F.greatest(spread, F.lit(_LEAST_SPREAD))) / _NINTH_DECILE
-    return F.abs(value - centre) / deviation
+    """In standard deviations; null if the spread is."""
+    return F.abs(value - centre) * _NINTH_DECILE / (F.col(spread) + _LEAST_SPREAD)

@@ -118,7 +118,7 @@ def paired_sides(raw: DataFrame) -> DataFrame:
     )
     firms = ("reporter_lei", "other_cp_lei")
     # A window holds the two sides at most, however many firms use the same trade id.
-    pair = Window.partitionBy("trade_id", "day", F.least(*firms), F.greatest(*firms)).orderBy(*firms)
+    pair = Window.partitionBy("trade_id", "day", F.sort_array(F.array(*firms))).orderBy(*firms)
     worth = signed(F.col("contract_value"), F.col("contract_value_sign"))
     paired = sides.withColumn("own", F.struct(*MATCHED_TERMS, worth.alias("worth"))).withColumn(
         "partner", F.coalesce(F.lag("own").over(pair), F.lead("own").over(pair))
@@ -136,7 +136,7 @@ def paired_sides(raw: DataFrame) -> DataFrame:
 
 
 def outstanding_notional(raw: DataFrame) -> DataFrame:
-    """Daily open notional and its cleared part, by product (level 0), asset class (1) and all (2)."""
+    """Daily open and cleared notional by product (level 0), by asset class (1) and in all (2)."""
     group = ("day", "notional_first_leg_ccy")
     product = ("asset_class", "contract_type")
     amount = F.col("notional_first_leg_amount")

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+WAVES = 3
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -23,5 +25,13 @@ def build_session(
 
 
 def task_count(spark: SparkSession) -> int:
-    """Number of tasks for work that is heavy on CPU but light in bytes, such as parsing XML."""
-    return spark.sparkContext.defaultParallelism
+    """Number of tasks for work that is heavy on CPU but light in bytes, such as parsing XML.
+
+    A cluster gets several waves, so that a slow or lost executor delays little, and no fewer tasks
+    than its shuffles have, in case its executors have not all been allocated yet.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(WAVES * context.defaultParallelism, shuffle_partitions)

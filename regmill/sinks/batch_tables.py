@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from regmill.operators.skew import evenly_by
 from regmill.storage import Folder
 
 MAX_PENDING_CHANGES = 32
@@ -58,7 +59,8 @@ class BatchTable:
     def _read_folders(self, folders: Sequence[Folder]) -> DataFrame:
         if not (commits := self.commits()):
             raise LookupError(f"nothing has been stored in {self.folder} yet")
-        schema = StructType.fromJson(json.loads(self._folder_of(commits[-1]).read_text(_SCHEMA_FILE)))
+        stored_schema = self._folder_of(commits[-1]).read_text(_SCHEMA_FILE)
+        schema = StructType.fromJson(json.loads(stored_schema))
         if not folders:
             return self.folder.spark.createDataFrame([], schema)
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.uri)
@@ -114,11 +116,8 @@ class PartitionedTable(BatchTable):
         self._column = column
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace, all at once, the partitions that `rows` has values for.
-
-        Rebalancing gives a small partition a single file and spreads a large one over many tasks.
-        """
-        self.append(rows.hint("rebalance", self._column), len(self.commits()))
+        """Replace, all at once, the partitions that `rows` has values for."""
+        self.append(evenly_by(rows, [self._column]), len(self.commits()))
 
     def read(self) -> DataFrame:
         latest: dict[str, Folder] = {}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regmill.operators.skew import evenly_by
 from regmill.storage import Folder
 
 ROWS_PER_FILE = 500_000
@@ -30,7 +31,7 @@ def write_xml(
     """
     # An ANSI cast spells small decimals out, where the writer would use an exponent.
     element = F.col(column).try_cast(_decimals_as_text(rows.schema[column].dataType))
-    balanced = rows.select(*partition_by, element.alias(column)).hint("rebalance", *partition_by)
+    balanced = evenly_by(rows.select(*partition_by, element.alias(column)), partition_by)
     balanced.select(*partition_by, f"{column}.*").write.options(
         rootTag=root_tag,
         rowTag=row_tag,

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from regmill.operators.skew import evenly_by
 from regmill.plans.table import TablePlan
 from regmill.sources.tables import stream_parquet
 from regmill.storage import Folder
@@ -67,6 +68,11 @@ class StreamingTables:
         stored = self.folder.spark.read.schema(schema).parquet((self.folder / name).create().uri)
         return stored.selectExpr(*(f"`{column}`" for column in schema.names))
 
+    def create_views(self, prefix: str = "") -> None:
+        """Make the tables, as they are now, available to SQL as temporary views."""
+        for name in self._plans:
+            self.read(name).createOrReplaceTempView(prefix + name)
+
     def _stream(self, name: str) -> DataFrame:
         if name not in self._streams:
             plan = self._plans[name]
@@ -79,10 +85,8 @@ class StreamingTables:
         return stream_parquet((self.folder / name).create(), self._stream(name).schema)
 
     def _start(self, name: str) -> StreamingQuery:
-        rows, partition_by = self._stream(name), self._plans[name].partition_by
-        if partition_by:
-            # Adaptive execution merges small days and splits large ones into files of even size.
-            rows = rows.hint("rebalance", *partition_by)
+        partition_by = self._plans[name].partition_by
+        rows = evenly_by(self._stream(name), partition_by)
         writer = rows.writeStream.format("parquet").option("path", (self.folder / name).uri)
         return start_query(writer.partitionBy(*partition_by), self.folder / "_progress" / name)
 

@@ -22,9 +22,11 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def schema_file(data_dir: str, regime: str, kind: str, release: int = 1) -> str:
-    wanted = (regime, kind, release)
-    files = table_rows(data_dir, "schema_files")
-    return next(f["content"] for f in files if (f["regime"], f["kind"], f["schema_release"]) == wanted)
+    files = {
+        (file["regime"], file["kind"], file["schema_release"]): file["content"]
+        for file in table_rows(data_dir, "schema_files")
+    }
+    return files[regime, kind, release]
 
 
 @dataclass

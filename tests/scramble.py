@@ -15,7 +15,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-FIRMS = ["ZZ0000F94FC0DF000168", "zz0000f94fc0df000168", "", "É1", "F2", "F3\n", "F4", "\U0001f600"]
+FIRMS = ["ZZ0000F94FC0DF000168", "zz0000f94fc0df000168", "", "É1", "F2", "F3\n", "4", "\U0001f600"]
 FILE_NAMES = [
     "S1_EMIR_001003-0-240604_1.xml",
     "S1_EMIR_001003-1-240604_2.xml",

@@ -32,8 +32,8 @@ def select(tables, columns, view, rest=""):
 
 def test_distinct_counts_are_within_five_percent(spark, tables):
     columns = """arrival_date AS day, count(*) AS row_count,
-        count(DISTINCT [executing_party_lei, transaction_id]) FILTER (is_identified) AS transactions,
-        count(DISTINCT executing_party_lei) AS firms, count(DISTINCT instrument_isin) AS instruments"""
+        count(DISTINCT [executing_party_lei, transaction_id]) FILTER (is_identified) transactions,
+        count(DISTINCT executing_party_lei) firms, count(DISTINCT instrument_isin) instruments"""
     exact = select(tables, columns, "transaction_reports", "GROUP BY ROLLUP (arrival_date)")
     estimates = {row["day"]: row for row in records(markets.approx_distinct_counts(spark, tables))}
     assert len(estimates) == len(exact)

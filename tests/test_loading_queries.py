@@ -46,7 +46,8 @@ def rows_by_file(data_dir, regime, release=1, keep=lambda row: True):
 def daily_counts(data_dir, regime, fact_table, child_tables, day_of):
     counts = Counter()
     for file, _ in landed(data_dir, regime):
-        counts.update((name, day_of(file)) for name in (f"{regime}_file_headers", "submission_file"))
+        for name in (f"{regime}_file_headers", "submission_file"):
+            counts[name, day_of(file)] += 1
     for file, row in raw_rows(data_dir, regime):
         sizes = {f"{regime}_raw": 1, fact_table: 1, f"{regime}_quarantine": row is None}
         sizes |= {name: elements_in(row, *tags) for name, tags in child_tables.items()}
@@ -146,7 +147,7 @@ def test_all_regimes_load(spark, data_dir):
             "regime": regime,
             "regulation": regime.upper(),
             "files": len(landed(data_dir, regime)),
-            "unreadable_headers": sum(found.header is None for _, found in landed(data_dir, regime)),
+            "unreadable_headers": sum(read.header is None for _, read in landed(data_dir, regime)),
             "good_rows": sum(row is not None for _, row in raw_rows(data_dir, regime)),
             "bad_rows": sum(row is None for _, row in raw_rows(data_dir, regime)),
         }

@@ -16,6 +16,8 @@ from regmill.operators.skew import HOT_KEY_ROWS, lookup_join
 from regmill.storage import Scratch, materialize
 from tests.compare import records
 
+SENT = datetime(2024, 1, 31, 10, 15, tzinfo=UTC)
+
 
 def test_mapping_rules_tell_absent_from_empty(spark):
     schema = "id int, p struct<A struct<x int>, B struct<x int>, L array<struct<v int>>>"
@@ -68,7 +70,7 @@ def test_batch_names(spark, name, expected):
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
-        ("7_20240131101500_003_", ["7", "20240131101500", datetime(2024, 1, 31, 10, 15, tzinfo=UTC), 3]),
+        ("7_20240131101500_003_", ["7", "20240131101500", SENT, 3]),
         ("7_20240131101560_99999999999_", ["7", "20240131101560", None, None]),
         ("7_2024_3_x.xml", ["7", "", None, None]),
         ("export.xml", ["", "", None, None]),
@@ -82,7 +84,8 @@ def test_client_names(spark, name, expected):
 def test_dates_round_down_also_before_1970(spark):
     before, epoch = F.timestamp_micros(F.lit(-1)), F.timestamp_micros(F.lit(0))
     days = [next_working_day(F.lit(date(2024, 6, day))) for day in (6, 7, 8, 9)]
-    row = spark.range(1).select(utc_date(before), whole_seconds_between(epoch, before), *days).first()
+    seconds = whole_seconds_between(epoch, before)
+    row = spark.range(1).select(utc_date(before), seconds, *days).first()
     assert list(row) == [date(1969, 12, 31), -1, date(2024, 6, 7), *[date(2024, 6, 10)] * 3]
 
 
@@ -119,7 +122,8 @@ def test_long_chains_dangling_links_and_loops(spark):
     dangling = [(201, 200), (202, 201)]
     loops = [(300, 301), (301, 300), (302, 300), (310, 311), (311, 312), (312, 310)]
     links = spark.createDataFrame(chain + dangling + loops, "node int, parent int")
-    found = {row.node: (row.root, row.depth, row.root_is_node) for row in trace_roots(links).collect()}
+    traced = trace_roots(links).collect()
+    found = {row.node: (row.root, row.depth, row.root_is_node) for row in traced}
     expected = {node: (1, node - 1, True) for node, _ in chain}
     expected |= {201: (200, 1, False), 202: (200, 2, False)}
     assert found == expected | {node: (None, None, None) for node, _ in loops}

@@ -27,7 +27,8 @@ def new_job(spark, folder, tmp_path):
     lower_case_ids = FILES["payload_xsd"].replace("[A-Z]$?", "[a-z]")
     write_release(tmp_path, 2, FILES | {"payload_xsd": lower_case_ids})
     catalog = SchemaCatalog.from_volume(spark, folder.uri)
-    return lambda **changes: RegimeJob(replace(SETTINGS, **changes), catalog, folder, folder / "out")
+    warehouse = folder / "out"
+    return lambda **changes: RegimeJob(replace(SETTINGS, **changes), catalog, folder, warehouse)
 
 
 @pytest.fixture
@@ -89,7 +90,7 @@ def test_files_that_are_not_loaded_are_not_cleaned(new_job, land, tmp_path):
     assert files_in(tmp_path / "demo/landing") == ["unseen.xml"]
 
 
-def test_a_folder_of_the_user_is_listed_for_deletion_but_not_touched(spark, new_job, land, tmp_path):
+def test_files_of_the_user_are_listed_for_deletion_but_kept(spark, new_job, land, tmp_path):
     land({"old.xml": payments("A1")}, NOW - WEEK)
     land({"young.xml": payments("A2")})
     for _ in range(2):
@@ -141,7 +142,7 @@ def test_a_crash_in_mid_write_neither_loses_nor_repeats_rows(spark, folder):
     assert sorted(row.id for row in tables(-1).read("second").collect()) == list(range(30))
 
 
-def test_a_stop_while_the_first_batch_is_planned_does_not_block_the_restart(new_job, land, tmp_path):
+def test_a_stop_before_the_first_batch_does_not_block_the_restart(new_job, land, tmp_path):
     land({"a.xml": payments("A1")})
     leftover = "out/demo/build-0001-release-1/_progress/demo_raw/000000/offsets/.0.tmp"
     write_files(tmp_path, {leftover: ""})

@@ -47,7 +47,8 @@ def apply_rule(rule, tree):
     if kind == "present":
         return found[0] is not None
     if kind == "tag":
-        return next((label for label, value in zip(labels, [*found, ""]) if value is not None), None)
+        branches = zip(labels, [*found, "otherwise"])
+        return next((label for label, value in branches if value is not None), None)
     first = next((value for value in found if value is not None), None)
     if first is not None and kind == "shape":
         return [dict(zip(labels, entry)) for entry in zip(*found)]
@@ -55,8 +56,11 @@ def apply_rule(rule, tree):
 
 
 def flattened(tables, target_table, tree):
-    rules = [rule for rule in table_rows(tables, "field_map") if rule["target_table"] == target_table]
-    return {rule["target_column"]: apply_rule(rule, tree) for rule in rules}
+    return {
+        rule["target_column"]: apply_rule(rule, tree)
+        for rule in table_rows(tables, "field_map")
+        if rule["target_table"] == target_table
+    }
 
 
 @pytest.mark.parametrize(
@@ -75,7 +79,8 @@ def flattened(tables, target_table, tree):
 )
 def test_wide_tables_follow_the_field_map(spark, tables, query, target_table, source, root, width):
     expected = [
-        pick(row, "file_path", "file_name", "ingested_at") | flattened(tables, target_table, row[root])
+        pick(row, "file_path", "file_name", "ingested_at")
+        | flattened(tables, target_table, row[root])
         for row in table_rows(tables, source)
     ]
     table = query(spark, tables)
@@ -95,7 +100,8 @@ def test_quarantine_names_what_is_wrong(spark, data_dir, regime):
             assert reason.startswith("Invalid XML: the text is not well-formed")
         else:
             assert reason.startswith("Invalid XML: ")
-            assert all(path in reason for path, kind in rules.findings(element) if kind != "overflow")
+            for path, kind in rules.findings(element):
+                assert path in reason or kind == "overflow"
     expected = [
         pick(row, *LINEAGE, "corrupted_record", "rescued_data")
         | {"is_xsd_valid": rules.is_valid(element)}
@@ -233,7 +239,8 @@ def test_signature_graft(spark, tables):
         }
 
     assert_same_rows(
-        validation.signature_graft(spark, tables), map(expected, table_rows(tables, "mifir_headers"))
+        validation.signature_graft(spark, tables),
+        map(expected, table_rows(tables, "mifir_headers")),
     )
 
 
@@ -248,7 +255,8 @@ def test_schema_conformance(spark, tables):
 
     expected = []
     for regime in ("emir", "mifir"):
-        old, new = (leaf_types(json.loads(schema_file(tables, regime, "row_json", n))) for n in (1, 2))
+        releases = (schema_file(tables, regime, "row_json", number) for number in (1, 2))
+        old, new = (leaf_types(json.loads(text)) for text in releases)
         filled = Counter()
         for row in table_rows(tables, f"{regime}_bronze"):
             filled.update({path for path, _ in leaf_values(row["payload"])})

@@ -56,7 +56,8 @@ VIOLATIONS = {
 def test_every_kind_of_violation_is_found(spark):
     found = by_text(spark, VIOLATIONS, lambda r: with_violations(r, F.col("xml"), RELEASE.row_xsd))
     for text, expected in VIOLATIONS.items():
-        assert {f"{v['path']} {v['violation']}" for v in found[text]["violations"]} == expected, text
+        reported = {f"{one['path']} {one['violation']}" for one in found[text]["violations"]}
+        assert reported == expected, text
 
 
 def test_verdicts_agree_with_the_violations_and_never_fail(spark):
@@ -67,7 +68,7 @@ def test_verdicts_agree_with_the_violations_and_never_fail(spark):
         '<!DOCTYPE Pmt SYSTEM "http://example.invalid/a.dtd"><Pmt/>': "not well-formed",
         payment("<On>2024-01-01</On>" * 3): "Pmt",
         payment("<a>" * 5_000 + "</a>" * 5_000): "Pmt.a",
-        '﻿<?xml version="1.0"?><p:Pmt xmlns:p="u"><p:Id>A</p:Id></p:Pmt>': "XML is valid",
+        '\ufeff<?xml version="1.0"?><p:Pmt xmlns:p="u"><p:Id>A</p:Id></p:Pmt>': "XML is valid",
     }
     texts = [*VIOLATIONS, *others]
     found = by_text(spark, texts, lambda rows: with_verdict(rows, F.col("xml"), RELEASE.row_xsd))
@@ -100,7 +101,8 @@ def test_valid_records_are_typed_unless_a_value_is_too_large(spark):
 
 
 def test_without_an_xsd_only_untypable_values_are_bad(spark):
-    lenient = payment("<Id>later</Id><Amt>-1.005</Amt><X><Y>1</Y></X><By><Z>é</Z></By>", "<Id>?</Id>")
+    two_ids = "<Id>?</Id><Id>later</Id>"
+    lenient = payment("<Amt>-1.005</Amt><X><Y>1</Y></X><By><Z>é</Z></By>", two_ids)
     bad = [
         payment(content)
         for content in (

@@ -1,4 +1,4 @@
-"""The splittable scan and the header reader. All documents here are made up, many of them broken."""
+"""The splittable scan and the header reader. The documents are made up, many of them broken."""
 
 import xml.etree.ElementTree as ET
 from datetime import UTC, datetime
@@ -38,7 +38,7 @@ FAULTS = ["<Tx>", "</Tx>", "&", "<!--", "<Tx>\x01</Tx>", "</Rows></File>"]
 
 
 def document(pieces):
-    return f"﻿<?xml version='1.0'?><File xmlns:p='urn:p'><Rows>{''.join(pieces)}</Rows></File>"
+    return f"\ufeff<?xml version='1.0'?><File xmlns:p='urn:p'><Rows>{''.join(pieces)}</Rows></File>"
 
 
 def outline(element):
