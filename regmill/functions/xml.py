@@ -26,10 +26,13 @@ _READ_OPTIONS = {
     "dateFormat": "yyyy-MM-dd[XXX]",
 }
 
+# Text and attribute values are matched only to be put back, so that nothing in them is touched.
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_VERBATIM = rf"(?:<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>|>)[^<]*+|{_QUOTED}"
-_DECLARATION = rf"\s++(?:xmlns(?::[^\s=]++)?|[\w.-]++:\w*[sS]chemaLocation)\s*=\s*{_QUOTED}"
+_VERBATIM = rf"((?:<!\[CDATA\[.*?\]\]>|>)[^<]*+|{_QUOTED})"
+_REMARK = r"(?:<!--.*?-->|<\?.*?\?>)([^<]*+)"
 _PREFIX = r"""(?<=[<\s/])[^\s<>/:="']++:"""
+_NAMESPACE = r"xmlns(?::[^\s=]++)?"
+_SCHEMA_HINT = r"[\w.-]++:(?:schemaLocation|noNamespaceSchemaLocation)"
 
 
 def each_value(function: Callable[..., object], result: str, *columns: Column | str) -> Column:
@@ -45,11 +48,14 @@ def each_value(function: Callable[..., object], result: str, *columns: Column |
     return F.arrow_udf(apply, spark_type)(*columns)
 
 
-def local_names(xml: Column) -> Column:
-    """`xml` without prefixes and namespace declarations. Text and values stay as they are."""
+def local_names(xml: Column, keep_schema_hints: bool = False) -> Column:
+    """Well-formed `xml` without prefixes, namespace declarations, comments and instructions."""
+    unwanted = _NAMESPACE if keep_schema_hints else f"{_NAMESPACE}|{_SCHEMA_HINT}"
+    pattern = rf"(?s){_VERBATIM}|{_REMARK}|\s++(?:{unwanted})\s*=\s*{_QUOTED}|{_PREFIX}"
     xml = F.ltrim(xml, F.lit("\ufeff"))
-    stripped = F.regexp_replace(xml, f"(?s)({_VERBATIM})|{_DECLARATION}|{_PREFIX}", "$1")
-    return F.when(xml.contains("xmlns") | xml.rlike(":[^0-9 ]"), stripped).otherwise(xml)
+    # Most rows have none of these: their only colons stand in times, before a digit.
+    needs_work = xml.contains("xmlns") | xml.contains("<!--") | xml.rlike("[:?][^0-9 ]")
+    return F.when(needs_work, F.regexp_replace(xml, pattern, "$1$2")).otherwise(xml)
 
 
 def xml_fault(xml: Column) -> Column:

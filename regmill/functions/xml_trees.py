@@ -47,7 +47,8 @@ class Shape:
         """Whether `text` is a value of this type. Spark alone would read '12,50' as 1250."""
         if self.form is None or not (text := (text or "").strip(XML_SPACE)):
             return True
-        if not self.form.fullmatch(text):
+        # XML Schema allows the hour 24, which Spark cannot read.
+        if not self.form.fullmatch(text) or "T24" in text:
             return False
         return self.limits is None or self.limits[0] < Decimal(text) < self.limits[1]
 

@@ -37,11 +37,12 @@ class SplitDocuments:
 
         texts = each_value(cut_document, "array<string>", F.col("content").cast("binary"))
         pieces = spread(documents.select(key, F.posexplode(texts).alias("place", "xml")))
+        xml = local_names(F.col("xml"), keep_schema_hints=True)
         outlined = pieces.select(
             key,
             F.when(F.col("place") == 0, HEADER).otherwise(ROW).alias("section"),
             F.when(F.col("place") > 0, F.col("place") - 1).alias("row_no"),
-            each_value(_outline, _OUTLINE, local_names(F.col("xml"))).alias("outline"),
+            each_value(_outline, _OUTLINE, xml).alias("outline"),
         )
         self._key = key
         self._pieces = materialize(outlined, "documents")

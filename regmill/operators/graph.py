@@ -131,6 +131,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     for iteration in range(iterations):
         if iteration and iteration % ITERATIONS_PER_CUT == 0:
             scores = (scratch / str(iteration)).store(scores)
-        by_receiver = hubs.join(arcs, scores).groupBy(F.col("neighbour").alias("node"))
+        # The arcs' shuffle is reused and never sorted, so an iteration shuffles only its sums.
+        sent = hubs.join(arcs, scores.hint("shuffle_hash"))
+        by_receiver = sent.groupBy(F.col("neighbour").alias("node"))
         scores = by_receiver.agg(next_score, F.sum("weight").alias("strength"))
     return scores.select("node", "strength", "score")

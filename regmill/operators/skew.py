@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from regmill.storage import Folder
 
 HOT_KEY_ROWS = "spark.regmill.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
 # A key that is not among this many largest holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
-_STORED_BYTES_PER_ROW = 32
+_STORED_BYTES_PER_ROW = 64
 _MAX_FILES_TO_MEASURE = 32
 
 

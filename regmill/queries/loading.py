@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
@@ -19,6 +18,7 @@ from regmill.plans.bronze import good_rows
 from regmill.plans.table import PAYLOAD, REPORTING_DATE
 from regmill.queries.inputs import catalog_of, field_map_of, settings_of
 from regmill.reports.basis import stack
+from regmill.session import side_by_side
 from regmill.settings import EMIR, MIFIR, RegimeSettings
 from regmill.sources.landing import FILE_COLUMNS, FileArea
 from regmill.sources.tables import read_table
@@ -88,9 +88,8 @@ def all_regimes_load(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~F.col("is_good")).alias("bad_rows"),
         )
 
-    with ThreadPoolExecutor() as pool:
-        regimes = (job.settings.regime for job in jobs)
-        return stack("regime", dict(zip(regimes, pool.map(load, jobs))))
+    regimes = (job.settings.regime for job in jobs)
+    return stack("regime", dict(zip(regimes, side_by_side(spark, load, jobs))))
 
 
 def emir_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from regmill.plans.table import PAYLOAD, PROCESSED_AT, REPORTING_DATE, TablePlan
 from regmill.queries.inputs import catalog_of, current_release, field_map_of
 from regmill.reports.basis import stack, with_values
 from regmill.schemas.paths import keep_paths
+from regmill.session import side_by_side
 from regmill.settings import EMIR, MIFIR, RegimeSettings
 from regmill.sinks.batch_tables import PartitionedTable
 from regmill.sinks.xml_export import write_xml
@@ -102,8 +104,8 @@ def load_without_name_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     field_map = field_map_of(spark, data_dir)
     emir_plans = emir.silver_tables(replace(EMIR, enable_filename_regex=False), field_map)
     mifir_plans = mifir.silver_tables(replace(MIFIR, enable_filename_regex=False), field_map)
-    emir_files = _publish(spark, data_dir, emir_plans, "submission_file")
-    mifir_files = _publish(spark, data_dir, mifir_plans, "submission_file")
+    publish = partial(_publish, spark, data_dir, name="submission_file")
+    emir_files, mifir_files = side_by_side(spark, publish, [emir_plans, mifir_plans])
     return emir_files.unionByName(mifir_files, allowMissingColumns=True).select(
         "regulation",
         "file_path",

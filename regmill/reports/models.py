@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import FeatureHasher
@@ -15,6 +13,7 @@ from regmill.functions.values import signed
 from regmill.operators.ordered import with_rank
 from regmill.operators.skew import lookup_join
 from regmill.reports.basis import POSITION, daily_positions, latest_positions
+from regmill.session import side_by_side
 from regmill.storage import materialize
 
 BREAK_FEATURES = ("asset_class", "is_cleared", "trade_confirmation_type", "contract_type")
@@ -91,8 +90,8 @@ def peer_groups(raw: DataFrame, groups: int = 5, restarts: int = 8) -> DataFrame
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=groups, seed=seed, initSteps=3, predictionCol="segment").fit(points)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    runs = side_by_side(raw.sparkSession, fit, range(restarts))
+    best = min(runs, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 

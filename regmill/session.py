@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 WAVES = 3
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -35,3 +41,12 @@ def task_count(spark: SparkSession) -> int:
         return context.defaultParallelism
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(WAVES * context.defaultParallelism, shuffle_partitions)
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run independent Spark actions at the same time, in the caller's job group and pool."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in running]

@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from regmill.sources.tables import collect_settings
 
@@ -59,6 +60,7 @@ class RegimeSettings:
 
 def read_settings(table: DataFrame) -> dict[str, RegimeSettings]:
     """The settings by regime, from a table with one column per setting."""
+    table = table.withColumn("clean_source_mode", F.upper("clean_source_mode"))
     rows = collect_settings(table.select(*(field.name for field in fields(RegimeSettings))))
     return {row.regime: RegimeSettings(**row.asDict()) for row in rows}
 

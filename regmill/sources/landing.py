@@ -44,6 +44,8 @@ _ARROW_ENTRY = pa.struct(
 )
 # Markers, checksums and uploads in progress.
 _HIDDEN = r"(^|/)[._]|\._COPYING_$"
+# Path segments that are empty or would lead to another folder.
+_UNSAFE_SEGMENT = r"(?<![^/])\.{0,2}(?![^/])"
 
 
 @dataclass(frozen=True)
@@ -104,10 +106,11 @@ class FileArea:
                 yield batch.drop_columns(["content"])
 
         path = F.col("file_path")
-        within = F.substr(path, F.lit(len(self._prefix) + 1))
+        after_prefix = F.substr(path, F.lit(len(self._prefix) + 1))
+        within = F.when(path.startswith(self._prefix), after_prefix).otherwise(path)
         return files.select(
             *FILE_COLUMNS,
-            F.when(path.startswith(self._prefix), within).otherwise(path).alias("stored_as"),
+            F.regexp_replace(within, _UNSAFE_SEGMENT, "%$0").alias("stored_as"),
             F.octet_length("content").cast("long").alias("size_bytes"),
             "content",
         ).mapInArrow(write, ARRIVAL_SCHEMA)

@@ -11,12 +11,12 @@ from regmill.operators.skew import HOT_KEY_ROWS
 from regmill.schemas.catalog import SchemaCatalog
 from regmill.session import build_session
 from regmill.sources.tables import read_table
-from regmill.storage import Folder
+from regmill.storage import Folder, Scratch
 from tests.scramble import write_scrambled_folder
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     """The time zone is far from UTC and off the full hour, since no result may depend on it."""
     session = build_session(
         "local[*]",
@@ -24,12 +24,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
+    Scratch.of_run(session).discard()
     session.stop()
 
 

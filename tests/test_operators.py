@@ -2,6 +2,7 @@ from collections import defaultdict
 from datetime import UTC, date, datetime
 from random import Random
 from statistics import median
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,6 +143,7 @@ def test_components_of_long_paths_and_a_hub(spark):
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1), "test").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert urlparse(file).path.startswith(urlparse(shared).path)
     with pytest.raises(ValueError):
         Scratch.new(spark, "test") / "../.."

@@ -5,7 +5,7 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
-from pyspark.errors import PythonException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from regmill import cli
@@ -116,8 +116,9 @@ def test_a_delivered_path_cannot_leave_the_landing_folder(spark, new_job, tmp_pa
         [("demo/landing/../escaped.xml", "escaped.xml", NOW, "")],
         "file_path string, file_name string, file_modification_time timestamp, content string",
     )
-    with pytest.raises(PythonException, match="does not lie inside"):
-        new_job().landing.unpack(files).collect()
+    (arrival,) = new_job().landing.unpack(files).collect()
+    assert arrival.file_path == "demo/landing/../escaped.xml"
+    assert files_in(tmp_path / "demo/landing") == [arrival.stored_as]
     assert not (tmp_path / "demo/escaped.xml").exists()
 
 

@@ -121,10 +121,11 @@ def test_without_an_xsd_only_untypable_values_are_bad(spark):
     assert [found[text]["corrupted_record"] for text in bad] == bad
 
 
-def test_local_names_change_nothing_but_names(spark):
-    verbatim = '<![CDATA[<p:b xmlns="u">]]><!-- <p:c> --> p:d xmlns="u">'
+def test_local_names_leave_text_and_values_alone(spark):
+    data, text = '<![CDATA[<p:b xmlns="u"><!-- c -->]]>', ' p:d xmlns="u">'
+    prefixed = f"<p:a xmlns:p='u' p:k='q:v >' xmlns='w'>{data}<!-- <p:c> -->{text}</p:a>"
     cases = {
-        f"<p:a xmlns:p='u' p:k='q:v >' xmlns=\"w\">{verbatim}</p:a>": f"<a k='q:v >'>{verbatim}</a>",
+        prefixed: f"<a k='q:v >'>{data}{text}</a>",
         '<a xsi:schemaLocation="u v"><b>10:00</b></a>': "<a><b>10:00</b></a>",
     }
     found = by_text(spark, cases, lambda rows: rows.withColumn("local", local_names(F.col("xml"))))
