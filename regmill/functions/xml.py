@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from regmill.functions.xml_trees import Misfits, Shape, conform
-from regmill.sources.row_boundaries import new_parser
+from regmill.functions.xml_trees import Misfits, Shape, conform, new_parser
 from regmill.storage import Scratch
 
 CORRUPT_FIELD = "_corrupt_record"

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from regmill.functions.xml import each_value, local_names, parse_xml, parsed_value
 from regmill.functions.xml_trees import own_text
-from regmill.operators.xml_records import spread
+from regmill.operators.frames import spread
 from regmill.schemas.lexical import XML_SPACE
 from regmill.schemas.paths import ATTRIBUTE_PREFIX, VALUE_FIELD
 from regmill.sources.row_boundaries import RowScan

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regmill.operators.skew import lookup_join
+from regmill.operators.skew import HotKeys, lookup_join
 from regmill.session import task_count
 from regmill.storage import materialize
 
@@ -140,6 +140,7 @@ def with_rank(rows: DataFrame, fraction: str, name: str) -> DataFrame:
     sizes = dict(counts.groupBy("bucket").agg(F.sum("equal")).collect())
     starts = accumulate((sizes.get(bucket, 0) for bucket in range(RANK_BUCKETS)), initial=1)
     first_rank = F.get(F.expr(f"array({', '.join(map(str, starts))})"), "bucket")
-    placed = with_neighbours(counts, ["bucket"], [fraction], {"below": sum_before("equal")}, False)
+    below, is_crowded = {"below": sum_before("equal")}, bool(HotKeys.find(counts, ["bucket"]))
+    placed = with_neighbours(counts, ["bucket"], [fraction], below, split_groups=is_crowded)
     ranks = placed.select(fraction, (first_rank + F.col("below")).alias(name))
     return lookup_join(rows, ranks, [fraction], "left").select(*rows.columns, name)

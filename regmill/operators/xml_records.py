@@ -19,17 +19,11 @@ from regmill.functions.xml import (
     xml_fault,
 )
 from regmill.operators.xsd_rules import explain_violations, with_violations
-from regmill.session import task_count
 
 VALID = "XML is valid"
 INVALID = "Invalid XML: "
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Even out records before parsing them. Rejects cluster, as when one export is faulty."""
-    return records.repartition(task_count(records.sparkSession))
-
-
 def with_document(records: DataFrame, text: Column) -> DataFrame:
     """Add `document`, the text in local names if it is well-formed, and `fault` if it is not."""
     checked = records.withColumn("fault", xml_fault(text))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from regmill.functions.file_names import batch_name_parts, name_to_parse
 from regmill.functions.xml import local_names
-from regmill.operators.xml_records import spread, with_payload, with_verdict
+from regmill.operators.frames import spread
+from regmill.operators.xml_records import with_payload, with_verdict
 from regmill.plans.table import PAYLOAD, TablePlan
 from regmill.schemas.catalog import Release
 from regmill.settings import RegimeSettings

@@ -25,8 +25,8 @@ class TablePlan:
 
 def silver_table(name: str, source: str, build: Callable[[DataFrame], DataFrame]) -> TablePlan:
     """A table that is organised by reporting date and stamps its rows with the processing time."""
+    return TablePlan(name, source, lambda rows: stamped(build(rows)), (REPORTING_DATE,))
 
-    def stamped(rows: DataFrame) -> DataFrame:
-        return build(rows).withColumn(PROCESSED_AT, F.current_timestamp())
 
-    return TablePlan(name, source, stamped, (REPORTING_DATE,))
+def stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PROCESSED_AT, F.current_timestamp())

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regmill.operators.frames import stack
 from regmill.plans import emir, mifir
 from regmill.reports import submissions
-from regmill.reports.basis import stack
 from regmill.sources.tables import read_table, read_tables
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from regmill.functions.dates import utc_date
 from regmill.functions.xml import local_names
+from regmill.operators.frames import stack
 from regmill.operators.mapping import FieldMap
 from regmill.operators.skew import lookup_join
 from regmill.operators.xml_records import with_texts
@@ -17,7 +18,6 @@ from regmill.plans import emir, mifir, sftr
 from regmill.plans.bronze import good_rows
 from regmill.plans.table import PAYLOAD, REPORTING_DATE
 from regmill.queries.inputs import catalog_of, field_map_of, settings_of
-from regmill.reports.basis import stack
 from regmill.session import side_by_side
 from regmill.settings import EMIR, MIFIR, RegimeSettings
 from regmill.sources.landing import FILE_COLUMNS, FileArea
@@ -193,7 +193,8 @@ def load_restart(
     new_run(pages_per_batch=1).tables.update_partly({MIFIR.raw_table: 1, MIFIR.header_table: 1})
     job = new_run()
     job.update(discover=False)
-    job.update(discover=False)
+    # A third run lists the folder, finds no new file, and must leave the counts as they are.
+    job.update()
 
     return (
         _loaded_files(job)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime, time
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,11 @@ from pyspark.sql.types import StructType
 
 from regmill.functions.dates import utc_date
 from regmill.functions.xml import read_xml
+from regmill.operators.frames import stack, with_values
 from regmill.plans import emir, mifir
 from regmill.plans.bronze import good_rows, quarantine_table
-from regmill.plans.table import PAYLOAD, PROCESSED_AT, REPORTING_DATE, TablePlan
+from regmill.plans.table import PAYLOAD, PROCESSED_AT, REPORTING_DATE, TablePlan, stamped
 from regmill.queries.inputs import catalog_of, current_release, field_map_of
-from regmill.reports.basis import stack, with_values
 from regmill.schemas.paths import keep_paths
 from regmill.session import side_by_side
 from regmill.settings import EMIR, MIFIR, RegimeSettings
@@ -137,6 +137,8 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     resumed = StreamingTables(folder, inputs, plans)
     resumed.update(*counted)
+    # A further run finds no new input, and must leave the counts as they are.
+    resumed.update(*counted)
     rows = stack("table", {name: resumed.read(name).select(REPORTING_DATE) for name in counted})
     return rows.groupBy(REPORTING_DATE).agg(
         *(F.count_if(F.col("table") == name).alias(column) for name, column in counted.items())
@@ -148,11 +150,11 @@ def trade_daily_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = good_rows(read_table(spark, data_dir, "emir_bronze"))
     field_map = field_map_of(spark, data_dir)
     table = PartitionedTable(Scratch.new(spark, "trade"), REPORTING_DATE)
-    table.replace(emir.trade(raw, field_map))
-    latest = table.read().agg(F.max(REPORTING_DATE)).first()[0]
-    if latest is not None:
-        midnight = datetime.combine(latest, time.min, UTC)
-        table.replace(emir.trade(raw.where(F.col("file_modification_time") >= midnight), field_map))
+    table.replace(stamped(emir.trade(raw, field_map)))
+    if days := table.partitions():
+        midnight = datetime.fromisoformat(max(days)).replace(tzinfo=UTC)
+        latest = raw.where(F.col("file_modification_time") >= midnight)
+        table.replace(stamped(emir.trade(latest, field_map)))
     return (
         table.read()
         .groupBy(REPORTING_DATE)
@@ -176,8 +178,7 @@ def xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export = FileArea(Scratch.new(spark, "export"), MIFIR.regime)
     write_xml(rows, PAYLOAD, export.folder, "FinInstrmRptgTxRpt", MIFIR.row_tag, ["arrival_date"])
 
-    names = (
-        "action_type",
+    main_fields = (
         "transaction_id",
         "executing_party_lei",
         "trade_dt",
@@ -186,14 +187,13 @@ def xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "instrument_full_name",
         "buyer_account_owner_count",
     )
-    paths = [path for name in names for path in mifir.TRANSACTION_FIELDS.fields[name].paths]
-    paths = [path for path in paths if "." in path]
+    paths = [path for name in main_fields for path in mifir.TRANSACTION_FIELDS.fields[name].paths]
     files = materialize(export.submissions(), "exported")
     written = scan_rows(files, export.folder.uri, MIFIR.row_tag).select(
         F.regexp_extract("stored_as", "arrival_date=([^/]*)", 1).cast("date").alias("arrival_date"),
         read_xml(F.col("xml"), keep_paths(row_type, paths)).alias(PAYLOAD),
     )
-    flat = mifir.TRANSACTION_FIELDS.select(written, "arrival_date", *names)
+    flat = mifir.TRANSACTION_FIELDS.select(written, "arrival_date", "action_type", *main_fields)
     counted = flat.withColumnRenamed("buyer_account_owner_count", "buyer_owners")
     return counted.fillna({"buyer_owners": 0})
 

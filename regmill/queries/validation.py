@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from regmill.operators import nested
 from regmill.operators.documents import SplitDocuments
-from regmill.operators.xml_records import spread, with_validity
+from regmill.operators.frames import spread, stack
+from regmill.operators.xml_records import with_validity
 from regmill.plans import emir, mifir
 from regmill.plans.bronze import bad_rows, good_rows
 from regmill.plans.table import PAYLOAD
 from regmill.queries.inputs import catalog_of, current_release, field_map_of, next_release
 from regmill.reports import quality
-from regmill.reports.basis import stack
 from regmill.settings import EMIR, MIFIR, RegimeSettings
 from regmill.sources.tables import read_table, stream_table
 from regmill.sources.xml_headers import HEADER
@@ -48,7 +48,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = QuarantineReplay(
         Scratch.new(spark, "replay"),
         stream_table(spark, data_dir, "emir_bronze"),
-        next_release(catalog_of(spark, data_dir), EMIR),
+        next_release(catalog_of(spark, data_dir), EMIR).row_xsd,
     )
     replay.update()
     return emir.TRADE_FIELDS.select(

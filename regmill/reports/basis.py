@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regmill.functions.dates import utc_date
-from regmill.operators.mapping import Field
-from regmill.operators.mapping import Mapping as FieldMapping
+from regmill.operators.frames import with_values
+from regmill.operators.mapping import Field, Mapping
 from regmill.operators.ordered import greatest_per_key
 from regmill.operators.skew import lookup_join
 from regmill.plans.bronze import good_rows
@@ -80,18 +77,7 @@ def rows_per_file(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_values(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows in which none of the named columns is null, as a filter that Parquet can apply."""
-    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
-
-
-def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The union of `tables` by column name, with each one's key in a first column `label`."""
-    labelled = (rows.select(F.lit(key).alias(label), "*") for key, rows in tables.items())
-    return reduce(lambda done, rows: done.unionByName(rows, allowMissingColumns=True), labelled)
-
-
-def _project(raw: DataFrame, mapping: FieldMapping, columns: tuple[str | Field, ...]) -> DataFrame:
+def _project(raw: DataFrame, mapping: Mapping, columns: tuple[str | Field, ...]) -> DataFrame:
     further = [column for column in columns if isinstance(column, Field)]
     names = (column.name if isinstance(column, Field) else column for column in columns)
     return mapping.extended(*further).select(good_rows(raw), *dict.fromkeys(names))

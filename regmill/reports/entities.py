@@ -7,18 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regmill.operators.frames import with_values
 from regmill.operators.graph import both_directions, connected_components, page_rank, trace_roots
 from regmill.operators.nested import values_sql
 from regmill.operators.skew import lookup_join
 from regmill.plans import emir, mifir
 from regmill.plans.table import PAYLOAD
-from regmill.reports.basis import (
-    IS_NEW,
-    TRANSACTION,
-    trade_reports,
-    transaction_reports,
-    with_values,
-)
+from regmill.reports.basis import IS_NEW, TRANSACTION, trade_reports, transaction_reports
 from regmill.schemas.paths import find_leaves, step_names
 from regmill.storage import materialize
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regmill.functions.dates import utc_date, whole_seconds_between
-from regmill.reports.basis import TRANSACTION, transaction_reports, with_values
+from regmill.operators.frames import with_values
+from regmill.reports.basis import TRANSACTION, transaction_reports
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14

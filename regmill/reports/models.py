@@ -103,35 +103,20 @@ def implausible_valuations(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
     days if that is itself plausible. Both spreads are learned from quantiles, which the errors
     being looked for do not move. `score` is the larger distance, in standard deviations.
     """
-    peers = ("asset_class", "contract_type")
-    terms = ("notional_first_leg_amount", "contract_value_sign", *peers)
-    worth = signed(F.col("contract_value"), F.col("contract_value_sign"))
-    notional = F.col("notional_first_leg_amount").cast("double")
-    own_days = Window.partitionBy(*POSITION)
-    own_median = F.when(
-        F.count("*").over(own_days) >= _LEAST_HISTORY, F.median("share").over(own_days)
-    )
-    valuations = (
-        daily_positions(raw, *terms)
-        .where(worth.isNotNull() & (notional > 0))
-        .withColumns({"share": worth / notional, "peer_group": F.struct(*peers)})
-        .withColumn("own_median", own_median)
-    )
-    valuations = materialize(valuations, "valuations")
-
-    share, own_median = F.col("share"), F.col("own_median")
+    valuations = materialize(_valuation_shares(raw), "valuations")
+    share, own_median, peer_median = map(F.col, ("share", "own_median", "peer_median"))
     quantiles = F.percentile_approx(share, [0.05, 0.5, 0.95])
     usual = valuations.groupBy("peer_group").agg(
         quantiles[1].alias("peer_median"),
         ((quantiles[2] - quantiles[0]) / 2).alias("peer_spread"),
         F.percentile_approx(F.nullif(F.abs(share - own_median), F.lit(0)), 0.9).alias("own_spread"),
     )
-    peer_median = F.col("peer_median")
     history = F.when(_distance(own_median, peer_median, "peer_spread") < threshold, own_median)
     scores = {
         "peer_score": _distance(share, peer_median, "peer_spread"),
         "history_score": _distance(share, history, "own_spread"),
     }
+    expected = F.coalesce(history, peer_median) * F.col("notional_first_leg_amount")
     suspects = (
         lookup_join(valuations, usual, ["peer_group"])
         .withColumns(scores)
@@ -139,10 +124,10 @@ def implausible_valuations(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
             *POSITION,
             "reporting_ts",
             "file_path",
-            *peers,
+            "peer_group.*",
             "notional_first_leg_amount",
-            worth.alias("reported_value"),
-            (F.coalesce(history, peer_median) * notional).alias("expected_value"),
+            "reported_value",
+            expected.alias("expected_value"),
             *scores,
             F.greatest(*scores).alias("score"),
         )
@@ -152,6 +137,36 @@ def implausible_valuations(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
     return with_rank(plausibility, "plausibility", "anomaly_rank").drop("plausibility")
 
 
+def _valuation_shares(raw: DataFrame) -> DataFrame:
+    """Each daily valuation's `share` of its notional, and the position's usual one if it has any.
+
+    When a notional changes, the value may follow it or stay as it was. `own_median` is whichever
+    of these two expectations is nearer, so that neither looks like an error.
+    """
+    peers = ("asset_class", "contract_type")
+    worth = signed(F.col("contract_value"), F.col("contract_value_sign"))
+    notional = F.col("notional_first_leg_amount").cast("double")
+    share, own_days = worth / notional, Window.partitionBy(*POSITION)
+    same_share = F.median(share).over(own_days)
+    same_value = F.median(worth).over(own_days) / notional
+    is_share_nearer = F.abs(share - same_share) <= F.abs(share - same_value)
+    nearer = F.when(is_share_nearer, same_share).otherwise(same_value)
+    return (
+        daily_positions(raw, "notional_first_leg_amount", "contract_value_sign", *peers)
+        .where(worth.isNotNull() & (notional > 0))
+        .select(
+            *POSITION,
+            "reporting_ts",
+            "file_path",
+            F.struct(*peers).alias("peer_group"),
+            "notional_first_leg_amount",
+            worth.alias("reported_value"),
+            share.alias("share"),
+            F.when(F.count("*").over(own_days) >= _LEAST_HISTORY, nearer).alias("own_median"),
+        )
+    )
+
+
 def _distance(value: Column, centre: Column, spread: str) -> Column:
     """In standard deviations; null if the spread is."""
     return F.abs(value - centre) * _NINTH_DECILE / (F.col(spread) + _LEAST_SPREAD)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regmill.functions.dates import utc_date
 from regmill.functions.values import exact_total, signed
+from regmill.operators.frames import with_values
 from regmill.operators.mapping import Field, value
 from regmill.operators.ordered import greatest_per_key
 from regmill.plans.emir import DEAL, SCHEDULES
@@ -18,7 +19,6 @@ from regmill.reports.basis import (
     latest_positions,
     open_positions,
     position_reports,
-    with_values,
 )
 from regmill.schemas.paths import find_leaves
 
@@ -138,6 +138,7 @@ def projected_notional(raw: DataFrame, months: int = 12) -> DataFrame:
     terms = ("expiration_dt", "notional_first_leg_amount", "notional_first_leg_ccy")
     newest_day = position_reports(raw).select(utc_date(F.max("reporting_ts"))).scalar()
     month_end = F.col("month_end")
+    outstanding = F.coalesce(F.round("scheduled", 5), "notional_first_leg_amount")
 
     def covers(period: Column) -> Column:
         until = F.coalesce(period.end, month_end)
@@ -153,9 +154,7 @@ def projected_notional(raw: DataFrame, months: int = 12) -> DataFrame:
         .agg(
             F.count("*").alias("positions"),
             F.count("scheduled").alias("scheduled_positions"),
-            exact_total(F.coalesce(F.round("scheduled", 5), "notional_first_leg_amount")).alias(
-                "notional"
-            ),
+            exact_total(outstanding).alias("notional"),
         )
     )
 

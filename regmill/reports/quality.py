@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regmill.functions.values import lei_problem
+from regmill.operators.frames import spread, with_values
 from regmill.operators.skew import lookup_join
-from regmill.operators.xml_records import spread, with_document, with_texts
+from regmill.operators.xml_records import with_document, with_texts
 from regmill.operators.xsd_rules import LAYOUT_VIOLATIONS, with_violations
 from regmill.plans.bronze import bad_rows
 from regmill.plans.emir import TRADE_FIELDS
-from regmill.reports.basis import POSITION, trade_reports, transaction_reports, with_values
+from regmill.reports.basis import POSITION, trade_reports, transaction_reports
 from regmill.storage import materialize
 
 EMIR_LEI_COLUMNS = ("reporter_lei", "other_cp_lei")

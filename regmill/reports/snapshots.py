@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regmill.functions.dates import utc_date
 from regmill.functions.values import exact_total, failed_checks, signed
+from regmill.operators.frames import with_values
 from regmill.operators.ordered import (
     first_after,
     greatest_per_key,
@@ -23,7 +24,6 @@ from regmill.reports.basis import (
     RECENCY,
     daily_positions,
     position_reports,
-    with_values,
 )
 
 # The terms whose change makes a new version of a trade.

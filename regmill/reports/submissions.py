@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from regmill.functions.dates import is_working_day, utc_date, whole_seconds_between
 from regmill.functions.file_names import batch_name_parts, complete_batch_name
+from regmill.operators.frames import stack, with_values
 from regmill.operators.graph import trace_roots
 from regmill.operators.ordered import with_rank
 from regmill.operators.skew import lookup_join
 from regmill.plans import emir, mifir
 from regmill.plans.table import REPORTING_DATE
-from regmill.reports.basis import FILE_ORDER, rows_per_file, stack, trade_reports, with_values
+from regmill.reports.basis import FILE_ORDER, rows_per_file, trade_reports
 from regmill.storage import materialize
 
 _BATCH = ("sender_lei", "batch_date", "batch_size")

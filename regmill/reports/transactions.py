@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regmill.functions.dates import next_working_day, utc_date
 from regmill.functions.values import exact_total, failed_checks
 from regmill.operators.child_rows import ListSource, child_rows
+from regmill.operators.frames import with_values
 from regmill.operators.mapping import value
 from regmill.operators.ordered import exact_medians, last_before, with_neighbours
 from regmill.operators.skew import HotKeys
@@ -21,7 +22,6 @@ from regmill.reports.basis import (
     TRANSACTION,
     transaction_reports,
     uncancelled_reports,
-    with_values,
 )
 
 # What all firms must report alike for one trade on a venue.

@@ -119,8 +119,14 @@ class PartitionedTable(BatchTable):
         """Replace, all at once, the partitions that `rows` has values for."""
         self.append(evenly_by(rows, [self._column]), len(self.commits()))
 
-    def read(self) -> DataFrame:
-        latest: dict[str, Folder] = {}
+    def partitions(self) -> dict[str, Folder]:
+        """The current folder of each value, which is given as text."""
+        current: dict[str, Folder] = {}
         for folder in map(self._folder_of, self.commits()):
-            latest |= {name: folder / name for name in folder.names() if "=" in name}
-        return self._read_folders(list(latest.values()))
+            for name in folder.names():
+                if name.startswith(f"{self._column}="):
+                    current[name.partition("=")[2]] = folder / name
+        return current
+
+    def read(self) -> DataFrame:
+        return self._read_folders(list(self.partitions().values()))

@@ -13,25 +13,13 @@ from xml.parsers import expat
 
 from pyarrow import NativeFile
 
+from regmill.functions.xml_trees import new_parser
+
 BLOCK_BYTES = 1 << 20
 CUT_SEARCH_BYTES = 1 << 18
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
-def new_parser() -> expat.XMLParserType:
-    """A UTF-8 parser that reports events at once and, input being untrusted, accepts no DTD."""
-
-    def refuse_dtd(name: str, system_id: str | None, public_id: str | None, inline: int) -> None:
-        if system_id or inline:
-            raise expat.ExpatError("document type definitions are not accepted")
-
-    parser = expat.ParserCreate("utf-8")
-    parser.StartDoctypeDeclHandler = refuse_dtd
-    if hasattr(parser, "SetReparseDeferralEnabled"):
-        parser.SetReparseDeferralEnabled(False)
-    return parser
-
-
 def row_tags(block: bytes, row_tag: str) -> Iterator[re.Match[bytes]]:
     """Whatever looks like a start or end tag of the row element, with any prefix.
 

@@ -7,16 +7,14 @@ from xml.parsers import expat
 
 from pyarrow import NativeFile
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regmill.functions.xml import each_value, read_xml
-from regmill.functions.xml_trees import Misfits, Shape, conform
+from regmill.functions.xml_trees import Misfits, Shape, conform, new_parser
 from regmill.schemas.lexical import XML_SPACE
 from regmill.schemas.xsd import local_name
 from regmill.session import task_count
 from regmill.sources.files import FileTree
-from regmill.sources.row_boundaries import new_parser
 
 HEADER = "hdr_pyld_metadata"
 READ_BYTES = 1 << 13

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regmill.operators.xml_records import spread, with_document, with_payload
+from regmill.operators.frames import spread
+from regmill.operators.xml_records import with_document, with_payload
 from regmill.plans.bronze import LINEAGE, bad_rows
 from regmill.plans.mifir import TRANSACTION_FIELDS
 from regmill.plans.table import PAYLOAD, TablePlan
 from regmill.reports.basis import IS_CANCEL, IS_NEW
-from regmill.schemas.catalog import Release
+from regmill.schemas.xsd import parse_xsd
 from regmill.sinks.batch_tables import MergedTable
 from regmill.storage import Folder
 from regmill.streaming.tables import StreamingTables
@@ -54,7 +55,7 @@ class RecordCounts:
 
 
 class QuarantineReplay:
-    """Rejected rows parsed again under another schema release, each of them once.
+    """Rejected rows parsed again with the rules and types of another XSD, each of them once.
 
     `rejected` is a stream of a raw or quarantine table. The outcome is stored in the shape of the
     raw table, in one partition for the recovered rows and one for those that stay in quarantine.
@@ -62,8 +63,8 @@ class QuarantineReplay:
 
     _TABLE = "replayed"
 
-    def __init__(self, folder: Folder, rejected: DataFrame, release: Release):
-        self._release = release
+    def __init__(self, folder: Folder, rejected: DataFrame, row_xsd: str):
+        self._xsd = row_xsd
         plan = TablePlan(self._TABLE, "rejected", self._reparse, ("outcome",))
         self._tables = StreamingTables(folder, {"rejected": rejected}, [plan])
 
@@ -76,7 +77,7 @@ class QuarantineReplay:
     def _reparse(self, rows: DataFrame) -> DataFrame:
         text = F.col("corrupted_record")
         documents = with_document(spread(bad_rows(rows).select(*LINEAGE, text)), text)
-        row_type, xsd = self._release.row_type, self._release.row_xsd
-        typed = with_payload(documents, text, F.col("document"), row_type, xsd)
+        row_type = parse_xsd(self._xsd).spark_type()
+        typed = with_payload(documents, text, F.col("document"), row_type, self._xsd)
         outcome = F.when(text.isNull(), "recovered").otherwise("quarantined")
         return typed.select(*LINEAGE, text, "rescued_data", PAYLOAD, outcome.alias("outcome"))

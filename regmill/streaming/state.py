@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regmill.functions.dates import utc_date, utc_hour
+from regmill.operators.frames import stack
 from regmill.operators.ordered import greatest_per_key
 from regmill.operators.skew import HotKeys, lookup_join
 from regmill.plans import mifir
@@ -29,7 +30,6 @@ from regmill.reports.basis import (
     RECENCY,
     TRANSACTION,
     position_reports,
-    stack,
     transaction_reports,
 )
 from regmill.reports.transactions import file_movements, state_after_file
@@ -118,10 +118,12 @@ class DistinctReports(StatefulTable):
         return transaction_reports(reports, *self.FIELDS, "report", "file_path").withColumns(keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["digest"])
-        if self._reports.commits():
-            fresh = fresh.join(self._stored_for(batch), "digest", "left_anti")
-        self._reports.append(fresh, batch_id)
+        if not self._reports.commits():
+            self._reports.append(batch.dropDuplicates(["digest"]), batch_id)
+            return
+        with _cached(batch):
+            fresh = batch.dropDuplicates(["digest"]).join(self._stored_for(batch), "digest", "anti")
+            self._reports.append(fresh, batch_id)
 
     def read(self) -> DataFrame:
         return self._reports.read().drop("digest", "trade_date")

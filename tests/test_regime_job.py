@@ -72,6 +72,18 @@ def test_each_file_is_loaded_once_however_old(new_job, land, tmp_path):
     assert [name for name in files_in(tmp_path / "out") if name.endswith(".parquet")] == before
 
 
+def test_tables_can_be_joined_in_sql(spark, new_job, land):
+    land({"a.xml": payments("A1")})
+    job = new_job()
+    job.update()
+    job.tables.create_views()
+    joined = spark.sql(
+        "SELECT payload.Id, hdr_pyld_metadata.Hdr.Msg.Id"
+        " FROM demo_raw JOIN demo_file_headers USING (file_path)"
+    )
+    assert joined.collect() == [("A1", "M1")]
+
+
 def test_due_files_are_archived_without_overwriting(new_job, land, tmp_path):
     land({"x/a.xml": payments("A1"), "y/a.xml": "junk", "taken.xml": payments()}, NOW - WEEK)
     land({"young.xml": payments("A2")}, NOW - WEEK + timedelta(seconds=1))

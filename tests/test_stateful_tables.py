@@ -106,7 +106,7 @@ def test_record_counts_take_each_update_once(spark, data_dir, folder):
 def test_replaying_the_quarantine_again_adds_nothing(spark, data_dir, catalog, folder):
     for _ in range(2):
         rejected = stream_table(spark, data_dir, "emir_bronze")
-        replay = QuarantineReplay(folder, rejected, next_release(catalog, EMIR))
+        replay = QuarantineReplay(folder, rejected, next_release(catalog, EMIR).row_xsd)
         replay.update()
     source = read_table(spark, data_dir, "emir_bronze").where("corrupted_record IS NOT NULL")
     assert replay.read().count() == source.count()

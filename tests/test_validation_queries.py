@@ -225,14 +225,14 @@ def test_signature_graft(spark, tables):
             serial = typed(text_at(root, "Serial"), "long")
         except ValueError:
             root = serial = None
-        references = [] if root is None else root.findall("Ref")
+        signed_parts = [] if root is None else root.findall("Ref")
         return {
             "file_path": row["file_path"],
             "status": "ABSENT" if text is None else "CORRUPT" if root is None else "PARSED",
             "algorithm": text_at(root, ".@Alg"),
             "signer": text_at(root, "Signer"),
             "serial": serial,
-            "digests": [text_at(entry, "Dgst") for entry in references] or None,
+            "digests": [text_at(entry, "Dgst") for entry in signed_parts] or None,
             "corrupted_record": text if root is None else None,
             "biz_msg_id": get(message, "BizMsgIdr"),
             "header_creation_ts": get(message, "CreDt"),
