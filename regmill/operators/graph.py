@@ -21,44 +21,43 @@ def trace_roots(links: DataFrame) -> DataFrame:
     """Follow `parent` from each distinct `node` to its `root`, counting the links as `depth`.
 
     A parent without a row of its own is a root, with `root_is_node` false. These three columns
-    are null where the walk never ends. Other columns are kept. Each pass doubles the distance
-    covered, so the number of passes is logarithmic in the longest chain.
+    are null where the walk never ends. Other columns are kept. Only nodes that have a parent take
+    part in the passes, and each pass doubles the distance covered.
     """
     scratch = Scratch.new(links.sparkSession, "roots")
-    has_parent = F.isnotnull("parent")
-    walks = (scratch / "0").store(
-        links.withColumns(
-            {
-                "root": F.coalesce("parent", "node"),
-                "depth": has_parent.cast("long"),
-                "root_is_node": F.when(~has_parent, True),
-            }
-        )
-    )
-    has_ended = F.isnotnull("root_is_node")
-    ended, walking = walks.where(has_ended), walks.where(~has_ended)
+    links = (scratch / "links").store(links)
+    first_step = {"root": F.col("parent"), "depth": F.lit(1).cast("long"), "ended": F.lit(False)}
+    walks = links.where("parent IS NOT NULL").withColumns(first_step)
     walking_before = None
-    for step in count(1):
+    for step in count():
+        walks = (scratch / str(step)).store(_jump(walks))
+        if step:
+            (scratch / str(step - 1)).discard()
         # A finite chain has a node at every depth, so a pass that ends no walk leaves only loops.
-        walking_now = walking.count()
-        if walking_now in (0, walking_before):
+        walking = walks.where("NOT ended").count()
+        if walking in (0, walking_before):
             break
-        walks = (scratch / str(step)).store(_jump(walking, ended.unionByName(walking)))
-        ended, walking = ended.unionByName(walks.where(has_ended)), walks.where(~has_ended)
-        walking_before = walking_now
-    return ended.unionByName(walking.drop("root", "depth"), allowMissingColumns=True)
+        walking_before = walking
+
+    no_step = {"root": F.col("node"), "depth": F.lit(0), "root_is_node": F.lit(True)}
+    roots = links.where("parent IS NULL").withColumns(no_step)
+    known = roots.select("root", "root_is_node")
+    ended = lookup_join(walks.where("ended"), known, ["root"], "left")
+    loops = walks.where("NOT ended").select(*links.columns)
+    traced = roots.unionByName(ended.drop("ended").fillna({"root_is_node": False}))
+    return traced.unionByName(loops, allowMissingColumns=True)
 
 
-def _jump(walking: DataFrame, walks: DataFrame) -> DataFrame:
-    """Extend each walk by the walk of the node that it has reached."""
+def _jump(walks: DataFrame) -> DataFrame:
+    """Extend each walk by that of the node it has reached. If there is none, it has ended."""
     onward = walks.select(
-        F.struct("root", "depth", "root_is_node").alias("onward"), F.col("node").alias("root")
+        F.struct("root", "depth", "ended").alias("onward"), F.col("node").alias("root")
     )
-    extended = lookup_join(walking, onward, ["root"], "left").withColumns(
+    extended = lookup_join(walks, onward, ["root"], "left").withColumns(
         {
             "root": F.coalesce("onward.root", "root"),
             "depth": F.col("depth") + F.coalesce("onward.depth", F.lit(0)),
-            "root_is_node": F.isnotnull("onward") & F.col("onward.root_is_node"),
+            "ended": F.coalesce("onward.ended", F.lit(True)),
         }
     )
     return extended.drop("onward")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -69,13 +70,13 @@ class FileArea:
         tree = FileTree(self.folder.uri)
 
         def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _entries(tree, "", recursive=False)
+            yield from _entries(tree, "", recursive=False)
 
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch
                 for name in batch.filter(batch["is_folder"])["stored_as"].to_pylist():
-                    yield _entries(tree, name, recursive=True)
+                    yield from _entries(tree, name, recursive=True)
 
         top = spark.range(1, numPartitions=1).mapInArrow(list_top, _ENTRY)
         entries = top.repartition(task_count(spark), "stored_as").mapInArrow(descend, _ENTRY)
@@ -141,9 +142,10 @@ class ArrivalLog:
         writer.parquet(self.table.uri, mode="append", partitionBy=_RECORDED_ON)
 
 
-def _entries(tree: FileTree, folder: str, recursive: bool) -> pa.RecordBatch:
-    entries = [
+def _entries(tree: FileTree, folder: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    entries = (
         (name, not info.is_file, info.size, (info.mtime_ns or 0) // 1_000)
         for name, info in tree.entries(folder, recursive)
-    ]
-    return pa.RecordBatch.from_struct_array(pa.array(entries, _ARROW_ENTRY))
+    )
+    while page := list(islice(entries, ARRIVALS_PER_PAGE)):
+        yield pa.RecordBatch.from_struct_array(pa.array(page, _ARROW_ENTRY))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_RUN_ID = uuid.uuid4().hex
+_RUN_FOLDER = f"regmill-{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -86,13 +86,18 @@ class Folder:
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+@dataclass(frozen=True)
 class Scratch(Folder):
     """A folder that this run made for itself, and the only kind the library ever deletes from."""
 
+    def __post_init__(self) -> None:
+        if _RUN_FOLDER not in self.uri.split("/"):
+            raise ValueError(f"{self.uri} was not made by this run")
+
     @staticmethod
     def of_run(spark: SparkSession) -> Scratch:
         """All the scratch space of this process, below the cluster's shared checkpoint folder."""
-        return Scratch(spark, (_shared_root(spark) / f"regmill-{_RUN_ID}").uri)
+        return Scratch(spark, (_shared_root(spark) / _RUN_FOLDER).uri)
 
     @staticmethod
     def new(spark: SparkSession, label: str) -> Scratch:

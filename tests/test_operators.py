@@ -147,3 +147,5 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert urlparse(file).path.startswith(urlparse(shared).path)
     with pytest.raises(ValueError):
         Scratch.new(spark, "test") / "../.."
+    with pytest.raises(ValueError, match="not made by this run"):
+        Scratch(spark, shared)
