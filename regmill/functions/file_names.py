@@ -41,15 +41,16 @@ def batch_name_date(name: Column) -> Column:
     return F.concat(F.lit("20"), batch_name_parts(name)["file_date_str"]).try_cast("date")
 
 
+def batch_name_numbers(name: Column, pattern: str = BATCH_NUMBERS) -> dict[str, Column]:
+    """The numbers in a batch name as integers; all null if it has none."""
+    numbers = map(_number, _groups(name, pattern, 3))
+    return dict(zip(("batch_index", "batch_size", "file_version"), numbers))
+
+
 def complete_batch_name(name: Column) -> dict[str, Column]:
-    """The numbers of a name that follows the batch convention in full; otherwise all null."""
-    index, size, version, day = _groups(name, BATCH_NAME, 4)
-    return {
-        "batch_index": index.try_cast("int"),
-        "batch_size": size.try_cast("int"),
-        "file_version": version.try_cast("int"),
-        "batch_date": F.nullif(day, F.lit("")),
-    }
+    """The numbers and day of a name that follows the convention in full; otherwise all null."""
+    day = F.nullif(F.regexp_extract(name, BATCH_NAME, 4), F.lit(""))
+    return batch_name_numbers(name, BATCH_NAME) | {"batch_date": day}
 
 
 def client_name_parts(name: Column) -> dict[str, Column]:
@@ -59,7 +60,7 @@ def client_name_parts(name: Column) -> dict[str, Column]:
         "client_id_from_filename": client,
         "filename_timestamp": digits,
         "filename_timestamp_parsed": client_name_time(name),
-        "filename_sequence": sequence.try_cast("int"),
+        "filename_sequence": _number(sequence),
     }
 
 
@@ -70,5 +71,10 @@ def client_name_time(name: Column) -> Column:
     return iso.try_cast("timestamp")
 
 
+def _number(digits: Column) -> Column:
+    """A cast that fails costs an exception, so text that is merely missing is not cast."""
+    return F.nullif(digits, F.lit("")).try_cast("int")
+
+
 def _groups(text: Column, pattern: str, count: int) -> list[Column]:
     return [F.regexp_extract(text, pattern, group) for group in range(1, count + 1)]

@@ -6,9 +6,9 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from regmill.schemas.paths import has_path, path_sql, presence_sql, sql_text
+from regmill.schemas.paths import has_path, path_sql, presence_sql, sql_text, type_at
 from regmill.sources.tables import collect_settings
 
 RULE_KINDS = ("value", "present", "size", "tag", "shape", "none")
@@ -52,7 +52,7 @@ class Field:
         if self.kind == "size":
             return f"array_size({sources[0]})"
         if self.kind == "shape":
-            return self._shape_sql(root, found)
+            return self._shape_sql(found, schema)
         return sources[0] if len(sources) == 1 else f"coalesce({', '.join(sources)})"
 
     def _tag_sql(self, root: str, schema: StructType) -> str:
@@ -65,14 +65,15 @@ class Field:
         fallback = sql_text(self.labels[-1]) if has_fallback else "CAST(NULL AS string)"
         return f"CASE {' '.join(branches)} ELSE {fallback} END" if branches else fallback
 
-    def _shape_sql(self, root: str, found: dict[str, str]) -> str:
-        members = []
+    def _shape_sql(self, found: dict[str, str], schema: StructType) -> str:
+        """Zipping one list per member, unlike a lambda, lets the scan skip the other members."""
+        lists, members = [], []
         for path, label in zip(self.paths, self.labels):
-            absent = f"get(CAST(NULL AS {self.spark_type}), 0).`{label}`"
-            member = path_sql("entry", path.partition("[].")[2]) if path in found else absent
-            members.append(f"{sql_text(label)}, {member}")
-        entries = path_sql(root, self.paths[0].partition("[].")[0])
-        return f"transform({entries}, entry -> named_struct({', '.join(members)}))"
+            lists.append(found.get(path, "array()"))
+            if (member_type := type_at(schema, path)) is None:
+                member_type = DataType.fromDDL(self.spark_type).elementType[label].dataType
+            members.append(f"`{label}` {member_type.simpleString()}")
+        return f"CAST(arrays_zip({', '.join(lists)}) AS array<struct<{', '.join(members)}>>)"
 
 
 def value(name: str, *paths: str) -> Field:

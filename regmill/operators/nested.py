@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regmill.functions.xml import parse_xml, parsed_value
+from regmill.operators.frames import with_values
+from regmill.operators.mapping import Mapping
 from regmill.operators.xml_records import with_document
 from regmill.schemas.paths import find_leaves, leaves, path_sql, sql_text
 
+PATHS_PER_SCAN = 60
+
 
 def values_sql(root: str, paths: Sequence[str]) -> str:
-    """SQL for one flat list of the non-null values at all `paths`, as text."""
-    lists = []
+    """SQL for one flat list of the values at all `paths`. Nulls keep their places in it."""
+    lists = ["array()"]
     for path in paths:
-        depth = path.count("[]")
-        values = path_sql(f"`{root}`", path) if depth else f"array({path_sql(f'`{root}`', path)})"
+        values, depth = path_sql(f"`{root}`", path), path.count("[]")
         for _ in range(depth - 1):
             values = f"flatten(array_compact({values}))"
-        lists.append(f"coalesce(CAST({values} AS array<string>), array())")
-    if not lists:
-        return "CAST(array() AS array<string>)"
-    return f"array_compact(concat({', '.join(lists)}))"
+        lists.append(f"coalesce({values}, array())" if depth else f"array({values})")
+    return f"concat({', '.join(lists)})"
 
 
 def find_field(rows: DataFrame, root: str, name: str) -> DataFrame:
@@ -32,16 +34,17 @@ def find_field(rows: DataFrame, root: str, name: str) -> DataFrame:
 
     `occurrences` counts each list entry; `row_count` counts the rows that have the value at all.
     """
-    places = [
-        f"named_struct('path', {sql_text(path)}, 'found', sort_array({values_sql(root, [path])}))"
-        for path in find_leaves(rows.schema[root].dataType, name)
-    ]
+    places = []
+    for path in find_leaves(rows.schema[root].dataType, name):
+        texts = f"CAST({values_sql(root, [path])} AS array<string>)"
+        places.append(f"named_struct('path', {sql_text(path)}, 'found', sort_array({texts}))")
     listed = f"CAST(array({', '.join(places)}) AS array<struct<path string, found array<string>>>)"
     values = rows.selectExpr(f"inline({listed})").select(
         "*", F.posexplode("found").alias("place", "value")
     )
     is_first_in_row = ~F.get("found", F.col("place") - 1).eqNullSafe(F.col("value"))
-    return values.groupBy("path", "value").agg(
+    counted = with_values(values, "value").groupBy("path", "value")
+    return counted.agg(
         F.count("*").alias("occurrences"), F.count_if(is_first_in_row).alias("row_count")
     )
 
@@ -57,7 +60,7 @@ def compare_with_schema(rows: DataFrame, root: str, expected: StructType) -> Dat
             status = "ADDED" if actual is None else "REMOVED" if wanted is None else "RETYPED"
             values = F.expr(values_sql(root, [path] if actual else []))
             texts = (F.lit(text) for text in (path, status, wanted, actual))
-            differences.append(F.struct(*texts, F.count_if(F.size(values) > 0)))
+            differences.append(F.struct(*texts, F.count(F.array_max(values))))
     report = F.array(*differences).cast(
         "array<struct<path string, status string, expected_type string, actual_type string,"
         " rows_affected bigint>>"
@@ -65,22 +68,38 @@ def compare_with_schema(rows: DataFrame, root: str, expected: StructType) -> Dat
     return rows.agg(report.alias("report")).select(F.inline("report"))
 
 
-def fill_rates(rows: DataFrame, group: str) -> DataFrame:
-    """For each value of `group` and each column, the rows in which that column is not null."""
-    counts = ", ".join(f"count(`{name}`)" for name in rows.columns)
-    names = F.expr(f"array({', '.join(map(sql_text, rows.columns))})")
-    totals = rows.groupBy(group).agg(
-        F.count("*").alias("row_count"), F.expr(f"array({counts})").alias("filled")
-    )
-    return totals.select(group, "row_count", F.posexplode("filled")).select(
+def fill_rates(rows: DataFrame, mapping: Mapping, group: str) -> DataFrame:
+    """For each value of the mapped column `group`, the rows in which each column is not null.
+
+    The columns are counted in sets. Together their scans read the same bytes as a single one, but
+    each is narrow enough for Spark to count straight from the Parquet vectors.
+    """
+    counted = []
+    for names in _narrow_sets(mapping):
+        filled = ", ".join(f"{sql_text(name)}, count(`{name}`)" for name in names)
+        groups = mapping.select(rows, *dict.fromkeys([group, *names])).groupBy(group)
+        counted.append(groups.agg(F.expr("count(*) row_count"), F.expr(f"map({filled}) filled")))
+    columns = reduce(DataFrame.union, counted).select("*", F.explode("filled"))
+    return columns.selectExpr(
         group,
-        F.get(names, "pos").alias("target_column"),
+        "key AS target_column",
         "row_count",
-        F.col("col").alias("filled_rows"),
-        (F.col("col") / F.col("row_count")).alias("fill_rate"),
+        "value AS filled_rows",
+        "value / row_count AS fill_rate",
     )
 
 
+def _narrow_sets(mapping: Mapping) -> Iterator[list[str]]:
+    names, paths = [], 0
+    for field in sorted(mapping.fields.values(), key=lambda field: field.paths):
+        if names and paths + len(field.paths) > PATHS_PER_SCAN:
+            yield names
+            names, paths = [], 0
+        names.append(field.name)
+        paths += len(field.paths)
+    yield names
+
+
 def replace_field(rows: DataFrame, path: str, replacement: Column) -> DataFrame:
     """Replace one nested field. Its siblings stay, and so do null ancestors."""
     root, _, below = path.partition(".")

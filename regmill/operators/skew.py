@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regmill.storage import Folder
@@ -75,6 +75,18 @@ def lookup_join(
     return HotKeys.find(rows, keys).join(rows, lookup, how)
 
 
+def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Give each row aggregates over its group, whose `keys` must not be null.
+
+    A window needs one pass but holds a group in one task, so it is used only if no key is hot.
+    """
+    if hot := HotKeys.find(rows, keys):
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        return hot.join(rows, rows.groupBy(*keys).agg(*named))
+    group = Window.partitionBy(*keys)
+    return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+
+
 def evenly_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Arrange rows for a partitioned write: one file for a small value, many tasks for a large one.
 

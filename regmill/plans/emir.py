@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regmill.functions.dates import utc_date
-from regmill.functions.file_names import batch_name_date, batch_name_parts, name_to_parse
+from regmill.functions.file_names import (
+    batch_name_date,
+    batch_name_numbers,
+    batch_name_parts,
+    name_to_parse,
+)
 from regmill.operators.child_rows import ListSource, child_rows
 from regmill.operators.mapping import Field, FieldMap, Mapping, value
 from regmill.plans.table import PAYLOAD, REPORTING_DATE, TablePlan, silver_table
@@ -145,13 +150,10 @@ def submission_file(headers: DataFrame, field_map: FieldMap, settings: RegimeSet
     """One row per file: sender, recipient, place in its batch, and the message it corrects."""
     mapping = field_map.mapping("emir_submission_file", HEADER)
     name = name_to_parse(settings.enable_filename_regex)
-    parts = batch_name_parts(name)
     from_name = {
         REPORTING_DATE: file_reporting_date(name),
-        "file_date_str": parts["file_date_str"],
-        "batch_index": parts["file_batch_index"].try_cast("int"),
-        "batch_size": parts["file_batch_size"].try_cast("int"),
-        "file_version": parts["file_version"].try_cast("int"),
+        "file_date_str": batch_name_parts(name)["file_date_str"],
+        **batch_name_numbers(name),
     }
     described = headers.withColumns(from_name | {"regulation": F.lit(settings.regulation)})
     return mapping.select(

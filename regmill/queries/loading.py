@@ -18,6 +18,7 @@ from regmill.plans import emir, mifir, sftr
 from regmill.plans.bronze import good_rows
 from regmill.plans.table import PAYLOAD, REPORTING_DATE
 from regmill.queries.inputs import catalog_of, field_map_of, settings_of
+from regmill.schemas.paths import presence_sql
 from regmill.session import side_by_side
 from regmill.settings import EMIR, MIFIR, RegimeSettings
 from regmill.sources.landing import FILE_COLUMNS, FileArea
@@ -77,7 +78,9 @@ def all_regimes_load(spark: SparkSession, data_dir: str) -> DataFrame:
     def load(job: RegimeJob) -> DataFrame:
         job.deliver(_landing(spark, data_dir, job.settings))
         job.update(discover=False)
-        files = job.read(job.settings.header_table).select(F.isnull(HEADER).alias("is_unreadable"))
+        headers = job.read(job.settings.header_table).alias("files")
+        has_header = presence_sql("files", HEADER, headers.schema)
+        files = headers.selectExpr(f"NOT {has_header} AS is_unreadable")
         rows = job.read(job.settings.raw_table).select(_is_good())
         both = files.unionByName(rows, allowMissingColumns=True)
         return both.agg(

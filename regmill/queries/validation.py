@@ -122,8 +122,8 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile how well each column of the wide trade table is filled, per asset class."""
     mapping = field_map_of(spark, data_dir).mapping("trade", PAYLOAD)
-    trades = mapping.select(good_rows(read_table(spark, data_dir, "emir_bronze")), *mapping)
-    return nested.fill_rates(trades, "asset_class")
+    trades = good_rows(read_table(spark, data_dir, "emir_bronze"))
+    return nested.fill_rates(trades, mapping, "asset_class")
 
 
 def lei_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,8 @@ def _distinct_mentions(
     )
     ids = ("trade_id", *TRANSACTION)
     lists = reports.select(*ids, F.inline_outer("found"))
-    return lists.select(*ids, "label", F.explode("values").alias("mentioned")).distinct()
+    mentions = lists.select(*ids, "label", F.explode("values").alias("mentioned"))
+    return with_values(mentions, "mentioned").distinct()
 
 
 def _labelled(paths_by_label: dict[str, Sequence[str]]) -> Column:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regmill.functions.dates import is_working_day, utc_date, whole_seconds_between
-from regmill.functions.file_names import batch_name_parts, complete_batch_name
+from regmill.functions.file_names import batch_name_numbers, complete_batch_name
 from regmill.operators.frames import stack, with_values
 from regmill.operators.graph import trace_roots
 from regmill.operators.ordered import with_rank
-from regmill.operators.skew import lookup_join
+from regmill.operators.skew import lookup_join, with_group_values
 from regmill.plans import emir, mifir
 from regmill.plans.table import REPORTING_DATE
 from regmill.reports.basis import FILE_ORDER, rows_per_file, trade_reports
@@ -84,17 +84,11 @@ def trades_with_envelopes(raw: DataFrame, headers: DataFrame) -> DataFrame:
         REPORTING_DATE,
         "notional_first_leg_amount",
     )
-    version = batch_name_parts(F.col("file_name"))["file_version"].try_cast("int")
-    envelopes = emir.ENVELOPE_FIELDS.select(
-        headers.withColumn("file_version", version),
-        "file_path",
-        "biz_msg_id",
-        "sender_lei",
-        "recipient_lei",
-        "header_creation_ts",
-        "file_version",
-    )
-    return lookup_join(trades, envelopes, ["file_path"])
+    version = batch_name_numbers(F.col("file_name"))["file_version"]
+    message = ("biz_msg_id", "sender_lei", "recipient_lei", "header_creation_ts")
+    envelopes = emir.ENVELOPE_FIELDS.select(headers, "file_path", "file_name", *message)
+    versioned = envelopes.select("file_path", *message, version.alias("file_version"))
+    return lookup_join(trades, versioned, ["file_path"])
 
 
 def register(emir_headers: DataFrame, mifir_headers: DataFrame) -> DataFrame:
@@ -138,18 +132,21 @@ def batch_gaps(headers: DataFrame) -> DataFrame:
 
 def current_versions(headers: DataFrame, raw: DataFrame) -> DataFrame:
     """For each EMIR file, the version of it that counts and the good rows that this supersedes."""
-    submission = [*_BATCH, "batch_index"]
-    files = _batch_files(headers)
     is_versioned = F.isnotnull("sender_lei") & F.isnotnull("file_version")
-    versioned = files.where(is_versioned)
-    newest = F.max(F.struct("file_version", *FILE_ORDER))["file_path"].alias("current_file_path")
-    decided = lookup_join(versioned, versioned.groupBy(*submission).agg(newest), submission)
-    single = files.where(~is_versioned).withColumns(
-        {"file_version": F.lit(None), "current_file_path": F.col("file_path")}
+    # A file without a sender or a complete batch name is a submission of its own.
+    submission = F.struct(*_BATCH, "batch_index", F.when(~is_versioned, F.col("file_path")))
+    files = _batch_files(headers).select(
+        *FILE_ORDER,
+        submission.alias("submission"),
+        F.when(is_versioned, F.col("file_version")).alias("file_version"),
+    )
+    newest = F.max(F.struct("file_version", *FILE_ORDER))
+    decided = with_group_values(files, ["submission"], newest=newest).withColumn(
+        "current_file_path", F.col("newest.file_path")
     )
     is_current = F.col("current_file_path") == F.col("file_path")
     good_rows = F.col("total_rows") - F.col("rejected_rows")
-    return rejection_rates(decided.unionByName(single), raw).select(
+    return rejection_rates(decided, raw).select(
         "file_path",
         "file_version",
         "current_file_path",
@@ -172,14 +169,10 @@ def copied_files(landings: Mapping[str, DataFrame]) -> DataFrame:
     )
     digests = materialize(digests, "digests")
     same_content = ("regime", "size_bytes", "digest")
-    groups = digests.groupBy(*same_content).agg(
-        F.min(F.struct(*FILE_ORDER))["file_path"].alias("original_file_path"),
-        F.count("*").alias("copies"),
-    )
-    return (
-        lookup_join(digests, groups.where("copies > 1"), same_content)
-        .where("file_path != original_file_path")
-        .select("regime", "file_path", "original_file_path", "copies", "size_bytes")
+    first = F.min(F.struct(*FILE_ORDER))
+    grouped = with_group_values(digests, same_content, first=first, copies=F.count("*"))
+    return grouped.where("file_path != first.file_path").selectExpr(
+        "regime", "file_path", "first.file_path AS original_file_path", "copies", "size_bytes"
     )
 
 

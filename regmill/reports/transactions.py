@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from regmill.functions.dates import next_working_day, utc_date
 from regmill.functions.values import exact_total, failed_checks
-from regmill.operators.child_rows import ListSource, child_rows
 from regmill.operators.frames import with_values
 from regmill.operators.mapping import value
+from regmill.operators.nested import values_sql
 from regmill.operators.ordered import exact_medians, last_before, with_neighbours
 from regmill.operators.skew import HotKeys
 from regmill.plans.bronze import good_rows
@@ -191,15 +191,15 @@ def self_dealing(raw: DataFrame) -> DataFrame:
 
 def conflicting_persons(raw: DataFrame) -> DataFrame:
     """Person ids that appear with more than one name, ignoring case, or birth date."""
-    sources = [
-        ListSource(f"{PAYLOAD}.{side}.{role}", {name: person + at for name, at in _PERSON.items()})
-        for side in SIDES.values()
-        for role, person in (("AcctOwnr", "Id.Prsn."), ("DcsnMakr", "Prsn."))
-    ]
-    columns = dict.fromkeys(_PERSON, "string") | {"birth_dt": "date"}
-    reports = good_rows(raw).withColumn("firm", F.col(f"{PAYLOAD}.New.ExctgPty"))
+    roles = ("AcctOwnr[].Id.Prsn", "DcsnMakr[].Prsn")
+    places = [f"{side}.{role}" for side in SIDES.values() for role in roles]
+    details = (
+        F.expr(values_sql(PAYLOAD, [f"{place}.{path}" for place in places])).alias(name)
+        for name, path in _PERSON.items()
+    )
+    lists = good_rows(raw).select(F.col(f"{PAYLOAD}.New.ExctgPty").alias("firm"), *details)
     return (
-        with_values(child_rows(reports, ["firm"], sources, columns), "person_id")
+        with_values(lists.select("firm", F.inline(F.arrays_zip(*_PERSON))), "person_id")
         .groupBy("person_id")
         .agg(
             F.count_distinct(F.lower(F.trim("first")), F.lower(F.trim("last"))).alias("names"),

@@ -6,8 +6,8 @@ saved progress, so tables may be stopped at different points and resumed one by
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -38,29 +38,27 @@ class StreamingTables:
 
     def update(self, *names: str) -> None:
         """Append all new input to the named tables, or to all, and return once none is left."""
-        running: dict[str, StreamingQuery] = {}
-        with _stopping(running.values()):
-            for name in names or self._plans:
-                self._stream(name)
-                if source := running.get(self._plans[name].source):
-                    source.awaitTermination()
-                running[name] = self._start(name)
-            for query in running.values():
-                query.awaitTermination()
-
-    def update_partly(self, batches: Mapping[str, int]) -> None:
-        """Stop each named table, in mid-flight, as soon as it has stored so many more batches."""
-        running: dict[str, StreamingQuery] = {}
-        for name in batches:
-            self._stream(name)
-        with _stopping(running.values()):
-            for name in batches:
-                running[name] = self._start(name)
-            while running:
+        self.update_partly(dict.fromkeys(names or self._plans, math.inf))
+
+    def update_partly(self, batches: Mapping[str, float]) -> None:
+        """Update the named tables, but stop each in mid-flight once it has stored so many batches.
+
+        Tables run side by side, each as soon as its source has finished. If one fails, all stop.
+        """
+        waiting, running = list(batches), {}
+        try:
+            while waiting or running:
+                for name in list(waiting):
+                    self._stream(name)
+                    if self._plans[name].source not in (*waiting, *running):
+                        running[name] = self._start(name)
+                        waiting.remove(name)
                 for name, query in list(running.items()):
-                    has_ended = query.awaitTermination(_POLL_SECONDS)
-                    if has_ended or len(query.recentProgress) >= batches[name]:
+                    if query.awaitTermination(_POLL_SECONDS) or _has_stored(query, batches[name]):
                         running.pop(name).stop()
+        finally:
+            for query in running.values():
+                query.stop()
 
     def read(self, name: str) -> DataFrame:
         """A table as it is committed now; later updates do not show in the result."""
@@ -103,11 +101,5 @@ def start_query(writer: DataStreamWriter, progress: Folder) -> StreamingQuery:
     return writer.trigger(availableNow=True).start(checkpointLocation=(progress / attempt).uri)
 
 
-@contextmanager
-def _stopping(queries: Iterable[StreamingQuery]) -> Iterator[None]:
-    """Leave no query running when one of them fails."""
-    try:
-        yield
-    finally:
-        for query in queries:
-            query.stop()
+def _has_stored(query: StreamingQuery, batches: float) -> bool:
+    return math.isfinite(batches) and len(query.recentProgress) >= batches

@@ -50,6 +50,9 @@ def leaves_read(plan):
         ("two_sided_reconciliation", 13, 2),
         ("transaction_sequence_errors", 7, 1),
         ("instrument_turnover", 13, 2),
+        ("person_conflicts", 18, 2),
+        ("schedule_continuity", 19, 1),
+        ("payment_flows", 14, 2),
         ("field_search", 12, 1),
         ("approx_delay_quantiles", 5, 1),
     ],
