@@ -12,6 +12,7 @@ from regmill.schemas.catalog import SchemaCatalog
 from regmill.session import build_session
 from regmill.sources.tables import read_table
 from regmill.storage import Folder, Scratch
+from tests.damage import write_damaged_folder
 from tests.scramble import write_scrambled_folder
 
 
@@ -51,6 +52,19 @@ def scrambled_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) ->
     return str(target)
 
 
+@pytest.fixture(scope="session")
+def damaged_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    target = tmp_path_factory.mktemp("damaged")
+    write_damaged_folder(data_root / "sf0.01", target)
+    return str(target)
+
+
+@pytest.fixture(params=["data_dir", "damaged_dir"])
+def xml_dir(request: pytest.FixtureRequest) -> str:
+    """The given tables, and then tables of damaged XML."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def catalog(spark: SparkSession, data_dir: str) -> SchemaCatalog:
     return SchemaCatalog(read_table(spark, data_dir, "schema_files"))

@@ -78,7 +78,7 @@ def test_mifir_end_to_end(spark, data_dir):
     assert_same_rows(loading.mifir_end_to_end(spark, data_dir), expected)
 
 
-def test_emir_raw_load(spark, data_dir):
+def test_emir_raw_load(spark, xml_dir):
     expected = [
         file
         | {
@@ -93,12 +93,12 @@ def test_emir_raw_load(spark, data_dir):
             "is_cleared": None if row is None else elements_in(row, "Clrd") > 0,
             "underlying_index_name": value(row, "CmonTradData/CtrctData/UndrlygInstrm/Indx/Nm"),
         }
-        for file, row in raw_rows(data_dir, "emir")
+        for file, row in raw_rows(xml_dir, "emir")
     ]
-    assert_same_rows(loading.emir_raw_load(spark, data_dir), expected)
+    assert_same_rows(loading.emir_raw_load(spark, xml_dir), expected)
 
 
-def test_mifir_raw_load(spark, data_dir):
+def test_mifir_raw_load(spark, xml_dir):
     general, price = "New/FinInstrm/Othr/FinInstrmGnlAttrbts", "New/Tx/Pric/Pric/MntryVal/Amt"
     expected = [
         file
@@ -115,13 +115,13 @@ def test_mifir_raw_load(spark, data_dir):
             "instrument_full_name": value(row, f"{general}/FullNm"),
             "waiver_indicators": values(row, "New/AddtlAttrbts/WvrInd"),
         }
-        for file, row in raw_rows(data_dir, "mifir")
+        for file, row in raw_rows(xml_dir, "mifir")
     ]
-    assert_same_rows(loading.mifir_raw_load(spark, data_dir), expected)
+    assert_same_rows(loading.mifir_raw_load(spark, xml_dir), expected)
 
 
-def test_new_regime_load(spark, data_dir):
-    headers = {file["file_path"]: found.header for file, found in landed(data_dir, "sftr")}
+def test_new_regime_load(spark, xml_dir):
+    headers = {file["file_path"]: found.header for file, found in landed(xml_dir, "sftr")}
     expected = [
         {
             "file_path": file["file_path"],
@@ -135,10 +135,10 @@ def test_new_regime_load(spark, data_dir):
             "principal_ccy": value(row, "LnData/PrncplAmt@Ccy"),
             "collateral_isins": values(row, "CollData/Scty/Id"),
         }
-        for file, row in raw_rows(data_dir, "sftr")
+        for file, row in raw_rows(xml_dir, "sftr")
         if row is not None
     ]
-    assert_same_rows(loading.new_regime_load(spark, data_dir), expected)
+    assert_same_rows(loading.new_regime_load(spark, xml_dir), expected)
 
 
 def test_all_regimes_load(spark, data_dir):
@@ -167,7 +167,7 @@ def message_fields(header, message):
     }
 
 
-def test_emir_file_headers(spark, data_dir):
+def test_emir_file_headers(spark, xml_dir):
     def expected(file, header):
         numbers = [*re.findall(r"\d{6}-\d", file["file_name"]), ""][0]
         day = [*re.findall(r"-(\d{6})_", file["file_name"]), ""][0]
@@ -185,12 +185,12 @@ def test_emir_file_headers(spark, data_dir):
         }
 
     assert_same_rows(
-        loading.emir_file_headers(spark, data_dir),
-        [expected(file, found.header) for file, found in landed(data_dir, "emir")],
+        loading.emir_file_headers(spark, xml_dir),
+        [expected(file, found.header) for file, found in landed(xml_dir, "emir")],
     )
 
 
-def test_mifir_file_headers(spark, data_dir):
+def test_mifir_file_headers(spark, xml_dir):
     message = "BizAppHeader/AppHdr"
 
     def expected(file, header):
@@ -206,17 +206,18 @@ def test_mifir_file_headers(spark, data_dir):
         }
 
     assert_same_rows(
-        loading.mifir_file_headers(spark, data_dir),
-        [expected(file, found.header) for file, found in landed(data_dir, "mifir")],
+        loading.mifir_file_headers(spark, xml_dir),
+        [expected(file, found.header) for file, found in landed(xml_dir, "mifir")],
     )
 
 
-def test_load_without_validation(spark, data_dir):
+def test_load_without_validation(spark, xml_dir):
     def expected(file, row):
-        findings = [] if row is None else checker(data_dir, "emir").findings(row)
+        findings = [] if row is None else checker(xml_dir, "emir").findings(row)
         if any(kind in ("type", "overflow") for _, kind in findings):
             row = None
-        unknown = {path.removeprefix("Stat.") for path, kind in findings if kind == "unknown"}
+        elements = {path for path, kind in findings if kind == "unknown" and "._" not in path}
+        unknown = {path.removeprefix("Stat.") for path in elements}
         return {
             "file_path": file["file_path"],
             "is_good": row is not None,
@@ -227,10 +228,10 @@ def test_load_without_validation(spark, data_dir):
         }
 
     assert_same_rows(
-        loading.load_without_validation(spark, data_dir),
+        loading.load_without_validation(spark, xml_dir),
         [
             expected(file, row)
-            for file, found in landed(data_dir, "emir")
+            for file, found in landed(xml_dir, "emir")
             for row in found.rows + [None] * found.is_broken
         ],
     )
@@ -272,8 +273,8 @@ def due_paths(files):
     return {file["file_path"] for file in files if file["file_modification_time"] <= cutoff}
 
 
-def test_landing_archive(spark, data_dir):
-    files = table_rows(data_dir, "emir_landing")
+def test_landing_archive(spark, xml_dir):
+    files = table_rows(xml_dir, "emir_landing")
     archived = {path: path.replace("/landing/", "/processed/", 1) for path in due_paths(files)}
     expected = [
         {
@@ -284,20 +285,20 @@ def test_landing_archive(spark, data_dir):
         }
         for file in files
     ]
-    assert_same_rows(loading.landing_archive(spark, data_dir), expected)
+    assert_same_rows(loading.landing_archive(spark, xml_dir), expected)
 
 
-def test_landing_purge(spark, data_dir):
-    files = table_rows(data_dir, "mifir_landing")
-    due, rows = due_paths(files), rows_by_file(data_dir, "mifir")
+def test_landing_purge(spark, xml_dir):
+    files = table_rows(xml_dir, "mifir_landing")
+    due, rows = due_paths(files), rows_by_file(xml_dir, "mifir")
     expected = [
         {"file_path": p, "still_landed": p not in due, "raw_rows": rows[p], "header_rows": 1}
         for p in (file["file_path"] for file in files)
     ]
-    assert_same_rows(loading.landing_purge(spark, data_dir), expected)
+    assert_same_rows(loading.landing_purge(spark, xml_dir), expected)
 
 
-def test_large_file_scan(spark, data_dir):
+def test_large_file_scan(spark, xml_dir):
     expected = [
         {
             "file_path": file["file_path"],
@@ -306,7 +307,7 @@ def test_large_file_scan(spark, data_dir):
             "notional_text": text_at(row, NOTIONAL),
             "notional_ccy": text_at(row, f"{NOTIONAL}@Ccy"),
         }
-        for file, found in landed(data_dir, "emir")
+        for file, found in landed(xml_dir, "emir")
         for row_no, row in enumerate(found.rows)
     ]
-    assert_same_rows(loading.large_file_scan(spark, data_dir), expected)
+    assert_same_rows(loading.large_file_scan(spark, xml_dir), expected)

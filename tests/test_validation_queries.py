@@ -89,9 +89,9 @@ def test_wide_tables_follow_the_field_map(spark, tables, query, target_table, so
 
 
 @pytest.mark.parametrize("regime", ["emir", "mifir"])
-def test_quarantine_names_what_is_wrong(spark, data_dir, regime):
-    rows = records(getattr(publishing, f"{regime}_quarantine")(spark, data_dir))
-    rules = checker(data_dir, regime)
+def test_quarantine_names_what_is_wrong(spark, xml_dir, regime):
+    rows = records(getattr(publishing, f"{regime}_quarantine")(spark, xml_dir))
+    rules = checker(xml_dir, regime)
     for row in rows:
         reason, element = row.pop("xsd_validation_result"), parse(row["corrupted_record"])
         if rules.is_valid(element):
@@ -105,37 +105,37 @@ def test_quarantine_names_what_is_wrong(spark, data_dir, regime):
     expected = [
         pick(row, *LINEAGE, "corrupted_record", "rescued_data")
         | {"is_xsd_valid": rules.is_valid(element)}
-        for row, element in rejected(data_dir, regime)
+        for row, element in rejected(xml_dir, regime)
     ]
     assert_same_rows(rows, expected)
 
 
-def test_xsd_violations(spark, data_dir):
+def test_xsd_violations(spark, xml_dir):
     occurrences, affected = Counter(), Counter()
     for regime in ("emir", "mifir"):
-        for _, element in rejected(data_dir, regime):
-            findings = [] if element is None else checker(data_dir, regime).findings(element)
+        for _, element in rejected(xml_dir, regime):
+            findings = [] if element is None else checker(xml_dir, regime).findings(element)
             found = [(regime, *pair) for pair in findings if pair[1] not in ("order", "overflow")]
             occurrences.update(found)
             affected.update(set(found))
     names = ("regime", "path", "violation", "occurrences", "records")
     expected = [dict(zip(names, (*key, n, affected[key]))) for key, n in occurrences.items()]
-    assert_same_rows(validation.xsd_violations(spark, data_dir), expected)
+    assert_same_rows(validation.xsd_violations(spark, xml_dir), expected)
 
 
-def test_xml_column_validate(spark, data_dir):
+def test_xml_column_validate(spark, xml_dir):
     expected = [
         pick(row, "file_path", "corrupted_record")
         | {"is_well_formed": element is not None}
-        | {f"valid_release_{n}": checker(data_dir, "mifir", n).is_valid(element) for n in (1, 2)}
-        for row, element in rejected(data_dir, "mifir")
+        | {f"valid_release_{n}": checker(xml_dir, "mifir", n).is_valid(element) for n in (1, 2)}
+        for row, element in rejected(xml_dir, "mifir")
     ]
-    assert_same_rows(validation.xml_column_validate(spark, data_dir), expected)
+    assert_same_rows(validation.xml_column_validate(spark, xml_dir), expected)
 
 
-def test_quarantine_replay(spark, data_dir):
+def test_quarantine_replay(spark, xml_dir):
     def expected(row, element):
-        good = element if checker(data_dir, "emir", 2).is_good(element) else None
+        good = element if checker(xml_dir, "emir", 2).is_good(element) else None
         notional = text_at(good, "CmonTradData/TxData/NtnlAmt/FrstLeg/Amt/Amt")
         return {
             "file_path": row["file_path"],
@@ -150,18 +150,18 @@ def test_quarantine_replay(spark, data_dir):
         }
 
     assert_same_rows(
-        validation.quarantine_replay(spark, data_dir),
-        [expected(*pair) for pair in rejected(data_dir, "emir")],
+        validation.quarantine_replay(spark, xml_dir),
+        [expected(*pair) for pair in rejected(xml_dir, "emir")],
     )
 
 
-def test_quarantine_resolution(spark, data_dir):
+def test_quarantine_resolution(spark, xml_dir):
     rejections, acceptances = defaultdict(list), defaultdict(list)
-    for row, element in rejected(data_dir, "emir"):
+    for row, element in rejected(xml_dir, "emir"):
         position = tuple((text_at(element, path) or "").upper() for path in (REPORTER, TRADE_ID))
         if all(position):
             rejections[position].append(row["file_modification_time"])
-    for row in table_rows(data_dir, "emir_bronze"):
+    for row in table_rows(xml_dir, "emir_bronze"):
         position = tuple(get(row["payload"], p.replace("/", ".")) for p in (REPORTER, TRADE_ID))
         acceptances[position].append(row["file_modification_time"])
     expected = [
@@ -175,10 +175,10 @@ def test_quarantine_resolution(spark, data_dir):
         }
         for position, times in rejections.items()
     ]
-    assert_same_rows(validation.quarantine_resolution(spark, data_dir), expected)
+    assert_same_rows(validation.quarantine_resolution(spark, xml_dir), expected)
 
 
-def test_document_split(spark, data_dir):
+def test_document_split(spark, xml_dir):
     def leaves(element, steps, rows):
         yield from (([*steps, f"_{name}"], text.strip()) for name, text in element.items())
         if steps and not len(element) and (element.text or "").strip():
@@ -188,17 +188,18 @@ def test_document_split(spark, data_dir):
                 yield from leaves(child, [*steps, child.tag], rows)
 
     expected = []
-    for file in table_rows(data_dir, "sftr_landing"):
+    for file in table_rows(xml_dir, "sftr_landing"):
         if (root := parse(file["content"])) is None:
             continue
-        rows = root.findall(".//Rpt")
+        inner = set(root.findall(".//Rpt//Rpt"))
+        rows = [row for row in root.findall(".//Rpt") if row not in inner]
         for row_no, piece in [(None, root), *enumerate(rows)]:
             place = {"section": "HEADER" if piece is root else "ROW", "row_no": row_no}
             expected += [
                 pick(file, "file_path") | place | {"path": ".".join(steps), "value": text}
                 for steps, text in leaves(piece, [], rows)
             ]
-    assert_same_rows(validation.document_split(spark, data_dir), expected)
+    assert_same_rows(validation.document_split(spark, xml_dir), expected)
 
 
 @pytest.mark.parametrize("name", ["LEI", "FrTm", "WkDay", "NoSuchField"])
