@@ -8,9 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from regmill.session import task_count
 from regmill.storage import Folder, Scratch
 
 MAX_SETTINGS_ROWS = 20_000
+BYTES_PER_SLICE = 4 << 20
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -58,7 +60,8 @@ def replay(
     if (files := len(stored.inputFiles())) >= batches:
         return select(stream_parquet(table, stored.schema, math.ceil(files / batches)))
     rows, slices = select(stored), Scratch.new(table.spark, "slices")
-    rows_per_file = math.ceil(stored.count() / batches)
+    tasks_per_batch = min(task_count(table.spark), math.ceil(table.size_bytes() / BYTES_PER_SLICE))
+    rows_per_file = math.ceil(stored.count() / (batches * tasks_per_batch))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(slices.uri)
     files = sum(name.endswith(".parquet") for name in slices.names())
     return stream_parquet(slices, rows.schema, math.ceil(files / batches))

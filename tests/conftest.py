@@ -1,33 +1,33 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from regmill.operators.skew import HOT_KEY_ROWS
+from regmill.queries.directory import all_queries
 from regmill.schemas.catalog import SchemaCatalog
-from regmill.session import build_session
 from regmill.sources.tables import read_table
 from regmill.storage import Folder, Scratch
+from tests.compare import records
 from tests.damage import write_damaged_folder
 from tests.scramble import write_scrambled_folder
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """The time zone is far from UTC and off the full hour, since no result may depend on it."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    """An untuned session, in a time zone far from UTC, since no result may depend on either."""
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     Scratch.of_run(session).discard()
@@ -75,9 +75,31 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder.at(spark, str(tmp_path))
 
 
+@pytest.fixture(scope="module")
+def started_queries() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def every_key_is_hot(spark: SparkSession) -> Iterator[None]:
-    """Makes operators take the way that they otherwise keep for very large groups."""
-    spark.conf.set(HOT_KEY_ROWS, "2")
-    yield
-    spark.conf.unset(HOT_KEY_ROWS)
+def query_result(
+    spark: SparkSession, request: pytest.FixtureRequest, started_queries: tuple
+) -> Callable[[str], list[dict]]:
+    """The rows of the query that the test's parameter `name` names, over a given data folder.
+
+    Small queries leave most cores idle, so the first case of a test starts those of all its cases.
+    """
+    pool, started = started_queries
+
+    def run(name: str, data_folder: str) -> list[dict]:
+        return records(all_queries()[name](spark, data_folder))
+
+    def result(data_folder: str) -> list[dict]:
+        test = request.node.nodeid.partition("[")[0]
+        for case in request.session.items:
+            if case.nodeid.startswith(f"{test}[") and case.nodeid not in started:
+                started[case.nodeid] = pool.submit(run, case.callspec.params["name"], data_folder)
+        return started[request.node.nodeid].result()
+
+    return result

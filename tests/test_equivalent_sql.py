@@ -2,7 +2,7 @@
 
 import pytest
 
-from regmill.queries.directory import all_queries
+from regmill.operators.skew import HOT_KEY_ROWS
 from regmill.queries.sql import equivalent_sql, queries_with_sql
 from tests.compare import assert_same_rows, run_sql
 
@@ -27,22 +27,31 @@ SKEW_AWARE = [
 ]
 
 
-def check(spark, name, folder):
+def check(query_result, name, folder):
     expected = run_sql(equivalent_sql(name), folder)
     assert expected, "the data does not exercise this query"
-    assert_same_rows(all_queries()[name](spark, folder), expected)
+    assert_same_rows(query_result(folder), expected)
 
 
 @pytest.mark.parametrize("name", queries_with_sql())
-def test_on_the_given_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
+def test_on_the_given_tables(query_result, data_dir, name):
+    check(query_result, name, data_dir)
 
 
 @pytest.mark.parametrize("name", queries_with_sql())
-def test_on_scrambled_tables(spark, scrambled_dir, name):
-    check(spark, name, scrambled_dir)
+def test_on_scrambled_tables(query_result, scrambled_dir, name):
+    check(query_result, name, scrambled_dir)
 
 
-@pytest.mark.parametrize("name", SKEW_AWARE)
-def test_with_hot_keys_split(spark, scrambled_dir, every_key_is_hot, name):
-    check(spark, name, scrambled_dir)
+@pytest.fixture(scope="class")
+def every_key_is_hot(spark):
+    spark.conf.set(HOT_KEY_ROWS, "2")
+    yield
+    spark.conf.unset(HOT_KEY_ROWS)
+
+
+@pytest.mark.usefixtures("every_key_is_hot")
+class TestWithHotKeys:
+    @pytest.mark.parametrize("name", SKEW_AWARE)
+    def test_on_scrambled_tables(self, query_result, scrambled_dir, name):
+        check(query_result, name, scrambled_dir)

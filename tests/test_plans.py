@@ -82,6 +82,6 @@ def test_a_presence_test_reads_one_leaf_of_a_struct(spark, data_dir, plan_of):
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_give_empty_results(spark, empty_dir, name):
+def test_empty_tables_give_empty_results(query_result, empty_dir, name):
     summaries = {"all_regimes_load": 3, "approx_distinct_counts": 1, "schema_conformance": 10}
-    assert len(all_queries()[name](spark, empty_dir).collect()) == summaries.get(name, 0)
+    assert len(query_result(empty_dir)) == summaries.get(name, 0)
