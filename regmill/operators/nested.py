@@ -29,6 +29,12 @@ def values_sql(root: str, paths: Sequence[str]) -> str:
     return f"concat({', '.join(lists)})"
 
 
+def has_value(root: str, paths: Sequence[str]) -> Column:
+    """Whether any of the leaves at `paths` is not null, in any list entry."""
+    tests = (f"array_max({values_sql(root, [path])}) IS NOT NULL" for path in paths)
+    return F.expr(" OR ".join(["false", *tests]))
+
+
 def find_field(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Count each value of every leaf called `name` below the struct column `root`.
 
@@ -58,9 +64,9 @@ def compare_with_schema(rows: DataFrame, root: str, expected: StructType) -> Dat
         actual, wanted = actual_types.get(path), expected_types.get(path)
         if actual != wanted:
             status = "ADDED" if actual is None else "REMOVED" if wanted is None else "RETYPED"
-            values = F.expr(values_sql(root, [path] if actual else []))
+            is_affected = has_value(root, [path] if actual else [])
             texts = (F.lit(text) for text in (path, status, wanted, actual))
-            differences.append(F.struct(*texts, F.count(F.array_max(values))))
+            differences.append(F.struct(*texts, F.count_if(is_affected)))
     report = F.array(*differences).cast(
         "array<struct<path string, status string, expected_type string, actual_type string,"
         " rows_affected bigint>>"

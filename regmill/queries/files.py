@@ -6,24 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regmill.operators.frames import stack
 from regmill.plans import emir, mifir
+from regmill.queries.inputs import catalog_of, current_release, next_release
 from regmill.reports import submissions
+from regmill.reports.feedback import file_feedback, sender_readiness
+from regmill.settings import EMIR, MIFIR, RegimeSettings
 from regmill.sources.tables import read_table, read_tables
 
+_SENDER_FIELDS = {
+    EMIR: (emir.ENVELOPE_FIELDS, "sender_lei"),
+    MIFIR: (mifir.ENVELOPE_FIELDS, "vendor_submitting_entity_id"),
+}
+
 
 def file_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each file's share of rejected rows, with its sender."""
-    senders = {
-        "emir": (emir.ENVELOPE_FIELDS, "sender_lei"),
-        "mifir": (mifir.ENVELOPE_FIELDS, "vendor_submitting_entity_id"),
+    rates = {
+        settings.regime: submissions.rejection_rates(*_files_and_rows(spark, data_dir, settings))
+        for settings in _SENDER_FIELDS
     }
-    rates = {}
-    for regime, (fields, sender) in senders.items():
-        raw, headers = read_tables(spark, data_dir, f"{regime}_bronze", f"{regime}_headers")
-        files = fields.select(headers, "file_path", sender).withColumnRenamed(sender, "sender")
-        rates[regime] = submissions.rejection_rates(files, raw)
     return stack("regime", rates)
 
 
+def submission_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each file a status and its most frequent fault, to report back to its sender."""
+    catalog, feedback = catalog_of(spark, data_dir), {}
+    for settings in _SENDER_FIELDS:
+        xsd = current_release(catalog, settings).row_xsd
+        feedback[settings.regime] = file_feedback(*_files_and_rows(spark, data_dir, settings), xsd)
+    return stack("regime", feedback)
+
+
+def release_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which senders still use what the next schema release drops, and which are early."""
+    catalog, readiness = catalog_of(spark, data_dir), {}
+    for settings in _SENDER_FIELDS:
+        files, raw = _files_and_rows(spark, data_dir, settings)
+        releases = (current_release(catalog, settings), next_release(catalog, settings))
+        readiness[settings.regime] = sender_readiness(files, raw, *releases)
+    return stack("regime", readiness)
+
+
 def declared_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the record count that each EMIR header declares with the rows loaded."""
     return submissions.declared_counts(*read_tables(spark, data_dir, "emir_bronze", "emir_headers"))
@@ -76,3 +98,13 @@ def correction_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow corrections of corrections back to the original EMIR message."""
     return submissions.original_messages(read_table(spark, data_dir, "emir_headers"))
+
+
+def _files_and_rows(
+    spark: SparkSession, data_dir: str, settings: RegimeSettings
+) -> tuple[DataFrame, DataFrame]:
+    """A regime's files with their `sender`, and its raw table."""
+    fields, sender = _SENDER_FIELDS[settings]
+    headers = read_table(spark, data_dir, f"{settings.regime}_headers")
+    files = fields.select(headers, "file_path", sender).withColumnRenamed(sender, "sender")
+    return files, read_table(spark, data_dir, f"{settings.regime}_bronze")

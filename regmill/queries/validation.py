@@ -126,6 +126,13 @@ def trade_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.fill_rates(trades, mapping, "asset_class")
 
 
+def transaction_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile how well each column of the wide transaction table is filled, per action type."""
+    mapping = field_map_of(spark, data_dir).mapping("transaction", PAYLOAD)
+    transactions = good_rows(read_table(spark, data_dir, "mifir_bronze"))
+    return nested.fill_rates(transactions, mapping, "action_type")
+
+
 def lei_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find LEIs that are malformed, or pass the XSD's pattern but have wrong check digits."""
     return quality.faulty_leis(*_raw_tables(spark, data_dir).values())

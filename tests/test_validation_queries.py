@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from regmill.queries import incremental, publishing, validation
+from regmill.queries import files, incremental, publishing, validation
 from tests.compare import assert_same_rows, records
 from tests.plain_xml import checker, parse, schema_file, table_rows, text_at, typed
 from tests.scramble import get
@@ -13,6 +13,10 @@ from tests.scramble import get
 LINEAGE = ("file_path", "file_name", "file_modification_time", "ingested_at")
 REPORTER = "CtrPtySpcfcData/CtrPty/RptgCtrPty/Id/Lgl/Id/LEI"
 TRADE_ID = "CmonTradData/TxData/TxId/UnqTxIdr"
+SENDERS = {
+    "emir": "Hdr.AppHdr.Fr.OrgId.Id.OrgId.Othr.Id",
+    "mifir": "UVHeader.UVHeader.SubmittingEntityID",
+}
 
 
 @pytest.fixture(params=["data_dir", "scrambled_dir"])
@@ -276,24 +280,83 @@ def test_schema_conformance(spark, tables):
     assert_same_rows(validation.schema_conformance(spark, tables), expected)
 
 
-def test_trade_field_coverage(spark, tables):
-    by_class = defaultdict(list)
-    for row in table_rows(tables, "emir_bronze"):
+@pytest.mark.parametrize(
+    ("target_table", "source", "group"),
+    [("trade", "emir_bronze", "asset_class"), ("transaction", "mifir_bronze", "action_type")],
+)
+def test_field_coverage(spark, tables, target_table, source, group):
+    groups = defaultdict(list)
+    for row in table_rows(tables, source):
         if row["corrupted_record"] is None:
-            trade = flattened(tables, "trade", row["payload"])
-            by_class[trade["asset_class"]].append(trade)
+            flat = flattened(tables, target_table, row["payload"])
+            groups[flat[group]].append(flat)
     expected = [
         {
-            "asset_class": asset_class,
+            group: key,
             "target_column": column,
-            "row_count": len(trades),
-            "filled_rows": (filled := sum(trade[column] is not None for trade in trades)),
-            "fill_rate": filled / len(trades),
+            "row_count": len(rows),
+            "filled_rows": (filled := sum(row[column] is not None for row in rows)),
+            "fill_rate": filled / len(rows),
         }
-        for asset_class, trades in by_class.items()
-        for column in trades[0]
+        for key, rows in groups.items()
+        for column in rows[0]
     ]
-    assert_same_rows(validation.trade_field_coverage(spark, tables), expected)
+    assert_same_rows(getattr(validation, f"{target_table}_field_coverage")(spark, tables), expected)
+
+
+def files_with_rows(tables):
+    """Each file's regime, path, sender and raw rows."""
+    for regime, sender in SENDERS.items():
+        rows = defaultdict(list)
+        for row in table_rows(tables, f"{regime}_bronze"):
+            rows[row["file_path"]].append(row)
+        for file in table_rows(tables, f"{regime}_headers"):
+            path = file["file_path"]
+            yield regime, path, get(file["hdr_pyld_metadata"], sender), rows[path]
+
+
+def test_submission_feedback(spark, tables):
+    def faults(regime, text):
+        if (element := parse(text)) is None:
+            return [("", "malformed")]
+        found = set(checker(tables, regime).findings(element))
+        return [fault for fault in found if fault[1] != "overflow"] or [("", "other")]
+
+    expected = []
+    for regime, path, sender, rows in files_with_rows(tables):
+        texts = [row["corrupted_record"] for row in rows if row["corrupted_record"] is not None]
+        counts = Counter(fault for text in texts for fault in faults(regime, text))
+        main = max(((count, *fault) for fault, count in counts.items()), default=(None,) * 3)
+        status = "ACCEPTED" if not texts else "PARTIAL" if len(texts) < len(rows) else "REJECTED"
+        expected.append(
+            {
+                "regime": regime,
+                "file_path": path,
+                "sender": sender,
+                "total_rows": len(rows),
+                "rejected_rows": len(texts),
+                "status": status if rows else "EMPTY",
+                "main_fault_rows": main[0],
+                "main_fault_path": main[1] or None,
+                "main_fault": main[2],
+            }
+        )
+    assert_same_rows(files.submission_feedback(spark, tables), expected)
+
+
+def test_release_readiness(spark, tables):
+    dropped = {"emir": "CmonTradData.TxData.Cmprssn", "mifir": "New.Tx.DerivNtnlChng"}
+    counts = defaultdict(Counter)
+    for regime, _, sender, rows in files_with_rows(tables):
+        for row in rows:
+            element = parse(row["corrupted_record"] or "")
+            now, soon = (checker(tables, regime, number).is_valid(element) for number in (1, 2))
+            is_outdated = get(row["payload"], dropped[regime]) is not None
+            counts[regime, sender].update(
+                total_rows=1, outdated_rows=int(is_outdated), early_rows=int(soon and not now)
+            )
+    expected = [{"regime": key[0], "sender": key[1], **count} for key, count in counts.items()]
+    assert_same_rows(files.release_readiness(spark, tables), expected)
 
 
 def test_stream_file_register(spark, tables):
