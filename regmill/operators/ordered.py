@@ -105,7 +105,8 @@ def with_neighbours(
         spec.combine(spec.over(piece, order, spec.column), F.col(f"_{name}")).alias(name)
         for name, spec in columns.items()
     )
-    return blocks.join(carried, piece, "left").select(*rows.columns, *results)
+    one_block_per_task = blocks.repartitionById(block_count, "_block")
+    return one_block_per_task.join(carried, piece, "left").select(*rows.columns, *results)
 
 
 def exact_medians(

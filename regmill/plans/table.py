@@ -15,17 +15,23 @@ PROCESSED_AT = "silver_processed_at"
 
 @dataclass(frozen=True)
 class TablePlan:
-    """An append-only table: `build` turns new rows of the table `source` into its own."""
+    """An append-only table: `build` turns new rows of the table `source` into its own.
+
+    With `gather_partitions`, a batch is shuffled so that not every task writes to every partition.
+    """
 
     name: str
     source: str
     build: Callable[[DataFrame], DataFrame]
     partition_by: tuple[str, ...] = ()
+    gather_partitions: bool = False
 
 
 def silver_table(name: str, source: str, build: Callable[[DataFrame], DataFrame]) -> TablePlan:
     """A table that is organised by reporting date and stamps its rows with the processing time."""
-    return TablePlan(name, source, lambda rows: stamped(build(rows)), (REPORTING_DATE,))
+    return TablePlan(
+        name, source, lambda rows: stamped(build(rows)), (REPORTING_DATE,), gather_partitions=True
+    )
 
 
 def stamped(rows: DataFrame) -> DataFrame:

@@ -83,10 +83,11 @@ class StreamingTables:
         return stream_parquet((self.folder / name).create(), self._stream(name).schema)
 
     def _start(self, name: str) -> StreamingQuery:
-        partition_by = self._plans[name].partition_by
-        rows = evenly_by(self._stream(name), partition_by)
+        plan, rows = self._plans[name], self._stream(name)
+        if plan.gather_partitions:
+            rows = evenly_by(rows, plan.partition_by)
         writer = rows.writeStream.format("parquet").option("path", (self.folder / name).uri)
-        return start_query(writer.partitionBy(*partition_by), self.folder / "_progress" / name)
+        return start_query(writer.partitionBy(*plan.partition_by), self.folder / "_progress" / name)
 
 
 def start_query(writer: DataStreamWriter, progress: Folder) -> StreamingQuery:
