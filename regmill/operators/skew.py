@@ -19,7 +19,8 @@ from regmill.storage import Folder
 HOT_KEY_ROWS = "spark.regmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A key that is not among this many largest holds less than a thousandth of the rows.
+# A key that is not among this many largest holds less than a thousandth of the rows, and is
+# joined without salt.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
@@ -56,6 +57,8 @@ class HotKeys:
         """An inner, left, semi or anti join in which the rows of each hot key are spread out."""
         if not self:
             return rows.join(lookup, list(self.keys), how)
+        if rows.select(*self.keys).dtypes != lookup.select(*self.keys).dtypes:
+            raise TypeError("keys of different types hash differently and cannot be salted alike")
         # The salt must come out the same when a lost task is run again, so it is not random.
         # The partition number spreads even rows that are all alike.
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self._salt_count())

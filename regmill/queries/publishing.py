@@ -130,7 +130,8 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         "trade_beneficiary": "beneficiary_rows",
     }
     folder = Scratch.new(spark, "silver-restart")
-    inputs = {EMIR.raw_table: replay(table_folder(spark, data_dir, "emir_bronze"), batches=3)}
+    raw = table_folder(spark, data_dir, "emir_bronze")
+    inputs = {EMIR.raw_table: replay(raw, batches=3, slices=folder / "slices")}
     plans = emir.silver_tables(EMIR, field_map_of(spark, data_dir))
     stops = {"trade": 1, "trade_schedule": 2, "trade_beneficiary": 0}
     StreamingTables(folder, inputs, plans).update_partly(stops)

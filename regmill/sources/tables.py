@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from regmill.session import task_count
-from regmill.storage import Folder, Scratch
+from regmill.storage import Folder
 
 MAX_SETTINGS_ROWS = 20_000
 BYTES_PER_SLICE = 4 << 20
 
+_CUT = "_COMPLETE"
+
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
     """Where a data folder keeps the table `name`: in the file or folder NAME.parquet."""
@@ -49,22 +52,30 @@ def stream_parquet(
 
 
 def replay(
-    table: Folder, batches: int, select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    table: Folder,
+    batches: int,
+    slices: Folder,
+    select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """A stream of `select`, a row-wise projection, over a stored table in several micro-batches.
+    """A stream of `select`, a row-wise projection, over a finished table in several micro-batches.
 
     A table with enough files is streamed where it lies. A micro-batch cannot hold part of a file,
-    so the projection of any other table is first cut into more files.
+    so the projection of any other table is first cut into more files. They are kept in `slices`,
+    so that a restarted reader meets the very same ones.
     """
     stored = table.spark.read.parquet(table.uri)
-    if (files := len(stored.inputFiles())) >= batches:
+    cut = next((slices / name for name in slices.names() if (slices / name / _CUT).exists()), None)
+    if cut is None and (files := len(stored.inputFiles())) >= batches:
         return select(stream_parquet(table, stored.schema, math.ceil(files / batches)))
-    rows, slices = select(stored), Scratch.new(table.spark, "slices")
-    tasks_per_batch = min(task_count(table.spark), math.ceil(table.size_bytes() / BYTES_PER_SLICE))
-    rows_per_file = math.ceil(stored.count() / (batches * tasks_per_batch))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(slices.uri)
-    files = sum(name.endswith(".parquet") for name in slices.names())
-    return stream_parquet(slices, rows.schema, math.ceil(files / batches))
+    rows = select(stored)
+    if cut is None:
+        tasks = min(task_count(table.spark), math.ceil(table.size_bytes() / BYTES_PER_SLICE))
+        rows_per_file = math.ceil(stored.count() / (batches * tasks))
+        cut = slices / uuid.uuid4().hex
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(cut.uri)
+        cut.write_text(_CUT)
+    files = sum(name.endswith(".parquet") for name in cut.names())
+    return stream_parquet(cut, rows.schema, math.ceil(files / batches))
 
 
 def collect_settings(table: DataFrame) -> list[Row]:

@@ -52,8 +52,8 @@ class StatefulTable(ABC):
         self._consume(self.changes(*streams))
 
     def backfill(self, source: Folder, batches: int) -> None:
-        """Build a new table from its stored source in one go, in about so many batches."""
-        self._consume(replay(source, batches, self.changes))
+        """Build the table from a finished source in about so many batches, or resume doing so."""
+        self._consume(replay(source, batches, self.folder / "slices", self.changes))
 
     @abstractmethod
     def changes(self, *sources: DataFrame) -> DataFrame:

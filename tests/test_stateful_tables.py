@@ -10,7 +10,7 @@ from regmill.queries.inputs import next_release
 from regmill.queries.sql import equivalent_sql
 from regmill.settings import EMIR
 from regmill.sinks.batch_tables import BatchTable, MergedTable, PartitionedTable
-from regmill.sources.tables import read_table, stream_parquet, stream_table
+from regmill.sources.tables import read_table, stream_parquet, stream_table, table_folder
 from regmill.streaming import state
 from regmill.streaming.repairs import QuarantineReplay, RecordCounts
 from tests.compare import assert_same_rows, run_sql
@@ -27,6 +27,18 @@ TABLES = {
 }
 
 
+def crashing_after_one_batch(table):
+    apply = table.apply
+
+    def apply_and_crash(batch, batch_id):
+        apply(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped before the progress was saved")
+
+    table.apply = apply_and_crash
+    return table
+
+
 @pytest.mark.parametrize("name", TABLES)
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, scrambled_dir, folder, name):
     new_table, sources = TABLES[name]
@@ -36,17 +48,8 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, scrambled_dir
         rows.repartition(4).write.parquet((folder / source).uri)
         streams.append(stream_parquet(folder / source, rows.schema, files_per_batch=1))
 
-    crashing = new_table(folder / "table")
-    apply = crashing.apply
-
-    def apply_and_crash(batch, batch_id):
-        apply(batch, batch_id)
-        if batch_id == 1:
-            raise RuntimeError("stopped before the progress was saved")
-
-    crashing.apply = apply_and_crash
     with pytest.raises(StreamingQueryException):
-        crashing.update(*streams)
+        crashing_after_one_batch(new_table(folder / "table")).update(*streams)
     for _ in range(2):
         new_table(folder / "table").update(*streams)
 
@@ -54,6 +57,16 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, scrambled_dir
     assert_same_rows(new_table(folder / "table").read().select(*expected[0]), expected)
 
 
+def test_an_interrupted_backfill_resumes(spark, scrambled_dir, folder):
+    source = table_folder(spark, scrambled_dir, "mifir_bronze")
+    with pytest.raises(StreamingQueryException):
+        crashing_after_one_batch(state.TransactionStates(folder)).backfill(source, 3)
+    for _ in range(2):
+        state.TransactionStates(folder).backfill(source, 3)
+    expected = run_sql(equivalent_sql("stream_transaction_state"), scrambled_dir)
+    assert_same_rows(state.TransactionStates(folder).read(), expected)
+
+
 def test_a_half_written_batch_is_never_seen(spark, folder):
     table = BatchTable(folder)
     table.append(spark.range(3), 0)
