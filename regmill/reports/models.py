@@ -88,7 +88,9 @@ def peer_groups(raw: DataFrame, groups: int = 5, restarts: int = 8) -> DataFrame
     points = profiles.withColumn("features", array_to_vector(F.array(*conditions)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=groups, seed=seed, initSteps=3, predictionCol="segment").fit(points)
+        # The block solver fails if there are fewer distinct points than groups.
+        k_means = KMeans(k=groups, seed=seed, initSteps=3, solver="row", predictionCol="segment")
+        return k_means.fit(points)
 
     runs = side_by_side(raw.sparkSession, fit, range(restarts))
     best = min(runs, key=lambda model: model.summary.trainingCost)

@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from regmill.plans.emir import TRADE_FIELDS
 from regmill.queries import markets, trades
 from regmill.queries.sql import equivalent_sql
 from regmill.reports import models
 from regmill.reports.basis import POSITION, daily_positions
 from regmill.sources.tables import read_table
 from tests.compare import assert_same_rows, records, run_sql
+from tests.scramble import put
 
 
 @pytest.fixture
@@ -116,6 +118,24 @@ def test_segments_are_about_as_tight_as_plain_k_means(spark, data_root, scale):
     assert cost <= 1.25 * best_k_means_cost(np.array([row[2:-1] for row in found])) + 1e-12
 
 
+@pytest.mark.parametrize("classes", [1, 3, 5])
+def test_few_distinct_profiles_get_a_segment_each(spark, classes):
+    schema = """file_path string, file_modification_time timestamp, corrupted_record string,
+        payload struct<
+            CtrPtySpcfcData struct<CtrPty struct<RptgCtrPty struct<
+                Id struct<Lgl struct<Id struct<LEI string>>>>>>,
+            CmonTradData struct<
+                CtrctData struct<AsstClss string>, TxData struct<TxId struct<UnqTxIdr string>>>>"""
+    rows = [{} for _ in range(12)]
+    for number, row in enumerate(rows):
+        values = {"reporter_lei": f"F{number}", "trade_id": "T"}
+        values["asset_class"] = models.ASSET_CLASSES[number % classes]
+        for name, value in values.items():
+            put(row, f"payload.{TRADE_FIELDS.fields[name].paths[0]}", value)
+    found = models.peer_groups(spark.createDataFrame(rows, schema)).collect()
+    assert len({row[2:] for row in found}) == len({row.segment for row in found}) == classes
+
+
 def test_valuations_inflated_a_thousandfold_are_ranked_first(spark, large_dir):
     # The inflated valuations are made up for the test.
     amount = "CtrPtySpcfcData.Valtn.CtrctVal.Amt._VALUE"
