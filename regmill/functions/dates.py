@@ -32,5 +32,6 @@ def is_working_day(day: Column | str) -> Column:
 
 
 def next_working_day(day: Column | str) -> Column:
+    """The first Monday to Friday after `day`."""
     weekday = F.weekday(day)
     return F.date_add(day, F.when(weekday >= _FRIDAY, 7 - weekday).otherwise(1))

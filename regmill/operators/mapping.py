@@ -77,6 +77,7 @@ class Field:
 
 
 def value(name: str, *paths: str) -> Field:
+    """A column that takes the first of `paths` that is not null."""
     return Field(name, paths)
 
 
@@ -118,6 +119,7 @@ class FieldMap:
             self._fields.setdefault(row.target_table, []).append(field)
 
     def mapping(self, target_table: str, root: str) -> Mapping:
+        """The columns of one table, in name order, as taken from the struct column `root`."""
         if target_table not in self._fields:
             raise LookupError(f"the field map defines no columns for {target_table}")
         return Mapping(root, self._fields[target_table])

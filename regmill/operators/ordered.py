@@ -38,6 +38,7 @@ class Neighbours:
     looks_ahead: bool
 
     def over(self, keys: Sequence[str], order: Sequence[str], column: str) -> Column:
+        """The window expression. Looking ahead sorts backwards, which keeps the frame linear."""
         direction = F.desc if self.looks_ahead else F.asc
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
         aggregate = F.sum(column) if self.is_sum else F.last(column, ignorenulls=True)
@@ -51,6 +52,7 @@ class Neighbours:
         return (F.min_by if self.looks_ahead else F.max_by)(self.column, place)
 
     def combine(self, *near_to_far: Column) -> Column:
+        """The final value from the parts found inside and beyond a block."""
         if self.is_sum:
             return sum(F.coalesce(part, F.lit(0)) for part in near_to_far)
         return F.coalesce(*near_to_far)

@@ -24,10 +24,12 @@ VALIDATION_DISABLED = "XSD validation disabled"
 
 
 def good_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that were accepted."""
     return raw.where("corrupted_record IS NULL")
 
 
 def bad_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that were rejected, even those whose text is empty."""
     return raw.where("corrupted_record IS NOT NULL")
 
 

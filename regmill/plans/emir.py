@@ -167,6 +167,7 @@ def file_reporting_date(name: Column) -> Column:
 
 
 def child_tables(settings: RegimeSettings) -> list[TablePlan]:
+    """The silver tables that need no field map."""
     return [
         silver_table("trade_schedule", settings.raw_table, trade_schedule),
         silver_table("trade_beneficiary", settings.raw_table, trade_beneficiary),
@@ -174,6 +175,7 @@ def child_tables(settings: RegimeSettings) -> list[TablePlan]:
 
 
 def silver_tables(settings: RegimeSettings, field_map: FieldMap) -> list[TablePlan]:
+    """All four silver tables."""
     envelope = partial(submission_file, field_map=field_map, settings=settings)
     return [
         silver_table("submission_file", settings.header_table, envelope),

@@ -166,11 +166,13 @@ def file_reporting_date(name: Column) -> Column:
 
 
 def child_tables(settings: RegimeSettings) -> list[TablePlan]:
+    """The silver tables that need no field map."""
     parties = partial(transaction_party, settings=settings)
     return [silver_table("transaction_party", settings.raw_table, parties)]
 
 
 def silver_tables(settings: RegimeSettings, field_map: FieldMap) -> list[TablePlan]:
+    """All three silver tables."""
     context = {"field_map": field_map, "settings": settings}
     return [
         silver_table("submission_file", settings.header_table, partial(submission_file, **context)),

@@ -49,6 +49,7 @@ def latest_positions(raw: DataFrame, *columns: str | Field) -> DataFrame:
 
 
 def open_positions(raw: DataFrame, *columns: str | Field) -> DataFrame:
+    """The latest report of each position, unless that report terminates it."""
     return latest_positions(raw, ACTION, *columns).where(IS_OPEN)
 
 

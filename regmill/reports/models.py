@@ -16,7 +16,8 @@ from regmill.reports.basis import POSITION, daily_positions, latest_positions
 from regmill.session import side_by_side
 from regmill.storage import materialize
 
-BREAK_FEATURES = ("asset_class", "is_cleared", "trade_confirmation_type", "contract_type")
+INTERACTING_FEATURES = ("asset_class", "is_cleared", "trade_confirmation_type")
+BREAK_FEATURES = (*INTERACTING_FEATURES, "contract_type")
 HELD_OUT_ENDINGS = ("0", "4", "8", "C")
 ASSET_CLASSES = ("INTR", "CURR", "EQUI", "COMM", "CRDT")
 
@@ -33,8 +34,8 @@ def break_probabilities(raw: DataFrame) -> DataFrame:
     """Each position's probability of failing reconciliation, by logistic regression.
 
     Positions whose trade id has one of the HELD_OUT_ENDINGS are never trained on. All features are
-    categories, so the model is fitted to counts per combination and its passes cost the same
-    whatever the number of positions.
+    categories, so the model sees only counts per combination of them, and fitting and scoring cost
+    the same whatever the number of positions.
     """
     flag = F.col("reconciliation_flag")
     label = F.when(flag == "NREC", 1).when(flag == "RECO", 0)
@@ -43,34 +44,43 @@ def break_probabilities(raw: DataFrame) -> DataFrame:
         .when(F.substring("trade_id", -1, 1).isin(*HELD_OUT_ENDINGS), "test")
         .otherwise("train")
     )
-    categories = {name: F.to_json(F.struct(name)) for name in BREAK_FEATURES}
-    categories["combination"] = F.to_json(F.struct(*BREAK_FEATURES[:3]))
+    profile = F.struct(*BREAK_FEATURES).alias("profile")
     positions = latest_positions(raw, "reconciliation_flag", *BREAK_FEATURES).select(
-        *POSITION, label.alias("label"), split.alias("split"), *BREAK_FEATURES
+        *POSITION, label.alias("label"), split.alias("split"), profile
     )
     positions = materialize(positions, "positions")
-    counts = positions.where("split = 'train'").groupBy("label", *BREAK_FEATURES).count()
-    counts = materialize(counts, "training-counts")
-    rows_by_label = dict(counts.groupBy("label").sum("count").collect())
+    counts = materialize(positions.groupBy("profile", "split", "label").count(), "profiles")
+    scores = _score_profiles(counts.select("profile").distinct(), counts.where("split = 'train'"))
+    scored = lookup_join(positions, scores, ["profile"])
+    return scored.select(*POSITION, "label", "split", "probability")
+
+
+def _score_profiles(profiles: DataFrame, training: DataFrame) -> DataFrame:
+    """Add a `probability` strictly between 0 and 1, learned from counts per profile and label."""
+    rows_by_label = dict(training.groupBy("label").sum("count").collect())
     rows = sum(rows_by_label.values())
     if len(rows_by_label) < 2:
-        probability = F.lit((rows_by_label.get(1, 0) + 1) / (rows + 2))
-    else:
-        hasher = FeatureHasher(
-            numFeatures=_HASHED_FEATURES, inputCols=list(categories), outputCol="features"
-        )
-        regression = LogisticRegression(
-            weightCol="count",
-            regParam=1 / (_PRIOR_VARIANCE * rows),
-            standardization=False,
-            maxIter=30,
-            tol=1e-4,
-        )
-        model = regression.fit(hasher.transform(counts.withColumns(categories)))
-        positions = model.transform(hasher.transform(positions.withColumns(categories)))
-        estimate = vector_to_array(F.col("probability"))[1]
-        probability = _LEAST_PROBABILITY + estimate * (1 - 2 * _LEAST_PROBABILITY)
-    return positions.select(*POSITION, "label", "split", probability.alias("probability"))
+        return profiles.withColumn("probability", F.lit((rows_by_label.get(1, 0) + 1) / (rows + 2)))
+    terms = [[name] for name in BREAK_FEATURES] + [INTERACTING_FEATURES]
+    categories = {
+        "_".join(names): F.to_json(F.struct(*(f"profile.{name}" for name in names)))
+        for names in terms
+    }
+    hasher = FeatureHasher(
+        numFeatures=_HASHED_FEATURES, inputCols=list(categories), outputCol="features"
+    )
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=1 / (_PRIOR_VARIANCE * rows),
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
+    )
+    model = regression.fit(hasher.transform(training.withColumns(categories)))
+    estimates = model.transform(hasher.transform(profiles.withColumns(categories)))
+    estimate = vector_to_array(F.col("probability"))[1]
+    probability = _LEAST_PROBABILITY + estimate * (1 - 2 * _LEAST_PROBABILITY)
+    return estimates.select("profile", probability.alias("probability"))
 
 
 def peer_groups(raw: DataFrame, groups: int = 5, restarts: int = 8) -> DataFrame:

@@ -38,6 +38,7 @@ class BatchTable:
         return any(int(commit.split("-")[0]) == batch_id for commit in self.commits())
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless one with this number is stored already."""
         if not self.has(batch_id):
             self._commit(rows, batch_id, _CHANGES)
 
@@ -80,6 +81,7 @@ class MergedTable(BatchTable):
         self._combine = combine
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Apply a batch of changes once. Batches must come in the order of their numbers."""
         if self.has(batch_id):
             return
         live = self._live_commits()

@@ -129,6 +129,7 @@ class ArrivalLog:
         return pages.drop(_RECORDED_ON)
 
     def stream(self, pages_per_batch: int | None = None) -> DataFrame:
+        """The arrivals as a stream. A page holds up to ARRIVALS_PER_PAGE of them."""
         return stream_parquet(self.table.create(), _LOG_SCHEMA, pages_per_batch).drop(_RECORDED_ON)
 
     def record(self, files: DataFrame) -> None:

@@ -101,6 +101,7 @@ class Scratch(Folder):
 
     @staticmethod
     def new(spark: SparkSession, label: str) -> Scratch:
+        """A folder that nothing else uses; `label` only helps someone who browses the storage."""
         return Scratch.of_run(spark) / f"{label}-{uuid.uuid4().hex}"
 
     def store(self, rows: DataFrame) -> DataFrame:
@@ -109,6 +110,7 @@ class Scratch(Folder):
         return rows.sparkSession.read.schema(rows.schema).parquet(self.uri)
 
     def discard(self) -> None:
+        """Delete the folder. DataFrames that read from it can no longer be computed."""
         file_system, path = self._resolve()
         file_system.delete(path, True)
 
