@@ -150,7 +150,8 @@ def _misplaced(declaration: Declaration, names: Sequence[str]) -> Iterator[tuple
             yield "", "choice"
     elements = (name for name in names if name in members and not name.startswith(ATTRIBUTE_PREFIX))
     for before, name in pairwise(elements):
-        if places[name] < places[before] or (name == before and not members[name].repeats):
+        is_too_late = declaration.is_ordered and places[name] < places[before]
+        if is_too_late or (name == before and not members[name].repeats):
             yield f".{name}", "order"
 
 

@@ -13,6 +13,7 @@ from regmill.operators.frames import spread
 from regmill.operators.xml_records import with_payload, with_verdict
 from regmill.plans.table import PAYLOAD, TablePlan
 from regmill.schemas.catalog import Release
+from regmill.schemas.xsd import parse_xsd
 from regmill.settings import RegimeSettings
 from regmill.sources.landing import FILE_COLUMNS
 from regmill.sources.xml_headers import HEADER, with_headers
@@ -33,6 +34,10 @@ def bad_rows(raw: DataFrame) -> DataFrame:
     return raw.where("corrupted_record IS NOT NULL")
 
 
+def rows_to_publish(raw: DataFrame, settings: RegimeSettings) -> DataFrame:
+    return raw if settings.publish_bad_rows else good_rows(raw)
+
+
 def raw(
     files: DataFrame, landing: str, row_tag: str, row_type: StructType, xsd: str | None
 ) -> DataFrame:
@@ -96,4 +101,9 @@ def bronze_tables(landing: str, settings: RegimeSettings, release: Release) -> l
 
 
 def _row_xsd(settings: RegimeSettings, release: Release) -> str | None:
-    return release.row_xsd if settings.enable_xsd_validation else None
+    """The XSD to validate with. It is read here, so that an unusable one stops the job at once."""
+    if not settings.enable_xsd_validation:
+        return None
+    if (root := parse_xsd(release.row_xsd).name) != settings.row_tag:
+        raise ValueError(f"the row XSD of {release.label} is for {root}, not {settings.row_tag}")
+    return release.row_xsd

@@ -16,6 +16,7 @@ from regmill.functions.file_names import (
 )
 from regmill.operators.child_rows import ListSource, child_rows
 from regmill.operators.mapping import Field, FieldMap, Mapping, value
+from regmill.plans.bronze import rows_to_publish
 from regmill.plans.table import PAYLOAD, REPORTING_DATE, TablePlan, silver_table
 from regmill.settings import RegimeSettings
 from regmill.sources.xml_headers import HEADER
@@ -176,10 +177,14 @@ def child_tables(settings: RegimeSettings) -> list[TablePlan]:
 
 def silver_tables(settings: RegimeSettings, field_map: FieldMap) -> list[TablePlan]:
     """All four silver tables."""
+
+    def trades(raw: DataFrame) -> DataFrame:
+        return trade(rows_to_publish(raw, settings), field_map)
+
     envelope = partial(submission_file, field_map=field_map, settings=settings)
     return [
         silver_table("submission_file", settings.header_table, envelope),
-        silver_table("trade", settings.raw_table, partial(trade, field_map=field_map)),
+        silver_table("trade", settings.raw_table, trades),
         *child_tables(settings),
     ]
 

@@ -13,6 +13,7 @@ from regmill.functions.file_names import client_name_parts, client_name_time, na
 from regmill.operators.child_rows import ListSource, child_rows
 from regmill.operators.mapping import Field, FieldMap, Mapping, value
 from regmill.operators.nested import graft_xml, replace_field
+from regmill.plans.bronze import rows_to_publish
 from regmill.plans.table import PAYLOAD, REPORTING_DATE, TablePlan, silver_table
 from regmill.settings import RegimeSettings
 from regmill.sources.xml_headers import HEADER
@@ -101,7 +102,7 @@ def transaction(raw: DataFrame, field_map: FieldMap, settings: RegimeSettings) -
     """One flat row per raw row. A bad row has the action UNKNOWN and keeps its lineage."""
     mapping = field_map.mapping("transaction", PAYLOAD)
     lineage = ("file_path", "file_name", REPORTING_DATE, "ingested_at")
-    return mapping.select(_dated(raw, settings), *mapping, *lineage)
+    return mapping.select(_dated(rows_to_publish(raw, settings), settings), *mapping, *lineage)
 
 
 def transaction_party(raw: DataFrame, settings: RegimeSettings) -> DataFrame:

@@ -22,7 +22,23 @@ _SPARK_TYPES = {
     "long": T.LongType(),
     "integer": T.DecimalType(38, 0),
 }
-_UNSUPPORTED = ("all", "attributeGroup", "complexContent", "group", "include", "list", "union")
+
+# Built-in types that are another one within bounds: that type, the least and the greatest value.
+_BOUNDED_TYPES = {
+    "float": ("double", None, None),
+    "byte": ("int", -(2**7), 2**7 - 1),
+    "short": ("int", -(2**15), 2**15 - 1),
+    "unsignedByte": ("int", 0, 2**8 - 1),
+    "unsignedShort": ("int", 0, 2**16 - 1),
+    "unsignedInt": ("long", 0, 2**32 - 1),
+    "unsignedLong": ("integer", 0, 2**64 - 1),
+    "nonNegativeInteger": ("integer", 0, None),
+    "positiveInteger": ("integer", 1, None),
+    "nonPositiveInteger": ("integer", None, 0),
+    "negativeInteger": ("integer", None, -1),
+}
+_GROUPS = (f"{XS}sequence", f"{XS}choice", f"{XS}all")
+_UNSUPPORTED = ("attributeGroup", "group", "include", "list", "union")
 
 
 class UnsupportedXsd(ValueError):
@@ -59,8 +75,8 @@ class Choice:
 class Declaration:
     """An element, or an attribute if its name starts with the attribute prefix.
 
-    `members` are its child elements in schema order, followed by its attributes. An element that
-    `is_open` accepts any content.
+    `members` are its child elements and attributes in schema order. An element that
+    `is_open` accepts any content, and one that is not `is_ordered` its children in any order.
     """
 
     name: str
@@ -70,6 +86,7 @@ class Declaration:
     members: tuple[Declaration, ...] = ()
     choices: tuple[Choice, ...] = ()
     is_open: bool = False
+    is_ordered: bool = True
 
     def spark_type(self) -> T.DataType:
         """The type of one occurrence. Open content is kept as XML text."""
@@ -132,16 +149,23 @@ class _Reader:
         return replace(content, name=node.get("name"), required=required, repeats=repeats)
 
     def complex(self, node: ET.Element, ancestors: tuple[ET.Element, ...]) -> Declaration:
-        extension = node.find(f"{XS}simpleContent/{XS}extension")
+        """The content of a complex type, after that of any type it extends."""
+        if node.find(f"*/{XS}restriction") is not None:
+            raise UnsupportedXsd("restrictions of complex types are not supported")
+        base, extension = Declaration(""), node.find(f"*/{XS}extension")
         if extension is not None:
-            text = self.simple(extension, "base")
-            return Declaration("", text=text, members=self.attributes(extension))
+            node, extended = extension, self.types.get(local_name(extension.get("base")))
+            if extended is not None and extended.tag == f"{XS}complexType":
+                base = self.complex(extended, ancestors)
+            else:
+                base = Declaration("", text=self.simple(extension, "base"))
         members, choices = self.group(node, ancestors)
-        return Declaration(
-            "",
-            members=(*members, *self.attributes(node)),
-            choices=tuple(choices),
-            is_open=node.find(f"*/{XS}any") is not None,
+        return replace(
+            base,
+            members=(*base.members, *members, *self.attributes(node)),
+            choices=(*base.choices, *choices),
+            is_open=base.is_open or node.find(f"*/{XS}any") is not None,
+            is_ordered=base.is_ordered and node.find(f"{XS}all") is None,
         )
 
     def group(
@@ -152,7 +176,7 @@ class _Reader:
         for child in node:
             if child.tag == f"{XS}element":
                 members.append(self.element(child, ancestors))
-            elif child.tag in (f"{XS}sequence", f"{XS}choice"):
+            elif child.tag in _GROUPS:
                 inner_members, inner_choices = self.group(child, ancestors)
                 members += inner_members
                 choices += inner_choices
@@ -184,7 +208,7 @@ class _Reader:
         name = local_name(owner.get(attribute, "string"))
         definition = self.types.get(name, owner.find(f"{XS}simpleType"))
         if definition is None:
-            return SimpleType(name)
+            return _built_in(name)
         restriction = definition.find(f"{XS}restriction")
         if restriction is None:
             raise UnsupportedXsd(f"type {name} is not a restriction of a simple type")
@@ -202,6 +226,12 @@ class _Reader:
         )
 
 
+def _built_in(name: str) -> SimpleType:
+    base, *bounds = _BOUNDED_TYPES.get(name, (name, None, None))
+    facets = zip(("minInclusive", "maxInclusive"), bounds)
+    return SimpleType(base, facets={key: str(bound) for key, bound in facets if bound is not None})
+
+
 def _occurs(node: ET.Element) -> tuple[bool, bool]:
     """Whether a particle is required, and whether it may repeat."""
     return node.get("minOccurs", "1") != "0", node.get("maxOccurs", "1") not in ("0", "1")

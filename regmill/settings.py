@@ -18,7 +18,8 @@ class RegimeSettings:
     """Everything that the loader needs to know about a regime, apart from its schemas.
 
     `regime` is also the prefix of its bronze tables. `landing_path` and `processed_path` are
-    relative to the volume that holds the submissions.
+    relative to the volume that holds the submissions. With `publish_bad_rows`, the wide silver
+    table has a row for every raw row; without it, only for the good ones.
     """
 
     regime: str
@@ -31,6 +32,7 @@ class RegimeSettings:
     enable_filename_regex: bool = True
     clean_source_mode: str = "OFF"
     retention_days: int = 7
+    publish_bad_rows: bool = True
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.regime or ""):
@@ -59,9 +61,11 @@ class RegimeSettings:
 
 
 def read_settings(table: DataFrame) -> dict[str, RegimeSettings]:
-    """The settings by regime, from a table with one column per setting."""
-    table = table.withColumn("clean_source_mode", F.upper("clean_source_mode"))
-    rows = collect_settings(table.select(*(field.name for field in fields(RegimeSettings))))
+    """The settings by regime, from a table with one column per setting that is not the default."""
+    if "clean_source_mode" in table.columns:
+        table = table.withColumn("clean_source_mode", F.upper("clean_source_mode"))
+    given = [field.name for field in fields(RegimeSettings) if field.name in table.columns]
+    rows = collect_settings(table.select(*given))
     return {row.regime: RegimeSettings(**row.asDict()) for row in rows}
 
 

@@ -91,6 +91,17 @@ def test_envelopes_keep_their_columns_without_name_parsing(spark, data_dir, plan
     )
 
 
+@pytest.mark.parametrize(
+    ("plans", "settings", "name"), [(emir, EMIR, "trade"), (mifir, MIFIR, "transaction")]
+)
+def test_bad_rows_can_be_left_out_of_silver(spark, data_dir, plans, settings, name):
+    raw = read_table(spark, data_dir, f"{settings.regime}_bronze")
+    good_only = replace(settings, publish_bad_rows=False)
+    tables = plans.silver_tables(good_only, field_map_of(spark, data_dir))
+    (wide,) = (table for table in tables if table.name == name)
+    assert wide.build(raw).count() == bronze.good_rows(raw).count() < raw.count()
+
+
 def test_trade_columns_have_their_declared_types_until_a_release_widens_one(
     spark, data_dir, catalog
 ):

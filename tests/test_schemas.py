@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from regmill.schemas.catalog import MissingSchema, Release
 from regmill.schemas.xsd import UnsupportedXsd, parse_xsd
 from regmill.settings import EMIR, MIFIR
+from regmill.streaming.regime import RegimeJob
 from tests.demo_regime import FILES, RELEASE, xsd
 
 
@@ -31,6 +32,32 @@ def test_the_header_type_loses_branches_that_hold_only_rows():
     assert StructType.fromJson(json.loads(prepared["header.json"])).names == ["Hdr"]
 
 
+def test_extensions_unordered_groups_and_bounded_numbers():
+    body = """
+        <s:element name="A"><s:complexType><s:complexContent><s:extension base="Base">
+          <s:sequence><s:element ref="Any" maxOccurs="3"/></s:sequence>
+        </s:extension></s:complexContent></s:complexType></s:element>
+        <s:element name="Any"><s:complexType><s:all>
+          <s:element name="X" type="s:float"/><s:element name="Y" type="s:positiveInteger"/>
+        </s:all></s:complexType></s:element>
+        <s:complexType name="Base">
+          <s:sequence><s:element name="N" type="s:unsignedByte"/></s:sequence>
+          <s:attribute name="k" type="s:string"/>
+        </s:complexType>"""
+    root = parse_xsd(xsd(body))
+    assert root.spark_type().simpleString() == (
+        "struct<N:int,_k:string,Any:array<struct<X:double,Y:decimal(38,0)>>>"
+    )
+    declarations = dict(root.walk())
+    assert declarations["A.N"].text.facets == {"minInclusive": "0", "maxInclusive": "255"}
+    assert root.is_ordered and not declarations["A.Any"].is_ordered
+
+
+def test_a_row_tag_that_the_schema_is_not_for_is_refused(catalog, folder):
+    with pytest.raises(ValueError, match="is for Stat, not Rpt"):
+        RegimeJob(replace(EMIR, row_tag="Rpt"), catalog, folder, folder)
+
+
 def test_missing_files_are_named(catalog):
     with pytest.raises(MissingSchema, match="release 9 of emir"):
         catalog.release("emir", 9, "Stat")
@@ -44,7 +71,7 @@ def test_missing_files_are_named(catalog):
     "definition",
     [
         '<s:sequence><s:element name="A" type="T"/></s:sequence>',
-        '<s:complexContent><s:extension base="U"/></s:complexContent>',
+        '<s:complexContent><s:restriction base="U"/></s:complexContent>',
     ],
 )
 def test_xsds_that_cannot_become_columns_are_refused(definition):
