@@ -100,6 +100,14 @@ def test_valid_records_are_typed_unless_a_value_is_too_large(spark):
     assert (found[too_large]["payload"], found[too_large]["corrupted_record"]) == (None, too_large)
 
 
+def test_the_hour_24_is_valid_but_cannot_be_typed(spark):
+    text = payment("<At>2024-06-01T24:00:00Z</At>")
+    judged = by_text(spark, [text], lambda rows: with_verdict(rows, F.col("xml"), RELEASE.row_xsd))
+    assert judged[text]["is_xsd_valid"]
+    for xsd in (RELEASE.row_xsd, None):
+        assert typed_rows(spark, [text], xsd)[text]["corrupted_record"] == text
+
+
 def test_without_an_xsd_only_untypable_values_are_bad(spark):
     two_ids = "<Id>?</Id><Id>later</Id>"
     lenient = payment("<Amt>-1.005</Amt><X><Y>1</Y></X><By><Z>é</Z></By>", two_ids)
