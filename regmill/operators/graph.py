@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins.
 
-The state between passes is a table on shared storage. That keeps plans short, and the loss of an
-executor costs one pass at most. Hubs are salted, so no task gets all the edges of one.
+The state between passes is a table on shared storage. That keeps plans short, and bounds what the
+loss of an executor costs. Hubs are salted, so no task gets all the edges of one.
 """
 
 from __future__ import annotations
