@@ -79,14 +79,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (2014): edges are rewired, never growing in number, until each component is a star.
     """
     scratch = Scratch.new(edges.sparkSession, "components")
-    edges = edges.select("high", "low")
-    for step in count():
-        edges = (scratch / f"{step}/large").store(_large_star(edges))
-        edges = (scratch / f"{step}/small").store(_small_star(edges))
-        if step:
-            (scratch / str(step - 1)).discard()
-        if _are_stars(edges):
-            break
+    edges, step = (scratch / "0").store(edges.select("high", "low")), 0
+    while not _are_stars(edges):
+        edges = (scratch / str(step + 1)).store(_small_star(_large_star(edges)))
+        (scratch / str(step)).discard()
+        step += 1
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = edges.select(F.col("low").alias("node"), F.col("low").alias("component"))
     return members.unionByName(centres.distinct())

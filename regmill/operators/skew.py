@@ -24,6 +24,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
+_KEY_HASH = "_lookup_key_hash"
 _STORED_BYTES_PER_ROW = 64
 _MAX_FILES_TO_MEASURE = 32
 
@@ -74,8 +75,16 @@ class HotKeys:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows`, however skewed, to a `lookup` that has few rows for each value of `keys`."""
-    return HotKeys.find(rows, keys).join(rows, lookup, how)
+    """An inner, left, semi or anti join of `rows`, however skewed, to a `lookup` on `keys`.
+
+    Adaptive execution splits the partition of a hot key, but only if both sides come straight from
+    a shuffle of their own and nothing above relies on its partitioning. That rules out a join next
+    to an aggregate on the same keys. Joining on the keys' hash as well makes it a join of its own.
+    """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"the keys {keys} have different types on the two sides")
+    sides = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, lookup))
+    return next(sides).join(next(sides), [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
