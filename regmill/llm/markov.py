@@ -29,22 +29,26 @@ _CLASSES = ("positive", "negative")
 
 @dataclass(frozen=True)
 class RatioModel:
-    """Per `context`, the `ratios` ln(P(symbol | positive) / P(symbol | negative))."""
+    """Per `context`, the `ratios` ln(P(symbol | positive) / P(symbol | negative)).
+
+    `root_ratios` are those of the empty context, on which all others fall back.
+    """
 
     order: int
     contexts: DataFrame
+    root_ratios: Sequence[float]
 
     def mean_log_ratios(self, strings: DataFrame, keys: Sequence[str]) -> DataFrame:
         """For each value of `keys`, the `score` of its `text`: the log ratio per character."""
         steps = _transitions(strings, keys, self.order)
-        lengths = range(self.order, -1, -1)
+        lengths = range(self.order, 0, -1)
         for length in lengths:
             level = self.contexts.where(F.length("context") == length)
             level = level.toDF(f"context_{length}", f"ratios_{length}")
             is_suffix = F.right("context", F.lit(length)) == F.col(f"context_{length}")
             steps = steps.join(F.broadcast(level), is_suffix, "left")
         longest_first = (F.get(f"ratios_{length}", "symbol") for length in lengths)
-        log_ratio = F.coalesce(*longest_first, F.lit(0.0))
+        log_ratio = F.coalesce(*longest_first, _literal(self.root_ratios)[F.col("symbol")])
         return steps.groupBy(*keys).agg(F.avg(log_ratio).alias("score"))
 
     def first_order(self) -> Callable[[Column], Column]:
@@ -53,11 +57,9 @@ class RatioModel:
         That part of the model is a table of SYMBOLS by SYMBOLS numbers. It becomes a literal, so
         that strings inside arrays can be scored where they are, without a join.
         """
-        known = dict(self.contexts.where(F.length("context") <= 1).collect())
-        fallback = known.get("", [0.0] * SYMBOLS)
-        rows = (known.get(chr(ord(_EDGE) + symbol), fallback) for symbol in range(SYMBOLS))
-        listed = ",".join(f"{ratio:.3f}" for row in rows for ratio in row)
-        table = F.split(F.lit(listed), ",").cast("array<double>")
+        known = dict(self.contexts.where(F.length("context") == 1).collect())
+        rows = (known.get(chr(ord(_EDGE) + last), self.root_ratios) for last in range(SYMBOLS))
+        table = _literal([ratio for row in rows for ratio in row])
 
         def step(state: Column, character: Column) -> Column:
             total = state["total"] + table[state["last"] * SYMBOLS + _symbol(character)]
@@ -88,8 +90,15 @@ def fit_ratio_model(examples: DataFrame, order: int, min_share: float) -> RatioM
     )
     predictions = (_interpolated(F.col("chain")[name]) for name in _CLASSES)
     ratios = F.zip_with(*predictions, lambda one, other: F.log(one / other).cast("float"))
-    contexts = chains.select("context", ratios.alias("ratios"))
-    return RatioModel(order, materialize(contexts, "markov-model"))
+    contexts = materialize(chains.select("context", ratios.alias("ratios")), "markov-model")
+    root = contexts.where(F.col("context") == "").first()
+    return RatioModel(order, contexts, root.ratios if root else [0.0] * SYMBOLS)
+
+
+def _literal(numbers: Sequence[float]) -> Column:
+    """A constant array. Built from one string, it costs one expression rather than thousands."""
+    listed = ",".join(f"{number:.6g}" for number in numbers)
+    return F.split(F.lit(listed), ",").cast("array<double>")
 
 
 def _spelled(text: Column, order: int) -> Column:

@@ -157,6 +157,7 @@ def _identifiers(words: list[Column]) -> list[Column]:
         F.upper(F.concat_ws("_", *words)),
         F.concat_ws("-", *words, day),
         F.concat_ws("/", *words, number),
+        F.repeat(F.lit(list("-_+/0xXA"))[_draw(5, 8)], 24),  # rules and placeholders
     ]
 
 

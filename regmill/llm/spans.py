@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import operator
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from regmill.functions.arrays import let, running
+
 REDACTED = "[REDACTED]"
 
 
@@ -20,30 +21,6 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, computing `value` once however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each entry of an array combined with all before it, in a logarithmic number of sweeps."""
-
-    def sweep(so_far: Column, step: Column) -> Column:
-        reach = F.pow(F.lit(2), step).cast("int")
-
-        def widened(value: Column, place: Column) -> Column:
-            earlier = F.get(so_far, place - reach)
-            return F.when(place >= reach, combine(earlier, value)).otherwise(value)
-
-        return F.transform(so_far, widened)
-
-    def sweeps(entries: Column) -> Column:
-        last_step = F.log2(F.size(entries) + 1).cast("int")
-        return F.aggregate(F.sequence(F.lit(0), last_step), entries, sweep)
-
-    return let(values, sweeps)
-
-
 def regex_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches, as spans in code points with their `text`.
 
