@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ class ChosenPath:
 
     shingle_words: int = 5
     min_percent: int = 80
-    recall: float = 0.999
+    recall: float = 0.995
     leaf_weight: int = 256
     levels_per_pass: int = 3
     passes: int = 4
@@ -64,12 +65,24 @@ class ChosenPath:
 
     @property
     def trees(self) -> int:
-        whole, fraction = divmod(self.children, 1)
-        survival = 1.0
-        for _ in range(self.passes * self.levels_per_pass):
-            lost = 1 - survival * self.min_percent / 100
+        depth = self.passes * self.levels_per_pass
+        return next(n for n in count(1) if self.miss_probability(n, depth) <= 1 - self.recall)
+
+    def miss_probability(self, trees: int, depth: int) -> float:
+        """The chance that a pair at the limit shares no node at that depth in any of the trees.
+
+        All trees draw on the same MINHASHES orderings, so this is a mean over how many of those the
+        pair happens to agree in.
+        """
+        similarity, (whole, fraction) = self.min_percent / 100, divmod(self.children, 1)
+        agreeing = np.arange(1, MINHASHES + 1)
+        ways = np.array([math.comb(MINHASHES, n) for n in agreeing], float)
+        chances = ways * similarity**agreeing * (1 - similarity) ** (MINHASHES - agreeing)
+        survival = np.ones(MINHASHES)
+        for _ in range(depth):
+            lost = 1 - survival * agreeing / MINHASHES
             survival = 1 - lost**whole * (1 - fraction + fraction * lost)
-        return 1 if survival == 1 else math.ceil(math.log1p(-self.recall) / math.log1p(-survival))
+        return float(chances @ (1 - survival) ** trees)
 
 
 def group_near_duplicates(documents: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
@@ -204,8 +217,8 @@ def _cells(placed: DataFrame, leaf_weight: int) -> DataFrame:
     def cell(block: Column, part: Column) -> Column:
         return F.struct(block.alias("block"), part.alias("slice"))
 
-    def every(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
+    def every(how_many: str) -> Column:
+        return F.sequence(F.lit(0), F.col(how_many) - 1)
 
     is_leaf, doc_id = F.col("is_leaf"), F.col("doc_id")
     slices = F.pow(2, F.ceil(F.log2(F.ceil(F.col("total") / leaf_weight))))

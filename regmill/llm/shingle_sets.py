@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from regmill.llm.words import NON_SPACE, Texts, blocks, bounds_of, mix, ranges
 
-MINHASHES = 64
+MINHASHES = 128
 
 _ORDERINGS = mix(np.arange(1, MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _COLUMNS_PER_PRODUCT = 4_096
