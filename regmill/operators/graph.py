@@ -1,17 +1,15 @@
 """Graph algorithms as repeated joins.
 
 The state between passes is a table on shared storage. That keeps plans short, and bounds what the
-loss of an executor costs. Hubs are salted, so no task gets all the edges of one.
+loss of an executor costs. Every join can split a hub, so no task gets all the edges of one.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regmill.operators.skew import HotKeys, lookup_join
+from regmill.operators.skew import lookup_join
 from regmill.storage import Scratch
 
 ITERATIONS_PER_CUT = 5
@@ -21,39 +19,33 @@ def trace_roots(links: DataFrame) -> DataFrame:
     """Follow `parent` from each distinct `node` to its `root`, counting the links as `depth`.
 
     A parent without a row of its own is a root, with `root_is_node` false. These three columns
-    are null where the walk never ends. Other columns are kept. Only nodes that have a parent take
-    part in the passes, and each pass doubles the distance covered.
+    are null where the walk never ends. Other columns are kept. Each pass doubles the distance
+    covered, and moves only the walks that have not ended yet.
     """
     scratch = Scratch.new(links.sparkSession, "roots")
     links = (scratch / "links").store(links)
     first_step = {"root": F.col("parent"), "depth": F.lit(1).cast("long"), "ended": F.lit(False)}
-    walks = links.where("parent IS NOT NULL").withColumns(first_step)
-    walking_before = None
-    for step in count():
-        walks = (scratch / str(step)).store(_jump(walks))
-        if step:
-            (scratch / str(step - 1)).discard()
-        # A finite chain has a node at every depth, so a pass that ends no walk leaves only loops.
-        walking = walks.where("NOT ended").count()
-        if walking in (0, walking_before):
-            break
-        walking_before = walking
+    walking = links.where("parent IS NOT NULL").withColumns(first_step)
+    ended, sizes = walking.limit(0), []
+    # A finite chain has a node at every depth, so a pass that ends no walk leaves only loops.
+    while not sizes or sizes[-1] not in (0, *sizes[:-1]):
+        moved = (scratch / str(len(sizes))).store(_jump(walking, walking.unionByName(ended)))
+        walking, ended = moved.where("NOT ended"), ended.unionByName(moved.where("ended"))
+        sizes.append(walking.count())
 
     no_step = {"root": F.col("node"), "depth": F.lit(0), "root_is_node": F.lit(True)}
     roots = links.where("parent IS NULL").withColumns(no_step)
-    known = roots.select("root", "root_is_node")
-    ended = lookup_join(walks.where("ended"), known, ["root"], "left")
-    loops = walks.where("NOT ended").select(*links.columns)
+    ended = lookup_join(ended, roots.select("root", "root_is_node"), ["root"], "left")
     traced = roots.unionByName(ended.drop("ended").fillna({"root_is_node": False}))
-    return traced.unionByName(loops, allowMissingColumns=True)
+    return traced.unionByName(walking.select(*links.columns), allowMissingColumns=True)
 
 
-def _jump(walks: DataFrame) -> DataFrame:
+def _jump(walking: DataFrame, walks: DataFrame) -> DataFrame:
     """Extend each walk by that of the node it has reached. If there is none, it has ended."""
     onward = walks.select(
         F.struct("root", "depth", "ended").alias("onward"), F.col("node").alias("root")
     )
-    extended = lookup_join(walks, onward, ["root"], "left").withColumns(
+    extended = lookup_join(walking, onward, ["root"], "left").withColumns(
         {
             "root": F.coalesce("onward.root", "root"),
             "depth": F.col("depth") + F.coalesce("onward.depth", F.lit(0)),
@@ -120,7 +112,6 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     arcs = (scratch / "arcs").store(both_directions(edges))
     strengths = arcs.groupBy("node").agg(F.sum("weight").alias("strength"))
     node_count = max(strengths.count(), 1)
-    hubs = HotKeys.find(arcs, ["node"])
     received = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
     next_score = ((1 - damping) / node_count + damping * received).alias("score")
     scores = strengths.withColumn("score", F.lit(1 / node_count))
@@ -128,7 +119,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         if iteration and iteration % ITERATIONS_PER_CUT == 0:
             scores = (scratch / str(iteration)).store(scores)
         # The arcs' shuffle is reused and never sorted, so an iteration shuffles only its sums.
-        sent = hubs.join(arcs, scores.hint("shuffle_hash"))
+        sent = lookup_join(arcs, scores.hint("shuffle_hash"), ["node"])
         by_receiver = sent.groupBy(F.col("neighbour").alias("node"))
         scores = by_receiver.agg(next_score, F.sum("weight").alias("strength"))
     return scores.select("node", "strength", "score")

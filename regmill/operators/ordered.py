@@ -9,8 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regmill.operators.skew import HotKeys, lookup_join
-from regmill.session import task_count
+from regmill.operators.skew import lookup_join
 from regmill.storage import materialize
 
 RANK_BUCKETS = 1_024
@@ -37,25 +36,22 @@ class Neighbours:
     is_sum: bool
     looks_ahead: bool
 
-    def over(self, keys: Sequence[str], order: Sequence[str], column: str) -> Column:
+    def over(self, group: Sequence[Column | str], order: Sequence[str], column: str) -> Column:
         """The window expression. Looking ahead sorts backwards, which keeps the frame linear."""
         direction = F.desc if self.looks_ahead else F.asc
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        window = Window.partitionBy(*group).orderBy(*map(direction, order))
         aggregate = F.sum(column) if self.is_sum else F.last(column, ignorenulls=True)
         return aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    def of_block(self, order: Sequence[str]) -> Column:
-        """Aggregate: what a block of rows passes on to the blocks beyond it."""
-        if self.is_sum:
-            return F.sum(self.column)
-        place = F.when(F.isnotnull(self.column), F.struct(*order))
-        return (F.min_by if self.looks_ahead else F.max_by)(self.column, place)
+    def combine(self, *near_to_far: str) -> Column:
+        """One value from those of consecutive stretches of rows."""
+        return sum(map(F.zeroifnull, near_to_far)) if self.is_sum else F.coalesce(*near_to_far)
 
-    def combine(self, *near_to_far: Column) -> Column:
-        """The final value from the parts found inside and beyond a block."""
+    def of_block(self) -> Column:
+        """Over the ordered rows of a block: what it passes on to the blocks beyond it."""
         if self.is_sum:
-            return sum(F.coalesce(part, F.lit(0)) for part in near_to_far)
-        return F.coalesce(*near_to_far)
+            return F.sum(self.column)
+        return (F.first if self.looks_ahead else F.last)(self.column, ignorenulls=True)
 
 
 def sum_before(column: str) -> Neighbours:
@@ -78,49 +74,42 @@ def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    block: str,
     columns: Mapping[str, Neighbours],
-    split_groups: bool,
 ) -> DataFrame:
     """Add `columns`, each computed over the rows before or after a row within its group.
 
-    `keys` must not be null, and `order` must be unique within a group. With `split_groups`, the
-    rows are cut into consecutive blocks of even size; windows then run within a block, and each
-    block receives a summary of the others. Without it, a plain window is used.
+    `order` must be unique within a group. `block` holds a coarser, non-null form of it, such as the
+    day of a time. A task holds only one block of a group: the first row of each block takes the
+    block's summary to a meeting of its group, and returns with the summaries of the others.
     """
-    if not split_groups:
-        near = {name: spec.over(keys, order, spec.column) for name, spec in columns.items()}
-        return rows.withColumns({name: columns[name].combine(near[name]) for name in columns})
-    spark = rows.sparkSession
-    block_count = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = rows.repartitionByRange(block_count, *keys, *order)
-    # Range bounds differ from one evaluation to the next, so the block numbers are stored.
-    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()), "blocks")
-    piece = [*keys, "_block"]
-    summaries = blocks.groupBy(*piece).agg(
-        *(spec.of_block(order).alias(name) for name, spec in columns.items())
-    )
-    far = (spec.over(keys, ["_block"], name).alias(f"_{name}") for name, spec in columns.items())
-    piece_count = F.count("*").over(Window.partitionBy(*keys)).alias("_pieces")
-    # Only its first and its last group can reach beyond a block: two rows per block at most.
-    carried = F.broadcast(summaries.select(*piece, piece_count, *far).where("_pieces > 1"))
-    results = (
-        spec.combine(spec.over(piece, order, spec.column), F.col(f"_{name}")).alias(name)
-        for name, spec in columns.items()
-    )
-    one_block_per_task = blocks.repartitionById(block_count, "_block")
-    return one_block_per_task.join(carried, piece, "left").select(*rows.columns, *results)
-
-
-def exact_medians(
-    rows: DataFrame, keys: Sequence[str], column: str, split_groups: bool
-) -> DataFrame:
-    """Each group's `size` and its two middle values, `low_middle` and `high_middle`.
+    own_block = [*keys, block]
+    in_block = Window.partitionBy(*own_block).orderBy(*order)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # All other rows pass through that shuffle within their own blocks.
+    summaries = {"_venue": F.when(F.row_number().over(in_block) > 1, F.col(block))}
+    exchanged, returned, results = {}, {}, []
+    for name, spec in columns.items():
+        near, far = f"_near_{name}", f"_far_{name}"
+        summaries[far] = spec.of_block().over(whole_block)
+        exchanged[far] = spec.over([*keys, "_venue"], [block], far)
+        returned[far] = F.first(far).over(whole_block)
+        returned[near] = spec.over(own_block, order, spec.column)
+        results.append(spec.combine(near, far).alias(name))
+    informed = rows.withColumns(summaries).withColumns(exchanged).withColumns(returned)
+    return informed.select(*rows.columns, *results)
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each group's `size` and the two middle values of a number, `low_middle` and `high_middle`.
 
     They are equal for an odd size. Spark's exact median would hold a whole group in memory.
     """
     counts = rows.groupBy(*keys, column).agg(F.count("*").alias("equal"))
     sides = {"below": sum_before("equal"), "above": sum_after("equal")}
-    placed = with_neighbours(counts, keys, [column], sides, split_groups)
+    # Blocks span about a thousandth of their values' magnitude.
+    block = F.floor(F.signum(column) * F.log1p(F.abs(column) * 1e6) * RANK_BUCKETS)
+    placed = with_neighbours(counts.withColumn("block", block), keys, [column], "block", sides)
     return (
         placed.where(F.abs(F.col("below") - F.col("above")) <= F.col("equal"))
         .groupBy(*keys)
@@ -143,7 +132,8 @@ def with_rank(rows: DataFrame, fraction: str, name: str) -> DataFrame:
     sizes = dict(counts.groupBy("bucket").agg(F.sum("equal")).collect())
     starts = accumulate((sizes.get(bucket, 0) for bucket in range(RANK_BUCKETS)), initial=1)
     first_rank = F.get(F.expr(f"array({', '.join(map(str, starts))})"), "bucket")
-    below, is_crowded = {"below": sum_before("equal")}, bool(HotKeys.find(counts, ["bucket"]))
-    placed = with_neighbours(counts, ["bucket"], [fraction], below, split_groups=is_crowded)
+    counts = counts.withColumn("block", F.floor(F.col(fraction) * RANK_BUCKETS**2))
+    below = {"below": sum_before("equal")}
+    placed = with_neighbours(counts, ["bucket"], [fraction], "block", below)
     ranks = placed.select(fraction, (first_rank + F.col("below")).alias(name))
     return lookup_join(rows, ranks, [fraction], "left").select(*rows.columns, name)

@@ -1,75 +1,17 @@
-"""Finding hot keys, and joining evenly in spite of them.
+"""Joins and writes that stay even when some keys are very common.
 
-Spark's own skew handling passes over a join whose other side is an aggregate on the same keys,
-which is what nearly every lookup in this library is. Hot keys are therefore salted explicitly.
+Each has one plan at every size and counts no keys beforehand. They are shaped so that adaptive
+execution, which sees the real size of every partition, is able to split the large ones.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regmill.storage import Folder
-
-HOT_KEY_ROWS = "spark.regmill.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
-# A key that is not among this many largest holds less than a thousandth of the rows, and is
-# joined without salt.
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 4_096
-
 _KEY_HASH = "_lookup_key_hash"
-_STORED_BYTES_PER_ROW = 64
-_MAX_FILES_TO_MEASURE = 32
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """Hashes of the key values that have too many rows for one task, and into how many to cut."""
-
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
-
-    @staticmethod
-    def find(rows: DataFrame, keys: Sequence[str], is_stored: bool = True) -> HotKeys:
-        """Count the keys, reading no other column.
-
-        If all rows come from files (`is_stored`) that are too small to matter, nothing is read.
-        """
-        limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-        if is_stored and _is_stored_in_less_than(rows, limit * _STORED_BYTES_PER_ROW):
-            return HotKeys(tuple(keys))
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
-        hot = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
-        salts = min(math.ceil(2 * hot[0].size / limit), MAX_SALTS) if hot else 1
-        return HotKeys(tuple(keys), tuple(row.hash for row in hot), salts)
-
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join in which the rows of each hot key are spread out."""
-        if not self:
-            return rows.join(lookup, list(self.keys), how)
-        if rows.select(*self.keys).dtypes != lookup.select(*self.keys).dtypes:
-            raise TypeError("keys of different types hash differently and cannot be salted alike")
-        # The salt must come out the same when a lost task is run again, so it is not random.
-        # The partition number spreads even rows that are all alike.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self._salt_count())
-        every_salt = F.explode(F.sequence(F.lit(0), self._salt_count() - 1))
-        salted = rows.withColumn("_salt", salt.cast("int"))
-        joined = salted.join(lookup.withColumn("_salt", every_salt), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
-
-    def _salt_count(self) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(*self.hashes), self.salts).otherwise(1)
 
 
 def lookup_join(
@@ -83,20 +25,17 @@ def lookup_join(
     """
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"the keys {keys} have different types on the two sides")
-    sides = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, lookup))
-    return next(sides).join(next(sides), [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+    rows, lookup = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, lookup))
+    return rows.join(lookup, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each row aggregates over its group, whose `keys` must not be null.
 
-    A window needs one pass but holds a group in one task, so it is used only if no key is hot.
+    Unlike a window, this never holds a group in one task.
     """
-    if hot := HotKeys.find(rows, keys):
-        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return hot.join(rows, rows.groupBy(*keys).agg(*named))
-    group = Window.partitionBy(*keys)
-    return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return lookup_join(rows, rows.groupBy(*keys).agg(*named), keys)
 
 
 def evenly_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -110,10 +49,3 @@ def evenly_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         switches.append("spark.sql.adaptive.streaming.stateless.enabled")
     is_adaptive = all(rows.sparkSession.conf.get(name).lower() == "true" for name in switches)
     return rows.hint("rebalance", *columns) if columns and is_adaptive else rows
-
-
-def _is_stored_in_less_than(rows: DataFrame, size_bytes: int) -> bool:
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_TO_MEASURE:
-        return False
-    return sum(Folder(rows.sparkSession, unquote(uri)).size_bytes() for uri in files) < size_bytes

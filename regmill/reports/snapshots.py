@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regmill.functions.dates import utc_date
+from regmill.functions.dates import utc_date, utc_hour
 from regmill.functions.values import exact_total, failed_checks, signed
 from regmill.operators.frames import with_values
 from regmill.operators.ordered import (
@@ -16,7 +16,6 @@ from regmill.operators.ordered import (
     sum_before,
     with_neighbours,
 )
-from regmill.operators.skew import HotKeys
 from regmill.reports.basis import (
     ACTION,
     IS_OPEN,
@@ -45,16 +44,13 @@ MATCHED_TERMS = (
 def term_versions(raw: DataFrame) -> DataFrame:
     """Each run of reports with the same terms, as a numbered version with its validity period."""
     reports = with_values(position_reports(raw, *TERMS), "reporting_ts")
-    split_groups = bool(HotKeys.find(reports, POSITION))
-    if not split_groups:
-        # One shuffle then serves the aggregate and all the windows.
-        reports = reports.repartition(*POSITION)
     time, *tie_breaks = RECENCY
+    hour = utc_hour(time).alias("hour")
     snapshots = greatest_per_key(reports, [*POSITION, time], tie_breaks).select(
-        *POSITION, time, F.struct(*TERMS).alias("terms"), F.lit(1).alias("one")
+        *POSITION, time, hour, F.struct(*TERMS).alias("terms"), F.lit(1).alias("one")
     )
     around_snapshot = {"previous_terms": last_before("terms"), "later": sum_after("one")}
-    starts = with_neighbours(snapshots, POSITION, [time], around_snapshot, split_groups).where(
+    starts = with_neighbours(snapshots, POSITION, [time], "hour", around_snapshot).where(
         "terms IS DISTINCT FROM previous_terms"
     )
     around_start = {
@@ -62,7 +58,7 @@ def term_versions(raw: DataFrame) -> DataFrame:
         "valid_to": first_after(time),
         "later_than_next": first_after("later"),
     }
-    return with_neighbours(starts, POSITION, [time], around_start, split_groups).select(
+    return with_neighbours(starts, POSITION, [time], "hour", around_start).select(
         *POSITION,
         (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
         F.col(time).alias("valid_from"),

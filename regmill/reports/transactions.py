@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regmill.functions.dates import next_working_day, utc_date
+from regmill.functions.dates import next_working_day, utc_date, utc_hour
 from regmill.functions.values import exact_total, failed_checks
 from regmill.operators.frames import with_values
 from regmill.operators.mapping import value
 from regmill.operators.nested import values_sql
 from regmill.operators.ordered import exact_medians, last_before, with_neighbours
-from regmill.operators.skew import HotKeys
+from regmill.operators.skew import lookup_join
 from regmill.plans.bronze import good_rows
 from regmill.plans.mifir import SIDES
 from regmill.plans.table import PAYLOAD
@@ -78,20 +78,15 @@ def state_after_file() -> Column:
 
 def sequence_errors(raw: DataFrame) -> DataFrame:
     """Files that report a live transaction again, or cancel one that is not live."""
-    movements = file_movements(raw)
-    split_groups = bool(HotKeys.find(movements, TRANSACTION))
-    if not split_groups:
-        # One shuffle then serves both the aggregate and the window.
-        movements = movements.repartition(*TRANSACTION)
     counts = ("new_rows", "cancel_rows")
     files = (
-        movements.groupBy(*TRANSACTION, *FILE_ORDER)
+        file_movements(raw)
+        .groupBy(*TRANSACTION, *FILE_ORDER)
         .agg(*(F.sum(name).alias(name) for name in counts))
-        .withColumn("state", state_after_file())
-    )
-    ordered = with_neighbours(
-        files, TRANSACTION, FILE_ORDER, {"earlier": last_before("state")}, split_groups
+        .withColumns({"state": state_after_file(), "hour": utc_hour("file_modification_time")})
     )
+    earlier = {"earlier": last_before("state")}
+    ordered = with_neighbours(files, TRANSACTION, FILE_ORDER, "hour", earlier)
     state_before = F.coalesce("earlier", F.lit(0))
     balance = state_before + F.col("new_rows") - F.col("cancel_rows")
     error = F.when(balance > 1, "DUPLICATE_NEW").when(balance < 0, "UNMATCHED_CANCEL")
@@ -219,12 +214,11 @@ def outlying_prices(raw: DataFrame, factor: int = 2, min_peers: int = 5) -> Data
     )
     dated = reports.withColumn("trade_date", utc_date("trade_dt")).drop("trade_dt")
     prices = with_values(dated, *group).where("price_amount > 0")
-    busy = HotKeys.find(prices, group)
-    medians = exact_medians(prices, group, "price_amount", split_groups=bool(busy))
+    medians = exact_medians(prices, group, "price_amount")
     # Twice the median is a decimal, which keeps the comparisons exact.
     price, double_median = F.col("price_amount"), F.col("low_middle") + F.col("high_middle")
     return (
-        busy.join(prices, medians.where(F.col("size") >= min_peers))
+        lookup_join(prices, medians.where(F.col("size") >= min_peers), group)
         .where((2 * price > factor * double_median) | (2 * factor * price < double_median))
         .select(
             *TRANSACTION,

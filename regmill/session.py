@@ -39,6 +39,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(config or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the process that plans them."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """Number of tasks for work that is heavy on CPU but light in bytes, such as parsing XML.
 
@@ -46,7 +51,7 @@ def task_count(spark: SparkSession) -> int:
     than its shuffles have, in case its executors have not all been allocated yet.
     """
     context = spark.sparkContext
-    if context.master.startswith("local"):
+    if is_local(spark):
         return context.defaultParallelism
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(WAVES * context.defaultParallelism, shuffle_partitions)

@@ -2,14 +2,16 @@
 
 Each batch is written to a new folder, and counts only once a marker file names that folder. So
 readers never see half a batch, a repeated batch is skipped, and nothing is renamed, overwritten or
-deleted, which makes the tables safe on object stores. A table has one writer at a time.
+deleted, which makes the tables safe on object stores. The newest folder lists those that are still
+live, so no reader looks at any other. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -17,118 +19,155 @@ from pyspark.sql.types import StructType
 from regmill.operators.skew import evenly_by
 from regmill.storage import Folder
 
-MAX_PENDING_CHANGES = 32
+# So many commits of one level are rewritten as one of the next. The live commits, and the times
+# that a row is written, then grow only with the logarithm of the number of batches.
+COMMITS_PER_LEVEL = 4
 
-_WHOLE, _CHANGES = "whole", "changes"
+_MARKERS_PER_FOLDER = 100
 _SCHEMA_FILE = "_schema.json"
+_LIVE_FILE = "_live.json"
+
+
+class Commit(NamedTuple):
+    """A folder of Parquet files, with those of its partition values that still count."""
+
+    name: str
+    level: int
+    partitions: list[str]
 
 
 class BatchTable:
-    """A table to which batches are appended."""
+    """A table to which batches are appended, with one folder for each value of `partition_by`."""
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
+    def __init__(self, folder: Folder, partition_by: str | None = None):
         self.folder = folder
-        self._partition_by = list(partition_by)
+        self._column = partition_by
 
-    def commits(self) -> list[str]:
-        """The names of the stored batches, in the order of their numbers."""
-        return (self.folder / "_commits").names()
+    def last_batch(self) -> int:
+        """The number of the newest stored batch; -1 if there is none."""
+        return int(newest.partition("-")[0]) if (newest := self._newest()) else -1
 
-    def has(self, batch_id: int) -> bool:
-        return any(int(commit.split("-")[0]) == batch_id for commit in self.commits())
+    def live_commits(self) -> list[Commit]:
+        listed = self._folder_of(newest).read_text(_LIVE_FILE) if (
+            newest := self._newest()
+        ) else "[]"
+        return [Commit(*fields) for fields in json.loads(listed)]
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless one with this number is stored already."""
-        if not self.has(batch_id):
-            self._commit(rows, batch_id, _CHANGES)
+        """Store a batch, unless it is stored already. Batches must come in order of number."""
+        if self._has(batch_id):
+            return
+        kept, absorbed, level, peers = self.live_commits(), [], 0, COMMITS_PER_LEVEL - 1
+        while [commit.level for commit in kept[-peers:]] == [level] * peers:
+            kept, absorbed, level = kept[:-peers], kept[-peers:] + absorbed, level + 1
+        if absorbed:
+            rows = rows.unionByName(self._read(absorbed))
+        self._publish([*kept, self._write(self._reduced(rows), batch_id, level)])
 
     def read(self) -> DataFrame:
-        return self.read_commits(self.commits())
+        return self._read(self.live_commits())
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows with the given partition values. No other folder is even listed."""
+        wanted = set(map(str, values))
+        return self._read([_with_partitions(c, wanted.__contains__) for c in self.live_commits()])
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _has(self, batch_id: int) -> bool:
+        if batch_id > self.last_batch():
+            return False
+        if not any(
+            name.startswith(f"{batch_id:012d}-") for name in self._markers(batch_id).names()
+        ):
+            raise ValueError(f"batch {batch_id} is older than the last one in {self.folder}")
+        return True
+
+    def _write(self, rows: DataFrame, batch_id: int, level: int) -> Commit:
+        name = f"{batch_id:012d}-{uuid.uuid4().hex}"
+        folder, columns = self._folder_of(name), [self._column] if self._column else []
+        evenly_by(rows, columns).write.partitionBy(columns).parquet(folder.uri)
+        folder.write_text(_SCHEMA_FILE, rows.schema.json())
+        entries = (entry.partition("=") for entry in (folder.names() if columns else ()))
+        return Commit(
+            name, level, [value for column, _, value in entries if column == self._column]
+        )
+
+    def _publish(self, live: Sequence[Commit]) -> None:
+        name = live[-1].name
+        self._folder_of(name).write_text(_LIVE_FILE, json.dumps(live))
+        self._markers(int(name.partition("-")[0])).write_text(name)
+
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        if not (newest := self._newest()):
+            raise LookupError(f"nothing has been stored in {self.folder} yet")
+        schema = StructType.fromJson(json.loads(self._folder_of(newest).read_text(_SCHEMA_FILE)))
+        paths = [self._folder_of(commit.name).uri for commit in commits]
+        if self._column:
+            values = zip(paths, (commit.partitions for commit in commits))
+            paths = [f"{path}/{self._column}={value}" for path, own in values for value in own]
+        if not paths:
+            return self.folder.spark.createDataFrame([], schema).limit(0)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.uri)
+        return reader.parquet(*paths).drop("commit")
 
-    def read_commits(self, commits: Sequence[str]) -> DataFrame:
-        return self._read_folders([self._folder_of(commit) for commit in commits])
+    def _newest(self) -> str | None:
+        markers = self.folder / "_commits"
+        groups = ((markers / group).names() for group in reversed(markers.names()))
+        return next((names[-1] for names in groups if names), None)
 
-    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        commit = f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(self._partition_by).parquet(self._folder_of(commit).uri)
-        self._folder_of(commit).write_text(_SCHEMA_FILE, rows.schema.json())
-        (self.folder / "_commits").write_text(commit)
+    def _markers(self, batch_id: int) -> Folder:
+        return self.folder / f"_commits/{batch_id // _MARKERS_PER_FOLDER:010d}"
 
-    def _folder_of(self, commit: str) -> Folder:
-        return self.folder / f"commit={commit}"
-
-    def _read_folders(self, folders: Sequence[Folder]) -> DataFrame:
-        if not (commits := self.commits()):
-            raise LookupError(f"nothing has been stored in {self.folder} yet")
-        stored_schema = self._folder_of(commits[-1]).read_text(_SCHEMA_FILE)
-        schema = StructType.fromJson(json.loads(stored_schema))
-        if not folders:
-            return self.folder.spark.createDataFrame([], schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.uri)
-        return reader.parquet(*(folder.uri for folder in folders)).drop("commit")
+    def _folder_of(self, commit_name: str) -> Folder:
+        return self.folder / f"commit={commit_name}"
 
 
 class MergedTable(BatchTable):
-    """A keyed table into which batches of changes are merged.
+    """A table with one row for each value of `keys`, into which batches of changes are merged.
 
     `combine` reduces rows to one per key, and must give the same result however the rows are
-    grouped beforehand. A batch is stored as its own changes, which `read` folds in. The table is
-    rewritten only once those are twice its size, so a batch costs in proportion to its own size.
+    grouped beforehand. Keys must not be null. A batch is stored as its own changes, without a look
+    at the rest of the table, and `read` folds those in.
     """
 
-    def __init__(self, folder: Folder, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, folder: Folder, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ):
         super().__init__(folder)
+        self._keys = list(keys)
         self._combine = combine
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply a batch of changes once. Batches must come in the order of their numbers."""
-        if self.has(batch_id):
-            return
-        live = self._live_commits()
-        if live and int(live[-1].split("-")[0]) > batch_id:
-            raise ValueError(f"batch {batch_id} is older than the last one in {self.folder}")
-        if not live:
-            self._commit(self._combine(changes), batch_id, _WHOLE)
-        elif self._is_rewrite_due(live):
-            everything = self.read_commits(live).unionByName(changes)
-            self._commit(self._combine(everything), batch_id, _WHOLE)
-        else:
-            self._commit(self._combine(changes), batch_id, _CHANGES)
-
     def read(self) -> DataFrame:
-        live = self._live_commits()
-        rows = self.read_commits(live)
-        return self._combine(rows) if len(live) > 1 else rows
+        """Rows of the oldest and largest commit are combined only if their key has changed."""
+        live = self.live_commits()
+        oldest = self._read(live[:1])
+        if len(live) == 1:
+            return oldest
+        changes = self._read(live[1:])
+        settled, outdated = (oldest.join(changes, self._keys, how) for how in ("anti", "semi"))
+        return settled.unionByName(self._combine(outdated.unionByName(changes)))
 
-    def _live_commits(self) -> list[str]:
-        commits = self.commits()
-        rewrites = [place for place, commit in enumerate(commits) if f"-{_WHOLE}-" in commit]
-        return commits[rewrites[-1] :] if rewrites else []
-
-    def _is_rewrite_due(self, live: Sequence[str]) -> bool:
-        whole, *pending = (self._folder_of(commit).size_bytes() for commit in live)
-        return len(pending) >= MAX_PENDING_CHANGES or sum(pending) >= 2 * whole
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows)
 
 
 class PartitionedTable(BatchTable):
-    """A table with one folder for each value of `column`, which can be replaced on its own."""
-
-    def __init__(self, folder: Folder, column: str):
-        super().__init__(folder, [column])
-        self._column = column
+    """A table whose partitions can each be replaced on their own."""
 
     def replace(self, rows: DataFrame) -> None:
         """Replace, all at once, the partitions that `rows` has values for."""
-        self.append(evenly_by(rows, [self._column]), len(self.commits()))
+        new = self._write(rows, self.last_batch() + 1, 0)
+        older = (
+            _with_partitions(c, lambda v: v not in new.partitions) for c in self.live_commits()
+        )
+        self._publish([*(commit for commit in older if commit.partitions), new])
 
-    def partitions(self) -> dict[str, Folder]:
-        """The current folder of each value, which is given as text."""
-        current: dict[str, Folder] = {}
-        for folder in map(self._folder_of, self.commits()):
-            for name in folder.names():
-                if name.startswith(f"{self._column}="):
-                    current[name.partition("=")[2]] = folder / name
-        return current
+    def partitions(self) -> list[str]:
+        """The stored partition values, as text."""
+        return [value for commit in self.live_commits() for value in commit.partitions]
 
-    def read(self) -> DataFrame:
-        return self._read_folders(list(self.partitions().values()))
+
+def _with_partitions(commit: Commit, keep: Callable[[str], bool]) -> Commit:
+    return commit._replace(partitions=list(filter(keep, commit.partitions)))

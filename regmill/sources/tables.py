@@ -15,6 +15,10 @@ from regmill.storage import Folder
 MAX_SETTINGS_ROWS = 20_000
 BYTES_PER_SLICE = 4 << 20
 
+# A micro-batch brings each task about this much. So the number of batches follows the input, and a
+# stop loses little work.
+TASK_BYTES = 256 << 20
+
 _CUT = "_COMPLETE"
 
 
@@ -40,9 +44,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_parquet(
     table: Folder, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream over a Parquet folder or a single Parquet file."""
+    """A stream over a Parquet folder or a single Parquet file, in batches of bounded size."""
     reader = table.spark.readStream.schema(schema)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", task_count(table.spark) * TASK_BYTES)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if table.is_file():
         # The file source refuses a plain file, but accepts a pattern that matches only it.
@@ -53,29 +59,27 @@ def stream_parquet(
 
 def replay(
     table: Folder,
-    batches: int,
+    min_batches: int,
     slices: Folder,
     select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """A stream of `select`, a row-wise projection, over a finished table in several micro-batches.
 
-    A table with enough files is streamed where it lies. A micro-batch cannot hold part of a file,
-    so the projection of any other table is first cut into more files. They are kept in `slices`,
-    so that a restarted reader meets the very same ones.
+    A micro-batch cannot hold part of a file, so the projection is first cut into files of even
+    size. They are kept in `slices`, so that a restarted reader meets the very same ones. There are
+    about `min_batches` batches, or as many more as the table's size calls for.
     """
-    stored = table.spark.read.parquet(table.uri)
-    cut = next((slices / name for name in slices.names() if (slices / name / _CUT).exists()), None)
-    if cut is None and (files := len(stored.inputFiles())) >= batches:
-        return select(stream_parquet(table, stored.schema, math.ceil(files / batches)))
+    stored, size_bytes = table.spark.read.parquet(table.uri), table.size_bytes()
+    tasks = min(task_count(table.spark), math.ceil(size_bytes / BYTES_PER_SLICE))
+    batches = max(min_batches, math.ceil(size_bytes / (tasks * TASK_BYTES)))
     rows = select(stored)
+    cut = next((slices / name for name in slices.names() if (slices / name / _CUT).exists()), None)
     if cut is None:
-        tasks = min(task_count(table.spark), math.ceil(table.size_bytes() / BYTES_PER_SLICE))
-        rows_per_file = math.ceil(stored.count() / (batches * tasks))
         cut = slices / uuid.uuid4().hex
+        rows_per_file = math.ceil(stored.count() / (batches * tasks))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(cut.uri)
         cut.write_text(_CUT)
-    files = sum(name.endswith(".parquet") for name in cut.names())
-    return stream_parquet(cut, rows.schema, math.ceil(files / batches))
+    return stream_parquet(cut, rows.schema, math.ceil(cut.count("*.parquet") / batches))
 
 
 def collect_settings(table: DataFrame) -> list[Row]:

@@ -7,10 +7,13 @@ import shutil
 import tempfile
 import uuid
 from dataclasses import dataclass, field, replace
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regmill.session import is_local
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"regmill-{uuid.uuid4().hex}"
@@ -56,6 +59,19 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def count(self, pattern: str) -> int:
+        """How many children have a name that matches a glob pattern."""
+        file_system, path = self._resolve()
+        matching = getattr(self.spark.sparkContext._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(file_system.listStatus(path, matching)) if file_system.exists(path) else 0
+
+    def move_into(self, parent: Folder) -> None:
+        """Move the folder, under its own name, into `parent`. Nothing there is overwritten."""
+        file_system, path = self._resolve()
+        target = parent.create() / path.getName()
+        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+            raise OSError(f"{self.uri} cannot be moved to {target.uri}")
+
     def create(self) -> Self:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
@@ -104,6 +120,12 @@ class Scratch(Folder):
         """A folder that nothing else uses; `label` only helps someone who browses the storage."""
         return Scratch.of_run(spark) / f"{label}-{uuid.uuid4().hex}"
 
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.discard()
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` here and read them back: a lineage cut that outlives any executor."""
         rows.write.parquet(self.uri)
@@ -121,13 +143,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> Folder:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        local_root = tempfile.mkdtemp(prefix="regmill-")
-        atexit.register(shutil.rmtree, local_root, ignore_errors=True)
-        context.setCheckpointDir(f"file://{local_root}")
-        root = context.getCheckpointDir()
+        root = _local_root()
     return Folder.at(spark, root)
+
+
+@cache
+def _local_root() -> str:
+    """A temporary folder for a session on one machine that names no shared one."""
+    folder = tempfile.mkdtemp(prefix="regmill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"

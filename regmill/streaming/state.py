@@ -3,7 +3,8 @@
 None of them may forget, because a report can be repeated, cancelled or given its header at any
 later time. Spark's state store would grow without bound and take all the rows of a hot key in one
 task. So each micro-batch is reduced with ordinary, partially aggregating operators and then
-applied to a Parquet table, which is the only state there is.
+applied to a Parquet table, which is the only state there is. State that a batch has to consult is
+divided into buckets, and a batch reads only those that its own keys fall into.
 """
 
 from __future__ import annotations
@@ -11,14 +12,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regmill.functions.dates import utc_date, utc_hour
 from regmill.operators.frames import stack
 from regmill.operators.ordered import greatest_per_key
-from regmill.operators.skew import HotKeys, lookup_join
+from regmill.operators.skew import lookup_join
 from regmill.plans import mifir
 from regmill.plans.bronze import LINEAGE
 from regmill.plans.table import PAYLOAD
@@ -35,25 +37,31 @@ from regmill.reports.basis import (
 from regmill.reports.transactions import file_movements, state_after_file
 from regmill.sinks.batch_tables import BatchTable, MergedTable
 from regmill.sources.tables import replay
-from regmill.storage import Folder
+from regmill.storage import Folder, Scratch
 from regmill.streaming.tables import start_query
 
-MAX_DAYS_TO_LIST = 1_000
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 16
 
 
 class StatefulTable(ABC):
-    """A table in `folder` that takes in a stream one micro-batch at a time, each exactly once."""
+    """A table in `folder` that takes in a stream one micro-batch at a time, each exactly once.
 
-    def __init__(self, folder: Folder):
+    The more `buckets`, the less a small batch reads and the more files a large one writes. Their
+    number must stay the same for the life of a table.
+    """
+
+    def __init__(self, folder: Folder, buckets: int = DEFAULT_BUCKETS):
         self.folder = folder
+        self._buckets = buckets
 
     def update(self, *streams: DataFrame) -> None:
         """Take in all that is new in the streams of the source tables."""
         self._consume(self.changes(*streams))
 
-    def backfill(self, source: Folder, batches: int) -> None:
-        """Build the table from a finished source in about so many batches, or resume doing so."""
-        self._consume(replay(source, batches, self.folder / "slices", self.changes))
+    def backfill(self, source: Folder, min_batches: int) -> None:
+        """Build the table from a finished source in several batches, or resume doing so."""
+        self._consume(replay(source, min_batches, self.folder / "slices", self.changes))
 
     @abstractmethod
     def changes(self, *sources: DataFrame) -> DataFrame:
@@ -67,7 +75,15 @@ class StatefulTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
 
+    def _bucketed(self, rows: DataFrame, number: Column) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(number, F.lit(self._buckets)).cast("int"))
+
     def _consume(self, changes: DataFrame) -> None:
+        layout = self.folder / "_buckets"
+        if not layout.names():
+            layout.write_text(str(self._buckets))
+        if layout.names() != [str(self._buckets)]:
+            raise ValueError(f"{self.folder} was made with {layout.names()[0]} buckets")
         query = start_query(changes.writeStream.foreachBatch(self.apply), self.folder / "_progress")
         try:
             query.awaitTermination()
@@ -78,63 +94,51 @@ class StatefulTable(ABC):
 class FileRegister(StatefulTable):
     """One row for each file that has raw rows, good or bad. No payload is read."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._files = BatchTable(folder / "files")
+    def __init__(self, folder: Folder, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(folder, buckets)
+        self._files = BatchTable(folder / "files", BUCKET)
 
     def changes(self, raw: DataFrame) -> DataFrame:
-        return raw.select(*LINEAGE)
+        return self._bucketed(raw.select(*LINEAGE), F.xxhash64("file_path"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The hash aggregate leaves about one row per file for the slower, sorting one.
-        variants = batch.groupBy(*LINEAGE).count()
+        variants = batch.groupBy(*batch.columns).count()
         files = greatest_per_key(variants, ["file_path"], ["count"]).drop("count")
-        if self._files.commits():
-            files = files.join(self._files.read(), "file_path", "left_anti")
-        self._files.append(files, batch_id)
+        _append_unseen(self._files, files, "file_path", batch_id)
 
     def read(self) -> DataFrame:
-        return self._files.read()
+        return self._files.read().drop(BUCKET)
 
 
 class DistinctReports(StatefulTable):
     """Each distinct new MiFIR report once: its main fields, all of it as JSON, and a file it is in.
 
     Reports are equal if the SHA-256 digests of that JSON are. Equal reports share their trade date,
-    so a batch is compared only with the stored reports of its own trade dates.
+    so the buckets are consecutive days, and a batch meets only the reports of its own trade dates.
     """
 
     FIELDS = (*TRANSACTION, "trade_dt", "instrument_isin", "quantity_unit", "price_amount")
     _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._reports = BatchTable(folder / "reports")
+    def __init__(self, folder: Folder, buckets: int = 4_096):
+        super().__init__(folder, buckets)
+        self._reports = BatchTable(folder / "reports", BUCKET)
 
     def changes(self, raw: DataFrame) -> DataFrame:
         new = F.col(f"{PAYLOAD}.New")
         reports = raw.where(new.isNotNull()).withColumn("report", F.to_json(new, self._EXACT_JSON))
-        keys = {"digest": F.unhex(F.sha2("report", 256)), "trade_date": utc_date("trade_dt")}
-        return transaction_reports(reports, *self.FIELDS, "report", "file_path").withColumns(keys)
+        reports = transaction_reports(reports, *self.FIELDS, "report", "file_path")
+        trade_day = F.zeroifnull(F.unix_date(utc_date("trade_dt")))
+        return self._bucketed(
+            reports.withColumn("digest", F.unhex(F.sha2("report", 256))), trade_day
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._reports.commits():
-            self._reports.append(batch.dropDuplicates(["digest"]), batch_id)
-            return
-        with _cached(batch):
-            fresh = batch.dropDuplicates(["digest"]).join(self._stored_for(batch), "digest", "anti")
-            self._reports.append(fresh, batch_id)
+        _append_unseen(self._reports, batch.dropDuplicates(["digest"]), "digest", batch_id)
 
     def read(self) -> DataFrame:
-        return self._reports.read().drop("digest", "trade_date")
-
-    def _stored_for(self, batch: DataFrame) -> DataFrame:
-        days = [day for (day,) in batch.select("trade_date").distinct().take(MAX_DAYS_TO_LIST + 1)]
-        stored = self._reports.read()
-        if len(days) > MAX_DAYS_TO_LIST:
-            return stored
-        is_listed = F.col("trade_date").isin([day for day in days if day is not None])
-        return stored.where(is_listed | F.isnull("trade_date") if None in days else is_listed)
+        return self._reports.read().drop("digest", BUCKET)
 
 
 class OpenTrades(StatefulTable):
@@ -147,14 +151,14 @@ class OpenTrades(StatefulTable):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._positions = MergedTable(folder / "positions", self._latest)
+        self._positions = MergedTable(folder / "positions", POSITION, self._latest)
 
     def changes(self, raw: DataFrame) -> DataFrame:
         reports = position_reports(raw, *self.TERMS)
         return reports.withColumn("first_reporting_ts", F.col("reporting_ts"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._positions.merge(batch, batch_id)
+        self._positions.append(batch, batch_id)
 
     def read(self) -> DataFrame:
         columns = (*POSITION, "first_reporting_ts", "reporting_ts", *self.TERMS, "file_path")
@@ -173,32 +177,30 @@ class TransactionStates(StatefulTable):
     are kept too. A batch recomputes the state of those transactions only that it mentions.
     """
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._files = BatchTable(folder / "files")
-        self._states = MergedTable(
-            folder / "states", lambda states: greatest_per_key(states, TRANSACTION, ["batch_id"])
-        )
+    def __init__(self, folder: Folder, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(folder, buckets)
+        self._files = BatchTable(folder / "files", BUCKET)
+        newest = partial(greatest_per_key, keys=TRANSACTION, order=["batch_id"])
+        self._states = MergedTable(folder / "states", TRANSACTION, newest)
 
     def changes(self, raw: DataFrame) -> DataFrame:
-        return file_movements(raw, "quantity_unit")
+        return self._bucketed(file_movements(raw, "quantity_unit"), F.xxhash64(*TRANSACTION))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._files.append(self._per_file(batch), batch_id)
-        *earlier, latest = self._files.commits()
-        files = self._files.read_commits([latest])
-        if earlier:
-            mentioned = files.select(*TRANSACTION).distinct()
-            known = lookup_join(self._files.read_commits(earlier), mentioned, TRANSACTION, "semi")
-            files = self._per_file(files.unionByName(known))
-        self._states.merge(self._state(files).withColumn("batch_id", F.lit(batch_id)), batch_id)
+        # The counts are stored last, so that a batch which is repeated does not meet itself.
+        with _set_aside(self._per_file(batch)) as (files, buckets):
+            earlier = _stored(self._files, buckets, like=files)
+            known = lookup_join(earlier, files.select(*TRANSACTION).distinct(), TRANSACTION, "semi")
+            states = self._state(self._per_file(files.unionByName(known)))
+            self._states.append(states.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            self._files.append(files, batch_id)
 
     def read(self) -> DataFrame:
         return self._states.read().drop("batch_id")
 
     @staticmethod
     def _per_file(movements: DataFrame) -> DataFrame:
-        return movements.groupBy(*TRANSACTION, *FILE_ORDER).agg(
+        return movements.groupBy(*TRANSACTION, *FILE_ORDER, BUCKET).agg(
             F.sum("new_rows").alias("new_rows"),
             F.sum("cancel_rows").alias("cancel_rows"),
             F.max("quantity_unit").alias("quantity_unit"),
@@ -221,12 +223,13 @@ class TransactionStates(StatefulTable):
 class HourlyRejections(StatefulTable):
     """Arriving, rejected and rescued rows for each regime and hour. Late rows count in theirs."""
 
+    _HOUR = ("regime", "window_start")
     _COUNTS = ("total_rows", "rejected_rows", "rescued_rows")
 
     def __init__(self, folder: Folder, regimes: Sequence[str]):
         super().__init__(folder)
         self._regimes = regimes
-        self._hours = MergedTable(folder / "hours", self._add_up)
+        self._hours = MergedTable(folder / "hours", self._HOUR, self._add_up)
 
     def changes(self, *raw_tables: DataFrame) -> DataFrame:
         """Takes one raw table for each regime, in the same order."""
@@ -239,22 +242,21 @@ class HourlyRejections(StatefulTable):
         return stack("regime", dict(zip(self._regimes, narrow, strict=True)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.merge(batch, batch_id)
+        self._hours.append(batch, batch_id)
 
     def read(self) -> DataFrame:
         rate = F.col("rejected_rows") / F.col("total_rows")
         return self._hours.read().withColumn("rejection_rate", rate)
 
     def _add_up(self, counts: DataFrame) -> DataFrame:
-        hours = counts.groupBy("regime", "window_start")
-        return hours.agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+        return counts.groupBy(*self._HOUR).agg(*(F.sum(name).alias(name) for name in self._COUNTS))
 
 
 class EnvelopedTransactions(StatefulTable):
     """Good MiFIR rows with their file's header, whichever of the two arrives first.
 
-    Each batch stores the rows that found their header and, in the same commit, those that are
-    still waiting. The next batch tries the waiting ones again.
+    A row that comes before its header is stored once as waiting, and is looked up by the batch that
+    brings the header. Of several headers for one file, the first counts.
     """
 
     _ROW = ("file_path", "transaction_id", "action_type", "executing_party_lei")
@@ -266,41 +268,51 @@ class EnvelopedTransactions(StatefulTable):
         "related_biz_msg_id",
     )
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._headers = BatchTable(folder / "headers")
-        self._rows = BatchTable(folder / "transactions", partition_by=["stage"])
+    def __init__(self, folder: Folder, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(folder, buckets)
+        self._headers = BatchTable(folder / "headers", BUCKET)
+        self._waiting = BatchTable(folder / "waiting", BUCKET)
+        self._joined = BatchTable(folder / "transactions")
 
     def changes(self, raw: DataFrame, headers: DataFrame) -> DataFrame:
         inputs = {
             "row": transaction_reports(raw, *self._ROW),
             "header": mifir.ENVELOPE_FIELDS.select(headers, *self._HEADER),
         }
-        return stack("kind", inputs)
+        return self._bucketed(stack("kind", inputs), F.xxhash64("file_path"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with _cached(batch):
-            self._headers.append(
-                batch.where("kind = 'header'").select("kind", *self._HEADER), batch_id
-            )
-            rows = batch.where("kind = 'row'").select(*self._ROW)
-            if last_commit := self._rows.commits()[-1:]:
-                waiting = self._rows.read_commits(last_commit).where("stage = 'waiting'")
-                rows = rows.unionByName(waiting.select(*self._ROW))
-            bulk_files = HotKeys.find(rows, ["file_path"], is_stored=False)
-            joined = bulk_files.join(rows, self._headers.read(), "left")
-            stage = F.when(F.isnull("kind"), "waiting").otherwise("joined")
-            self._rows.append(joined.withColumn("stage", stage).drop("kind"), batch_id)
+        # Each table is stored before those that it was computed from, in case the batch is
+        # repeated.
+        with _set_aside(batch) as (arrived, buckets):
+            file = ["file_path", BUCKET]
+            rows = arrived.where("kind = 'row'").select(*self._ROW, BUCKET)
+            headers = arrived.where("kind = 'header'").select(*self._HEADER, BUCKET)
+            old_headers = _stored(self._headers, buckets, like=headers)
+            new_headers = headers.dropDuplicates(file).join(old_headers, file, "anti")
+            all_headers = new_headers.unionByName(old_headers)
+            released = lookup_join(_stored(self._waiting, buckets, like=rows), new_headers, file)
+            joined = lookup_join(rows, all_headers, file).unionByName(released)
+            self._joined.append(joined.drop(BUCKET), batch_id)
+            self._waiting.append(lookup_join(rows, all_headers, file, "anti"), batch_id)
+            self._headers.append(new_headers, batch_id)
 
     def read(self) -> DataFrame:
-        return self._rows.read().where("stage = 'joined'").drop("stage")
+        return self._joined.read()
 
 
 @contextmanager
-def _cached(batch: DataFrame) -> Iterator[None]:
-    """Keep a micro-batch at hand while it is used more than once."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
+def _set_aside(batch: DataFrame) -> Iterator[tuple[DataFrame, list[int]]]:
+    """Keep a batch in a scratch table while it is used more than once, and name its buckets."""
+    with Scratch.new(batch.sparkSession, "batch") as scratch:
+        stored = scratch.store(batch)
+        yield stored, [bucket for (bucket,) in stored.select(BUCKET).distinct().collect()]
+
+
+def _stored(table: BatchTable, buckets: Sequence[int], like: DataFrame) -> DataFrame:
+    return table.read_partitions(buckets) if table.last_batch() >= 0 else like.limit(0)
+
+
+def _append_unseen(table: BatchTable, rows: DataFrame, key: str, batch_id: int) -> None:
+    with _set_aside(rows) as (candidates, buckets):
+        table.append(candidates.join(_stored(table, buckets, candidates), key, "anti"), batch_id)

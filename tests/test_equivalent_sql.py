@@ -2,11 +2,12 @@
 
 import pytest
 
-from regmill.operators.skew import HOT_KEY_ROWS
+from regmill.queries.directory import all_queries
 from regmill.queries.sql import equivalent_sql, queries_with_sql
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, records, run_sql
+from tests.sessions import LARGE_TABLES, configured
 
-# The queries that have a second way of working, for very large groups.
+# The queries that join or order by keys which may be very common.
 SKEW_AWARE = [
     "correction_chains",
     "correction_links",
@@ -15,6 +16,7 @@ SKEW_AWARE = [
     "current_file_versions",
     "duplicate_submissions",
     "price_outliers",
+    "same_party_both_sides",
     "sender_scorecard",
     "stream_transaction_envelope",
     "stream_transaction_state",
@@ -43,11 +45,25 @@ def test_on_scrambled_tables(query_result, scrambled_dir, name):
     check(query_result, name, scrambled_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "new_regime_load",
+        "quarantine_resolution",
+        "reconciliation_break_model",
+        "valuation_anomalies",
+    ],
+)
+def test_splitting_hot_keys_changes_no_result(spark, data_dir, name):
+    expected = records(all_queries()[name](spark, data_dir))
+    with configured(spark, LARGE_TABLES):
+        assert_same_rows(all_queries()[name](spark, data_dir), expected)
+
+
 @pytest.fixture(scope="class")
 def every_key_is_hot(spark):
-    spark.conf.set(HOT_KEY_ROWS, "2")
-    yield
-    spark.conf.unset(HOT_KEY_ROWS)
+    with configured(spark, LARGE_TABLES):
+        yield
 
 
 @pytest.mark.usefixtures("every_key_is_hot")

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from regmill.plans.bronze import LINEAGE
 from regmill.queries.inputs import next_release
 from regmill.queries.sql import equivalent_sql
 from regmill.settings import EMIR
-from regmill.sinks.batch_tables import BatchTable, MergedTable, PartitionedTable
+from regmill.sinks.batch_tables import COMMITS_PER_LEVEL, BatchTable, MergedTable, PartitionedTable
 from regmill.sources.tables import read_table, stream_parquet, stream_table, table_folder
 from regmill.streaming import state
 from regmill.streaming.repairs import QuarantineReplay, RecordCounts
@@ -39,12 +40,10 @@ def crashing_after_one_batch(table):
     return table
 
 
-@pytest.mark.parametrize("name", TABLES)
-def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, scrambled_dir, folder, name):
-    new_table, sources = TABLES[name]
+def table_after_a_crash(spark, data_folder, folder, new_table, sources):
     streams = []
     for source in sources:
-        rows = read_table(spark, scrambled_dir, source)
+        rows = read_table(spark, data_folder, source)
         rows.repartition(4).write.parquet((folder / source).uri)
         streams.append(stream_parquet(folder / source, rows.schema, files_per_batch=1))
 
@@ -52,9 +51,50 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, scrambled_dir
         crashing_after_one_batch(new_table(folder / "table")).update(*streams)
     for _ in range(2):
         new_table(folder / "table").update(*streams)
+    return new_table(folder / "table").read()
 
+
+@pytest.mark.parametrize("name", TABLES)
+def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, scrambled_dir, folder, name):
+    table = table_after_a_crash(spark, scrambled_dir, folder, *TABLES[name])
     expected = run_sql(equivalent_sql(name), scrambled_dir)
-    assert_same_rows(new_table(folder / "table").read().select(*expected[0]), expected)
+    assert_same_rows(table.select(*expected[0]), expected)
+
+
+def test_a_file_is_registered_once_in_spite_of_a_crash(spark, scrambled_dir, folder):
+    table = table_after_a_crash(spark, scrambled_dir, folder, state.FileRegister, ["mifir_bronze"])
+    expected = run_sql("SELECT DISTINCT file_path FROM mifir_bronze", scrambled_dir)
+    assert_same_rows(table.select("file_path"), expected)
+
+
+def test_the_thirtieth_batch_reads_only_its_own_bucket(spark, folder, tmp_path):
+    def batch(*numbers):
+        name = F.explode(F.lit([f"{number}.xml" for number in numbers])).alias("file_path")
+        others = (F.lit(0).alias(column) for column in LINEAGE[1:])
+        return register.changes(spark.range(1, numPartitions=1).select(name, *others))
+
+    register, most_live = state.FileRegister(folder), 0
+    for batch_id in range(29):
+        register.apply(batch(batch_id, batch_id // 2), batch_id)
+        most_live = max(most_live, len(BatchTable(folder / "files").live_commits()))
+    assert most_live <= 2 * COMMITS_PER_LEVEL
+
+    own = {f"bucket={row.bucket}" for row in batch(3, 29).collect()}
+    others = {p: p.read_bytes() for p in tmp_path.rglob("*.parquet") if p.parent.name not in own}
+    for path in others:
+        path.write_bytes(b"not Parquet: reading this file would fail the test")
+    register.apply(batch(3, 29), 29)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) > 20
+    assert register.read().count() == register.read().select("file_path").distinct().count() == 30
+
+
+def test_the_number_of_buckets_cannot_change(spark, data_dir, folder):
+    raw = stream_table(spark, data_dir, "mifir_bronze")
+    state.FileRegister(folder, buckets=2).update(raw)
+    with pytest.raises(ValueError, match="2 buckets"):
+        state.FileRegister(folder, buckets=3).update(raw)
 
 
 def test_an_interrupted_backfill_resumes(spark, scrambled_dir, folder):
@@ -78,14 +118,14 @@ def test_a_half_written_batch_is_never_seen(spark, folder):
 
 
 def test_a_merged_table_is_rewritten_now_and_then(spark, folder):
-    table = MergedTable(folder, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table = MergedTable(folder, ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     ones = spark.range(3).withColumn("n", F.lit(1).cast("long"))
     for batch_id in (0, 1, 1, 2, 3, 4, 6):
-        table.merge(ones, batch_id)
+        table.append(ones, batch_id)
     assert sorted(table.read().collect()) == [(0, 6), (1, 6), (2, 6)]
     assert len(table.read().inputFiles()) <= 3
     with pytest.raises(ValueError, match="older"):
-        table.merge(ones, 5)
+        table.append(ones, 5)
 
 
 def test_one_partition_is_read_and_replaced_alone(spark, folder, tmp_path):
