@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import xml.etree.ElementTree as ET
 from collections.abc import Callable
 from xml.parsers import expat
@@ -11,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
-from regmill.functions.xml_trees import Misfits, Shape, conform, new_parser
+from regmill.functions.xml_trees import NOT_CONTENT, Misfits, Shape, conform, new_parser
+from regmill.schemas.paths import ATTRIBUTE_PREFIX, VALUE_FIELD, leaves, step_names
 from regmill.storage import Scratch
 
 CORRUPT_FIELD = "_corrupt_record"
@@ -30,8 +32,7 @@ _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _VERBATIM = rf"((?:<!\[CDATA\[.*?\]\]>|>)[^<]*+|{_QUOTED})"
 _REMARK = r"(?:<!--.*?-->|<\?.*?\?>)([^<]*+)"
 _PREFIX = r"""(?<=[<\s/])[^\s<>/:="']++:"""
-_NAMESPACE = r"xmlns(?::[^\s=]++)?"
-_SCHEMA_HINT = r"[\w.-]++:(?:schemaLocation|noNamespaceSchemaLocation)"
+_HOUR_24 = "T24:00:00"
 
 
 def each_value(function: Callable[..., object], result: str, *columns: Column | str) -> Column:
@@ -47,16 +48,57 @@ def each_value(function: Callable[..., object], result: str, *columns: Column |
     return F.arrow_udf(apply, spark_type)(*columns)
 
 
-def local_names(xml: Column, keep_schema_hints: bool = False) -> Column:
+def local_names(xml: Column) -> Column:
     """Well-formed `xml` without prefixes, namespace declarations, comments and instructions."""
-    unwanted = _NAMESPACE if keep_schema_hints else f"{_NAMESPACE}|{_SCHEMA_HINT}"
-    pattern = rf"(?s){_VERBATIM}|{_REMARK}|\s++(?:{unwanted})\s*=\s*{_QUOTED}|{_PREFIX}"
+    pattern = rf"(?s){_VERBATIM}|{_REMARK}|\s++(?:{NOT_CONTENT})\s*=\s*{_QUOTED}|{_PREFIX}"
     xml = F.ltrim(xml, F.lit("\ufeff"))
     # Most rows have none of these: their only colons stand in times, before a digit.
     needs_work = xml.contains("xmlns") | xml.contains("<!--") | xml.rlike("[:?][^0-9 ]")
     return F.when(needs_work, F.regexp_replace(xml, pattern, "$1$2")).otherwise(xml)
 
 
+def exact_names(xml: Column, schema: StructType) -> Column:
+    """Text in local names, made safe for a `from_xml` that ignores case, as it does by default.
+
+    A name that equals one of `schema` in all but case is written twice, and so becomes unknown.
+    """
+    names = {name for path, _ in leaves(schema) for name in step_names(path)} - {VALUE_FIELD}
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"some of the names {sorted(names)} differ only by case")
+
+    def near_miss(wanted: list[str]) -> str:
+        either = "|".join(map(re.escape, sorted(wanted)))
+        return rf"(?!(?:{either})[\s/>=])(?iu:{either})(?=[\s/>=])"
+
+    element = near_miss([name for name in names if not name.startswith(ATTRIBUTE_PREFIX)])
+    attribute = near_miss([name[1:] for name in names if name.startswith(ATTRIBUTE_PREFIX)])
+    pattern = rf"(?s){_VERBATIM}|((?<=[</]){element}|(?<=\s){attribute})"
+    needs_work = xml.rlike(f"<{element}") | xml.rlike(rf"\s{attribute}")
+    return F.when(needs_work, F.regexp_replace(xml, pattern, "$1$2$2")).otherwise(xml)
+
+
+def without_hour_24(xml: Column, schema: StructType) -> Column:
+    """Write the hour 24, which XML Schema allows and Spark cannot read, as the next midnight.
+
+    This concerns the elements whose name is that of a timestamp everywhere in `schema`.
+    """
+    types: dict[str, set[type]] = {}
+    for path, leaf in leaves(schema):
+        types.setdefault(
+            step_names(path.removesuffix(f".{VALUE_FIELD}"))[-1], set()
+        ).add(type(leaf))
+    names = "|".join(re.escape(name) for name, found in types.items() if found == {TimestampType})
+    late = rf"(<(?:{names})(?:\s[^>]*)?>\s*)(\d{{4}}-\d\d-\d\d){_HOUR_24}(?!\.0*[1-9])"
+
+    def rolled_over(piece: Column) -> Column:
+        next_day = F.date_add(F.regexp_extract(piece, late, 2).try_cast("date"), 1).cast("string")
+        midnight = F.concat(F.regexp_extract(piece, late, 1), next_day, F.lit("T00:00:00"))
+        return F.coalesce(F.overlay(piece, midnight, 1), piece)
+
+    pieces = F.transform(F.split(xml, f"(?={late})"), rolled_over)
+    return F.when(xml.contains(_HOUR_24), F.array_join(pieces, "")).otherwise(xml)
+
+
 def xml_fault(xml: Column) -> Column:
     """Why the text is not one well-formed XML document; null if it is one, or is null."""
 
@@ -105,22 +147,21 @@ def is_xsd_valid(xml: Column, xsd_uri: str) -> Column:
 def fit_to_schema(xml: Column, schema: StructType) -> Column:
     """Compare XML text with a Spark type, without an XSD.
 
-    The result has the fields `is_typable`; `rescued`, a JSON object from the path of each unknown
-    element to its content, or null; and `xml`, the text without them, or null if it is unchanged.
+    The result has the fields `rescued`, a JSON object from the path of each unknown or surplus
+    element to its content, or null; and `xml`, the text without them, or null if it is untypable.
     """
     shape = Shape.of(schema)
 
-    def fit(text: str) -> tuple[bool, str | None, str | None]:
+    def fit(text: str) -> tuple[str | None, str | None]:
         try:
             root, misfits = ET.fromstring(text), Misfits()
             conform(root, shape, misfits)
         except (ET.ParseError, RecursionError):
-            return False, None, None
-        rescued = {path: "\n".join(found) for path, found in misfits.unknown.items()}
+            return None, None
+        rescued = {path: "\n".join(found) for path, found in misfits.rescued.items()}
         return (
-            not misfits.has_mistyped,
             json.dumps(rescued, ensure_ascii=False) if rescued else None,
-            ET.tostring(root, encoding="unicode") if misfits.has_changed else None,
+            None if misfits.has_mistyped else ET.tostring(root, encoding="unicode"),
         )
 
-    return each_value(fit, "is_typable boolean, rescued string, xml string", xml)
+    return each_value(fit, "rescued string, xml string", xml)

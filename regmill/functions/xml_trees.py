@@ -11,18 +11,12 @@ from xml.sax.saxutils import escape
 
 from pyspark.sql import types as T
 
-from regmill.schemas.lexical import LEXICAL_FORMS, XML_SPACE
-from regmill.schemas.paths import VALUE_FIELD, entry_type
+from regmill.schemas.lexical import LEXICAL_FORMS, XML_SPACE, XSD_TYPES
+from regmill.schemas.paths import ATTRIBUTE_PREFIX, VALUE_FIELD, entry_type
+from regmill.schemas.xsd import local_name
 
-_XSD_TYPES = {
-    T.BooleanType: "boolean",
-    T.DateType: "date",
-    T.TimestampType: "dateTime",
-    T.DecimalType: "decimal",
-    T.DoubleType: "double",
-    T.IntegerType: "int",
-    T.LongType: "long",
-}
+# Attributes that declare namespaces or point to schemas, and are no content.
+NOT_CONTENT = r"xmlns(?::[^\s=]++)?|[\w.-]++:(?:schemaLocation|noNamespaceSchemaLocation)"
 
 
 def new_parser() -> expat.XMLParserType:
@@ -39,6 +33,23 @@ def new_parser() -> expat.XMLParserType:
     return parser
 
 
+def parse_tree(text: str) -> ET.Element:
+    """One document as a tree in local names. Raises ExpatError unless it is well-formed."""
+    parser, builder = new_parser(), ET.TreeBuilder()
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    parser.Parse(text.encode(), True)
+    root = builder.close()
+    for element in root.iter():
+        if ":" in element.tag:
+            element.tag = local_name(element.tag)
+        if written := element.items():
+            kept = (item for item in written if not re.fullmatch(NOT_CONTENT, item[0]))
+            element.attrib = {local_name(name): value for name, value in kept}
+    return root
+
+
 @dataclass(frozen=True)
 class Shape:
     """A Spark type arranged for quick lookups while an element tree is walked."""
@@ -54,7 +65,7 @@ class Shape:
         if isinstance(single, T.StructType):
             members = {member.name: Shape.of(member.dataType) for member in single.fields}
             single = single[VALUE_FIELD].dataType if VALUE_FIELD in members else T.StringType()
-        form = LEXICAL_FORMS.get(_XSD_TYPES.get(type(single)))
+        form = LEXICAL_FORMS.get(XSD_TYPES.get(type(single)))
         repeats = isinstance(data_type, T.ArrayType)
         return Shape(members, repeats, re.compile(form) if form else None, _open_limits(single))
 
@@ -62,44 +73,52 @@ class Shape:
         """Whether `text` is a value of this type. Spark alone would read '12,50' as 1250."""
         if self.form is None or not (text := (text or "").strip(XML_SPACE)):
             return True
-        # XML Schema allows the hour 24, which Spark cannot read.
-        if not self.form.fullmatch(text) or "T24" in text:
+        if not self.form.fullmatch(text):
             return False
         return self.limits is None or self.limits[0] < Decimal(text) < self.limits[1]
 
 
 @dataclass
 class Misfits:
-    """What `conform` took out of a tree."""
+    """What `conform` took out of a tree. The second of a repeated `A` has the path `A[2]`."""
 
-    unknown: dict[str, list[str]] = field(default_factory=dict)
+    rescued: dict[str, list[str]] = field(default_factory=dict)
     has_mistyped: bool = False
-    has_changed: bool = False
 
 
 def conform(element: ET.Element, shape: Shape, misfits: Misfits, prefix: str = "") -> None:
     """Cut a tree down, in place, to what `shape` can hold.
 
-    Unknown elements, mistyped values and all but the first of a wrongly repeated element go.
-    Markup inside a text field becomes that field's text.
+    Unknown elements and attributes, mistyped values and all but the first of a wrongly repeated
+    element go. Markup inside a text field becomes that field's text.
     """
-    seen = set()
+    copies: dict[str, int] = {}
     for child in list(element):
-        member = shape.members.get(child.tag)
+        member, path = shape.members.get(child.tag), prefix + child.tag
         if member is None:
-            misfits.unknown.setdefault(prefix + child.tag, []).append(content(child))
+            misfits.rescued.setdefault(path, []).append(content(child))
         elif not member.accepts(child.text):
             misfits.has_mistyped = True
         else:
-            if len(child) and (member.members or member.form):
-                conform(child, member, misfits, f"{prefix}{child.tag}.")
-            elif len(child):
-                child.text, child[:], misfits.has_changed = content(child), [], True
-            if member.repeats or child.tag not in seen:
-                seen.add(child.tag)
+            copies[child.tag] = copies.get(child.tag, 0) + 1
+            if is_surplus := copies[child.tag] > 1 and not member.repeats:
+                misfits.rescued.setdefault(
+                    f"{path}[{copies[child.tag]}]", []
+                ).append(content(child))
+            _conform_member(child, member, misfits, path)
+            if not is_surplus:
                 continue
         element.remove(child)
-        misfits.has_changed = True
+
+
+def _conform_member(element: ET.Element, shape: Shape, misfits: Misfits, path: str) -> None:
+    for name in element.keys():
+        if ATTRIBUTE_PREFIX + name not in shape.members:
+            del element.attrib[name]
+    if len(element) and (shape.members or shape.form):
+        conform(element, shape, misfits, f"{path}.")
+    elif len(element):
+        element.text, element[:] = content(element), []
 
 
 def content(element: ET.Element) -> str:

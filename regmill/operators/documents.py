@@ -1,27 +1,32 @@
-"""Splits whole XML documents into a header and rows, for messages that have no schema yet."""
+"""Splits whole XML documents into a header and rows, for messages that have no schema yet.
+
+The documents become a table of nodes. An aggregate over it gives their nested type, and documents
+of that type are unwrapped, relieved of their rows and pruned by the operators in `nested`.
+"""
 
 from __future__ import annotations
 
-import xml.etree.ElementTree as ET
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from regmill.functions.xml import each_value, local_names, parse_xml, parsed_value
-from regmill.functions.xml_trees import own_text
+from regmill.functions.xml import xml_fault
+from regmill.functions.xml_tags import tags_of
 from regmill.operators.frames import spread
-from regmill.schemas.lexical import XML_SPACE
-from regmill.schemas.paths import ATTRIBUTE_PREFIX, VALUE_FIELD
-from regmill.sources.row_boundaries import RowScan
+from regmill.operators.nested import drop_and_prune, extract_rows, unwrap_root
+from regmill.schemas.paths import ATTRIBUTE_PREFIX, VALUE_FIELD, unused_name
 from regmill.storage import materialize
 
 HEADER, ROW = "HEADER", "ROW"
-MAX_FIELDS = 10_000
 
-_OUTLINE = "xml string, nodes array<struct<steps array<string>, value string, repeats boolean>>"
+_ROW_NO = "_row_no"
+# Attributes and texts are handed to `from_xml` as elements, so its own naming is switched off.
+_ELEMENTS_ONLY = {"attributePrefix": "@", "valueTag": "#text", "mode": "FAILFAST"}
 
 
 class SplitDocuments:
@@ -29,104 +34,171 @@ class SplitDocuments:
 
     The rows of a document are its outermost `row_tag` elements, and its header is all the rest.
     Both lose their root element and whatever is left empty.
+
+    A struct cannot be of any width or depth. The `typed_paths` commonest paths of up to
+    `typed_depth` steps become fields, and the values at all other paths are listed in the column
+    `other_values`. A name that differs from a sibling's only by case gets a number.
     """
 
-    def __init__(self, documents: DataFrame, key: str, row_tag: str):
-        def cut_document(content: bytes) -> list[str] | None:
-            return _cut(content, row_tag)
-
-        texts = each_value(cut_document, "array<string>", F.col("content").cast("binary"))
-        pieces = spread(documents.select(key, F.posexplode(texts).alias("place", "xml")))
-        xml = local_names(F.col("xml"), keep_schema_hints=True)
-        outlined = pieces.select(
-            key,
-            F.when(F.col("place") == 0, HEADER).otherwise(ROW).alias("section"),
-            F.when(F.col("place") > 0, F.col("place") - 1).alias("row_no"),
-            each_value(_outline, _OUTLINE, xml).alias("outline"),
-        )
-        self._key = key
-        self._pieces = materialize(outlined, "documents")
-        self._places = self._collect_places()
+    def __init__(
+        self,
+        documents: DataFrame,
+        key: str,
+        row_tag: str,
+        typed_paths: int = 1_000,
+        typed_depth: int = 32,
+    ):
+        self._key, self._row_tag = key, row_tag
+        self._typed_paths, self._typed_depth = typed_paths, typed_depth
+        content = F.col("content")
+        checked = spread(documents.select(key, content)).withColumn("fault", xml_fault(content))
+        tags = F.when(F.isnull("fault"), tags_of(content, row_tag))
+        tagged = checked.select(key, F.posexplode(tags).alias("place", "tag")).select("*", "tag.*")
+        nodes = tagged.select(key, "place", "row_no", "row_level", F.inline(_nodes_of_tag()))
+        self._nodes = materialize(nodes, "document-nodes")
 
     def headers(self) -> DataFrame:
         """One nested row per document."""
-        return self._nested(HEADER, "header").drop("row_no")
+        headers = drop_and_prune(self._documents, "document", self._row_tag)
+        others = self._other_values().where("row_no IS NULL").drop("row_no")
+        return headers.withColumnRenamed("document", "header").join(others, self._key, "left")
 
     def payloads(self) -> DataFrame:
         """One nested row per row element."""
-        return self._nested(ROW, "payload")
+        row = [self._key, "row_no"]
+        found = extract_rows(self._documents, "document", self._row_tag)
+        numbered = found.select(self._key, F.col("document")[_ROW_NO].cast("int"), "document")
+        typed = drop_and_prune(numbered.toDF(*row, "payload"), "payload", _ROW_NO)
+        rows = self._nodes.where(_starts_row()).select(*row)
+        return rows.join(typed, row, "left").join(self._other_values(), row, "left")
 
     def leaves(self) -> DataFrame:
         """One row per attribute and per childless element with text."""
-        path = F.array_join("steps", ".").alias("path")
-        nodes = self._nodes().where(F.isnotnull("value"))
-        return nodes.select(self._key, "section", "row_no", path, "value")
-
-    def _nodes(self) -> DataFrame:
-        return self._pieces.select(self._key, "section", "row_no", F.inline("outline.nodes"))
-
-    def _collect_places(self) -> list[Row]:
-        """The distinct paths, of which a table can only have a limited number."""
-        places = self._nodes().groupBy("section", "steps")
-        found = places.agg(
-            F.bool_or("repeats").alias("repeats"), (F.count("value") > 0).alias("has_text")
-        ).take(MAX_FIELDS + 1)
-        if len(found) > MAX_FIELDS:
-            raise ValueError(f"the documents have more than {MAX_FIELDS} distinct paths")
-        return sorted(found)
-
-    def _nested(self, section: str, name: str) -> DataFrame:
-        schema = _struct_type([place for place in self._places if place.section == section], 0)
-        pieces = self._pieces.where(F.col("section") == section)
-        parsed = pieces.withColumn(name, parse_xml(F.col("outline.xml"), schema))
-        return parsed.select(self._key, "row_no", parsed_value(F.col(name)).alias(name))
-
-
-def _cut(content: bytes, row_tag: str) -> list[str] | None:
-    """The document without its rows, followed by the rows; None unless it is well-formed."""
-    scan = RowScan(pa.BufferReader(content), row_tag)
-    bounds = [0, *scan.boundaries(), len(content)]
-    if scan.is_broken or b"<" not in content:
-        return None
-    pieces = [content[start:end].decode() for start, end in zip(bounds, bounds[1:])]
-    return ["".join(pieces[::2]), *pieces[1::2]]
-
-
-def _outline(xml: str) -> tuple[str, list[tuple]]:
-    """The text without its empty elements, and the nodes that remain."""
-    nodes: list[tuple] = []
-
-    def visit(element: ET.Element, steps: list[str]) -> None:
-        for name, text in element.items():
-            nodes.append(([*steps, ATTRIBUTE_PREFIX + name], text.strip(XML_SPACE), False))
-        kept, names = [], set()
-        for child in element:
-            text = own_text(child).strip(XML_SPACE)
-            leaf_text = text if text and not len(child) else None
-            visit(child, [*steps, child.tag])
-            if text or child.attrib or len(child):
-                nodes.append(([*steps, child.tag], leaf_text, child.tag in names))
-                names.add(child.tag)
-                kept.append(child)
-        element[:] = kept
-
-    root = ET.fromstring(xml)
-    visit(root, [])
-    return ET.tostring(root, encoding="unicode"), nodes
-
-
-def _struct_type(places: Sequence[Row], depth: int, has_text: bool = False) -> StructType:
-    """The type that holds all `places`, which share their first `depth` steps."""
-    by_name: dict[str, list[Row]] = {}
-    for place in places:
-        by_name.setdefault(place.steps[depth].lower(), []).append(place)
-    fields = [StructField(VALUE_FIELD, StringType())] if has_text or not places else []
-    for group in by_name.values():
-        own = [place for place in group if len(place.steps) == depth + 1]
-        below = [place for place in group if len(place.steps) > depth + 1]
-        single: DataType = StringType()
-        if below:
-            single = _struct_type(below, depth + 1, any(place.has_text for place in own))
-        repeats = any(place.repeats for place in own)
-        fields.append(StructField(own[0].steps[depth], ArrayType(single) if repeats else single))
-    return StructType(fields)
+        section = F.when(F.isnull("row_no"), HEADER).otherwise(ROW).alias("section")
+        return self._values().select(self._key, section, "row_no", "path", "value")
+
+    def _values(self) -> DataFrame:
+        path = F.array_join(F.slice("steps", F.col("row_level") + 1, F.size("steps")), ".")
+        return self._nodes.where("value IS NOT NULL").withColumn("path", path)
+
+    def _other_values(self) -> DataFrame:
+        untyped = self._values().join(F.broadcast(self._layout[1]), "steps", "anti")
+        entry = F.struct("place", "part", F.struct("path", "value").alias("entry"))
+        listed = F.sort_array(F.collect_list(entry))["entry"].alias("other_values")
+        return untyped.groupBy(self._key, "row_no").agg(listed)
+
+    @cached_property
+    def _layout(self) -> tuple[DataType, DataFrame]:
+        """The type of the root element, and the `field` for each `steps` that it holds."""
+        opened = self._nodes.where(F.col("opens") & F.size("steps").between(1, self._typed_depth))
+        # By the number of their documents, parents always rank before their children.
+        paths = (
+            opened.groupBy("steps", "row_level", self._key, "parent")
+            .agg(F.count("*").alias("siblings"), F.count("value").alias("texts"))
+            .groupBy("steps", "row_level")
+            .agg(
+                (F.max("siblings") > 1).alias("repeats"),
+                (F.max("texts") > 0).alias("has_text"),
+                F.count_distinct(self._key).alias("documents"),
+            )
+            .orderBy(F.desc("documents"), F.size("steps"), "steps")
+        )
+        members = _members(paths.take(self._typed_paths), self._row_tag)
+        fields = [(list(steps), one.name, bool(one.members)) for steps, one in members.items()]
+        layout = "steps array<string>, field string, is_struct boolean"
+        return members[()].data_type(), self._nodes.sparkSession.createDataFrame(fields, layout)
+
+    @cached_property
+    def _documents(self) -> DataFrame:
+        """Each whole `document` as a struct, without its root wrapper."""
+        root_type, fields = self._layout
+        written = F.struct("place", "part", _markup().alias("markup"))
+        markup = F.array_join(F.sort_array(F.collect_list(written))["markup"], "")
+        wrapped = StructType([StructField("root", root_type)])
+        parsed = F.from_xml(_element(F.lit("document"), F.col("markup")), wrapped, _ELEMENTS_ONLY)
+        documents = (
+            self._nodes.join(F.broadcast(fields), "steps")
+            .groupBy(self._key)
+            .agg(markup.alias("markup"))
+            .select(self._key, parsed.alias("document"))
+        )
+        return unwrap_root(materialize(documents, "documents"), "document")
+
+
+def _nodes_of_tag() -> Column:
+    """A node for the start of the element, one for each attribute, and one for its end."""
+
+    def node(part: Column, steps: Column, parent: str, ends: tuple, value: Column) -> Column:
+        fields = (part, steps, F.col(parent), *map(F.lit, ends), value)
+        names = ("part", "steps", "parent", "opens", "closes", "value")
+        return F.struct(*(column.alias(name) for column, name in zip(fields, names)))
+
+    def of_attribute(attribute: Column, number: Column) -> Column:
+        below = F.array_append("steps", F.concat(F.lit(ATTRIBUTE_PREFIX), attribute["name"]))
+        return node(number + 1, below, "place", (True, True), attribute["value"])
+
+    steps, nothing = F.col("steps"), F.lit(None).cast("string")
+    text = F.when(F.size(steps) > F.col("row_level"), F.col("text"))
+    start = node(F.lit(0), steps, "parent", (True, False), text)
+    end = node(F.size("attributes") + 1, steps, "parent", (False, True), nothing)
+    ends = F.array(F.when(F.col("opens"), start), F.when(F.col("closes"), end))
+    return F.concat(F.array_compact(ends), F.transform("attributes", of_attribute))
+
+
+def _starts_row() -> Column:
+    return F.col("opens") & F.isnotnull("row_no") & (F.size("steps") == F.col("row_level"))
+
+
+def _element(name: Column, content: Column) -> Column:
+    return F.concat(F.lit("<"), name, F.lit(">"), content, F.lit("</"), name, F.lit(">"))
+
+
+def _markup() -> Column:
+    """A node as XML in which every element bears the name of its field."""
+    text = F.col("value")
+    for character in "&<>\r":
+        text = F.replace(text, F.lit(character), F.lit(f"&#{ord(character)};"))
+    return F.concat_ws(
+        "",
+        F.when(F.col("opens"), F.concat(F.lit("<"), "field", F.lit(">"))),
+        F.when(_starts_row(), _element(F.lit(_ROW_NO), F.col("row_no").cast("string"))),
+        F.when(F.col("is_struct"), _element(F.lit(VALUE_FIELD), text)).otherwise(text),
+        F.when(F.col("closes"), F.concat(F.lit("</"), "field", F.lit(">"))),
+    )
+
+
+@dataclass
+class _Member:
+    """An element or attribute of the inferred type, with its own members by their XML names."""
+
+    name: str
+    repeats: bool = False
+    has_text: bool = False
+    members: dict[str | None, _Member] = field(default_factory=dict)
+
+    def data_type(self) -> DataType:
+        fields = [StructField(VALUE_FIELD, StringType())] if self.has_text else []
+        fields += [StructField(one.name, one.data_type()) for one in self.members.values()]
+        single = StructType(fields) if self.members else StringType()
+        return ArrayType(single) if self.repeats else single
+
+
+def _members(paths: Sequence[Row], row_tag: str) -> dict[tuple[str, ...], _Member]:
+    """The member at each path that leads to a text or a row. All rows share one type."""
+    row = _Member(row_tag, repeats=True, members={None: _Member(_ROW_NO)})
+    found = {(): _Member("root", members={row_tag: row})}
+    ends = (path.steps for path in paths if path.has_text or len(path.steps) == path.row_level)
+    needed = {tuple(steps[:length]) for steps in ends for length in range(len(steps) + 1)}
+    for path in sorted(path for path in paths if tuple(path.steps) in needed):
+        *above, name = path.steps
+        siblings = found[tuple(above)].members
+        if len(path.steps) == path.row_level:
+            siblings[name] = row
+        elif name not in siblings:
+            taken = [VALUE_FIELD, *(one.name for one in siblings.values())]
+            taken += [_ROW_NO if path.row_level else row_tag]
+            siblings[name] = _Member(unused_name(re.sub(r"^(?![^\W\d])", "_", name), taken))
+        found[tuple(path.steps)] = member = siblings[name]
+        member.repeats |= path.repeats
+        member.has_text |= path.has_text
+    return found

@@ -7,13 +7,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from regmill.functions.xml import parse_xml, parsed_value
+from regmill.functions.xml import exact_names, parse_xml, parsed_value
 from regmill.operators.frames import with_values
 from regmill.operators.mapping import Mapping
 from regmill.operators.xml_records import with_document
-from regmill.schemas.paths import find_leaves, leaves, path_sql, sql_text
+from regmill.schemas.paths import (
+    find_leaves,
+    leaves,
+    outermost_paths,
+    path_sql,
+    sql_text,
+    without_field,
+)
 
 PATHS_PER_SCAN = 60
 
@@ -95,6 +102,26 @@ def fill_rates(rows: DataFrame, mapping: Mapping, group: str) -> DataFrame:
     )
 
 
+def count_values(flat: DataFrame, mapping: Mapping) -> DataFrame:
+    """For each column that `mapping` gave a table: its values, and the rows that have any."""
+    types, counted = dict(flat.dtypes), []
+    for names in _narrow_sets(mapping):
+        entries = []
+        for name in names:
+            (path,), values = mapping.fields[name].paths, f"`{name}`"
+            for _ in range(path.count("[]") - 1):
+                values = f"flatten(array_compact({values}))"
+            in_list = f"array_size(array_compact({values}))"
+            size = in_list if "[]" in path else f"nvl2({values}, 1, 0)"
+            texts = ", ".join(map(sql_text, (path, name, types[name])))
+            entries.append(f"({texts}, count(*), nvl(sum({size}), 0), count_if({size} > 0))")
+        counted.append(flat.selectExpr(f"array({', '.join(entries)}) AS entries"))
+    names = (
+        "source_path", "target_column", "spark_type", "row_count", "value_count", "filled_rows"
+    )
+    return reduce(DataFrame.union, counted).select(F.inline("entries")).toDF(*names)
+
+
 def _narrow_sets(mapping: Mapping) -> Iterator[list[str]]:
     names, paths = [], 0
     for field in sorted(mapping.fields.values(), key=lambda field: field.paths):
@@ -106,6 +133,50 @@ def _narrow_sets(mapping: Mapping) -> Iterator[list[str]]:
     yield names
 
 
+def unwrap_root(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a struct column whose only field is a struct by that field."""
+    root, *others = rows.schema[column].dataType
+    is_wrapper = not others and isinstance(root.dataType, StructType)
+    return rows.withColumn(column, F.col(column)[root.name]) if is_wrapper else rows
+
+
+def extract_rows(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """A row for each outermost element called `name`, which takes the place of the struct column.
+
+    Wherever they lie, these elements must have the same type.
+    """
+    paths = list(outermost_paths(rows.schema[column].dataType, name))
+    if not paths:
+        raise LookupError(f"{column} has no field {name}")
+    return rows.withColumn(column, F.explode(F.array_compact(F.expr(values_sql(column, paths)))))
+
+
+def drop_and_prune(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Drop the fields called `name` at any depth, and with them all that is or becomes empty.
+
+    A struct left without fields goes from the type. Empty texts, structs of nulls and lists without
+    entries become null.
+    """
+    remaining = without_field(rows.schema[column].dataType, name)
+    nothing = F.lit(None).cast("string")
+    return rows.withColumn(column, _pruned(F.col(column), remaining) if remaining else nothing)
+
+
+def _pruned(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, ArrayType):
+        entries = F.transform(value, lambda entry: _pruned(entry, data_type.elementType))
+        rebuilt, empty = F.array_compact(entries), F.array()
+    elif isinstance(data_type, StructType):
+        rebuilt = F.struct(*(_pruned(value[f.name], f.dataType).alias(f.name) for f in data_type))
+        empty = F.expr(f"struct({', '.join('NULL' for _ in data_type)})")
+    elif isinstance(data_type, StringType):
+        rebuilt, empty = value, F.lit("")
+    else:
+        return value
+    # Unlike nullif, this mentions its argument once, so nested levels do not multiply.
+    return F.get(F.array_remove(F.array(rebuilt), empty.cast(data_type)), 0)
+
+
 def replace_field(rows: DataFrame, path: str, replacement: Column) -> DataFrame:
     """Replace one nested field. Its siblings stay, and so do null ancestors."""
     root, _, below = path.partition(".")
@@ -114,7 +185,7 @@ def replace_field(rows: DataFrame, path: str, replacement: Column) -> DataFrame:
 
 def graft_xml(rows: DataFrame, path: str, schema: StructType) -> DataFrame:
     """Replace the XML text at a nested path by its parsed struct, null if it cannot be parsed."""
-    documents = with_document(rows, F.col(path))
-    parsed = documents.withColumn("_parsed", parse_xml(F.col("document"), schema))
+    exact = exact_names(F.col("document"), schema)
+    parsed = with_document(rows, F.col(path)).withColumn("_parsed", parse_xml(exact, schema))
     grafted = replace_field(parsed, path, parsed_value(F.col("_parsed")))
     return grafted.drop("fault", "document", "_parsed")

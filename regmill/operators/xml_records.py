@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from regmill.functions.xml import (
+    exact_names,
     fit_to_schema,
     is_parsed,
     is_xsd_valid,
@@ -16,9 +17,11 @@ from regmill.functions.xml import (
     parse_xml,
     parsed_value,
     share_xsd,
+    without_hour_24,
     xml_fault,
 )
 from regmill.operators.xsd_rules import explain_violations, with_violations
+from regmill.schemas.preparation import derive_layout_xsd
 
 VALID = "XML is valid"
 INVALID = "Invalid XML: "
@@ -26,34 +29,41 @@ INVALID = "Invalid XML: "
 
 def with_document(records: DataFrame, text: Column) -> DataFrame:
     """Add `document`, the text in local names if it is well-formed, and `fault` if it is not."""
-    checked = records.withColumn("fault", xml_fault(text))
-    return checked.withColumn("document", F.when(F.col("fault").isNull(), local_names(text)))
+    return records.withColumn("fault", xml_fault(text)).withColumn("document", _document(text))
 
 
 def with_payload(
-    records: DataFrame, text: Column, document: Column, row_type: StructType, xsd: str | None
+    records: DataFrame, text: Column, document: Column, row_type: StructType, xsd: str
 ) -> DataFrame:
     """Add `payload`, the typed `document`, or else `corrupted_record`, the `text` of a bad one.
 
-    With an XSD, a record is bad if it is invalid or a value is too large for its column. Without
-    one, only values that do not fit their types make it bad, and unknown elements are kept in
-    `rescued_data`. A null document is bad.
+    A record is bad if it is null, invalid under the XSD, or has a value too large for its column.
     """
-    records = records.withColumn("_document", document)
-    if xsd is None:
-        records = records.withColumn("_fit", fit_to_schema(F.col("_document"), row_type))
-        typable = F.when(F.col("_fit.is_typable"), F.coalesce("_fit.xml", "_document"))
-        parsed, rescued = parse_xml(typable, row_type), F.col("_fit.rescued")
-    else:
-        parsed = parse_xml(F.col("_document"), row_type, share_xsd(records.sparkSession, xsd))
-        rescued = F.lit(None).cast("string")
-    # Within one projection Spark parses only once, and the wide struct is not copied again.
-    columns = {
-        "corrupted_record": F.when(~is_parsed(parsed), text),
-        "rescued_data": rescued,
-        "payload": parsed_value(parsed),
-    }
-    return records.withColumns(columns).drop("_document", "_fit")
+    records = _with_readable(records, document, row_type)
+    parsed = parse_xml(F.col("_document"), row_type, share_xsd(records.sparkSession, xsd))
+    return _with_outcome(records, text, parsed, F.lit(None).cast("string")).drop("_document")
+
+
+def with_lenient_payload(
+    records: DataFrame, text: Column, document: Column, row_type: StructType, row_tag: str
+) -> DataFrame:
+    """Like `with_payload`, but only values that do not fit their types make a record bad.
+
+    Unknown and surplus elements are kept in `rescued_data`. A record that has just the layout of
+    `row_type` is typed in the JVM at once. Only the others are taken apart in Python.
+    """
+    layout = share_xsd(records.sparkSession, derive_layout_xsd(row_type, row_tag))
+    regular = F.col("_regular")
+    fitted = (
+        _with_readable(records, document, row_type)
+        .withColumn("_regular", parse_xml(F.col("_document"), row_type, layout))
+        .withColumn("_document", F.when(~is_parsed(regular), F.col("_document")))
+        .withColumn("_fit", fit_to_schema(F.col("_document"), row_type))
+    )
+    parsed = F.when(is_parsed(regular), regular).otherwise(parse_xml(F.col("_fit.xml"), row_type))
+    typed = fitted.withColumn("_parsed", parsed)
+    outcome = _with_outcome(typed, text, F.col("_parsed"), F.col("_fit.rescued"))
+    return outcome.drop("_document", "_regular", "_fit", "_parsed")
 
 
 def with_validity(records: DataFrame, text: Column, xsds: Mapping[str, str]) -> DataFrame:
@@ -70,7 +80,8 @@ def with_validity(records: DataFrame, text: Column, xsds: Mapping[str, str]) ->
 def with_verdict(records: DataFrame, text: Column, xsd: str) -> DataFrame:
     """Add `is_xsd_valid` and `xsd_validation_result`, which says what is wrong in plain words."""
     document = F.col("document")
-    checked = with_violations(with_document(records, text), document, xsd).withColumns(
+    walked = with_violations(records, text, xsd).withColumn("document", _document(text))
+    checked = walked.withColumns(
         {
             "is_xsd_valid": is_xsd_valid(document, share_xsd(records.sparkSession, xsd)),
             "violations": explain_violations("violations"),
@@ -91,15 +102,36 @@ def with_verdict(records: DataFrame, text: Column, xsd: str) -> DataFrame:
 def with_texts(records: DataFrame, document: Column, paths: Mapping[str, str]) -> DataFrame:
     """Add, for each name in `paths`, the first trimmed text at that path below the root.
 
-    No schema is needed and nothing is converted. A last step such as `_Ccy` names an attribute of
-    the first such element.
+    No schema is needed and nothing is converted. Names match exactly, in any session. A last step
+    such as `_Ccy` names an attribute of the first such element.
     """
     schema = _all_repeating([path.split(".") for path in paths.values()])
-    parsed = records.withColumn("_parsed", parse_xml(document, schema))
+    exact = exact_names(F.col("_parsed"), schema)
+    parsed = records.withColumn("_parsed", document).withColumn("_parsed", parse_xml(exact, schema))
     texts = {name: _first_text(F.col("_parsed"), path) for name, path in paths.items()}
     return parsed.withColumns(texts).drop("_parsed")
 
 
+def _document(text: Column) -> Column:
+    return F.when(F.isnull("fault"), local_names(text))
+
+
+def _with_readable(records: DataFrame, document: Column, row_type: StructType) -> DataFrame:
+    readable = without_hour_24(F.col("_document"), row_type)
+    return records.withColumn("_document", document).withColumn("_document", readable)
+
+
+def _with_outcome(records: DataFrame, text: Column, parsed: Column, rescued: Column) -> DataFrame:
+    """Within one projection Spark parses only once, and the wide struct is not copied again."""
+    return records.withColumns(
+        {
+            "corrupted_record": F.when(~is_parsed(parsed), text),
+            "rescued_data": rescued,
+            "payload": parsed_value(parsed),
+        }
+    )
+
+
 def _all_repeating(paths: list[list[str]]) -> StructType:
     """A type in which every element on the paths may repeat, and every end has text."""
     members: dict[str, DataType] = {}

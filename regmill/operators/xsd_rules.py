@@ -12,12 +12,13 @@ import re
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from xml.parsers import expat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regmill.functions.xml import each_value
-from regmill.functions.xml_trees import own_text
+from regmill.functions.xml_trees import own_text, parse_tree
 from regmill.schemas.lexical import LEXICAL_FORMS, XML_SPACE
 from regmill.schemas.paths import ATTRIBUTE_PREFIX, sql_text
 from regmill.schemas.xsd import Declaration, SimpleType, parse_xsd
@@ -75,8 +76,11 @@ _FACET_CHECKS = {
 }
 
 
-def with_violations(records: DataFrame, document: Column, xsd: str) -> DataFrame:
-    """Add `violations`: each (path, violation, value) in a well-formed XML `document`."""
+def with_violations(records: DataFrame, text: Column, xsd: str) -> DataFrame:
+    """Add the `fault` of a `text` that is not well-formed, or else its `violations`.
+
+    Each is a struct of path, violation and value. Both come from a single parse.
+    """
     root = parse_xsd(xsd)
     rule_numbers: dict[str, int] = {}
     rule_of_path = {
@@ -84,9 +88,10 @@ def with_violations(records: DataFrame, document: Column, xsd: str) -> DataFrame
         for path, declaration in root.walk()
         if declaration.text
     }
-    nodes = each_value(_Walk(root, rule_of_path).nodes, _NODES, document)
-    violations = F.expr(_violations_sql("_nodes", f"[{','.join(rule_numbers)}]"))
-    return records.withColumn("_nodes", nodes).withColumn("violations", violations).drop("_nodes")
+    walk = each_value(_Walk(root, rule_of_path).examine, f"fault string, nodes {_NODES}", text)
+    violations = F.expr(_violations_sql("_walk.nodes", f"[{','.join(rule_numbers)}]"))
+    found = {"fault": F.col("_walk.fault"), "violations": violations}
+    return records.withColumn("_walk", walk).withColumns(found).drop("_walk")
 
 
 def explain_violations(violations: str) -> Column:
@@ -105,11 +110,13 @@ class _Walk:
         self._rule_of_path = rule_of_path
         self._sound_layouts: set[tuple[str, ...]] = set()
 
-    def nodes(self, text: str) -> list[tuple]:
+    def examine(self, text: str) -> tuple[str | None, list[tuple] | None]:
         try:
-            root = ET.fromstring(text)
-        except ET.ParseError:
-            return []
+            return None, self._nodes(parse_tree(text))
+        except expat.ExpatError as error:
+            return str(error), None
+
+    def _nodes(self, root: ET.Element) -> list[tuple]:
         nodes = [] if root.tag in self._declarations else [(root.tag, "unknown", None, None)]
         pending = [(root.tag, root)]
         for path, element in pending:

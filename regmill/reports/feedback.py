@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regmill.operators.frames import spread
 from regmill.operators.nested import has_value
 from regmill.operators.ordered import greatest_per_key
-from regmill.operators.xml_records import with_document, with_validity
+from regmill.operators.xml_records import with_validity
 from regmill.operators.xsd_rules import with_violations
 from regmill.plans.bronze import bad_rows, good_rows
 from regmill.plans.table import PAYLOAD
@@ -24,10 +24,9 @@ def file_feedback(files: DataFrame, raw: DataFrame, xsd: str) -> DataFrame:
     no path, 'malformed' for text that is no XML and 'other' for a row that breaks no listed rule,
     as when a value is too large for its column. Of equally frequent faults the last by name counts.
     """
-    text, document = F.col("corrupted_record"), F.col("document")
-    checked = with_violations(with_document(_rejected_texts(raw), text), document, xsd)
+    checked = with_violations(_rejected_texts(raw), F.col("corrupted_record"), xsd)
     listed = F.array_distinct(F.transform("violations", lambda one: one.dropFields("value")))
-    unlisted = F.when(document.isNull(), "malformed").otherwise("other")
+    unlisted = F.when(F.isnotnull("fault"), "malformed").otherwise("other")
     faults = (
         checked.select("file_path", unlisted.alias("unlisted"), F.inline_outer(listed))
         .groupBy(

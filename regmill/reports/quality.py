@@ -26,7 +26,7 @@ def violation_counts(raw: DataFrame, xsd: str) -> DataFrame:
 
     Order and repetition are left out: one misplaced element would count against its neighbours.
     """
-    documents = with_violations(_rejected_documents(raw), F.col("document"), xsd)
+    documents = with_violations(_rejected_texts(raw), F.col("corrupted_record"), xsd)
     found = F.transform("violations", lambda violation: violation.dropFields("value"))
     violations = documents.select(F.sort_array(found).alias("found")).select(
         "found", F.posexplode_outer("found").alias("place", "one")
@@ -42,7 +42,8 @@ def violation_counts(raw: DataFrame, xsd: str) -> DataFrame:
 def resolved_rejections(raw: DataFrame) -> DataFrame:
     """Each position named in rejected EMIR rows, and when it was first accepted afterwards."""
     paths = {name: TRADE_FIELDS.fields[name].paths[0] for name in POSITION}
-    texts = with_texts(_rejected_documents(raw, "file_modification_time"), F.col("document"), paths)
+    records = _rejected_texts(raw, "file_modification_time")
+    texts = with_texts(with_document(records, F.col("corrupted_record")), F.col("document"), paths)
     rejected = texts.groupBy(*(F.upper(name).alias(name) for name in POSITION)).agg(
         F.count("*").alias("rejections"),
         F.min("file_modification_time").alias("first_rejected_at"),
@@ -98,6 +99,5 @@ def _by_column(leis: DataFrame) -> DataFrame:
     return with_values(leis.unpivot([], leis.columns, "source_column", "lei"), "lei")
 
 
-def _rejected_documents(raw: DataFrame, *keep: str) -> DataFrame:
-    rejected = spread(bad_rows(raw).select("corrupted_record", *keep))
-    return with_document(rejected, F.col("corrupted_record"))
+def _rejected_texts(raw: DataFrame, *keep: str) -> DataFrame:
+    return spread(bad_rows(raw).select("corrupted_record", *keep))

@@ -84,6 +84,10 @@ class SchemaCatalog:
             )
         )
 
+    def releases(self, regime: str, row_tag: str) -> list[Release]:
+        numbers = sorted(number for name, number in self._releases if name == regime)
+        return [self.release(regime, number, row_tag) for number in numbers]
+
     def release(self, regime: str, number: int, row_tag: str) -> Release:
         label = f"release {number} of {regime}"
         if (regime, number) not in self._releases:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
 XML_SPACE = " \t\r\n"
 
 _COMMON_DAY = (
@@ -15,6 +17,17 @@ _ZONE = r"(?:Z|[+-](?:(?:0[0-9]|1[0-3]):[0-5][0-9]|14:00))?"
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _INTEGER = r"[+-]?[0-9]+"
 
+# The built-in type that each Spark type is read from.
+XSD_TYPES = {
+    T.BooleanType: "boolean",
+    T.DateType: "date",
+    T.TimestampType: "dateTime",
+    T.DecimalType: "decimal",
+    T.DoubleType: "double",
+    T.IntegerType: "int",
+    T.LongType: "long",
+}
+
 # Built-in types that are not listed here are read as text.
 LEXICAL_FORMS = {
     "boolean": r"(?:true|false|1|0)",

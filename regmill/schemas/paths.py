@@ -6,6 +6,7 @@ In a path, `a.b[].c` maps over the list `b` and `a.b[0].c` takes its first entry
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
@@ -81,6 +82,35 @@ def _keep(data_type: DataType, wanted: list[list[str]]) -> DataType:
     return StructType(kept)
 
 
+def without_field(data_type: DataType, name: str) -> DataType | None:
+    """A type less the fields called `name` and what that leaves empty; None if nothing remains."""
+    if isinstance(data_type, ArrayType):
+        entry = without_field(data_type.elementType, name)
+        return None if entry is None else ArrayType(entry)
+    if not isinstance(data_type, StructType):
+        return data_type
+    members = {f.name: without_field(f.dataType, name) for f in data_type if f.name != name}
+    kept = [StructField(*member) for member in members.items() if member[1] is not None]
+    return StructType(kept) if kept else None
+
+
+def outermost_paths(schema: StructType, name: str, prefix: str = "") -> Iterator[str]:
+    """Paths of the fields called `name` that lie in no other of that name, in schema order."""
+    for field in schema.fields:
+        path = prefix + field.name + ("[]" if isinstance(field.dataType, ArrayType) else "")
+        if field.name == name:
+            yield path
+        elif isinstance(inner := entry_type(field.dataType), StructType):
+            yield from outermost_paths(inner, name, f"{path}.")
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """`name`, with a number after it if it is among `taken`, ignoring case as Spark does."""
+    folded = {other.lower() for other in taken}
+    candidates = (f"{name}_{number}" if number > 1 else name for number in count(1))
+    return next(candidate for candidate in candidates if candidate.lower() not in folded)
+
+
 def sql_text(text: str) -> str:
     """A SQL string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

@@ -9,9 +9,10 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 from collections.abc import Sequence
 
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from regmill.schemas.paths import entry_type
+from regmill.schemas.lexical import XSD_TYPES
+from regmill.schemas.paths import ATTRIBUTE_PREFIX, VALUE_FIELD, entry_type, without_field
 from regmill.schemas.xsd import XS, XSD_NAMESPACE, local_name, parse_xsd
 
 
@@ -44,20 +45,42 @@ def derive_header_type(master_xsd: str, parts: Sequence[str], row_tag: str) -> S
         for name, part in zip(placeholders, parts)
     }
     whole = StructType([grafts.get(member.name, member.spark_field()) for member in master.members])
-    return _without(whole, row_tag)
-
-
-def _without(schema: StructType, name: str) -> StructType:
-    """`schema` less the fields called `name` and the structs that are left empty."""
-    kept = []
-    for field in schema.fields:
-        inner = entry_type(field.dataType)
-        if isinstance(inner, StructType):
-            inner = _without(inner, name)
-        if field.name != name and inner != StructType():
-            repeats = isinstance(field.dataType, ArrayType)
-            kept.append(StructField(field.name, ArrayType(inner) if repeats else inner))
-    return StructType(kept)
+    return without_field(whole, row_tag) or StructType()
+
+
+def derive_layout_xsd(row_type: StructType, row_tag: str) -> str:
+    """An XSD that demands only the names, the order and the plain types of a Spark type."""
+    schema = ET.Element("xs:schema", {"xmlns:xs": XSD_NAMESPACE})
+    _declare(schema, row_tag, row_type)
+    return ET.tostring(schema, encoding="unicode")
+
+
+def _declare(parent: ET.Element, name: str, data_type: DataType, **occurs: str) -> None:
+    def built_in(leaf: DataType) -> str:
+        return f"xs:{XSD_TYPES.get(type(leaf), 'string')}"
+
+    element = ET.SubElement(parent, "xs:element", name=name, **occurs)
+    if not isinstance(data_type, StructType):
+        element.set("type", built_in(data_type))
+        return
+    holder = children = ET.SubElement(element, "xs:complexType")
+    if VALUE_FIELD in data_type.names:
+        content = ET.SubElement(holder, "xs:simpleContent")
+        holder = ET.SubElement(
+            content, "xs:extension", base=built_in(data_type[VALUE_FIELD].dataType)
+        )
+    else:
+        children = ET.SubElement(holder, "xs:sequence")
+    for field in data_type:
+        if not field.name.startswith(ATTRIBUTE_PREFIX):
+            most = "unbounded" if isinstance(field.dataType, ArrayType) else "1"
+            _declare(
+                children, field.name, entry_type(field.dataType), minOccurs="0", maxOccurs=most
+            )
+        elif field.name != VALUE_FIELD:
+            ET.SubElement(
+                holder, "xs:attribute", name=field.name[1:], type=built_in(field.dataType)
+            )
 
 
 def _outermost_element(schema: ET.Element, types: dict[str, ET.Element], name: str) -> ET.Element:

@@ -4,14 +4,23 @@ import json
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from regmill.functions.xml import local_names
 from regmill.operators.documents import SplitDocuments
-from regmill.operators.xml_records import with_payload, with_texts, with_verdict
+from regmill.operators.nested import graft_xml
+from regmill.operators.xml_records import (
+    with_lenient_payload,
+    with_payload,
+    with_texts,
+    with_verdict,
+)
 from regmill.operators.xsd_rules import with_violations
+from regmill.storage import materialize
 from tests.compare import records
 from tests.demo_regime import RELEASE
+from tests.sessions import configured
 
 
 def by_text(spark, texts, add_columns):
@@ -24,8 +33,17 @@ def payment(content, identifier="<Id>A1</Id>"):
 
 
 def typed_rows(spark, texts, xsd):
-    text = F.col("xml")
-    return by_text(spark, texts, lambda rows: with_payload(rows, text, text, RELEASE.row_type, xsd))
+    common = (F.col("xml"), F.col("xml"), RELEASE.row_type)
+    if xsd is None:
+        return by_text(spark, texts, lambda rows: with_lenient_payload(rows, *common, "Pmt"))
+    return by_text(spark, texts, lambda rows: with_payload(rows, *common, xsd))
+
+
+@pytest.fixture(params=[False, True], ids=["folding", "case-sensitive"])
+def either_session(spark, request):
+    with configured(spark, {"spark.sql.caseSensitive": request.param}):
+        yield spark
+        assert spark.conf.get("spark.sql.caseSensitive") == str(request.param).lower()
 
 
 VIOLATIONS = {
@@ -100,17 +118,32 @@ def test_valid_records_are_typed_unless_a_value_is_too_large(spark):
     assert (found[too_large]["payload"], found[too_large]["corrupted_record"]) == (None, too_large)
 
 
-def test_the_hour_24_is_valid_but_cannot_be_typed(spark):
-    text = payment("<At>2024-06-01T24:00:00Z</At>")
-    judged = by_text(spark, [text], lambda rows: with_verdict(rows, F.col("xml"), RELEASE.row_xsd))
-    assert judged[text]["is_xsd_valid"]
-    for xsd in (RELEASE.row_xsd, None):
-        assert typed_rows(spark, [text], xsd)[text]["corrupted_record"] == text
+@pytest.mark.parametrize("xsd", [RELEASE.row_xsd, None], ids=["validated", "lenient"])
+def test_the_hour_24_is_the_next_midnight(spark, xsd):
+    name = "2024-12-31T24:00:00Z"
+    good = payment(f"<At> 2024-12-31T24:00:00.00+01:00</At><By><Name>{name}</Name></By>")
+    bad = [
+        payment(f"<At>{time}</At>") for time in ("2024-06-01T24:00:00.01", "2024-02-30T24:00:00")
+    ]
+    found = typed_rows(spark, [good, *bad], xsd)
+    assert found[good]["payload"]["At"] == datetime(2024, 12, 31, 23, tzinfo=UTC)
+    assert found[good]["payload"]["By"]["Name"] == name
+    assert [found[text]["corrupted_record"] for text in bad] == bad
+
+
+def test_regular_records_are_typed_without_python(spark, monkeypatch):
+    def untypable(*arguments):
+        return F.lit(None).cast("struct<rescued string, xml string>")
+
+    monkeypatch.setattr("regmill.operators.xml_records.fit_to_schema", untypable)
+    regular = payment('<Amt Ccy="?">1.5</Amt><On>2024-01-01</On><On>2024-01-02</On><By/>', "")
+    found = typed_rows(spark, [regular, payment("<X/>")], None)
+    assert [row["payload"] is not None for row in found.values()] == [True, False]
 
 
 def test_without_an_xsd_only_untypable_values_are_bad(spark):
     two_ids = "<Id>?</Id><Id>later</Id>"
-    lenient = payment("<Amt>-1.005</Amt><X><Y>1</Y></X><By><Z>é</Z></By>", two_ids)
+    lenient = payment("<Amt ccy='eur'>-1.005</Amt><X><Y>1</Y></X><By><Z>é</Z></By>", two_ids)
     bad = [
         payment(content)
         for content in (
@@ -125,7 +158,8 @@ def test_without_an_xsd_only_untypable_values_are_bad(spark):
     found = typed_rows(spark, [lenient, *bad], None)
     assert found[lenient]["payload"]["Id"] == "?"
     assert found[lenient]["payload"]["Amt"] == {"_VALUE": Decimal("-1.01"), "_Ccy": None}
-    assert json.loads(found[lenient]["rescued_data"]) == {"X": "<Y>1</Y>", "By.Z": "é"}
+    rescued = json.loads(found[lenient]["rescued_data"])
+    assert rescued == {"Id[2]": "later", "X": "<Y>1</Y>", "By.Z": "é"}
     assert [found[text]["corrupted_record"] for text in bad] == bad
 
 
@@ -140,28 +174,75 @@ def test_local_names_leave_text_and_values_alone(spark):
     assert {text: row["local"] for text, row in found.items()} == cases
 
 
-def test_texts_are_the_first_at_their_path(spark):
+def test_texts_are_the_first_at_their_exact_path(spark, either_session):
     cases = {
         "<r><a/><a><b k=' K '> 007 </b><b k='L'>2</b></a></r>": ("007", "K"),
         "<r><x><a><b>no</b></a></x><a><b/><b k='L'>2</b></a></r>": ("", None),
         "<r/>": (None, None),
+        "<r><a><B k='no'>wrong</B><b K='no'> B <![CDATA[<B>]]></b></a></r>": ("B <B>", None),
+        "<r><A><b>wrong</b></A></r>": (None, None),
     }
     paths = {"text": "a.b", "attribute": "a.b._k"}
     found = by_text(spark, cases, lambda rows: with_texts(rows, F.col("xml"), paths))
     assert {text: (row["text"], row["attribute"]) for text, row in found.items()} == cases
 
 
+def test_grafted_names_match_exactly(spark, either_session):
+    rows = spark.createDataFrame([(("<s><N>x</N><n>4</n></s>",),)], "h struct<s string>")
+    assert graft_xml(rows, "h.s", spark.range(0).toDF("n").schema.toNullable()).first().h.s == (4,)
+
+
+def stored_split(spark, documents, **limits):
+    """The stored header and payload tables by their keys, and the leaves."""
+    rows = spark.createDataFrame(documents.items(), "id string, content string")
+    split = SplitDocuments(rows, "id", "R", **limits)
+    headers, payloads = (
+        records(materialize(t, "split")) for t in (split.headers(), split.payloads())
+    )
+    return (
+        {row.pop("id"): row for row in headers},
+        {(row.pop("id"), row.pop("row_no")): row for row in payloads},
+        split.leaves().collect(),
+    )
+
+
 def test_split_documents_are_nested_and_pruned(spark):
-    documents = [
-        ("a", "<F><H k='1'>h</H><E><N/></E><L><R><V>1</V><V>2</V></R><R/></L><T>end</T></F>"),
-        ("b", "<F><L><None>x</None></L></F>"),
-        ("broken", "<F><R/>"),
-        ("blank", " "),
-    ]
-    split = SplitDocuments(spark.createDataFrame(documents, "id string, content string"), "id", "R")
-    assert {row["id"]: row["header"] for row in records(split.headers())} == {
+    documents = {
+        "a": "<F><H k='1'>h</H><E><N/></E><L><R><V>1</V><V>2</V></R><R/></L><T>end</T></F>",
+        "b": "<F><L><None>x</None></L></F>",
+        "root is a row": "<R><V>&lt;3&#x1F600;</V></R>",
+        "broken": "<F><R/>",
+        "blank": " ",
+    }
+    headers, payloads, _ = stored_split(spark, documents)
+    assert {key: row["header"] for key, row in headers.items()} == {
         "a": {"H": {"_VALUE": "h", "_k": "1"}, "L": None, "T": "end"},
         "b": {"H": None, "L": {"None": "x"}, "T": None},
+        "root is a row": None,
+    }
+    assert {key: row["payload"] for key, row in payloads.items()} == {
+        ("a", 0): {"V": ["1", "2"]},
+        ("a", 1): None,
+        ("root is a row", 0): {"V": ["<3\U0001f600"]},
     }
-    payloads = {(row["id"], row["row_no"]): row["payload"] for row in records(split.payloads())}
-    assert payloads == {("a", 0): {"V": ["1", "2"]}, ("a", 1): {"V": None}}
+
+
+def test_names_that_differ_by_case_or_prefix_keep_their_values(spark, either_session):
+    text = "<F xmlns:a='u' xmlns:b='v'><R><Id>1</Id><ID>2</ID><A a:k='3' b:k='4'/></R></F>"
+    _, payloads, leaves = stored_split(spark, {"a": text})
+    assert payloads["a", 0]["payload"] == {"A": {"_k": ["3", "4"]}, "ID": "2", "Id_2": "1"}
+    found = sorted((leaf.path, leaf.value) for leaf in leaves)
+    assert found == [("A._k", "3"), ("A._k", "4"), ("ID", "2"), ("Id", "1")]
+
+
+def test_very_deep_and_very_wide_documents_lose_no_value(spark):
+    wide = "".join(f"<N{number}>{number}</N{number}>" for number in range(10_001))
+    deep = "<D>" * 1_200 + "<V>bottom</V><R><W>row</W></R>" + "</D>" * 1_200
+    documents = {"wide": f"<F><R>{wide}</R></F>", "deep": f"<F>{deep}</F>"}
+    headers, payloads, leaves = stored_split(spark, documents)
+    assert len(leaves) == 10_003
+    assert headers["deep"]["other_values"] == [{"path": "D." * 1_200 + "V", "value": "bottom"}]
+    assert payloads["deep", 0]["other_values"] == [{"path": "W", "value": "row"}]
+    typed, others = payloads["wide", 0].values()
+    values = typed | {entry["path"]: entry["value"] for entry in others}
+    assert len(typed) > 900 and values == {f"N{number}": str(number) for number in range(10_001)}
