@@ -52,10 +52,10 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     ]
     for job in jobs:
         if options.full_refresh:
-            job.full_refresh()
+            job.full_refresh(options.allow_missing)
         job.update()
         for name in job.tables.names:
-            print(f"{name:24}{job.tables.folder / name}")
+            print(f"{name:24}{job.tables.location(name)}")
 
 
 def prepare_schemas(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,6 +88,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     command.add_argument("--warehouse", required=True, help="folder for the tables")
     command.add_argument("--regime", action="append", default=[], help="may be repeated")
     command.add_argument("--full-refresh", action="store_true", help="rebuild from retained files")
+    command.add_argument("--allow-missing", action="store_true", help="even if some are gone")
     command.add_argument("--pages-per-batch", type=int, help="limit on the size of a micro-batch")
 
     command = commands.add_parser("prepare-schemas", help=prepare_schemas.__doc__)

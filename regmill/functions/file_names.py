@@ -1,80 +1,99 @@
 """What the names of submitted files say. No name, however odd, raises an error.
 
-Two conventions exist. Batch names such as S10003_EMIR_002003-1-240618_7.xml give the file's place
+Two kinds of name exist. Batch names such as S10003_EMIR_002003-1-240618_7.xml give the file's place
 in its batch, its version and the reporting day. Client names such as
 10003_20240618190501_0007_reports.xml give the client, a UTC time and a sequence number.
 """
 
 from __future__ import annotations
 
+from dataclasses import astuple, dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The pieces of a batch name: index, size and version; the day as YYMMDD; both together.
-BATCH_NUMBERS = r"(\d{3})(\d{3})-(\d)"
-BATCH_DAY = r"-(\d{2})(\d{2})(\d{2})_"
-BATCH_NAME = r"(\d{3})(\d{3})-(\d)-(\d{6})_"
-
-# The pieces of a client name, each of which may be the last one present.
-CLIENT_NAME = r"^(\d+)_(?:(\d{14})_(?:(\d+)_)?)?"
-
-
-def name_to_parse(enabled: bool = True) -> Column:
-    """The file name, or null if parsing is off: that keeps every derived column and its type."""
-    return F.col("file_name") if enabled else F.lit(None).cast("string")
-
-
-def batch_name_parts(name: Column) -> dict[str, Column]:
-    """Unchecked text from a batch name. A missing number is '' and a missing day '--'."""
-    index, size, version = _groups(name, BATCH_NUMBERS, 3)
-    day = F.when(name.isNotNull(), F.concat_ws("-", *_groups(name, BATCH_DAY, 3)))
-    return {
-        "file_batch_index": index,
-        "file_batch_size": size,
-        "file_version": version,
-        "file_date_str": day,
-    }
-
-
-def batch_name_date(name: Column) -> Column:
-    """The day in a batch name, in this century; null if the calendar has no such day."""
-    return F.concat(F.lit("20"), batch_name_parts(name)["file_date_str"]).try_cast("date")
-
-
-def batch_name_numbers(name: Column, pattern: str = BATCH_NUMBERS) -> dict[str, Column]:
-    """The numbers in a batch name as integers; all null if it has none."""
-    numbers = map(_number, _groups(name, pattern, 3))
-    return dict(zip(("batch_index", "batch_size", "file_version"), numbers))
+# A batch name that has index, size, version and day in one piece.
+COMPLETE_BATCH_NAME = r"(\d{3})(\d{3})-(\d)-(\d{6})_"
+
+_BATCH_NUMBERS = ("batch_index", "batch_size", "file_version")
+
+
+@dataclass(frozen=True)
+class NameConvention:
+    """For each piece of a name, a pattern whose first match has the piece in its first group.
+
+    `day` is written as YYMMDD, and `time` as yyyyMMddHHmmss, which may stop after the day, the hour
+    or the minute.
+    """
+
+    batch_index: str = r"(\d{3})\d{3}-\d"
+    batch_size: str = r"\d{3}(\d{3})-\d"
+    version: str = r"\d{6}-(\d)"
+    day: str = r"-(\d{6})_"
+    client: str = r"^(\d+)_"
+    time: str = r"^\d+_(\d{14})_"
+    sequence: str = r"^\d+_\d{14}_(\d+)_"
+
+    def __post_init__(self) -> None:
+        if lacking := [pattern for pattern in astuple(self) if "(" not in pattern]:
+            raise ValueError(f"these patterns have no group: {lacking}")
+
+
+@dataclass(frozen=True)
+class FileNames:
+    """The pieces of the column `file_name`. Unless `enabled`, each is a null of its usual type."""
+
+    convention: NameConvention = NameConvention()
+    enabled: bool = True
+
+    def batch_parts(self) -> dict[str, Column]:
+        """Unchecked text from a batch name. A missing number is '' and a missing day '--'."""
+        day = self._piece(self.convention.day)
+        dashed = F.concat(
+            day.substr(1, 2), F.lit("-"), day.substr(3, 2), F.lit("-"), day.substr(5, 2)
+        )
+        return {
+            "file_batch_index": self._piece(self.convention.batch_index),
+            "file_batch_size": self._piece(self.convention.batch_size),
+            "file_version": self._piece(self.convention.version),
+            "file_date_str": dashed,
+        }
+
+    def batch_numbers(self) -> dict[str, Column]:
+        """The numbers in a batch name as integers; null where it has none."""
+        return dict(zip(_BATCH_NUMBERS, map(_number, self.batch_parts().values())))
+
+    def batch_date(self) -> Column:
+        """The day in a batch name, in this century; null if the calendar has no such day."""
+        return F.concat(F.lit("20"), self.batch_parts()["file_date_str"]).try_cast("date")
+
+    def client_parts(self) -> dict[str, Column]:
+        """The pieces of a client name. Missing text is ''; an impossible time or number is null."""
+        return {
+            "client_id_from_filename": self._piece(self.convention.client),
+            "filename_timestamp": self._piece(self.convention.time),
+            "filename_timestamp_parsed": self.client_time(),
+            "filename_sequence": _number(self._piece(self.convention.sequence)),
+        }
+
+    def client_time(self) -> Column:
+        """The time in a client name; null if there is no such time."""
+        digits = F.regexp_extract(self._piece(self.convention.time), r"^(?!0000)(\d\d){4,7}\z", 0)
+        fields = "(....)(..)(..)(..)(..)(..)"
+        iso = F.regexp_replace(F.rpad(digits, 14, "0"), fields, "$1-$2-$3T$4:$5:$6Z")
+        return iso.try_cast("timestamp")
+
+    def _piece(self, pattern: str) -> Column:
+        name = F.col("file_name") if self.enabled else F.lit(None).cast("string")
+        return F.regexp_extract(name, pattern, 1)
 
 
 def complete_batch_name(name: Column) -> dict[str, Column]:
-    """The numbers and day of a name that follows the convention in full; otherwise all null."""
-    day = F.nullif(F.regexp_extract(name, BATCH_NAME, 4), F.lit(""))
-    return batch_name_numbers(name, BATCH_NAME) | {"batch_date": day}
-
-
-def client_name_parts(name: Column) -> dict[str, Column]:
-    """The pieces of a client name. Missing text is ''; an impossible time or number is null."""
-    client, digits, sequence = _groups(name, CLIENT_NAME, 3)
-    return {
-        "client_id_from_filename": client,
-        "filename_timestamp": digits,
-        "filename_timestamp_parsed": client_name_time(name),
-        "filename_sequence": _number(sequence),
-    }
-
-
-def client_name_time(name: Column) -> Column:
-    """The yyyyMMddHHmmss time in a client name; null if there is no such time."""
-    digits = F.regexp_extract(name, CLIENT_NAME, 2)
-    iso = F.regexp_replace(digits, r"^(?!0000)(....)(..)(..)(..)(..)(..)$", "$1-$2-$3T$4:$5:$6Z")
-    return iso.try_cast("timestamp")
+    """The numbers and day of a name that follows the default convention in full, else nulls."""
+    *numbers, day = (F.regexp_extract(name, COMPLETE_BATCH_NAME, group) for group in (1, 2, 3, 4))
+    return dict(zip(_BATCH_NUMBERS, map(_number, numbers)), batch_date=F.nullif(day, F.lit("")))
 
 
 def _number(digits: Column) -> Column:
     """A cast that fails costs an exception, so text that is merely missing is not cast."""
     return F.nullif(digits, F.lit("")).try_cast("int")
-
-
-def _groups(text: Column, pattern: str, count: int) -> list[Column]:
-    return [F.regexp_extract(text, pattern, group) for group in range(1, count + 1)]

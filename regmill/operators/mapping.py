@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StructType
-
-from regmill.schemas.paths import has_path, path_sql, presence_sql, sql_text, type_at
+from pyspark.sql.types import DataType, StructField, StructType
+
+from regmill.schemas.paths import (
+    has_path,
+    leaves,
+    path_sql,
+    presence_sql,
+    sql_text,
+    type_at,
+    unused_name,
+)
 from regmill.sources.tables import collect_settings
 
 RULE_KINDS = ("value", "present", "size", "tag", "shape", "none")
 
+# The columns that flat tables have besides those of their mapping.
+RESERVED_NAMES = """
+    batch_index batch_size client_id_from_filename file_date_str file_modification_time file_name
+    file_path file_version filename_sequence filename_timestamp filename_timestamp_parsed
+    ingested_at regulation reporting_date silver_processed_at
+""".split()
+
 
 @dataclass(frozen=True)
 class Field:
@@ -88,6 +104,16 @@ class Mapping:
         self.root = root
         self.fields = {field.name: field for field in fields}
 
+    @staticmethod
+    def of_leaves(source: StructField) -> Mapping:
+        """A column for each leaf of a struct, named after its path, with a list for each list."""
+        fields: dict[str, Field] = {}
+        for path, _ in leaves(source.dataType):
+            words = re.findall(r"[^\W_]+", path.lower())
+            name = unused_name("_".join(words), [*RESERVED_NAMES, *fields])
+            fields[name] = value(name, path)
+        return Mapping(source.name, fields.values())
+
     def __iter__(self) -> Iterator[str]:
         return iter(self.fields)
 
@@ -109,17 +135,28 @@ class Mapping:
 
 
 class FieldMap:
-    """The column dictionary of the wide silver tables, read from a configuration table."""
+    """The column dictionary of the wide silver tables, from an optional configuration table."""
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame | None = None):
         self._fields: dict[str, list[Field]] = {}
-        for row in sorted(collect_settings(table), key=lambda row: row.target_column):
+        rows = [] if table is None else collect_settings(table)
+        for row in sorted(rows, key=lambda row: row.target_column):
             paths, labels = tuple(row.source_paths), tuple(row.rule_labels)
             field = Field(row.target_column, paths, row.rule_kind, labels, row.spark_type)
             self._fields.setdefault(row.target_table, []).append(field)
 
-    def mapping(self, target_table: str, root: str) -> Mapping:
-        """The columns of one table, in name order, as taken from the struct column `root`."""
+    def mapping(self, target_table: str, source: StructField) -> Mapping:
+        """The columns of one table, in name order. If it has none, those of `Mapping.of_leaves`."""
         if target_table not in self._fields:
-            raise LookupError(f"the field map defines no columns for {target_table}")
-        return Mapping(root, self._fields[target_table])
+            return Mapping.of_leaves(source)
+        return Mapping(source.name, self._fields[target_table])
+
+    def check_paths(self, target_table: str, source_types: Iterable[StructType]) -> None:
+        """Refuse a path that no release of the source has, since its column would stay null."""
+        unknown = {path for field in self._fields.get(target_table, ()) for path in field.paths}
+        for source_type in source_types if unknown else ():
+            unknown = {path for path in unknown if not has_path(source_type, path)}
+        if unknown:
+            raise ValueError(
+                f"no schema release has these paths of {target_table}: {sorted(unknown)}"
+            )

@@ -1,25 +1,31 @@
-"""The three bronze tables, which are the same for every regime."""
+"""The bronze tables, which are the same for every regime. Each is organised by day of arrival."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from regmill.functions.file_names import batch_name_parts, name_to_parse
+from regmill.functions.dates import utc_date
 from regmill.functions.xml import local_names
 from regmill.operators.frames import spread
-from regmill.operators.xml_records import with_payload, with_verdict
+from regmill.operators.xml_records import INVALID, with_lenient_payload, with_payload, with_verdict
 from regmill.plans.table import PAYLOAD, TablePlan
 from regmill.schemas.catalog import Release
 from regmill.schemas.xsd import parse_xsd
 from regmill.settings import RegimeSettings
 from regmill.sources.landing import FILE_COLUMNS
+from regmill.sources.unread_text import with_chunks
 from regmill.sources.xml_headers import HEADER, with_headers
 from regmill.sources.xml_rows import scan_rows
+from regmill.storage import Scratch
 
 ARRIVALS = "arrivals"
+ARRIVAL_DATE = "arrival_date"
+FILE_FAULT = "file_fault"
 LINEAGE = (*FILE_COLUMNS, "ingested_at")
 VALIDATION_DISABLED = "XSD validation disabled"
 
@@ -39,67 +45,98 @@ def rows_to_publish(raw: DataFrame, settings: RegimeSettings) -> DataFrame:
 
 
 def raw(
-    files: DataFrame, landing: str, row_tag: str, row_type: StructType, xsd: str | None
+    files: DataFrame,
+    root: str,
+    row_tag: str,
+    row_type: StructType,
+    xsd: str | None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Every row element of the files, good or bad, and one bad row for each broken file.
+    """Every row element of the files with its `row_no`, and one bad row for each broken file.
 
-    A good row has its typed `payload`; a bad one has its text in `corrupted_record` instead.
+    A good row has its typed `payload`; a bad one has its text in `corrupted_record` instead. The
+    row that ends a broken file has FILE_FAULT, with the reason and the byte offset.
     """
-    elements = scan_rows(files, landing, row_tag)
+    elements = scan_rows(files, root, row_tag, scratch=scratch)
     text = F.col("xml")
-    document = F.when(~F.col("is_fault"), local_names(text))
-    typed = with_payload(elements, text, document, row_type, xsd)
-    ingested_at = F.current_timestamp().alias("ingested_at")
-    return typed.select(*FILE_COLUMNS, ingested_at, "corrupted_record", "rescued_data", PAYLOAD)
+    document = F.when(F.isnull("fault"), local_names(text))
+    if xsd is None:
+        typed = with_lenient_payload(elements, text, document, row_type, row_tag)
+    else:
+        typed = with_payload(elements, text, document, row_type, xsd)
+    fault = F.when(F.isnotnull("fault"), F.struct("fault.*", "stored_as", "size_bytes"))
+    return typed.select(
+        *FILE_COLUMNS,
+        F.current_timestamp().alias("ingested_at"),
+        "row_no",
+        "corrupted_record",
+        "rescued_data",
+        fault.alias(FILE_FAULT),
+        PAYLOAD,
+    )
 
 
 def quarantine(rows: DataFrame, xsd: str | None) -> DataFrame:
     """The bad raw rows, each with the reason. One that is valid was too large for its columns."""
-    rejected = bad_rows(rows).select(*LINEAGE, "corrupted_record", "rescued_data")
-    if xsd is not None:
+    columns = (*LINEAGE, "row_no", "corrupted_record", "rescued_data", FILE_FAULT)
+    rejected = bad_rows(rows).select(*(name for name in columns if name in rows.columns))
+    if xsd is None:
+        is_valid, result = F.lit(None).cast("boolean"), F.lit(VALIDATION_DISABLED)
+        return rejected.withColumns({"is_xsd_valid": is_valid, "xsd_validation_result": result})
+    if FILE_FAULT not in rows.columns:
         return with_verdict(spread(rejected), F.col("corrupted_record"), xsd)
-    return rejected.withColumns(
-        {
-            "is_xsd_valid": F.lit(None).cast("boolean"),
-            "xsd_validation_result": F.lit(VALIDATION_DISABLED),
-        }
-    )
+    fault = F.col(FILE_FAULT)
+    judged = with_verdict(spread(rejected), F.when(fault.isNull(), F.col("corrupted_record")), xsd)
+    wording = f"{INVALID}the file is not well-formed at byte %d: %s"
+    result = F.when(fault.isNotNull(), F.format_string(wording, fault["offset"], fault["reason"]))
+    return judged.withColumn("xsd_validation_result", F.coalesce(result, "xsd_validation_result"))
+
+
+def unread_text(rows: DataFrame, root: str) -> DataFrame:
+    """All that follows the last complete row of each broken file, in numbered chunks."""
+    broken = rows.where(F.isnotnull(f"{FILE_FAULT}.reason"))
+    files = broken.select(*LINEAGE, F.col("row_no").alias("first_row_no"), f"{FILE_FAULT}.*")
+    return with_chunks(files, root).drop("stored_as")
 
 
 def file_headers(
-    files: DataFrame, landing: str, row_tag: str, header_type: StructType, parse_names: bool
+    files: DataFrame, root: str, settings: RegimeSettings, header_type: StructType
 ) -> DataFrame:
     """One row per file, even a blank or broken one, with its header and what its name says."""
-    name_parts = batch_name_parts(name_to_parse(parse_names))
     return (
-        with_headers(files, landing, row_tag, header_type)
+        with_headers(files, root, settings.row_tag, header_type)
         .select(*FILE_COLUMNS, F.current_timestamp().alias("ingested_at"), HEADER)
-        .withColumns(name_parts)
+        .withColumns(settings.file_names.batch_parts())
     )
 
 
 def quarantine_table(settings: RegimeSettings, release: Release) -> TablePlan:
     build = partial(quarantine, xsd=_row_xsd(settings, release))
-    return TablePlan(settings.quarantine_table, settings.raw_table, build)
-
-
-def bronze_tables(landing: str, settings: RegimeSettings, release: Release) -> list[TablePlan]:
-    """The tables that are loaded from the files below the URI `landing`."""
-    place = {"landing": landing, "row_tag": settings.row_tag}
-    rows = partial(raw, **place, row_type=release.row_type, xsd=_row_xsd(settings, release))
-    headers = partial(
-        file_headers,
-        **place,
-        header_type=release.header_type,
-        parse_names=settings.enable_filename_regex,
-    )
+    return _by_arrival(settings.quarantine_table, settings.raw_table, build)
+
+
+def bronze_tables(
+    root: str, settings: RegimeSettings, release: Release, scratch: Scratch
+) -> list[TablePlan]:
+    """The tables that are loaded from files below the URI `root`."""
+    schemas = {"row_type": release.row_type, "xsd": _row_xsd(settings, release)}
+    rows = partial(raw, root=root, row_tag=settings.row_tag, **schemas, scratch=scratch)
+    headers = partial(file_headers, root=root, settings=settings, header_type=release.header_type)
     return [
-        TablePlan(settings.raw_table, ARRIVALS, rows),
-        TablePlan(settings.header_table, ARRIVALS, headers),
+        _by_arrival(settings.raw_table, ARRIVALS, rows),
+        _by_arrival(settings.header_table, ARRIVALS, headers),
         quarantine_table(settings, release),
+        _by_arrival(settings.unread_table, settings.raw_table, partial(unread_text, root=root)),
     ]
 
 
+def _by_arrival(name: str, source: str, build: Callable[[DataFrame], DataFrame]) -> TablePlan:
+    def dated(rows: DataFrame) -> DataFrame:
+        return build(rows).withColumn(ARRIVAL_DATE, utc_date("file_modification_time"))
+
+    return TablePlan(name, source, dated, (ARRIVAL_DATE,), gather_partitions=True)
+
+
 def _row_xsd(settings: RegimeSettings, release: Release) -> str | None:
     """The XSD to validate with. It is read here, so that an unusable one stops the job at once."""
     if not settings.enable_xsd_validation:

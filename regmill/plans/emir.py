@@ -8,12 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regmill.functions.dates import utc_date
-from regmill.functions.file_names import (
-    batch_name_date,
-    batch_name_numbers,
-    batch_name_parts,
-    name_to_parse,
-)
+from regmill.functions.file_names import FileNames
 from regmill.operators.child_rows import ListSource, child_rows
 from regmill.operators.mapping import Field, FieldMap, Mapping, value
 from regmill.plans.bronze import rows_to_publish
@@ -21,6 +16,8 @@ from regmill.plans.table import PAYLOAD, REPORTING_DATE, TablePlan, silver_table
 from regmill.settings import RegimeSettings
 from regmill.sources.xml_headers import HEADER
 
+FLAT_TABLE = "trade"
+
 PARTIES = "CtrPtySpcfcData.CtrPty"
 VALUATION = "CtrPtySpcfcData.Valtn"
 PRODUCT = "CmonTradData.CtrctData"
@@ -114,7 +111,7 @@ _PARENT_COLUMNS = ("trade_id", REPORTING_DATE, "ingested_at")
 
 def trade(raw: DataFrame, field_map: FieldMap) -> DataFrame:
     """One flat row per raw row. A bad row keeps its lineage, so that the two tables reconcile."""
-    mapping = field_map.mapping("trade", PAYLOAD)
+    mapping = field_map.mapping(FLAT_TABLE, raw.schema[PAYLOAD])
     lineage = (REPORTING_DATE, "file_path", "file_name", "ingested_at")
     return mapping.select(_dated(raw), *mapping, *lineage)
 
@@ -149,12 +146,12 @@ def trade_beneficiary(raw: DataFrame) -> DataFrame:
 
 def submission_file(headers: DataFrame, field_map: FieldMap, settings: RegimeSettings) -> DataFrame:
     """One row per file: sender, recipient, place in its batch, and the message it corrects."""
-    mapping = field_map.mapping("emir_submission_file", HEADER)
-    name = name_to_parse(settings.enable_filename_regex)
+    mapping = field_map.mapping(settings.envelope_map, headers.schema[HEADER])
+    names = settings.file_names
     from_name = {
-        REPORTING_DATE: file_reporting_date(name),
-        "file_date_str": batch_name_parts(name)["file_date_str"],
-        **batch_name_numbers(name),
+        REPORTING_DATE: file_reporting_date(names),
+        "file_date_str": names.batch_parts()["file_date_str"],
+        **names.batch_numbers(),
     }
     described = headers.withColumns(from_name | {"regulation": F.lit(settings.regulation)})
     return mapping.select(
@@ -162,16 +159,16 @@ def submission_file(headers: DataFrame, field_map: FieldMap, settings: RegimeSet
     )
 
 
-def file_reporting_date(name: Column) -> Column:
+def file_reporting_date(names: FileNames) -> Column:
     """The day that a file is about: the one in its name, else that of its arrival."""
-    return F.coalesce(batch_name_date(name), utc_date("file_modification_time"))
+    return F.coalesce(names.batch_date(), utc_date("file_modification_time"))
 
 
 def child_tables(settings: RegimeSettings) -> list[TablePlan]:
     """The silver tables that need no field map."""
     return [
-        silver_table("trade_schedule", settings.raw_table, trade_schedule),
-        silver_table("trade_beneficiary", settings.raw_table, trade_beneficiary),
+        silver_table("trade_schedule", settings.silver_raw, trade_schedule),
+        silver_table("trade_beneficiary", settings.silver_raw, trade_beneficiary),
     ]
 
 
@@ -183,8 +180,8 @@ def silver_tables(settings: RegimeSettings, field_map: FieldMap) -> list[TablePl
 
     envelope = partial(submission_file, field_map=field_map, settings=settings)
     return [
-        silver_table("submission_file", settings.header_table, envelope),
-        silver_table("trade", settings.raw_table, trades),
+        silver_table("submission_file", settings.silver_headers, envelope),
+        silver_table(FLAT_TABLE, settings.silver_raw, trades),
         *child_tables(settings),
     ]
 

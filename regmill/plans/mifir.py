@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from regmill.functions.dates import utc_date
-from regmill.functions.file_names import client_name_parts, client_name_time, name_to_parse
+from regmill.functions.file_names import FileNames
 from regmill.operators.child_rows import ListSource, child_rows
 from regmill.operators.mapping import Field, FieldMap, Mapping, value
 from regmill.operators.nested import graft_xml, replace_field
@@ -18,6 +18,8 @@ from regmill.plans.table import PAYLOAD, REPORTING_DATE, TablePlan, silver_table
 from regmill.settings import RegimeSettings
 from regmill.sources.xml_headers import HEADER
 
+FLAT_TABLE = "transaction"
+
 MESSAGE = "BizAppHeader.AppHdr"
 DERIVATIVE = "New.FinInstrm.Othr"
 
@@ -100,7 +102,7 @@ _SIGNATURE = (
 
 def transaction(raw: DataFrame, field_map: FieldMap, settings: RegimeSettings) -> DataFrame:
     """One flat row per raw row. A bad row has the action UNKNOWN and keeps its lineage."""
-    mapping = field_map.mapping("transaction", PAYLOAD)
+    mapping = field_map.mapping(FLAT_TABLE, raw.schema[PAYLOAD])
     lineage = ("file_path", "file_name", REPORTING_DATE, "ingested_at")
     return mapping.select(_dated(rows_to_publish(raw, settings), settings), *mapping, *lineage)
 
@@ -129,9 +131,8 @@ def transaction_party(raw: DataFrame, settings: RegimeSettings) -> DataFrame:
 
 def submission_file(headers: DataFrame, field_map: FieldMap, settings: RegimeSettings) -> DataFrame:
     """One row per file: what its name says, the vendor's wrapper and the full header."""
-    mapping = field_map.mapping("mifir_submission_file", HEADER)
-    from_name = client_name_parts(name_to_parse(settings.enable_filename_regex))
-    extra = from_name | {"regulation": F.lit(settings.regulation)}
+    mapping = field_map.mapping(settings.envelope_map, headers.schema[HEADER])
+    extra = settings.file_names.client_parts() | {"regulation": F.lit(settings.regulation)}
     described = _dated(headers, settings).withColumns(extra)
     lineage = ("file_path", "file_name", "ingested_at", REPORTING_DATE)
     return mapping.select(described, *lineage, *extra, *mapping)
@@ -161,27 +162,28 @@ def with_parsed_signature(headers: DataFrame) -> DataFrame:
     return replace_field(judged, path, F.when(is_sound, signature))
 
 
-def file_reporting_date(name: Column) -> Column:
+def file_reporting_date(names: FileNames) -> Column:
     """The day that a file is about: that of the time in its name, else that of its arrival."""
-    return utc_date(F.coalesce(client_name_time(name), "file_modification_time"))
+    return utc_date(F.coalesce(names.client_time(), "file_modification_time"))
 
 
 def child_tables(settings: RegimeSettings) -> list[TablePlan]:
     """The silver tables that need no field map."""
     parties = partial(transaction_party, settings=settings)
-    return [silver_table("transaction_party", settings.raw_table, parties)]
+    return [silver_table("transaction_party", settings.silver_raw, parties)]
 
 
 def silver_tables(settings: RegimeSettings, field_map: FieldMap) -> list[TablePlan]:
     """All three silver tables."""
     context = {"field_map": field_map, "settings": settings}
     return [
-        silver_table("submission_file", settings.header_table, partial(submission_file, **context)),
-        silver_table("transaction", settings.raw_table, partial(transaction, **context)),
+        silver_table(
+            "submission_file", settings.silver_headers, partial(submission_file, **context)
+        ),
+        silver_table(FLAT_TABLE, settings.silver_raw, partial(transaction, **context)),
         *child_tables(settings),
     ]
 
 
 def _dated(rows: DataFrame, settings: RegimeSettings) -> DataFrame:
-    name = name_to_parse(settings.enable_filename_regex)
-    return rows.withColumn(REPORTING_DATE, file_reporting_date(name))
+    return rows.withColumn(REPORTING_DATE, file_reporting_date(settings.file_names))

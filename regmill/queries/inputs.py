@@ -1,4 +1,4 @@
-"""The configuration tables of a data folder."""
+"""The configuration tables of a data folder, and jobs that are set up from them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from regmill.operators.mapping import FieldMap
 from regmill.schemas.catalog import Release, SchemaCatalog
 from regmill.settings import RegimeSettings, read_settings
 from regmill.sources.tables import read_table
+from regmill.storage import Scratch
+from regmill.streaming.regime import RegimeJob
 
 
 def catalog_of(spark: SparkSession, data_dir: str) -> SchemaCatalog:
@@ -22,6 +24,14 @@ def settings_of(spark: SparkSession, data_dir: str) -> dict[str, RegimeSettings]
     return read_settings(read_table(spark, data_dir, "regime_settings"))
 
 
+def new_job(
+    spark: SparkSession, data_dir: str, settings: RegimeSettings, field_map: FieldMap | None = None
+) -> RegimeJob:
+    """A job with an empty landing folder and warehouse of its own, in scratch space."""
+    scratch, catalog = Scratch.new(spark, settings.regime), catalog_of(spark, data_dir)
+    return RegimeJob(settings, catalog, scratch / "volume", scratch / "warehouse", field_map)
+
+
 def current_release(catalog: SchemaCatalog, settings: RegimeSettings) -> Release:
     return catalog.release(settings.regime, settings.schema_release, settings.row_tag)
 

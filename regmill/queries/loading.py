@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from regmill.functions.dates import utc_date
+from regmill.functions.file_names import NameConvention
 from regmill.functions.xml import local_names
 from regmill.operators.frames import stack
-from regmill.operators.mapping import FieldMap
+from regmill.operators.mapping import FieldMap, Mapping
+from regmill.operators.nested import count_values
 from regmill.operators.skew import lookup_join
 from regmill.operators.xml_records import with_texts
 from regmill.plans import emir, mifir, sftr
 from regmill.plans.bronze import good_rows
 from regmill.plans.table import PAYLOAD, REPORTING_DATE
-from regmill.queries.inputs import catalog_of, field_map_of, settings_of
+from regmill.queries.inputs import catalog_of, current_release, field_map_of, new_job, settings_of
 from regmill.schemas.paths import presence_sql
 from regmill.session import side_by_side
 from regmill.settings import EMIR, MIFIR, RegimeSettings
 from regmill.sources.landing import FILE_COLUMNS, FileArea
-from regmill.sources.tables import read_table
+from regmill.sources.tables import read_table, table_folder
 from regmill.sources.xml_headers import HEADER
 from regmill.sources.xml_rows import scan_rows
 from regmill.storage import Scratch
@@ -30,13 +34,24 @@ from regmill.streaming.regime import RegimeJob
 
 FIRST_WAVE = (date(2024, 6, 24), date(2024, 6, 26))
 
+# Conventions that also take in the names of resubmissions and of exports made by hand.
+LENIENT_BATCH_NAMES = NameConvention(
+    batch_index=r"_(\d{3})\d{3}-",
+    batch_size=r"_\d{3}(\d{3})-",
+    version=r"-(\d+)[-_]\d{6}_",
+    day=r"[-_](\d{6})_",
+)
+LENIENT_CLIENT_NAMES = NameConvention(
+    client=r"(\d+)[_+]", time=r"^\d+_(\d{8})", sequence=r"[_+]r?(\d+)(?:_[a-z]+|\))\.xml"
+)
+
 
 def emir_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole EMIR job, and count the rows of its seven tables by day of arrival."""
     settings = settings_of(spark, data_dir)["emir"]
     job = _landed_job(spark, data_dir, settings, field_map_of(spark, data_dir))
     job.update(discover=False)
-    tables = {name: job.read(name) for name in job.tables.names}
+    tables = {name: job.read(name) for name in job.tables.names if name != settings.unread_table}
     # An envelope is dated by its file's name, so its arrival has to be looked up.
     arrivals = tables[settings.header_table].select("file_path", "file_modification_time")
     tables["submission_file"] = arrivals.join(tables["submission_file"], "file_path")
@@ -48,15 +63,15 @@ def mifir_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = settings_of(spark, data_dir)["mifir"]
     job = _landed_job(spark, data_dir, settings, field_map_of(spark, data_dir))
     job.update(discover=False)
-    tables = {name: job.read(name) for name in job.tables.names}
-    return _rows_per_day(tables, mifir.file_reporting_date(F.col("file_name")))
+    tables = {name: job.read(name) for name in job.tables.names if name != settings.unread_table}
+    return _rows_per_day(tables, mifir.file_reporting_date(settings.file_names))
 
 
 def new_regime_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load SFTR, for which there are only XSDs and settings, and list its financing trades."""
     settings = settings_of(spark, data_dir)["sftr"]
     job = _landed_job(spark, data_dir, settings)
-    job.update(discover=False)
+    job.load(*job.bronze_names)
     loans = sftr.LOAN_FIELDS.select(
         good_rows(job.read(settings.raw_table)), "file_path", *sftr.LOAN_FIELDS
     )
@@ -77,7 +92,7 @@ def all_regimes_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load(job: RegimeJob) -> DataFrame:
         job.deliver(_landing(spark, data_dir, job.settings))
-        job.update(discover=False)
+        job.load(*job.bronze_names)
         headers = job.read(job.settings.header_table).alias("files")
         has_header = presence_sql("files", HEADER, headers.schema)
         files = headers.selectExpr(f"NOT {has_header} AS is_unreadable")
@@ -155,8 +170,10 @@ def mifir_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_without_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load EMIR without the XSD: unknown elements are rescued, only untypable rows rejected."""
     job = _landed_job(spark, data_dir, replace(EMIR, enable_xsd_validation=False))
-    job.tables.update(EMIR.raw_table, EMIR.quarantine_table)
-    paths = F.sort_array(F.json_object_keys(F.coalesce("rescued_data", F.lit("{}"))))
+    job.load(EMIR.raw_table, EMIR.quarantine_table, EMIR.unread_table)
+    rescued = F.json_object_keys(F.coalesce("rescued_data", F.lit("{}")))
+    # A path with a number is a surplus copy of a known element.
+    paths = F.sort_array(F.filter(rescued, lambda path: ~path.endswith("]")))
     accepted = emir.TRADE_FIELDS.select(
         good_rows(job.read(EMIR.raw_table)).select("*", _is_good(), paths.alias("rescued_paths")),
         "file_path",
@@ -191,8 +208,9 @@ def load_restart(
     job.update(discover=False)
     first_run = job.read(MIFIR.header_table).select("file_path", F.lit(1).alias("run_no"))
 
-    job.deliver(files.where(day < first_day))
-    job.deliver(files.where(day > last_day))
+    for wave in (day < first_day, day > last_day):
+        job.deliver(files.where(wave))
+        job.admit()
     new_run(pages_per_batch=1).tables.update_partly({MIFIR.raw_table: 1, MIFIR.header_table: 1})
     job = new_run()
     job.update(discover=False)
@@ -253,12 +271,101 @@ def landing_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive MiFIR files a week after loading them, then rebuild all tables from both folders.
+
+    The files of the last week are loaded first. The older ones land a week later, and stay.
+    """
+    settings = replace(
+        settings_of(spark, data_dir)["mifir"],
+        clean_source_mode="MOVE",
+        retention_days=7,
+        retention_from="LOADED",
+        silver_path="silver/mifir",
+    )
+    job = new_job(spark, data_dir, settings, field_map_of(spark, data_dir))
+    files, retention = _landing(spark, data_dir, settings), timedelta(days=settings.retention_days)
+    first_run = _last_arrival(files)
+    is_recent = F.col("file_modification_time") > F.lit(first_run - retention)
+    for wave, now in ((is_recent, first_run), (~is_recent, first_run + retention)):
+        job.deliver(files.where(wave))
+        job.update(discover=False, now=now)
+    job.full_refresh()
+
+    archived = job.archive.listing().select("stored_as", F.col("file_path").alias("archived_as"))
+    whereabouts = job.loaded.read().join(archived, "stored_as", "left")
+    final_path = F.coalesce("archived_as", "file_path").alias("final_path")
+    rebuilt = job.read(settings.header_table).select("file_path", "file_modification_time")
+    rebuilt = rebuilt.join(whereabouts.select("file_path", "processed_at", final_path), "file_path")
+    counted = {
+        "transaction_rows": job.flat_table,
+        "quarantine_rows": settings.quarantine_table,
+        "submission_rows": "submission_file",
+    }
+    for column, table in counted.items():
+        rebuilt = rebuilt.join(_row_counts(job.read(table), column), "file_path", "left")
+    return rebuilt.fillna(0)
+
+
+def silver_without_field_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every regime's silver tables from its types alone, and count each column's values.
+
+    A regime with stored bronze tables is published from those, any other from its landed files.
+    """
+    catalog = catalog_of(spark, data_dir)
+
+    def publish(settings: RegimeSettings) -> DataFrame:
+        settings = replace(settings, silver_path=f"silver/{settings.regime}", publish_bad_rows=True)
+        raw, headers = (
+            table_folder(spark, data_dir, f"{settings.regime}_{kind}")
+            for kind in ("bronze", "headers")
+        )
+        if raw.exists():
+            stored = replace(settings, raw_source=raw.uri, header_source=headers.uri)
+            job = new_job(spark, data_dir, stored)
+            job.load(*job.silver_names)
+        else:
+            job = _landed_job(spark, data_dir, settings)
+            job.load()
+        mapping = Mapping.of_leaves(
+            StructField(PAYLOAD, current_release(catalog, settings).row_type)
+        )
+        return count_values(job.read(job.flat_table), mapping)
+
+    regimes = settings_of(spark, data_dir)
+    return stack("regime", dict(zip(regimes, side_by_side(spark, publish, [*regimes.values()]))))
+
+
+def custom_name_convention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load SFTR headers and publish MiFIR envelopes, each with a name convention of its own."""
+    settings = settings_of(spark, data_dir)
+
+    def batch_names() -> DataFrame:
+        own = replace(settings["sftr"], name_convention=LENIENT_BATCH_NAMES)
+        job = _landed_job(spark, data_dir, own)
+        job.load(*job.bronze_names)
+        return job.read(own.header_table).select("file_path", *own.file_names.batch_parts())
+
+    def client_names() -> DataFrame:
+        headers = table_folder(spark, data_dir, "mifir_headers").uri
+        own = replace(
+            settings["mifir"], name_convention=LENIENT_CLIENT_NAMES, header_source=headers
+        )
+        job = new_job(spark, data_dir, own, field_map_of(spark, data_dir))
+        job.load("submission_file")
+        pieces = own.file_names.client_parts()
+        return job.read("submission_file").select("file_path", *pieces, REPORTING_DATE)
+
+    sftr_files, mifir_files = side_by_side(spark, operator.call, [batch_names, client_names])
+    return stack("regime", {"sftr": sftr_files, "mifir": mifir_files})
+
+
 def large_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan EMIR files of any size in parallel, giving each row's place, trade id and notional."""
     scratch = Scratch.new(spark, "scan")
     landing = FileArea(scratch, EMIR.landing_path)
     files = (scratch / "files").store(landing.unpack(_landing(spark, data_dir, EMIR)))
-    rows = scan_rows(files, landing.folder.uri, EMIR.row_tag).where("NOT is_fault")
+    rows = scan_rows(files, landing.folder.uri, EMIR.row_tag).where("fault IS NULL")
     names = {
         "trade_id": "trade_id",
         "notional_text": "notional_first_leg_amount",
@@ -279,9 +386,7 @@ def _landed_job(
     spark: SparkSession, data_dir: str, settings: RegimeSettings, field_map: FieldMap | None = None
 ) -> RegimeJob:
     """A new job whose landing folder holds all the files of the regime's landing table."""
-    scratch = Scratch.new(spark, settings.regime)
-    catalog = catalog_of(spark, data_dir)
-    job = RegimeJob(settings, catalog, scratch / "volume", scratch / "warehouse", field_map)
+    job = new_job(spark, data_dir, settings, field_map)
     job.deliver(_landing(spark, data_dir, settings))
     return job
 
@@ -289,17 +394,20 @@ def _landed_job(
 def _cleaned_job(spark: SparkSession, data_dir: str, settings: RegimeSettings) -> RegimeJob:
     """A job that has loaded all files and cleaned up as of the last one's arrival."""
     job = _landed_job(spark, data_dir, settings)
-    micros = job.arrivals.read().agg(F.unix_micros(F.max("file_modification_time"))).first()[0]
-    now = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros or 0)
-    job.update(discover=False, now=now)
+    job.update(discover=False, now=_last_arrival(job.arrivals.read()))
     return job
 
 
+def _last_arrival(files: DataFrame) -> datetime:
+    micros = files.agg(F.unix_micros(F.max("file_modification_time"))).first()[0]
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros or 0)
+
+
 def _loaded_table(
     spark: SparkSession, data_dir: str, settings: RegimeSettings, table: str
 ) -> DataFrame:
     job = _landed_job(spark, data_dir, settings)
-    job.tables.update(table)
+    job.load(table)
     return job.read(table)
 
 

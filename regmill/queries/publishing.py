@@ -15,7 +15,7 @@ from regmill.functions.dates import utc_date
 from regmill.functions.xml import read_xml
 from regmill.operators.frames import stack, with_values
 from regmill.plans import emir, mifir
-from regmill.plans.bronze import good_rows, quarantine_table
+from regmill.plans.bronze import ARRIVAL_DATE, good_rows, quarantine_table
 from regmill.plans.table import PAYLOAD, PROCESSED_AT, REPORTING_DATE, TablePlan, stamped
 from regmill.queries.inputs import catalog_of, current_release, field_map_of
 from regmill.schemas.paths import keep_paths
@@ -131,7 +131,7 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     folder = Scratch.new(spark, "silver-restart")
     raw = table_folder(spark, data_dir, "emir_bronze")
-    inputs = {EMIR.raw_table: replay(raw, batches=3, slices=folder / "slices")}
+    inputs = {EMIR.raw_table: replay(raw, min_batches=3, slices=folder / "slices")}
     plans = emir.silver_tables(EMIR, field_map_of(spark, data_dir))
     stops = {"trade": 1, "trade_schedule": 2, "trade_beneficiary": 0}
     StreamingTables(folder, inputs, plans).update_partly(stops)
@@ -201,7 +201,7 @@ def xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quarantine(spark: SparkSession, data_dir: str, settings: RegimeSettings) -> DataFrame:
     plan = quarantine_table(settings, current_release(catalog_of(spark, data_dir), settings))
-    return _publish(spark, data_dir, [plan], plan.name)
+    return _publish(spark, data_dir, [plan], plan.name).drop(ARRIVAL_DATE)
 
 
 def _publish(

@@ -121,15 +121,15 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile how well each column of the wide trade table is filled, per asset class."""
-    mapping = field_map_of(spark, data_dir).mapping("trade", PAYLOAD)
     trades = good_rows(read_table(spark, data_dir, "emir_bronze"))
+    mapping = field_map_of(spark, data_dir).mapping(emir.FLAT_TABLE, trades.schema[PAYLOAD])
     return nested.fill_rates(trades, mapping, "asset_class")
 
 
 def transaction_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile how well each column of the wide transaction table is filled, per action type."""
-    mapping = field_map_of(spark, data_dir).mapping("transaction", PAYLOAD)
     transactions = good_rows(read_table(spark, data_dir, "mifir_bronze"))
+    mapping = field_map_of(spark, data_dir).mapping(mifir.FLAT_TABLE, transactions.schema[PAYLOAD])
     return nested.fill_rates(transactions, mapping, "action_type")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regmill.functions.dates import is_working_day, utc_date, whole_seconds_between
-from regmill.functions.file_names import batch_name_numbers, complete_batch_name
+from regmill.functions.file_names import FileNames, complete_batch_name
 from regmill.operators.frames import stack, with_values
 from regmill.operators.graph import trace_roots
 from regmill.operators.ordered import with_rank
@@ -84,7 +84,7 @@ def trades_with_envelopes(raw: DataFrame, headers: DataFrame) -> DataFrame:
         REPORTING_DATE,
         "notional_first_leg_amount",
     )
-    version = batch_name_numbers(F.col("file_name"))["file_version"]
+    version = FileNames().batch_numbers()["file_version"]
     message = ("biz_msg_id", "sender_lei", "recipient_lei", "header_creation_ts")
     envelopes = emir.ENVELOPE_FIELDS.select(headers, "file_path", "file_name", *message)
     versioned = envelopes.select("file_path", *message, version.alias("file_version"))
@@ -93,10 +93,10 @@ def trades_with_envelopes(raw: DataFrame, headers: DataFrame) -> DataFrame:
 
 def register(emir_headers: DataFrame, mifir_headers: DataFrame) -> DataFrame:
     """The files of both regimes in one list. Columns that a regime lacks are null."""
-    name = F.col("file_name")
+    names = FileNames()
     common = ("file_path", REPORTING_DATE, "biz_msg_id", "header_creation_ts", "related_biz_msg_id")
-    emir_files = emir_headers.withColumn(REPORTING_DATE, emir.file_reporting_date(name))
-    mifir_files = mifir_headers.withColumn(REPORTING_DATE, mifir.file_reporting_date(name))
+    emir_files = emir_headers.withColumn(REPORTING_DATE, emir.file_reporting_date(names))
+    mifir_files = mifir_headers.withColumn(REPORTING_DATE, mifir.file_reporting_date(names))
     envelopes = {
         "EMIR": emir.ENVELOPE_FIELDS.select(emir_files, *common, "sender_lei", "number_of_records"),
         "MIFIR": mifir.ENVELOPE_FIELDS.select(

@@ -8,10 +8,14 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regmill.functions.file_names import FileNames, NameConvention
 from regmill.sources.tables import collect_settings
 
 CLEAN_SOURCE_MODES = ("OFF", "MOVE", "DELETE")
 
+# The time of a file from which its retention can be counted.
+RETENTION_CLOCKS = {"MODIFIED": "file_modification_time", "LOADED": "processed_at"}
+
 
 @dataclass(frozen=True)
 class RegimeSettings:
@@ -20,6 +24,9 @@ class RegimeSettings:
     `regime` is also the prefix of its bronze tables. `landing_path` and `processed_path` are
     relative to the volume that holds the submissions. With `publish_bad_rows`, the wide silver
     table has a row for every raw row; without it, only for the good ones.
+
+    `silver_path` gives the silver tables a fixed place within the warehouse. `raw_source` and
+    `header_source` name Parquet tables from which they are published instead of the job's own.
     """
 
     regime: str
@@ -32,7 +39,12 @@ class RegimeSettings:
     enable_filename_regex: bool = True
     clean_source_mode: str = "OFF"
     retention_days: int = 7
+    retention_from: str = "MODIFIED"
     publish_bad_rows: bool = True
+    name_convention: NameConvention = NameConvention()
+    silver_path: str = ""
+    raw_source: str = ""
+    header_source: str = ""
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.regime or ""):
@@ -41,6 +53,8 @@ class RegimeSettings:
             raise ValueError(f"{self.regime}: row_tag must be an element name without a prefix")
         if self.clean_source_mode not in CLEAN_SOURCE_MODES:
             raise ValueError(f"{self.regime}: clean_source_mode must be in {CLEAN_SOURCE_MODES}")
+        if self.retention_from not in RETENTION_CLOCKS:
+            raise ValueError(f"{self.regime}: retention_from must be in {list(RETENTION_CLOCKS)}")
         if self.retention_days < 0:
             raise ValueError(f"{self.regime}: retention_days must not be negative")
         landing, processed = _segments(self.landing_path), _segments(self.processed_path)
@@ -59,14 +73,46 @@ class RegimeSettings:
     def header_table(self) -> str:
         return f"{self.regime}_file_headers"
 
+    @property
+    def unread_table(self) -> str:
+        return f"{self.regime}_unread_text"
+
+    @property
+    def silver_raw(self) -> str:
+        return self.raw_source or self.raw_table
+
+    @property
+    def silver_headers(self) -> str:
+        return self.header_source or self.header_table
+
+    @property
+    def envelope_map(self) -> str:
+        """What the field map calls this regime's `submission_file`."""
+        return f"{self.regulation.lower()}_submission_file"
+
+    @property
+    def file_names(self) -> FileNames:
+        return FileNames(self.name_convention, self.enable_filename_regex)
+
 
 def read_settings(table: DataFrame) -> dict[str, RegimeSettings]:
-    """The settings by regime, from a table with one column per setting that is not the default."""
+    """The settings by regime. A setting that has no column, or is null, keeps its default.
+
+    `name_convention` is a map or a struct with those patterns that differ from the default.
+    """
     if "clean_source_mode" in table.columns:
         table = table.withColumn("clean_source_mode", F.upper("clean_source_mode"))
-    given = [field.name for field in fields(RegimeSettings) if field.name in table.columns]
-    rows = collect_settings(table.select(*given))
-    return {row.regime: RegimeSettings(**row.asDict()) for row in rows}
+    names = [field.name for field in fields(RegimeSettings) if field.name in table.columns]
+    settings = {}
+    for row in collect_settings(table.select(*names)):
+        given = _without_nulls(row.asDict(recursive=True))
+        convention = NameConvention(**_without_nulls(given.pop("name_convention", {})))
+        settings[row.regime] = RegimeSettings(**given, name_convention=convention)
+    return settings
+
+
+def _without_nulls(values: dict) -> dict:
+    return {name: value for name, value in values.items() if value is not None}
 
 
 def _segments(path: str) -> list[str]:

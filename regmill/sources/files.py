@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
 from datetime import datetime
-from os import utime
 from urllib.parse import quote
 
 from pyarrow import NativeFile, fs
@@ -26,15 +26,36 @@ class FileTree:
     def open(self, name: str) -> NativeFile:
         return self.file_system.open_input_file(self.path(name))
 
-    def entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
-        """What lies in `folder` ('' for the root), each with its path from the root."""
-        base = self.path(folder) if folder else self.root
-        selector = fs.FileSelector(base, allow_not_found=True, recursive=recursive)
-        for info in self.file_system.get_file_info(selector):
-            yield info.path.removeprefix(f"{self.root}/"), info
+    def create(self, name: str) -> NativeFile:
+        return self.file_system.open_output_stream(self._prepare(name), compression=None)
+
+    def entries(self, folder: str) -> Iterator[tuple[str, bool, fs.FileInfo | None]]:
+        """What lies directly in `folder` ('' for the root): its path, and whether it is a folder.
+
+        A mounted folder is read entry by entry, without the details that cost a call for each.
+        Other file systems return those along with the names.
+        """
+        base, prefix = (self.path(folder), f"{folder}/") if folder else (self.root, "")
+        if not isinstance(self.file_system, fs.LocalFileSystem):
+            found = self.file_system.get_file_info(fs.FileSelector(base, allow_not_found=True))
+            yield from ((prefix + info.base_name, not info.is_file, info) for info in found)
+        elif os.path.isdir(base):
+            with os.scandir(base) as found:
+                yield from ((prefix + entry.name, entry.is_dir(), None) for entry in found)
+
+    def details(self, name: str) -> fs.FileInfo:
+        return self.file_system.get_file_info(self.path(name))
 
     def exists(self, name: str) -> bool:
-        return self.file_system.get_file_info(self.path(name)).type != fs.FileType.NotFound
+        return self.details(name).type != fs.FileType.NotFound
+
+    def readable_size(self, name: str) -> int | None:
+        """The size of a file; None if it cannot be opened now."""
+        try:
+            with self.open(name) as file:
+                return file.size()
+        except OSError:
+            return None
 
     def add(self, name: str, content: bytes, modified: datetime) -> None:
         """Make a file appear whole or not at all. A file that is already there is left alone."""
@@ -45,7 +66,7 @@ class FileTree:
         with self.file_system.open_output_stream(partial, compression=None) as stream:
             stream.write(content)
         if isinstance(self.file_system, fs.LocalFileSystem):
-            utime(partial, (modified.timestamp(), modified.timestamp()))
+            os.utime(partial, (modified.timestamp(), modified.timestamp()))
         self.file_system.move(partial, target)
 
     def move_to(self, other: FileTree, name: str) -> None:

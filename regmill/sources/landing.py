@@ -1,4 +1,4 @@
-"""The landing folder, and the log of the files that have arrived in it.
+"""The landing folder, and logs of the files that have arrived in it.
 
 Spark's file source lists on one machine, remembers every file in that machine's memory and skips
 empty files. The loader therefore streams from a table of arrivals instead. That table is fed by
@@ -9,17 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileInfo
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from regmill.functions.xml import each_value
 from regmill.session import task_count
 from regmill.sources.files import FileTree
-from regmill.sources.tables import stream_parquet
-from regmill.storage import Folder
+from regmill.sources.tables import TASK_BYTES, stream_parquet
+from regmill.storage import Folder, materialize
 
 FILE_COLUMNS = ("file_path", "file_name", "file_modification_time")
 ARRIVAL_SCHEMA = (
@@ -32,19 +36,11 @@ ARRIVAL_SCHEMA = (
 )
 ARRIVALS_PER_PAGE = 10_000
 
-_RECORDED_ON = "recorded_on"
-_LOG_SCHEMA = StructType(list(ARRIVAL_SCHEMA)).add(_RECORDED_ON, "date")
-_ENTRY = "stored_as string, is_folder boolean, size_bytes bigint, modified_micros bigint"
-_ARROW_ENTRY = pa.struct(
-    {
-        "stored_as": pa.string(),
-        "is_folder": pa.bool_(),
-        "size_bytes": pa.int64(),
-        "modified_micros": pa.int64(),
-    }
-)
-# Markers, checksums and uploads in progress.
-_HIDDEN = r"(^|/)[._]|\._COPYING_$"
+_LOG_FOLDERS = "recorded_on date, page bigint"
+_DETAILS = "size_bytes bigint, modified_micros bigint"
+_ENTRY = f"stored_as string, is_folder boolean, details struct<{_DETAILS}>"
+# Markers, checksums, uploads in progress, and the work folder of a Hadoop job.
+_HIDDEN = r"(^|/)([._][^/]*$|_temporary/)|\._COPYING_$"
 # Path segments that are empty or would lead to another folder.
 _UNSAFE_SEGMENT = r"(?<![^/])\.{0,2}(?![^/])"
 
@@ -65,27 +61,39 @@ class FileArea:
         return f"{self.path.strip('/')}/"
 
     def listing(self) -> DataFrame:
-        """Every file that lies here now. Sub-folders are listed in parallel."""
-        spark = self.volume.spark
-        tree = FileTree(self.folder.uri)
+        """Every file that lies here now.
 
-        def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _entries(tree, "", recursive=False)
-
-        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch
-                for name in batch.filter(batch["is_folder"])["stored_as"].to_pylist():
-                    yield from _entries(tree, name, recursive=True)
-
-        top = spark.range(1, numPartitions=1).mapInArrow(list_top, _ENTRY)
-        entries = top.repartition(task_count(spark), "stored_as").mapInArrow(descend, _ENTRY)
-        return entries.where(~F.col("is_folder")).select(
+        The folders of each level are listed in parallel, and then the files are examined in
+        parallel.
+        """
+        spark, tree = self.volume.spark, FileTree(self.folder.uri)
+        entry_type = to_arrow_type(StructType.fromDDL(_ENTRY))
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            entries = (
+                (name, is_folder, info and _details(info))
+                for batch in batches
+                for folder in batch["stored_as"].to_pylist()
+                for name, is_folder, info in tree.entries(folder)
+            )
+            while page := list(islice(entries, ARRIVALS_PER_PAGE)):
+                yield pa.RecordBatch.from_struct_array(pa.array(page, entry_type))
+
+        def examine(name: str, known: dict | None) -> dict | tuple | None:
+            return known or _details(tree.details(name))
+
+        levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("stored_as"))
+        while not levels or not levels[-1].where("is_folder").isEmpty():
+            levels.append(materialize(folders.mapInArrow(list_folders, _ENTRY), "listing"))
+            folders = _by_name(levels[-1].where("is_folder"))
+        files = _by_name(reduce(DataFrame.union, levels).where("NOT is_folder"))
+        files = files.withColumn("details", each_value(examine, _DETAILS, "stored_as", "details"))
+        return materialize(files, "listing").where("details IS NOT NULL").select(
             F.concat(F.lit(self._prefix), "stored_as").alias("file_path"),
             F.substring_index("stored_as", "/", -1).alias("file_name"),
-            F.timestamp_micros("modified_micros").alias("file_modification_time"),
+            F.timestamp_micros("details.modified_micros").alias("file_modification_time"),
             "stored_as",
-            "size_bytes",
+            "details.size_bytes",
         )
 
     def submissions(self) -> DataFrame:
@@ -117,36 +125,88 @@ class FileArea:
         ).mapInArrow(write, ARRIVAL_SCHEMA)
 
 
+def readable_files(files: DataFrame, *areas: FileArea) -> DataFrame:
+    """Those of `files` that can be opened now, each with its path in the volume as `found_at`.
+
+    A copy of the expected size is preferred, and then the earlier of `areas`.
+    """
+    trees = {area.path.strip("/"): FileTree(area.folder.uri) for area in areas}
+
+    def locate(name: str, expected_size: int) -> tuple[str | None, int]:
+        copies = []
+        for path, tree in trees.items():
+            if (size := tree.readable_size(name)) == expected_size:
+                return f"{path}/{name}", size
+            if size is not None:
+                copies.append((f"{path}/{name}", size))
+        return copies[0] if copies else (None, expected_size)
+
+    copy = each_value(locate, "found_at string, size_bytes bigint", "stored_as", "size_bytes")
+    others = files.drop("size_bytes").columns
+    return _by_name(files).select(*others, F.inline(F.array(copy))).where("found_at IS NOT NULL")
+
+
 @dataclass(frozen=True)
-class ArrivalLog:
-    """An append-only table with one row per landed file. A file is known by its path."""
+class FileLog:
+    """An append-only table with one row per file: ARRIVAL_SCHEMA and any `further_columns`.
+
+    A file is known by its path.
+    """
 
     table: Folder
+    further_columns: str = ""
 
     def read(self) -> DataFrame:
-        """The arrivals up to this call; later ones do not show in the result."""
-        pages = self.table.spark.read.schema(_LOG_SCHEMA).parquet(self.table.create().uri)
-        return pages.drop(_RECORDED_ON)
+        """The files up to this call; later ones do not show in the result."""
+        pages = self.table.spark.read.schema(self._schema).parquet(self.table.create().uri)
+        return pages.select(*self._columns)
 
     def stream(self, pages_per_batch: int | None = None) -> DataFrame:
-        """The arrivals as a stream. A page holds up to ARRIVALS_PER_PAGE of them."""
-        return stream_parquet(self.table.create(), _LOG_SCHEMA, pages_per_batch).drop(_RECORDED_ON)
+        """The files as a stream, by default with one page for each task in a micro-batch."""
+        pages_per_batch = pages_per_batch or task_count(self.table.spark)
+        pages = stream_parquet(self.table.create(), self._schema, pages_per_batch)
+        return pages.select(*self._columns)
+
+    def unknown(self, files: DataFrame, key: str = "stored_as") -> DataFrame:
+        return files.join(self.read(), key, "left_anti") if self.table.names() else files
 
     def record(self, files: DataFrame) -> None:
         """Append those of `files` that are not yet known. Repeating it after a crash is safe."""
-        known = self.read()
-        if known.inputFiles():
-            files = files.join(known, "stored_as", "left_anti")
-        # A partitioned write leaves no empty page behind, which would wake every table.
-        pages = files.select(*ARRIVAL_SCHEMA.names, F.current_date().alias(_RECORDED_ON))
-        writer = pages.write.option("maxRecordsPerFile", ARRIVALS_PER_PAGE)
-        writer.parquet(self.table.uri, mode="append", partitionBy=_RECORDED_ON)
-
-
-def _entries(tree: FileTree, folder: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    entries = (
-        (name, not info.is_file, info.size, (info.mtime_ns or 0) // 1_000)
-        for name, info in tree.entries(folder, recursive)
-    )
-    while page := list(islice(entries, ARRIVALS_PER_PAGE)):
-        yield pa.RecordBatch.from_struct_array(pa.array(page, _ARROW_ENTRY))
+        self._append(self.unknown(files), F.lit(0))
+
+    def append_pages(self, files: DataFrame) -> None:
+        """Append `files` in pages that each stand for about TASK_BYTES of their content."""
+
+        def numbered(sizes: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            total = 0
+            for batch in sizes:
+                totals = total + batch.to_numpy().cumsum()
+                total = totals[-1]
+                yield pa.array(totals // TASK_BYTES)
+
+        # Every task numbers its own pages and writes its own files.
+        by_age = files.hint("rebalance").sortWithinPartitions("file_modification_time")
+        self._append(by_age, F.arrow_udf(numbered, "long").asNondeterministic()("size_bytes"))
+
+    @property
+    def _schema(self) -> StructType:
+        others = StructType.fromDDL(", ".join(filter(None, (self.further_columns, _LOG_FOLDERS))))
+        return StructType([*ARRIVAL_SCHEMA, *others])
+
+    @property
+    def _columns(self) -> list[str]:
+        return self._schema.names[:-2]
+
+    def _append(self, files: DataFrame, page: Column) -> None:
+        """A partitioned write leaves no empty page behind, which would wake every table."""
+        folders = {"recorded_on": F.current_date(), "page": page.cast("long")}
+        writer = files.select(*self._columns).withColumns(folders).write.partitionBy(*folders)
+        writer.option("maxRecordsPerFile", ARRIVALS_PER_PAGE).parquet(self.table.uri, mode="append")
+
+
+def _by_name(files: DataFrame) -> DataFrame:
+    return files.repartition(task_count(files.sparkSession), "stored_as")
+
+
+def _details(info: FileInfo) -> tuple[int, int] | None:
+    return (info.size, (info.mtime_ns or 0) // 1_000) if info.is_file else None

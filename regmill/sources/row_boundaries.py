@@ -6,9 +6,11 @@ offsets only; typing and validating the rows is left to Spark.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 from xml.parsers import expat
 
 from pyarrow import NativeFile
@@ -16,10 +18,19 @@ from pyarrow import NativeFile
 from regmill.functions.xml_trees import new_parser
 
 BLOCK_BYTES = 1 << 20
+SMALL_READ_BYTES = 1 << 13
 CUT_SEARCH_BYTES = 1 << 18
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
+class Fault(NamedTuple):
+    """Why and at which byte a file stops being well-formed, and where its last whole row ends."""
+
+    reason: str
+    offset: int
+    unread_from: int
+
+
 def row_tags(block: bytes, row_tag: str) -> Iterator[re.Match[bytes]]:
     """Whatever looks like a start or end tag of the row element, with any prefix.
 
@@ -41,10 +52,13 @@ def guess_cut(file: NativeFile, row_tag: str, start: int, length: int) -> int |
     It is only a guess: from the middle of a file, a tag cannot be told from the inside of a
     comment, nor a row from an element of the same name within one.
     """
-    window = file.read_at(min(length - 1, CUT_SEARCH_BYTES), start)
-    for tag, following in pairwise(row_tags(window, row_tag)):
-        if (tag[1] or tag[0].endswith(b"/>")) and not following[1]:
-            return start + tag.end()
+    window, limit = b"", min(length - 1, CUT_SEARCH_BYTES, file.size() - start)
+    while len(window) < limit:
+        wanted = min(len(window) + SMALL_READ_BYTES, limit - len(window))
+        window += file.read_at(wanted, start + len(window))
+        for tag, following in pairwise(row_tags(window, row_tag)):
+            if (tag[1] or tag[0].endswith(b"/>")) and not following[1]:
+                return start + tag.end()
     return None
 
 
@@ -52,21 +66,30 @@ class RowScan:
     """One pass from `start`, where the elements in `envelope` are open, towards the file's end.
 
     The XML parser decides what is a tag and what is a fault. Inside a row it is only listened to
-    at text that looks like a row tag, so that the bulk of a file costs no Python calls.
+    at text that looks like a row tag, so that the bulk of a file costs no Python calls. Blocks
+    are small around `planned_end`, so that a caller who stops there has read little beyond it.
     """
 
     def __init__(
-        self, file: NativeFile, row_tag: str, start: int = 0, envelope: Sequence[str] = ()
+        self,
+        file: NativeFile,
+        row_tag: str,
+        start: int = 0,
+        envelope: Sequence[str] = (),
+        planned_end: float = math.inf,
     ):
         self.envelope = list(envelope)
-        self.is_broken = False
+        self.fault: Fault | None = None
+        self._planned_end = planned_end
         self._file = file
         self._row_tag = row_tag
         self._block, self._block_start = b"", start
         self._depth = 0
         self._rows_started = 0
         self._parser = new_parser()
-        self._parser.Parse("".join(f"<{name}>" for name in envelope).encode())
+        opening = "".join(f"<{name}>" for name in envelope).encode()
+        self._parser.Parse(opening)
+        self._origin, self._last_row_end = start - len(opening), start
 
     def spans(self) -> Iterator[tuple[int, int]]:
         """Start and end offset of each outermost row element, up to the first fault."""
@@ -82,8 +105,10 @@ class RowScan:
                 yield from self._block_boundaries()
             if not is_blank:
                 self._parser.Parse(b"", True)
-        except expat.ExpatError:
-            self.is_broken = True
+        except expat.ExpatError as error:
+            # Lines and columns are left out, since they count from the start of this pass.
+            reason, offset = str(error).partition(": line ")[0], max(self._parser.ErrorByteIndex, 0)
+            self.fault = Fault(reason, self._origin + offset, self._last_row_end)
 
     def text(self, start: int, end: int) -> str:
         first, last = start - self._block_start, end - self._block_start
@@ -93,12 +118,15 @@ class RowScan:
 
     def _read_block(self) -> bool:
         self._block_start += len(self._block)
-        block = self._file.read_at(BLOCK_BYTES, self._block_start)
+        size = min(abs(self._planned_end - self._block_start) + SMALL_READ_BYTES, BLOCK_BYTES)
+        block = self._file.read_at(size, self._block_start)
+        if len(block) == size < BLOCK_BYTES and block.rfind(b"<") <= 0:
+            block = self._file.read_at(size := BLOCK_BYTES, self._block_start)
         if self._block_start == 0 and b"\0" in block[:4]:
             raise expat.ExpatError("the file is not in UTF-8")
         # A block ends before its last '<', so that no tag is divided.
         last_tag = block.rfind(b"<")
-        self._block = block[:last_tag] if len(block) == BLOCK_BYTES and last_tag > 0 else block
+        self._block = block[:last_tag] if len(block) == size and last_tag > 0 else block
         return bool(block)
 
     def _block_boundaries(self) -> Iterator[int]:
@@ -112,7 +140,8 @@ class RowScan:
             if has_started:
                 yield self._block_start + tag.start()
             if self._depth == 0 and (has_started or was_in_row):
-                yield self._block_start + tag.end()
+                self._last_row_end = self._block_start + tag.end()
+                yield self._last_row_end
         self._feed_between_tags(self._block[done:])
 
     def _feed_between_tags(self, data: bytes) -> None:

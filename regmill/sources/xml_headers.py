@@ -7,9 +7,10 @@ from xml.parsers import expat
 
 from pyarrow import NativeFile
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from regmill.functions.xml import each_value, read_xml
+from regmill.functions.xml import each_value, read_xml, without_hour_24
 from regmill.functions.xml_trees import Misfits, Shape, conform, new_parser
 from regmill.schemas.lexical import XML_SPACE
 from regmill.schemas.xsd import local_name
@@ -24,8 +25,8 @@ def with_headers(files: DataFrame, root: str, row_tag: str, header_type: StructT
     """Add each file's typed header, without its empty elements and mistyped values.
 
     `files` names files below the URI `root` by `stored_as`. Reading stops at the first row
-    element, so the cost does not depend on a file's size. The header is null if the file is blank,
-    gone, or has a fault before its first row.
+    element, so the cost does not depend on a file's size. The header is null if the file is blank
+    or has a fault before its first row. A file that cannot be read is an error.
     """
     shape = Shape.of(header_type)
     tree = FileTree(root)
@@ -35,12 +36,15 @@ def with_headers(files: DataFrame, root: str, row_tag: str, header_type: StructT
             with tree.open(name) as file:
                 header = _HeaderBuilder(row_tag, shape).read(file)
             conform(header, shape, Misfits())
-        except (expat.ExpatError, RecursionError, FileNotFoundError, PermissionError):
+        except (expat.ExpatError, RecursionError):
             return None
         return ET.tostring(header, encoding="unicode")
 
-    header = read_xml(each_value(read_header, "string", "stored_as"), header_type)
-    return files.repartition(task_count(files.sparkSession), "stored_as").withColumn(HEADER, header)
+    return (
+        files.repartition(task_count(files.sparkSession), "stored_as")
+        .withColumn(HEADER, each_value(read_header, "string", "stored_as"))
+        .withColumn(HEADER, read_xml(without_hour_24(F.col(HEADER), header_type), header_type))
+    )
 
 
 class _FirstRow(Exception):

@@ -4,20 +4,22 @@ Spark's XML reader gives each file to one task. Here a large file is divided int
 in three steps:
 
 1. Each range guesses where its first row starts and reads on from there, until it arrives between
-   two rows exactly at the guess of a later range.
+   two rows exactly at the guess of a later range. It sets its rows aside on shared storage.
 2. Starting from offset 0, these parts are chained end to start. A wrong guess is never arrived at,
    nor is anything after a fault, so such parts drop out. The chain also numbers the rows.
-3. The confirmed parts, and the small files as one part each, are read in parallel.
+3. The rows of the confirmed parts are returned, and small files are read as one part each.
 
-The result is therefore the same however a file is divided, and a task never holds more of a file
-than one block and the rows of one Arrow batch.
+The result is therefore the same however a file is divided. A file is read and parsed about once,
+and a task never holds more of it than one block and the rows of one Arrow batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,98 +28,79 @@ from pyspark.sql.types import StructType
 from regmill.functions.xml import each_value
 from regmill.session import task_count
 from regmill.sources.files import FileTree
-from regmill.sources.row_boundaries import RowScan, guess_cut
+from regmill.sources.row_boundaries import Fault, RowScan, guess_cut
+from regmill.sources.unread_text import text_at_fault
+from regmill.storage import Scratch
 
 SPLIT_BYTES = 4 << 20
 MAX_RANGES_PER_FILE = 1 << 16
 BATCH_CHARACTERS = 1 << 20
 
-# What follows the last complete row of a broken file can be gigabytes. Its bad row quotes this
-# much of it; the file itself remains the record.
-BROKEN_EXCERPT_BYTES = 1 << 20
-
-_PART = "start bigint, stop bigint, rows bigint, envelope array<string>"
+_FAULT = "struct<reason string, offset bigint, unread_from bigint>"
+_ROW = f"xml string, row_no bigint, fault {_FAULT}"
+_PART = f"start bigint, stop bigint, rows bigint, kept_as string, fault {_FAULT}"
 
 
 def scan_rows(
-    files: DataFrame, root: str, row_tag: str, split_bytes: int = SPLIT_BYTES
+    files: DataFrame,
+    root: str,
+    row_tag: str,
+    split_bytes: int = SPLIT_BYTES,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """One row per outermost `row_tag` element, plus one for each file that is not well-formed.
 
     `files` names files below the URI `root` by `stored_as` and gives their `size_bytes`. Its
-    columns are kept, and three are added: `row_no`, the 0-based place in the file; `xml`, the text
-    as written; and `is_fault`, true for the extra row that ends a broken file.
+    columns are kept, and three are added: `xml`, the text as written; `row_no`, the 0-based place
+    in the file; and `fault`, which is set only in the extra row that ends a broken file. A file
+    that cannot be read fails the scan. `scratch` holds the parts of large files meanwhile.
     """
-    tree = FileTree(root)
+    spark = files.sparkSession
+    reader = _Reader(root, (scratch or Scratch.new(spark, "scan")).uri, row_tag)
     packed = files.select(F.struct("*").alias("file"))
     is_large = F.col("file.size_bytes") > split_bytes
-    parts = _confirmed_parts(packed.where(is_large), tree, row_tag, split_bytes)
+    parts = _confirmed_parts(packed.where(is_large), reader, split_bytes)
     work = parts.unionByName(packed.where(~is_large), allowMissingColumns=True)
-    schema = StructType([packed.schema["file"]])
-    schema.add("row_no", "long").add("xml", "string").add("is_fault", "boolean")
+    added = StructType.fromDDL(_ROW)
+    added_fields = to_arrow_schema(added)
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _read_parts(batch, tree, row_tag)
+            for rows in _in_batches(reader.rows_of(batch)):
+                *columns, places = zip(*rows)
+                found = pa.record_batch(list(map(list, columns)), schema=added_fields)
+                yield found.add_column(0, "file", batch["file"].take(list(places)))
 
-    rows = _deal_out(work, task_count(files.sparkSession)).mapInArrow(read_parts, schema)
-    return rows.select("file.*", "row_no", "xml", "is_fault")
+    rows = _deal_out(work).mapInArrow(read_parts, StructType([*packed.schema, *added]))
+    return rows.select("file.*", *added.names)
 
 
-def _deal_out(work: DataFrame, tasks: int) -> DataFrame:
+def _deal_out(work: DataFrame) -> DataFrame:
     """Send the consecutive ranges of a file to consecutive tasks."""
-    place = F.hash("file.stored_as").cast("long") + F.coalesce("range_no", F.lit(0))
+    tasks = task_count(work.sparkSession)
+    place = F.hash("file.stored_as").cast("long") + F.zeroifnull("range_no")
     return work.repartitionById(tasks, F.pmod(place, F.lit(tasks)).cast("int"))
 
 
-def _confirmed_parts(files: DataFrame, tree: FileTree, row_tag: str, split_bytes: int) -> DataFrame:
-    size = F.col("file.size_bytes")
+def _confirmed_parts(files: DataFrame, reader: _Reader, split_bytes: int) -> DataFrame:
+    name, size = F.col("file.stored_as"), F.col("file.size_bytes")
     length = F.greatest(F.lit(split_bytes), F.ceil(size / MAX_RANGES_PER_FILE))
-    ranges = files.select(
-        "file", F.explode(F.sequence(F.lit(0), F.floor((size - 1) / length))).alias("range_no")
+    envelope = each_value(reader.envelope, "array<string>", name)
+    ranges = files.withColumn("envelope", envelope).select(
+        "*", F.explode(F.sequence(F.lit(0), F.floor((size - 1) / length))).alias("range_no")
     )
-
-    def measure_part(name: str, range_no: int, range_bytes: int) -> tuple | None:
-        try:
-            with tree.open(name) as file:
-                return _measure(file, row_tag, range_no, range_bytes)
-        except (FileNotFoundError, PermissionError):
-            return None if range_no else (0, None, 0, [])
-
-    tasks = task_count(files.sparkSession)
-    part = each_value(measure_part, _PART, "file.stored_as", "range_no", length)
-    measured = _deal_out(ranges, tasks).select("file.stored_as", "*", part.alias("part"))
-    schema = StructType(list(measured.schema.fields)).add("first_row_no", "long")
+    part = each_value(reader.cut_part, _PART, name, "range_no", length, "envelope")
+    parts = _deal_out(ranges).select(name, "file", "range_no", part.alias("part"))
+    schema = StructType(list(parts.schema.fields)).add("first_row_no", "long")
     # Timestamps come in labelled with the session's time zone, but must go back as UTC.
     as_declared = to_arrow_schema(schema)
-    by_file = measured.repartition(tasks, "stored_as").groupBy("stored_as")
-    chained = by_file.applyInArrow(lambda parts: _chain(parts).cast(as_declared), schema)
-    return chained.drop("stored_as")
-
-
-def _measure(file: pa.NativeFile, row_tag: str, range_no: int, range_bytes: int) -> tuple | None:
-    """The part that starts in a range. Its stop is null if it runs to a fault or the end."""
-    start = guess_cut(file, row_tag, range_no * range_bytes, range_bytes) if range_no else 0
-    if start is None:
-        return None
-    head = RowScan(file, row_tag)
-    if next(head.boundaries(), None) is None or not head.envelope:
-        return None if start else (0, None, 0, [])
-    envelope = head.envelope if start else []
-    scan = RowScan(file, row_tag, start, envelope)
-    rows, reached_range, next_cut = 0, range_no, None
-    for rows, (_, end) in enumerate(scan.spans(), start=1):
-        if end // range_bytes > reached_range:
-            reached_range = end // range_bytes
-            next_cut = guess_cut(file, row_tag, reached_range * range_bytes, range_bytes)
-        if end == next_cut and scan.envelope == head.envelope:
-            return start, end, rows, envelope
-    return start, None, rows, envelope
-
-
-def _chain(measured: pa.Table) -> pa.Table:
+    by_file = parts.repartition(task_count(files.sparkSession), "stored_as").groupBy("stored_as")
+    return by_file.applyInArrow(lambda own: _chain(own).cast(as_declared), schema).drop("stored_as")
+
+
+def _chain(guessed: pa.Table) -> pa.Table:
     """Keep those of a file's parts that are reached from its first byte."""
-    parts = measured["part"].to_pylist()
+    parts = guessed["part"].to_pylist()
     place_by_start = {part["start"]: place for place, part in enumerate(parts) if part}
     places, first_row_numbers = [], []
     offset = rows = 0
@@ -126,45 +109,92 @@ def _chain(measured: pa.Table) -> pa.Table:
         places.append(place)
         first_row_numbers.append(rows)
         offset, rows = parts[place]["stop"], rows + parts[place]["rows"]
-    return measured.take(places).append_column("first_row_no", pa.array(first_row_numbers))
-
-
-def _read_parts(work: pa.RecordBatch, tree: FileTree, row_tag: str) -> Iterator[pa.RecordBatch]:
-    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
-        places, *columns = (pa.array(column) for column in zip(*rows))
-        names = ["file", "row_no", "xml", "is_fault"]
-        return pa.record_batch([work["file"].take(places), *columns], names=names)
-
-    names = work["file"].field("stored_as").to_pylist()
-    tasks = zip(names, work["part"].to_pylist(), work["first_row_no"].to_pylist())
-    rows, characters = [], 0
-    for place, (name, part, first_row_no) in enumerate(tasks):
-        bounds = (part["start"], part["stop"], part["envelope"]) if part else (0, None, ())
-        texts = _part_texts(tree, name, row_tag, *bounds)
-        for row_no, (xml, is_fault) in enumerate(texts, start=first_row_no or 0):
-            rows.append((place, row_no, xml, is_fault))
-            characters += len(xml)
-            if characters >= BATCH_CHARACTERS:
-                yield to_batch(rows)
-                rows, characters = [], 0
-    if rows:
-        yield to_batch(rows)
-
-
-def _part_texts(
-    tree: FileTree, name: str, row_tag: str, start: int, stop: int | None, envelope: Sequence[str]
-) -> Iterator[tuple[str, bool]]:
-    """A file that is gone or forbidden counts as broken; other I/O errors retry the task."""
-    try:
-        file = tree.open(name)
-    except (FileNotFoundError, PermissionError):
-        yield "", True
-        return
-    with file:
-        scan, end = RowScan(file, row_tag, start, envelope), start
-        for first, end in scan.spans():
-            yield scan.text(first, end), False
-            if end == stop:
-                return
-        if scan.is_broken:
-            yield scan.text(end, end + BROKEN_EXCERPT_BYTES), True
+    return guessed.take(places).append_column("first_row_no", pa.array(first_row_numbers))
+
+
+def _in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Lists of rows whose first members, which are texts, add up to about BATCH_CHARACTERS."""
+    batch, characters = [], 0
+    for row in rows:
+        batch.append(row)
+        characters += len(row[0])
+        if characters >= BATCH_CHARACTERS:
+            yield batch
+            batch, characters = [], 0
+    if batch:
+        yield batch
+
+
+class _Reader:
+    """The steps of the scan that touch files. They run inside tasks."""
+
+    def __init__(self, root: str, scratch: str, row_tag: str):
+        self._files, self._kept, self._row_tag = FileTree(root), FileTree(scratch), row_tag
+
+    def envelope(self, name: str) -> list[str]:
+        """The elements that are open at a file's first row; none if it has no row."""
+        with self._files.open(name) as file:
+            head = RowScan(file, self._row_tag, planned_end=0)
+            return [] if next(head.boundaries(), None) is None else head.envelope
+
+    def cut_part(self, name: str, range_no: int, length: int, envelope: list[str]) -> tuple | None:
+        """The part that starts in a range. Its stop is null if it runs to a fault or the end."""
+        if range_no and not envelope:
+            return None
+        with self._files.open(name) as file:
+            start = guess_cut(file, self._row_tag, range_no * length, length) if range_no else 0
+            if start is None:
+                return None
+            opened = envelope if start else ()
+            scan = RowScan(file, self._row_tag, start, opened, (range_no + 1) * length)
+            stop = None
+
+            def texts() -> Iterator[tuple[str]]:
+                nonlocal stop
+                reached_range, next_cut = range_no, None
+                for first, end in scan.spans():
+                    yield (scan.text(first, end),)
+                    if envelope and end // length > reached_range:
+                        reached_range = end // length
+                        next_cut = guess_cut(file, self._row_tag, reached_range * length, length)
+                    if end == next_cut and scan.envelope == envelope:
+                        stop = end
+                        return
+
+            kept_as, rows = self._set_aside(texts())
+            return start, stop, rows, kept_as, scan.fault
+
+    def rows_of(self, work: pa.RecordBatch) -> Iterator[tuple]:
+        """The text, number and fault of each row, and the place in `work` of its file or part."""
+        names = work["file"].field("stored_as").to_pylist()
+        tasks = zip(names, work["part"].to_pylist(), work["first_row_no"].to_pylist())
+        for place, (name, part, first_row_no) in enumerate(tasks):
+            texts = self._kept_texts(name, part) if part else self._file_texts(name)
+            for row_no, (xml, fault) in enumerate(texts, start=first_row_no or 0):
+                yield xml, row_no, fault, place
+
+    def _set_aside(self, texts: Iterable[tuple[str]]) -> tuple[str, int]:
+        """Each attempt of a task writes a file of its own, so that repeating it does no harm."""
+        name, schema, count = f"{uuid.uuid4().hex}.parquet", pa.schema({"xml": pa.string()}), 0
+        with self._kept.create(name) as file, pq.ParquetWriter(file, schema) as writer:
+            for rows in _in_batches(texts):
+                writer.write_batch(pa.record_batch([[xml for (xml,) in rows]], schema=schema))
+                count += len(rows)
+        return name, count
+
+    def _kept_texts(self, name: str, part: dict) -> Iterator[tuple[str, Fault | None]]:
+        with self._kept.open(part["kept_as"]) as file:
+            kept = pq.ParquetFile(file)
+            for group in range(kept.num_row_groups):
+                yield from ((xml, None) for xml in kept.read_row_group(group)["xml"].to_pylist())
+        if part["fault"]:
+            fault = Fault(**part["fault"])
+            with self._files.open(name) as file:
+                yield text_at_fault(file, fault), fault
+
+    def _file_texts(self, name: str) -> Iterator[tuple[str, Fault | None]]:
+        with self._files.open(name) as file:
+            scan = RowScan(file, self._row_tag)
+            yield from ((scan.text(*span), None) for span in scan.spans())
+            if scan.fault:
+                yield text_at_fault(file, scan.fault), scan.fault

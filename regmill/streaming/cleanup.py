@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regmill.session import task_count
+from regmill.settings import RETENTION_CLOCKS, RegimeSettings
 from regmill.sources.files import FileTree
-from regmill.sources.landing import ArrivalLog, FileArea
+from regmill.sources.landing import FileArea, FileLog
 from regmill.storage import Scratch
 
 
-def due_files(landing: FileArea, loaded: DataFrame, now: datetime, days: int) -> DataFrame:
-    """The files in the landing folder that are among `loaded` and arrived `days` or more ago.
+def due_files(
+    landing: FileArea, loaded: DataFrame, now: datetime, settings: RegimeSettings
+) -> DataFrame:
+    """The files in the landing folder that are among `loaded` and whose retention has passed.
 
     A file that has changed in size since it was loaded is never due.
     """
-    expired = loaded.where(F.col("file_modification_time") <= F.lit(now - timedelta(days=days)))
+    since = F.col(RETENTION_CLOCKS[settings.retention_from])
+    expired = loaded.where(since <= F.lit(now - timedelta(days=settings.retention_days)))
     return landing.listing().join(expired, ["stored_as", "size_bytes"], "left_semi")
 
 
@@ -30,7 +34,7 @@ def archive(due: DataFrame, landing: FileArea, processed: FileArea) -> None:
     _for_each_file(due, lambda name: source.move_to(target, name))
 
 
-def purge(due: DataFrame, landing: FileArea, purge_list: ArrivalLog) -> None:
+def purge(due: DataFrame, landing: FileArea, purge_list: FileLog) -> None:
     """Delete files if this run made the landing folder; otherwise list them for deletion.
 
     Submissions are legal records, and the library destroys none that it did not write itself.

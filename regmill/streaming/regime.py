@@ -2,40 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from regmill.operators.mapping import FieldMap
-from regmill.plans import emir, mifir
+from regmill.plans import emir, generic, mifir
 from regmill.plans.bronze import ARRIVALS, bronze_tables
-from regmill.plans.table import TablePlan
 from regmill.schemas.catalog import SchemaCatalog
 from regmill.settings import RegimeSettings
-from regmill.sources.landing import ArrivalLog, FileArea
-from regmill.storage import Folder
+from regmill.sources.landing import FileArea, FileLog, readable_files
+from regmill.sources.tables import stream_parquet
+from regmill.storage import Folder, Scratch
 from regmill.streaming import cleanup
 from regmill.streaming.tables import StreamingTables
 
-# The silver tables of each regulation. A regime that has none is loaded into bronze only.
-SILVER_TABLES: dict[str, Callable[[RegimeSettings, FieldMap], list[TablePlan]]] = {
-    "EMIR": emir.silver_tables,
-    "MIFIR": mifir.silver_tables,
-}
+# The regulations that have silver tables of their own design. All others get the generic ones.
+SILVER_PLANS = {"EMIR": emir, "MIFIR": mifir}
 
 
 class ReleaseChanged(RuntimeError):
     """The stored tables were built under another schema release and need a full refresh."""
 
 
+class FilesMissing(RuntimeError):
+    """A rebuild would lose the rows of files that are neither landed nor archived."""
+
+
 class RegimeJob:
     """Loads the files of a regime exactly once each, however often it is run or interrupted.
 
     `volume` holds the landing and archive folders. The tables and their saved progress lie in
-    `warehouse`/REGIME/build-N; a full refresh starts the next build. Silver tables are kept if
-    a `field_map` is given. `pages_per_batch` bounds a micro-batch, in pages of the arrival log.
-    Only one job may run for a regime at a time.
+    `warehouse`/REGIME/build-N, unless the settings give silver a place of its own; a full refresh
+    starts the next build. A wide table that `field_map` does not define gets a column for each leaf
+    of its source. `pages_per_batch` bounds a micro-batch, in pages of a `FileLog`; by default it
+    follows the size of the cluster. Only one job may run for a regime at a time.
+
+    A file passes through three logs: `arrivals` once it is known, `queue` once it can be opened,
+    and `loaded`, which outlives the builds, once all tables have stored it.
     """
 
     def __init__(
@@ -51,46 +56,77 @@ class RegimeJob:
         self.landing = FileArea(volume, settings.landing_path)
         self.archive = FileArea(volume, settings.processed_path)
         self._home = warehouse / settings.regime
+        self.loaded = FileLog(self._home / "loaded", "processed_at timestamp")
+        self._silver_place = warehouse / settings.silver_path if settings.silver_path else None
         self._pages_per_batch = pages_per_batch
+        self._scratch = Scratch.new(volume.spark, "scan")
+
+        field_map = field_map or FieldMap()
+        design = SILVER_PLANS.get(settings.regulation, generic)
+        releases = catalog.releases(settings.regime, settings.row_tag)
+        field_map.check_paths(design.FLAT_TABLE, (release.row_type for release in releases))
+        field_map.check_paths(settings.envelope_map, (release.header_type for release in releases))
         release = catalog.release(settings.regime, settings.schema_release, settings.row_tag)
-        self._plans = bronze_tables(self.landing.folder.uri, settings, release)
-        if field_map is not None and settings.regulation in SILVER_TABLES:
-            self._plans += SILVER_TABLES[settings.regulation](settings, field_map)
+        bronze = bronze_tables(volume.uri, settings, release, self._scratch)
+        silver = design.silver_tables(settings, field_map)
+        self._plans = bronze + silver
+        self.bronze_names = [plan.name for plan in bronze]
+        self.silver_names = [plan.name for plan in silver]
+        self.flat_table = design.FLAT_TABLE
         self._open((self._published.names() or [self._build_name(1)])[-1])
 
     def deliver(self, files: DataFrame) -> None:
         """Put the files held in a table into the landing folder, and announce them."""
-        self.arrivals.record(self.landing.unpack(files))
+        self.arrivals.record(self.landing.unpack(self.arrivals.unknown(files, "file_path")))
 
     def discover(self) -> None:
         """Take note of the files that were put into the landing folder unannounced."""
         self.arrivals.record(self.landing.submissions())
 
+    def admit(self) -> None:
+        """Queue the arrivals that can be opened now. The others stay pending for the next run."""
+        pending = self.queue.unknown(self.arrivals.read())
+        self.queue.append_pages(readable_files(pending, self.landing, self.archive))
+
+    def load(self, *tables: str) -> None:
+        """Bring the named tables, or all, up to date with the files that have arrived."""
+        self._publish()
+        self.admit()
+        with self._scratch:
+            self.tables.update(*tables)
+
     def update(self, discover: bool = True, now: datetime | None = None) -> None:
         """Load all new files into all tables, then clean the landing folder as of `now`.
 
         The folder need not be listed (`discover`) where every file comes through `deliver`.
         """
-        self._publish()
         if discover:
             self.discover()
-        # Whatever has arrived before the tables start is fully stored once they have finished.
-        arrived = self.arrivals.read()
-        self.tables.update()
-        self._clean(arrived, now or datetime.now(UTC))
+        self.load()
+        now = now or datetime.now(UTC)
+        self.loaded.record(self.queue.read().withColumn("processed_at", F.lit(now)))
+        self._clean(now)
 
-    def full_refresh(self) -> None:
-        """Rebuild every table from the files still in the landing folder, with fresh progress.
+    def full_refresh(self, allow_missing: bool = False) -> None:
+        """Rebuild every table from the landed and the archived files, with fresh progress.
 
-        Readers go on seeing the previous build until the new one is complete.
+        If a file that was loaded before is in neither place, nothing changes, unless
+        `allow_missing`. Readers go on seeing the previous build until the new one is complete.
+        Silver tables in a place of their own are refilled there, once bronze is complete.
         """
-        landed = self.landing.listing()
-        retained = self.arrivals.read().join(landed, "stored_as", "left_semi")
+        previous, known, queued = self._build, self.arrivals.read(), self.queue.read()
         builds = [name for name in self._home.names() if name.startswith("build-")]
         self._open(self._build_name(int(builds[-1].split("-")[1]) + 1))
-        self.arrivals.record(retained)
-        self.tables.update()
+        self.arrivals.record(known)
+        self.admit()
+        if not allow_missing and (missing := self.queue.unknown(queued).first()):
+            self._open(previous)
+            raise FilesMissing(f"{missing.file_path} was loaded before, but cannot be read now")
+        with self._scratch:
+            self.tables.update(*(self.bronze_names if self._silver_place else ()))
         self._publish()
+        if self._silver_place:
+            self.tables.update(*self.silver_names)
 
     def read(self, table: str) -> DataFrame:
         return self.tables.read(table)
@@ -103,22 +139,43 @@ class RegimeJob:
         return f"build-{number:04d}-release-{self.settings.schema_release}"
 
     def _open(self, build: str) -> None:
-        self._build = build
-        self.arrivals = ArrivalLog(self._home / build / ARRIVALS)
-        inputs = {ARRIVALS: self.arrivals.stream(self._pages_per_batch)}
-        self.tables = StreamingTables(self._home / build, inputs, self._plans)
+        self._build, folder = build, self._home / build
+        self.arrivals = FileLog(folder / ARRIVALS)
+        self.queue = FileLog(folder / "queue", "found_at string")
+        queued = self.queue.stream(self._pages_per_batch)
+        inputs = {ARRIVALS: queued.withColumn("stored_as", F.col("found_at")).drop("found_at")}
+        for source in filter(None, (self.settings.raw_source, self.settings.header_source)):
+            schema = folder.spark.read.parquet(source).schema
+            inputs[source] = stream_parquet(Folder.at(folder.spark, source), schema)
+        places = dict.fromkeys(self.silver_names, self._silver_place or folder)
+        self.tables = StreamingTables(folder, inputs, self._plans, places)
 
     def _publish(self) -> None:
         if not self._build.endswith(f"-release-{self.settings.schema_release}"):
             raise ReleaseChanged(f"{self.settings.regime}: {self._build} needs a full refresh")
         if not (self._published / self._build).exists():
             self._published.write_text(self._build)
+        if self._silver_place:
+            self._take_over(self._silver_place)
 
-    def _clean(self, loaded: DataFrame, now: datetime) -> None:
-        if self.settings.clean_source_mode == "OFF":
+    def _take_over(self, place: Folder) -> None:
+        """Make room for this build's silver tables: the last build's move to its own folder."""
+        owners = place / f"_{self.settings.regime}_builds"
+        if (previous := owners.names()[-1:]) == [self._build]:
+            return
+        for table in (place / name for name in self.silver_names):
+            if table.names() and not previous:
+                raise FileExistsError(f"{table} was not written by the {self.settings.regime} job")
+            if table.names():
+                table.move_into(self._home / previous[0])
+        owners.write_text(self._build)
+
+    def _clean(self, now: datetime) -> None:
+        settings = self.settings
+        if settings.clean_source_mode == "OFF":
             return
-        due = cleanup.due_files(self.landing, loaded, now, self.settings.retention_days)
-        if self.settings.clean_source_mode == "MOVE":
+        due = cleanup.due_files(self.landing, self.loaded.read(), now, settings)
+        if settings.clean_source_mode == "MOVE":
             cleanup.archive(due, self.landing, self.archive)
         else:
-            cleanup.purge(due, self.landing, ArrivalLog(self._home / "purge_list"))
+            cleanup.purge(due, self.landing, FileLog(self._home / "purge_list"))

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regmill.operators.frames import spread
+from regmill.operators.skew import lookup_join
 from regmill.operators.xml_records import with_document, with_payload
-from regmill.plans.bronze import LINEAGE, bad_rows
+from regmill.plans.bronze import LINEAGE, bad_rows, quarantine
 from regmill.plans.mifir import TRANSACTION_FIELDS
 from regmill.plans.table import PAYLOAD, TablePlan
 from regmill.reports.basis import IS_CANCEL, IS_NEW
+from regmill.schemas.catalog import Release
 from regmill.schemas.xsd import parse_xsd
-from regmill.sinks.batch_tables import MergedTable
-from regmill.storage import Folder
+from regmill.sinks.batch_tables import BatchTable, MergedTable
+from regmill.sources.unread_text import closed_rows
+from regmill.storage import Folder, Scratch
 from regmill.streaming.tables import StreamingTables
 
 
@@ -26,13 +29,13 @@ class RecordCounts:
     COUNTS = ("number_of_records", "new_records", "cancel_records")
 
     def __init__(self, folder: Folder):
-        self._files = MergedTable(folder, self._per_file)
+        self._files = MergedTable(folder, ["file_path"], self._per_file)
 
     def add_envelopes(self, envelopes: DataFrame, update_id: int) -> None:
         """Store envelopes, with any columns beside `file_path`. Their counts start as null."""
         details = F.struct(*envelopes.drop("file_path", *self.COUNTS).columns).alias("envelope")
         counts = (F.lit(None).cast("long").alias(name) for name in self.COUNTS)
-        self._files.merge(envelopes.select("file_path", details, *counts), update_id)
+        self._files.append(envelopes.select("file_path", details, *counts), update_id)
 
     def add_rows(self, raw: DataFrame, update_id: int) -> None:
         """Count raw rows that no earlier update held. An `update_id` is applied only once."""
@@ -42,7 +45,7 @@ class RecordCounts:
             *(count.alias(name) for count, name in zip(counts, self.COUNTS))
         )
         no_envelope = F.lit(None).cast(self._files.read().schema["envelope"].dataType)
-        self._files.merge(files.withColumn("envelope", no_envelope), update_id)
+        self._files.append(files.withColumn("envelope", no_envelope), update_id)
 
     def read(self) -> DataFrame:
         files = self._files.read().where("envelope IS NOT NULL")
@@ -54,6 +57,60 @@ class RecordCounts:
         )
 
 
+class BrokenFileRecovery:
+    """The rows that follow the faults of broken files, found in a job's table of unread text.
+
+    They are stored in the shape of the raw table, with the lineage of their file and their place in
+    it. `is_well_formed` tells an intact row from a damaged one. The files themselves are not
+    needed.
+    """
+
+    def __init__(self, folder: Folder, release: Release):
+        self._release = release
+        self._files, self._rows, self._rejected = (
+            BatchTable(folder / name) for name in ("files", "raw", "quarantine")
+        )
+
+    def update(self, unread: DataFrame) -> None:
+        """Finish a batch that was broken off, then take on the files that no batch has had."""
+        self._recover(unread, self._files.last_batch())
+        batch_id, files = self._files.last_batch() + 1, unread.where(
+            "chunk_no = 0"
+        ).select(*LINEAGE)
+        if batch_id:
+            files = files.join(self._files.read(), "file_path", "anti")
+        if not batch_id or not files.isEmpty():
+            self._files.append(files.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            self._recover(unread, batch_id)
+
+    def read(self) -> DataFrame:
+        return self._rows.read()
+
+    def read_quarantine(self) -> DataFrame:
+        return self._rejected.read()
+
+    def _recover(self, unread: DataFrame, batch_id: int) -> None:
+        if batch_id == self._rejected.last_batch():
+            return
+        release, text = self._release, F.make_valid_utf8(F.col("xml").cast("string"))
+        files = self._files.read().where(F.col("batch_id") == batch_id)
+        found = closed_rows(lookup_join(unread, files, ["file_path"], "semi"), release.row_tag)
+        documents = with_document(spread(lookup_join(found, files, ["file_path"])), text)
+        document = F.when(F.is_valid_utf8(F.col("xml").cast("string")), F.col("document"))
+        rows = with_payload(documents, text, document, release.row_type, release.row_xsd).select(
+            *LINEAGE,
+            "row_no",
+            document.isNotNull().alias("is_well_formed"),
+            "corrupted_record",
+            "rescued_data",
+            PAYLOAD,
+        )
+        with Scratch.new(unread.sparkSession, "recovered") as scratch:
+            rows = scratch.store(rows)
+            self._rows.append(rows, batch_id)
+            self._rejected.append(quarantine(rows, release.row_xsd), batch_id)
+
+
 class QuarantineReplay:
     """Rejected rows parsed again with the rules and types of another XSD, each of them once.
 

@@ -6,28 +6,39 @@ saved progress, so tables may be stopped at different points and resumed one by
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
+from pyspark import TaskContext
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from regmill.functions.xml import each_value
 from regmill.operators.skew import evenly_by
 from regmill.plans.table import TablePlan
 from regmill.sources.tables import stream_parquet
 from regmill.storage import Folder
 
 _POLL_SECONDS = 0.02
+_PLANNED_STOP = "the update was broken off as planned"
 
 
 class StreamingTables:
-    """The tables of `plans`, stored in `folder`.
+    """The tables of `plans`, stored in `folder` unless `places` gives one another folder.
 
     A table's source is one of the `inputs`, or a table that is listed before it.
     """
 
-    def __init__(self, folder: Folder, inputs: Mapping[str, DataFrame], plans: Sequence[TablePlan]):
+    def __init__(
+        self,
+        folder: Folder,
+        inputs: Mapping[str, DataFrame],
+        plans: Sequence[TablePlan],
+        places: Mapping[str, Folder] | None = None,
+    ):
         self.folder = folder
+        self._places = places or {}
         self._inputs = inputs
         self._plans = {plan.name: plan for plan in plans}
         self._streams: dict[str, DataFrame] = {}
@@ -36,34 +47,45 @@ class StreamingTables:
     def names(self) -> list[str]:
         return list(self._plans)
 
+    def location(self, name: str) -> Folder:
+        return self._places.get(name, self.folder) / name
+
     def update(self, *names: str) -> None:
         """Append all new input to the named tables, or to all, and return once none is left."""
-        self.update_partly(dict.fromkeys(names or self._plans, math.inf))
+        self.update_partly(dict.fromkeys(names or self._plans))
 
-    def update_partly(self, batches: Mapping[str, float]) -> None:
-        """Update the named tables, but stop each in mid-flight once it has stored so many batches.
+    def update_partly(self, batches: Mapping[str, int | None]) -> list[str]:
+        """Let each named table store so many batches, or all for None, and break off the next one.
 
-        Tables run side by side, each as soon as its source has finished. If one fails, all stop.
+        Returns the tables that were left unfinished. Tables run side by side, each as soon as its
+        source has ended. If one fails, all stop.
         """
-        waiting, running = list(batches), {}
+        waiting, running, unfinished = list(batches), {}, []
         try:
             while waiting or running:
                 for name in list(waiting):
                     self._stream(name)
                     if self._plans[name].source not in (*waiting, *running):
-                        running[name] = self._start(name)
+                        running[name] = self._start(name, batches[name])
                         waiting.remove(name)
                 for name, query in list(running.items()):
-                    if query.awaitTermination(_POLL_SECONDS) or _has_stored(query, batches[name]):
-                        running.pop(name).stop()
+                    try:
+                        if not query.awaitTermination(_POLL_SECONDS):
+                            continue
+                    except StreamingQueryException as failure:
+                        if _PLANNED_STOP not in str(failure).partition("\n")[0]:
+                            raise
+                        unfinished.append(name)
+                    running.pop(name).stop()
         finally:
             for query in running.values():
                 query.stop()
+        return sorted(unfinished)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is committed now; later updates do not show in the result."""
         schema = self._stream(name).schema
-        stored = self.folder.spark.read.schema(schema).parquet((self.folder / name).create().uri)
+        stored = self.folder.spark.read.schema(schema).parquet(self.location(name).create().uri)
         return stored.selectExpr(*(f"`{column}`" for column in schema.names))
 
     def create_views(self, prefix: str = "") -> None:
@@ -80,27 +102,41 @@ class StreamingTables:
     def _source(self, name: str) -> DataFrame:
         if name in self._inputs:
             return self._inputs[name]
-        return stream_parquet((self.folder / name).create(), self._stream(name).schema)
-
-    def _start(self, name: str) -> StreamingQuery:
-        plan, rows = self._plans[name], self._stream(name)
+        return stream_parquet(self.location(name).create(), self._stream(name).schema)
+
+    def _start(self, name: str, batches: int | None) -> StreamingQuery:
+        plan, rows, progress = self._plans[
+            name
+        ], self._stream(name), self.folder / "_progress" / name
+        if batches is not None:
+            commits = filter(str.isdigit, (_checkpoint(progress) / "commits").names())
+            stop = max(map(int, commits), default=-1) + 1 + batches
+            rows = plan.build(_failing_in_batch(self._source(plan.source), stop))
         if plan.gather_partitions:
             rows = evenly_by(rows, plan.partition_by)
-        writer = rows.writeStream.format("parquet").option("path", (self.folder / name).uri)
-        return start_query(writer.partitionBy(*plan.partition_by), self.folder / "_progress" / name)
+        writer = rows.writeStream.format("parquet").option("path", self.location(name).uri)
+        return start_query(writer.partitionBy(*plan.partition_by), progress)
 
 
 def start_query(writer: DataStreamWriter, progress: Folder) -> StreamingQuery:
-    """Start a query that resumes from `progress` and stops when no input is left.
+    """Start a query that resumes from `progress` and stops when no input is left."""
+    return writer.trigger(availableNow=True).start(checkpointLocation=_checkpoint(progress).uri)
+
+
+def _checkpoint(progress: Folder) -> Folder:
+    """The checkpoint to resume from.
 
     A stop before the first batch is planned can leave a temporary file behind, over which Spark
     refuses to start. Nothing has been stored at that point, so a fresh checkpoint takes over.
     """
     attempts = progress.names()
-    planned = (progress / attempts[-1] / "offsets").names() if attempts else []
-    attempt = attempts[-1] if any(name.isdigit() for name in planned) else f"{len(attempts):06d}"
-    return writer.trigger(availableNow=True).start(checkpointLocation=(progress / attempt).uri)
+    is_planned = attempts and (progress / attempts[-1] / "offsets").count("[0-9]*")
+    return progress / (attempts[-1] if is_planned else f"{len(attempts):06d}")
+
 
+def _failing_in_batch(rows: DataFrame, number: int) -> DataFrame:
+    def running_batch(_: bool) -> int:
+        return int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
 
-def _has_stored(query: StreamingQuery, batches: float) -> bool:
-    return math.isfinite(batches) and len(query.recentProgress) >= batches
+    may_go_on = each_value(running_batch, "long", F.lit(True)) < number
+    return rows.where(F.isnull(F.assert_true(may_go_on, _PLANNED_STOP)))

@@ -60,6 +60,18 @@ def write_scrambled_folder(source: Path, target: Path, seed: int = 7) -> None:
         rewrite(f"{regime}_landing", lambda _, landed=landed: landed)
 
 
+def leaf_values(tree, path=""):
+    """Every non-null leaf of nested dictionaries and lists, with its path."""
+    if isinstance(tree, dict):
+        for name, member in tree.items():
+            yield from leaf_values(member, f"{path}.{name}".lstrip("."))
+    elif isinstance(tree, list):
+        for entry in tree:
+            yield from leaf_values(entry, f"{path}[]")
+    elif tree is not None:
+        yield path, tree
+
+
 def put(tree: dict | None, path: str, value: object) -> None:
     """Set a nested value, making the structs on the way."""
     *parents, last = path.split(".")

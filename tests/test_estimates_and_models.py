@@ -152,4 +152,7 @@ def test_valuations_inflated_a_thousandfold_are_ranked_first(spark, large_dir):
 
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
     assert len(planted & {row[:3] for row in ranked}) >= 0.95 * len(planted) > 50
+    leading = {row[:3] for row in ranked[: 2 * len(planted)]}
+    assert len(planted & leading) >= 0.9 * len(planted)
+    assert all(row.anomaly_rank == 1 + sum(r.score > row.score for r in ranked) for row in ranked)
     assert len(ranked) <= 0.03 * valuations.count()

@@ -4,9 +4,13 @@ import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 
-from regmill.queries import loading
-from tests.compare import assert_same_rows
+import pytest
+
+from regmill.queries import loading, publishing
+from regmill.streaming.tables import StreamingTables
+from tests.compare import assert_same_rows, records
 from tests.plain_xml import checker, landed, raw_rows, table_rows, text_at, typed
+from tests.scramble import leaf_values
 
 DEAL = "CmonTradData/TxData"
 TRADE_ID = f"{DEAL}/TxId/UnqTxIdr"
@@ -237,7 +241,30 @@ def test_load_without_validation(spark, xml_dir):
     )
 
 
-def test_load_restart(spark, data_dir):
+@pytest.fixture
+def stops(monkeypatch):
+    """The rows that each table held whenever an update was broken off."""
+    seen, update_partly = [], StreamingTables.update_partly
+
+    def watched(tables, batches):
+        if unfinished := update_partly(tables, batches):
+            seen.append({name: tables.read(name).count() for name in unfinished})
+        return unfinished
+
+    monkeypatch.setattr(StreamingTables, "update_partly", watched)
+    return seen
+
+
+def test_silver_restart_stops_its_tables_unfinished_and_unequal(spark, data_dir, stops):
+    trades, schedules, beneficiaries = publishing.silver_restart(
+        spark, data_dir
+    ).groupBy().sum().first()
+    (stop,) = stops
+    assert 0 == stop["trade_beneficiary"] < beneficiaries
+    assert 0 < stop["trade"] / trades < stop["trade_schedule"] / schedules < 1
+
+
+def test_load_restart(spark, data_dir, stops):
     total = rows_by_file(data_dir, "mifir")
     bad = rows_by_file(data_dir, "mifir", keep=lambda row: row is None)
     expected = [
@@ -251,6 +278,10 @@ def test_load_restart(spark, data_dir):
         for file, _ in landed(data_dir, "mifir")
     ]
     assert_same_rows(loading.load_restart(spark, data_dir), expected)
+    (stop,) = stops
+    first_run = [file for file in expected if file["run_no"] == 1]
+    assert len(first_run) < stop["mifir_file_headers"] < len(expected)
+    assert sum(file["raw_rows"] for file in first_run) < stop["mifir_raw"] < total.total()
 
 
 def test_full_refresh_new_release(spark, data_dir):
@@ -298,6 +329,97 @@ def test_landing_purge(spark, xml_dir):
     assert_same_rows(loading.landing_purge(spark, xml_dir), expected)
 
 
+def test_rebuild_from_archive(spark, xml_dir):
+    files, week = table_rows(xml_dir, "mifir_landing"), timedelta(days=7)
+    first_run, late = max(file["file_modification_time"] for file in files), due_paths(files)
+    total = rows_by_file(xml_dir, "mifir")
+    bad = rows_by_file(xml_dir, "mifir", keep=lambda row: row is None)
+    expected = [
+        {
+            "file_path": (path := file["file_path"]),
+            "file_modification_time": file["file_modification_time"],
+            "processed_at": first_run + week if path in late else first_run,
+            "final_path": path if path in late else path.replace("/landing/", "/processed/", 1),
+            "transaction_rows": total[path],
+            "quarantine_rows": bad[path],
+            "submission_rows": 1,
+        }
+        for file in files
+    ]
+    assert_same_rows(loading.rebuild_from_archive(spark, xml_dir), expected)
+
+
+def test_silver_without_field_map(spark, data_dir):
+    def element_paths(element, path=""):
+        yield from (f"{path}._{name}" for name in element.attrib)
+        if not len(element):
+            yield f"{path}._VALUE" if element.attrib else path
+        for child in element:
+            yield from element_paths(child, f"{path}.{child.tag}".lstrip("."))
+
+    rows = {
+        regime: [
+            [path.replace("[]", "") for path, _ in leaf_values(row["payload"])]
+            for row in table_rows(data_dir, f"{regime}_bronze")
+        ]
+        for regime in ("emir", "mifir")
+    }
+    rows["sftr"] = [[] if e is None else [*element_paths(e)] for _, e in raw_rows(data_dir, "sftr")]
+    found = records(loading.silver_without_field_map(spark, data_dir))
+    for leaf in found:
+        counts = [
+            paths.count(leaf["source_path"].replace("[]", "")) for paths in rows[leaf["regime"]]
+        ]
+        expected = (len(counts), sum(counts), sum(map(bool, counts)))
+        assert (leaf["row_count"], leaf["value_count"], leaf["filled_rows"]) == expected
+        assert leaf["spark_type"].count("array<") == leaf["source_path"].count("[]")
+    assert sum(leaf["value_count"] for leaf in found) == sum(
+        len(p) for r in rows.values() for p in r
+    )
+    assert len({(leaf["regime"], leaf["target_column"].lower()) for leaf in found}) == len(found)
+    types = {leaf["source_path"]: leaf["spark_type"] for leaf in found}
+    assert types["CollData.Scty[].MktVal._VALUE"] == "array<decimal(25,5)>"
+
+
+def test_custom_name_convention(spark, data_dir):
+    def piece(file, pattern):
+        return [*re.findall(pattern, file["file_name"], re.ASCII), ""][0]
+
+    def sftr(file):
+        day = piece(file, r"[-_](\d{6})_")
+        return {
+            "file_batch_index": piece(file, r"_(\d{3})\d{3}-"),
+            "file_batch_size": piece(file, r"_\d{3}(\d{3})-"),
+            "file_version": piece(file, r"-(\d+)[-_]\d{6}_"),
+            "file_date_str": f"{day[:2]}-{day[2:4]}-{day[4:]}",
+        }
+
+    def mifir(file):
+        day, number = piece(file, r"^\d+_(\d{8})"), piece(file, r"[_+]r?(\d+)(?:_[a-z]+|\))\.xml")
+        try:
+            midnight = datetime.fromisoformat(f"{day}T00Z")
+        except ValueError:
+            midnight = None
+        return {
+            "client_id_from_filename": piece(file, r"(\d+)[_+]"),
+            "filename_timestamp": day,
+            "filename_timestamp_parsed": midnight,
+            "filename_sequence": int(number) if number and int(number) < 2**31 else None,
+            "reporting_date": midnight.date() if midnight else arrival_day(file),
+        }
+
+    sources = (("sftr", "sftr_landing", sftr), ("mifir", "mifir_headers", mifir))
+    found = loading.custom_name_convention(spark, data_dir)
+    expected = [
+        dict.fromkeys(found.columns)
+        | {"regime": regime, "file_path": file["file_path"]}
+        | read(file)
+        for regime, table, read in sources
+        for file in table_rows(data_dir, table)
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_large_file_scan(spark, xml_dir):
     expected = [
         {

@@ -1,5 +1,6 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import UTC, date, datetime
+from itertools import accumulate
 from random import Random
 from statistics import median
 from urllib.parse import urlparse
@@ -8,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from regmill.functions.dates import next_working_day, utc_date, whole_seconds_between
-from regmill.functions.file_names import batch_name_date, batch_name_parts, client_name_parts
+from regmill.functions.file_names import FileNames
 from regmill.operators.graph import connected_components, trace_roots
 from regmill.operators.mapping import Field, Mapping, value
-from regmill.operators.nested import graft_xml
-from regmill.operators.ordered import exact_medians
-from regmill.operators.skew import HOT_KEY_ROWS, lookup_join
+from regmill.operators.nested import drop_and_prune, extract_rows, graft_xml, unwrap_root
+from regmill.operators.ordered import exact_medians, first_after, sum_before, with_neighbours
+from regmill.operators.skew import lookup_join
 from regmill.storage import Scratch, materialize
 from tests.compare import records
+from tests.sessions import LARGE_TABLES, configured
 
 SENT = datetime(2024, 1, 31, 10, 15, tzinfo=UTC)
 
@@ -45,6 +47,24 @@ def test_mapping_rules_tell_absent_from_empty(spark):
     assert dict(flat.dtypes)["dropped"] == "date"
 
 
+def test_leaves_get_names_that_differ_even_without_case(spark):
+    rows = spark.createDataFrame([], "p struct<A struct<B int>, a_b int, File struct<Path int>>")
+    assert list(Mapping.of_leaves(rows.schema["p"])) == ["a_b", "a_b_2", "file_path_2"]
+
+
+def test_nested_documents_are_unwrapped_and_split(spark):
+    rows = "array<struct<V int, R string>>"
+    schema = f"id int, d struct<Root struct<H struct<T string>, L array<struct<R {rows}, N int>>>>"
+    documents = [(1, ((("",), [([(1, "inner"), None], None), ([(2, None)], 5)]),)), (2, None)]
+    unwrapped = unwrap_root(spark.createDataFrame(documents, schema), "d")
+    assert unwrap_root(unwrapped, "d").schema == unwrapped.schema
+    assert sorted(
+        extract_rows(unwrapped, "d", "R").collect()
+    ) == [(1, (1, "inner")), (1, (2, None))]
+    assert sorted(drop_and_prune(unwrapped, "d", "R").collect()) == [(1, (None, [(5,)])), (2, None)]
+    assert drop_and_prune(unwrapped, "d", "T").schema["d"].dataType.names == ["L"]
+
+
 def test_grafting_keeps_siblings_and_null_ancestors(spark):
     rows = [(1, None), (2, (None,)), (3, (("<s><n>4</n></s>", "k"),)), (4, (("<s>", "k"),))]
     nested = spark.createDataFrame(rows, "id int, h struct<m struct<s string, other string>>")
@@ -63,8 +83,8 @@ def test_grafting_keeps_siblings_and_null_ancestors(spark):
     ],
 )
 def test_batch_names(spark, name, expected):
-    column = F.lit(name).cast("string")
-    row = spark.range(1).select(*batch_name_parts(column).values(), batch_name_date(column)).first()
+    files, names = spark.range(1).select(F.lit(name).cast("string").alias("file_name")), FileNames()
+    row = files.select(*names.batch_parts().values(), names.batch_date()).first()
     assert list(row) == expected
 
 
@@ -78,7 +98,8 @@ def test_batch_names(spark, name, expected):
     ],
 )
 def test_client_names(spark, name, expected):
-    (row,) = records(spark.range(1).withColumns(client_name_parts(F.lit(name))).drop("id"))
+    files = spark.range(1).select(F.lit(name).alias("file_name"))
+    (row,) = records(files.withColumns(FileNames().client_parts()).drop("file_name"))
     assert list(row.values()) == expected
 
 
@@ -90,29 +111,45 @@ def test_dates_round_down_also_before_1970(spark):
     assert list(row) == [date(1969, 12, 31), -1, date(2024, 6, 7), *[date(2024, 6, 10)] * 3]
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(30_000, numPartitions=24).select(key.alias("key"))
-    lookup = spark.range(30_000).toDF("key").hint("merge")
-    settings = {HOT_KEY_ROWS: "500", "spark.sql.adaptive.enabled": "false"}
-    try:
-        for name, setting in settings.items():
-            spark.conf.set(name, setting)
-        tasks = lookup_join(rows, lookup, ["key"]).groupBy(F.spark_partition_id()).count().collect()
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-    assert sum(size for _, size in tasks) == 30_000
-    assert max(size for _, size in tasks) < 7_000
-
-
-@pytest.mark.parametrize("split_groups", [False, True])
-def test_exact_medians(spark, split_groups):
+@pytest.mark.parametrize(("hot_keys", "row_count"), [(1, 3_000_000), (2_000, 600_000)])
+def test_hot_keys_are_spread_over_tasks(spark, hot_keys, row_count):
+    # A third of the rows have one key and nothing else, so that they compress to almost nothing.
+    others = F.col("id") % hot_keys if hot_keys > 1 else F.col("id") / 20_000
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(others).cast("long")
+    rows = spark.range(row_count, numPartitions=24).select(key.alias("key"))
+    lookup = spark.range(2_000).groupBy(F.col("id").alias("key")).count()
+    with configured(spark, LARGE_TABLES):
+        joined = lookup_join(rows, lookup, ["key"]).where("count > 0")
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in tasks) == row_count
+    assert max(size for _, size in tasks) < row_count * 7 / 30
+
+
+def test_a_lookup_join_runs_no_job_until_its_rows_are_needed(spark):
+    failing = spark.range(3).select(F.raise_error("evaluated").cast("long").alias("id"))
+    assert lookup_join(failing, spark.range(3), ["id"]).columns == ["id"]
+
+
+def test_neighbours_reach_across_blocks_and_a_hot_group_is_spread(spark):
+    key, sparse = F.least(F.col("id") % 3, F.lit(1)), F.when(F.col("id") % 700 < 2, F.col("id"))
+    rows = spark.range(6_000).select("id", key.alias("key"), sparse.alias("sparse"))
+    columns = {"total": sum_before("id"), "following": first_after("sparse")}
+    with configured(spark, LARGE_TABLES):
+        placed = with_neighbours(rows, ["key"], ["id"], F.floor(F.col("id") / 50), columns)
+        found = sorted(placed.withColumn("task", F.spark_partition_id()).collect())
+    for group in ([row for row in found if row.key == key] for key in (0, 1)):
+        marks = [row.id for row in group if row.sparse is not None]
+        assert [row.total for row in group] == [0, *accumulate(row.id for row in group)][:-1]
+        assert all(r.following == min((m for m in marks if m > r.id), default=None) for r in group)
+    assert max(Counter(row.task for row in found).values()) < 1_400
+
+
+def test_exact_medians(spark):
     random, groups = Random(3), defaultdict(list)
     for _ in range(900):
-        groups[random.choice([0, random.randrange(60)])].append(random.randrange(200))
+        groups[random.choice([0, random.randrange(60)])].append(random.randrange(-50, 200))
     rows = spark.createDataFrame([(k, v) for k in groups for v in groups[k]], "key int, value int")
-    found = exact_medians(rows, ["key"], "value", split_groups).collect()
+    found = exact_medians(rows, ["key"], "value").collect()
     assert {row.key: (row.size, (row.low_middle + row.high_middle) / 2) for row in found} == {
         key: (len(values), median(values)) for key, values in groups.items()
     }
@@ -143,7 +180,7 @@ def test_components_of_long_paths_and_a_hub(spark):
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1), "test").inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert urlparse(file).path.startswith(urlparse(shared).path)
     with pytest.raises(ValueError):
         Scratch.new(spark, "test") / "../.."

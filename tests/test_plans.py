@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import DataType
 
-from regmill.plans import emir, mifir
+from regmill.plans import bronze, emir, mifir
 from regmill.queries.directory import all_queries
+from regmill.queries.inputs import current_release
 from regmill.schemas.paths import leaves
-from regmill.settings import MIFIR
+from regmill.settings import EMIR, MIFIR
 from regmill.sources.tables import read_table
 
 CONFIGURATION = ("schema_files", "regime_settings", "field_map")
@@ -46,9 +47,9 @@ def leaves_read(plan):
     ("name", "most_leaves", "shuffles"),
     [
         ("latest_trade_state", 13, 1),
-        ("trade_history", 11, 1),
+        ("trade_history", 11, 6),
         ("two_sided_reconciliation", 13, 2),
-        ("transaction_sequence_errors", 7, 1),
+        ("transaction_sequence_errors", 7, 4),
         ("instrument_turnover", 13, 2),
         ("person_conflicts", 18, 2),
         ("schedule_continuity", 19, 1),
@@ -76,6 +77,22 @@ def test_child_tables_read_their_parent_once_and_do_not_shuffle(spark, data_dir,
         assert read < 45 and "Exchange" not in plan
 
 
+def python_steps(plan):
+    return len(re.findall(r"^\(\d+\) \w*(?:Python|Arrow|Pandas)", plan, re.MULTILINE))
+
+
+@pytest.mark.parametrize("name", ["xsd_violations", "submission_feedback"])
+def test_reports_send_each_regimes_rejects_to_python_once(spark, data_dir, plan_of, name):
+    assert python_steps(plan_of(all_queries()[name](spark, data_dir))) == 2
+
+
+@pytest.mark.parametrize("settings", [EMIR, MIFIR], ids=["emir", "mifir"])
+def test_quarantine_sends_rejects_to_python_once(spark, data_dir, catalog, plan_of, settings):
+    raw = read_table(spark, data_dir, f"{settings.regime}_bronze")
+    quarantine = bronze.quarantine(raw, current_release(catalog, settings).row_xsd)
+    assert python_steps(plan_of(quarantine)) == 1
+
+
 def test_a_presence_test_reads_one_leaf_of_a_struct(spark, data_dir, plan_of):
     raw = read_table(spark, data_dir, "mifir_bronze")
     assert leaves_read(plan_of(mifir.TRANSACTION_FIELDS.select(raw, "action_type"))) == [2]
@@ -84,4 +101,5 @@ def test_a_presence_test_reads_one_leaf_of_a_struct(spark, data_dir, plan_of):
 @pytest.mark.parametrize("name", all_queries())
 def test_empty_tables_give_empty_results(query_result, empty_dir, name):
     summaries = {"all_regimes_load": 3, "approx_distinct_counts": 1, "schema_conformance": 10}
+    summaries["silver_without_field_map"] = 419 + 138 + 13  # the leaves of the three regimes
     assert len(query_result(empty_dir)) == summaries.get(name, 0)

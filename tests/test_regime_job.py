@@ -9,12 +9,25 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from regmill import cli
+from regmill.functions.file_names import NameConvention
+from regmill.operators.mapping import FieldMap
 from regmill.plans.table import TablePlan
 from regmill.schemas.catalog import SchemaCatalog
+from regmill.settings import read_settings
 from regmill.sources.tables import stream_parquet
-from regmill.streaming.regime import RegimeJob, ReleaseChanged
+from regmill.streaming.regime import FilesMissing, RegimeJob, ReleaseChanged
+from regmill.streaming.repairs import BrokenFileRecovery
 from regmill.streaming.tables import StreamingTables
-from tests.demo_regime import FILES, SETTINGS, payments, write_files, write_release
+from tests.compare import records
+from tests.demo_regime import (
+    FILES,
+    RELEASE,
+    SETTINGS,
+    payments,
+    submission,
+    write_files,
+    write_release,
+)
 
 NOW = datetime(2024, 6, 30, tzinfo=UTC)
 WEEK = timedelta(days=7)
@@ -28,7 +41,12 @@ def new_job(spark, folder, tmp_path):
     write_release(tmp_path, 2, FILES | {"payload_xsd": lower_case_ids})
     catalog = SchemaCatalog.from_volume(spark, folder.uri)
     warehouse = folder / "out"
-    return lambda **changes: RegimeJob(replace(SETTINGS, **changes), catalog, folder, warehouse)
+
+    def new(field_map=None, pages_per_batch=None, **changes):
+        settings = replace(SETTINGS, **changes)
+        return RegimeJob(settings, catalog, folder, warehouse, field_map, pages_per_batch)
+
+    return new
 
 
 @pytest.fixture
@@ -62,9 +80,9 @@ def test_each_file_is_loaded_once_however_old(new_job, land, tmp_path):
 
     land({"x/a (1+2)%20.xml": payments("A1", "b1"), "empty.xml": "", ".upload": "<", "_DONE": ""})
     new_job().update()
-    land({"y/z/old.xml": payments("A1", "A2")}, NOW - 100 * WEEK)
+    land({"y/_z/old.xml": payments("A1", "A2")}, NOW - 100 * WEEK)
     new_job().update()
-    paths = ["empty.xml", "x/a (1+2)%20.xml", "y/z/old.xml"]
+    paths = ["empty.xml", "x/a (1+2)%20.xml", "y/_z/old.xml"]
     assert loaded(new_job()) == (["A1", "A1", "A2"], 1, paths)
 
     before = [name for name in files_in(tmp_path / "out") if name.endswith(".parquet")]
@@ -72,6 +90,140 @@ def test_each_file_is_loaded_once_however_old(new_job, land, tmp_path):
     assert [name for name in files_in(tmp_path / "out") if name.endswith(".parquet")] == before
 
 
+def test_rows_carry_their_times_and_lie_in_folders_by_day(new_job, land, tmp_path):
+    land({"a.xml": payments("A1", "b1")})
+    land({"b-240105_.xml": payments("A2", "b2")}, NOW - WEEK)
+    job, started = new_job(), datetime.now(UTC)
+    job.update()
+    ended = datetime.now(UTC)
+    for table in ("report", "submission_file"):
+        for row in records(job.read(table)):
+            assert started <= row["ingested_at"] < row["silver_processed_at"] <= ended
+        days = ["reporting_date=2024-01-05", "reporting_date=2024-06-30"]
+        assert job.tables.location(table).names() == ["_spark_metadata", *days]
+    assert sorted(
+        job.read("report").dropna(subset="id").select("id").collect()
+    ) == [("A1",), ("A2",)]
+
+    for path in tmp_path.glob("out/demo/*/demo_*/arrival_date=2024-06-23/*.parquet"):
+        path.write_bytes(b"not Parquet: reading this file would fail the test")
+    one_day = (job.read(name).where("arrival_date = '2024-06-30'") for name in job.bronze_names)
+    assert [table.count() for table in one_day] == [2, 1, 1, 0]
+
+
+def test_batches_follow_the_size_of_the_input_and_stop_where_they_are_told(
+    new_job, land, monkeypatch
+):
+    monkeypatch.setattr("regmill.sources.landing.TASK_BYTES", 2 * len(payments("A0")) + 1)
+    land({f"{number}.xml": payments(f"A{number}") for number in range(8)})
+    job = new_job(pages_per_batch=1)
+    job.discover()
+    job.admit()
+    stops = {"demo_file_headers": 1, "demo_raw": 3}
+    assert job.tables.update_partly(stops) == list(stops)
+    assert [job.read(name).count() for name in stops] == [2, 6]
+    assert job.tables.update_partly(stops) == ["demo_file_headers"]
+    assert [job.read(name).count() for name in stops] == [4, 8]
+    new_job().update()
+    assert [job.read(name).count() for name in stops] == [8, 8]
+
+
+def test_a_file_that_cannot_be_opened_stays_pending(new_job, land, tmp_path):
+    land({"a.xml": payments("A1"), "b.xml": payments("A2")})
+    new_job().discover()
+    away = (tmp_path / "demo/landing/b.xml").rename(tmp_path / "away.xml")
+    new_job().update()
+    assert loaded(new_job()) == (["A1"], 0, ["a.xml"])
+    away.rename(tmp_path / "demo/landing/b.xml")
+    new_job().update(discover=False)
+    assert loaded(new_job()) == (["A1", "A2"], 0, ["a.xml", "b.xml"])
+
+
+def test_a_large_broken_file_is_kept_whole_and_its_rows_recovered(new_job, land, folder, tmp_path):
+    # The file is spoilt on purpose: its second row has a bare ampersand.
+    rows = [f"<Pmt><Id>A{n}</Id><By><Name>{'é' * 2_500}</Name></By></Pmt>" for n in range(2_000)]
+    rows[1], rows[5] = "<Pmt><Id>& </Id></Pmt>", "<Pmt><Id>invalid</Id></Pmt>"
+    content = submission("".join(rows)).encode()
+    land({"bulk.xml": content, "cut.xml": payments("A1").partition("</Doc>")[0]})
+    job = new_job(clean_source_mode="MOVE")
+    job.update(now=NOW + WEEK)
+    assert files_in(tmp_path / "demo/landing") == []
+
+    unread = job.read("demo_unread_text")
+    chunks = sorted(unread.where("file_name = 'bulk.xml'").select("chunk_no", "content").collect())
+    assert len(chunks) == 10
+    assert b"".join(chunk for _, chunk in chunks) == content[content.index(rows[1].encode()) :]
+    reasons = dict(
+        job.read("demo_quarantine").select("file_name", "xsd_validation_result").collect()
+    )
+    assert reasons["cut.xml"].endswith("no element found")
+    assert f"at byte {content.index(b'&') + 1}: not well-formed" in reasons["bulk.xml"]
+
+    for _ in range(2):
+        recovery = BrokenFileRecovery(folder / "recovered", RELEASE)
+        recovery.update(unread)
+    recovered = sorted(recovery.read().select("row_no", "payload.Id", "file_name").collect())
+    assert recovered == [(n, None if n in (1, 5) else f"A{n}", "bulk.xml") for n in range(1, 2_000)]
+    rejected = recovery.read_quarantine().select("row_no", "corrupted_record")
+    assert sorted(rejected.collect()) == [(1, rows[1]), (5, rows[5])]
+
+
+def test_retention_can_count_from_the_load(new_job, land, tmp_path):
+    land({"old.xml": payments("A1")}, NOW - 10 * WEEK)
+    for now, landed in ((NOW, ["old.xml"]), (NOW + WEEK / 2, ["old.xml"]), (NOW + WEEK, [])):
+        new_job(clean_source_mode="MOVE", retention_from="LOADED").update(now=now)
+        assert files_in(tmp_path / "demo/landing") == landed
+
+
+def test_a_rebuild_reads_the_archive_and_keeps_the_silver_place(spark, new_job, land, tmp_path):
+    def published():
+        return sorted(
+            row.id or "" for row in spark.read.parquet(f"{tmp_path}/out/s/report").collect()
+        )
+
+    land({"old.xml": payments("A1", "b1")}, NOW - WEEK)
+    land({"young.xml": payments("b2")})
+    new_job(clean_source_mode="MOVE", silver_path="s").update(now=NOW)
+    assert published() == ["", "", "A1"]
+
+    away = (tmp_path / "demo/processed/old.xml").rename(tmp_path / "away.xml")
+    with pytest.raises(FilesMissing, match="old.xml"):
+        new_job(schema_release=2, silver_path="s").full_refresh()
+    assert published() == ["", "", "A1"] and loaded(new_job())[0] == ["A1"]
+
+    away.rename(tmp_path / "demo/processed/old.xml")
+    new_job(schema_release=2, silver_path="s").full_refresh()
+    assert published() == ["", "b1", "b2"]
+    assert loaded(new_job(schema_release=2)) == (["b1", "b2"], 1, ["old.xml", "young.xml"])
+
+
+def test_a_silver_place_with_foreign_tables_is_refused(new_job, tmp_path):
+    write_files(tmp_path / "out/s/report", {"theirs.parquet": ""})
+    with pytest.raises(FileExistsError):
+        new_job(silver_path="s").update()
+    assert files_in(tmp_path / "out/s") == ["report/theirs.parquet"]
+
+
+def test_a_regime_has_its_own_name_convention(spark, new_job, land):
+    patterns = {"version": r"v(\d+)", "day": r"^20(\d{6})"}
+    table = spark.createDataFrame([vars(SETTINGS) | {"name_convention": patterns}])
+    convention = read_settings(table)["demo"].name_convention
+    assert convention == NameConvention(**patterns)
+
+    land({"20240102v12.xml": payments("A1")})
+    job = new_job(name_convention=convention)
+    job.update()
+    assert job.read("demo_file_headers").first().file_version == "12"
+    assert str(job.read("report").first().reporting_date) == "2024-01-02"
+
+
+def test_a_mapped_path_that_no_release_has_is_refused(spark, new_job):
+    names = "target_table target_column spark_type source_paths rule_kind rule_labels".split()
+    rule = ("report", "amount", "string", ["Amt._VALUE", "Amnt._VALUE"], "value", [""])
+    with pytest.raises(ValueError, match=r"\['Amnt._VALUE'\]"):
+        new_job(FieldMap(spark.createDataFrame([rule], names)))
+
+
 def test_tables_can_be_joined_in_sql(spark, new_job, land):
     land({"a.xml": payments("A1")})
     job = new_job()
@@ -169,7 +321,8 @@ def test_command_line(spark, new_job, land, folder, tmp_path, capsys):
         options.command(spark, options)
 
     land({"a.xml": payments("A1", "b1")})
-    spark.createDataFrame([vars(SETTINGS)]).write.parquet(f"{folder}/regime_settings.parquet")
+    settings = vars(SETTINGS) | {"name_convention": {"day": "(x)"}}
+    spark.createDataFrame([settings]).write.parquet(f"{folder}/regime_settings.parquet")
     run(f"load --config {folder} --volume {folder} --warehouse {folder}/out")
     assert loaded(new_job()) == (["A1"], 1, ["a.xml"])
 

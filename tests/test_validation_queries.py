@@ -1,14 +1,16 @@
 """Quarantine, schema and wide-table queries, against plain Python over the same tables."""
 
 import json
+import re
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
 from regmill.queries import files, incremental, publishing, validation
 from tests.compare import assert_same_rows, records
 from tests.plain_xml import checker, parse, schema_file, table_rows, text_at, typed
-from tests.scramble import get
+from tests.scramble import get, leaf_values
 
 LINEAGE = ("file_path", "file_name", "file_modification_time", "ingested_at")
 REPORTER = "CtrPtySpcfcData/CtrPty/RptgCtrPty/Id/Lgl/Id/LEI"
@@ -33,18 +35,6 @@ def pick(row, *names):
     return {name: row[name] for name in names}
 
 
-def leaf_values(tree, path=""):
-    """Every non-null leaf of nested dictionaries and lists, with its path."""
-    if isinstance(tree, dict):
-        for name, member in tree.items():
-            yield from leaf_values(member, f"{path}.{name}".lstrip("."))
-    elif isinstance(tree, list):
-        for entry in tree:
-            yield from leaf_values(entry, f"{path}[]")
-    elif tree is not None:
-        yield path, tree
-
-
 def apply_rule(rule, tree):
     found = [get(tree, path) for path in rule["source_paths"]]
     kind, labels = rule["rule_kind"], rule["rule_labels"]
@@ -67,6 +57,27 @@ def flattened(tables, target_table, tree):
     }
 
 
+def from_file(row, target_table):
+    """The columns of a wide table that follow from the name and the time of a row's file."""
+    pattern = r"(?:(\d+)_(?:(\d{14})_(?:(\d+)_)?)?)?"
+    client, digits, sequence = re.match(pattern, row["file_name"], re.ASCII).groups("")
+    try:
+        sent = datetime.fromisoformat(f"{digits[:8]}T{digits[8:]}Z")
+    except ValueError:
+        sent = None
+    dated_by = sent if sent and target_table != "trade" else row["file_modification_time"]
+    if target_table != "mifir_submission_file":
+        return {"reporting_date": dated_by.date()}
+    return {
+        "reporting_date": dated_by.date(),
+        "regulation": "MIFIR",
+        "client_id_from_filename": client,
+        "filename_timestamp": digits,
+        "filename_timestamp_parsed": sent,
+        "filename_sequence": int(sequence) if sequence and int(sequence) < 2**31 else None,
+    }
+
+
 @pytest.mark.parametrize(
     ("query", "target_table", "source", "root", "width"),
     [
@@ -85,11 +96,12 @@ def test_wide_tables_follow_the_field_map(spark, tables, query, target_table, so
     expected = [
         pick(row, "file_path", "file_name", "ingested_at")
         | flattened(tables, target_table, row[root])
+        | from_file(row, target_table)
         for row in table_rows(tables, source)
     ]
     table = query(spark, tables)
     assert len(table.columns) == width
-    assert_same_rows(table.select(*expected[0]), expected)
+    assert_same_rows(table, expected)
 
 
 @pytest.mark.parametrize("regime", ["emir", "mifir"])

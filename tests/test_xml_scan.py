@@ -1,18 +1,25 @@
 """The splittable scan and the header reader. The documents are made up, many of them broken."""
 
+import io
+import re
 import xml.etree.ElementTree as ET
 from datetime import UTC, datetime
+from itertools import accumulate
 from random import Random
+from unittest.mock import ANY
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from regmill.sources import row_boundaries
+from regmill.sources.files import FileTree
 from regmill.sources.landing import FileArea
 from regmill.sources.row_boundaries import RowScan
+from regmill.sources.unread_text import closed_rows
 from regmill.sources.xml_headers import HEADER, with_headers
 from regmill.sources.xml_rows import scan_rows
 from tests.compare import records
@@ -72,7 +79,7 @@ def test_rows_do_not_depend_on_the_block_size(pieces, block_bytes):
         patch.setattr(row_boundaries, "BLOCK_BYTES", block_bytes)
         scan = RowScan(pa.BufferReader(text.encode()), "Tx")
         rows = [as_outline(scan.text(*span)) for span in scan.spans()]
-    assert (rows, scan.is_broken) == expected_rows(text)
+    assert (rows, scan.fault is not None) == expected_rows(text)
 
 
 @pytest.mark.parametrize("split_bytes", [23, 64, 301])
@@ -85,14 +92,14 @@ def test_rows_do_not_depend_on_how_files_are_divided(landing, split_bytes):
 
     def scanned(size):
         rows = scan_rows(listing, root, "Tx", size)
-        return sorted(rows.select("stored_as", "row_no", "is_fault", "xml").collect())
+        return sorted(rows.select("stored_as", "row_no", "fault", "xml").collect())
 
     rows = scanned(split_bytes)
     assert rows == scanned(1 << 20)
     for name, text in files.items():
         own = [row for row in rows if row.stored_as == name]
         assert [row.row_no for row in own] == list(range(len(own)))
-        complete = [as_outline(row.xml) for row in own if not row.is_fault]
+        complete = [as_outline(row.xml) for row in own if not row.fault]
         assert (complete, len(own) - len(complete)) == expected_rows(text)
 
 
@@ -105,16 +112,63 @@ def test_one_large_file_is_shared_evenly_among_tasks(spark, landing):
     assert len(sizes) == tasks and max(sizes) < 1_200
 
 
-def test_files_that_cannot_be_read_give_one_bad_row(landing):
-    listing, root = landing({"wide.xml": document(PIECES).encode("utf-16"), "empty.xml": ""})
-    gone = listing.where("size_bytes > 0").withColumn("stored_as", F.lit("gone.xml"))
-    rows = scan_rows(listing.union(gone), root, "Tx", 100).select("stored_as", "is_fault")
-    assert sorted(rows.collect()) == [("gone.xml", True), ("wide.xml", True)]
+def test_a_large_file_is_read_about_once(spark, landing, monkeypatch):
+    bytes_read = spark.sparkContext.accumulator(0)
 
+    class CountedFile(io.FileIO):
+        def read(self, size):
+            bytes_read.add(len(data := super().read(size)))
+            return data
 
-def test_a_document_type_definition_is_a_fault(landing):
-    text = '<!DOCTYPE File [<!ENTITY e "boom">]><File><Tx>&e;</Tx></File>'
-    assert [row.is_fault for row in scan_rows(*landing({"a.xml": text}), "Tx").collect()] == [True]
+    class CountedTree(FileTree):
+        def open(self, name):
+            counted = name.endswith(".xml")
+            return pa.PythonFile(CountedFile(self.path(name))) if counted else super().open(name)
+
+    monkeypatch.setattr("regmill.sources.xml_rows.FileTree", CountedTree)
+    text = document([f"<Tx><New><Tx>{'x' * 1_000}</Tx></New></Tx>"] * 30_000)
+    assert scan_rows(*landing({"bulk.xml": text}), "Tx").count() == 30_000
+    assert len(text) <= bytes_read.value <= 1.03 * len(text)
+
+
+def test_a_file_that_cannot_be_read_fails_the_scan(landing):
+    listing, root = landing({"a.xml": document(PIECES)})
+    with pytest.raises(PythonException, match="gone.xml"):
+        scan_rows(listing.withColumn("stored_as", F.lit("gone.xml")), root, "Tx").collect()
+
+
+def test_faults_have_their_real_reason_and_offset(landing):
+    files = {
+        "cut after a row": "<File><Tx/>",
+        "two roots": "<Tx/><Tx/>",
+        "ampersand": "<File><Tx>é</Tx><Tx>& </Tx></File>",
+        "wide": "<File/>".encode("utf-16"),
+        "dtd": '<!DOCTYPE File [<!ENTITY e "boom">]><File><Tx>&e;</Tx></File>',
+        "empty": "",
+    }
+    faults = scan_rows(*landing(files), "Tx").where("fault IS NOT NULL").collect()
+    assert {row.stored_as: tuple(row.fault) for row in faults} == {
+        "cut after a row": ("no element found", 11, 11),
+        "two roots": ("junk after document element", 5, 5),
+        "ampersand": ("not well-formed (invalid token)", 22, 17),
+        "wide": ("the file is not in UTF-8", 0, 0),
+        "dtd": ("document type definitions are not accepted", ANY, 0),
+    }
+
+
+def test_closed_rows_are_found_in_spoilt_text_however_it_is_cut(spark):
+    rows = [*PIECES[:7], "<Tx>& <a></Tx>"]
+    text = "</Tx>".join(rows) + PIECES[7] + "<!--><Tx/>--><Tx><Tx>cut off</Tx>"
+    chunks = []
+    for size in (1, 3, 1_000):
+        tags = re.findall(b"<[^<]*", text.encode())
+        pieces = [b"".join(tags[start : start + size]) for start in range(0, len(tags), size)]
+        offsets = accumulate(map(len, pieces), initial=50)
+        chunks += [(str(size), 7, *chunk) for chunk in zip(range(len(pieces)), offsets, pieces)]
+    layout = "file_path string, first_row_no long, chunk_no long, chunk_offset long, content binary"
+    found = closed_rows(spark.createDataFrame(chunks, layout), "Tx").collect()
+    numbered = [(row_no, row.encode()) for row_no, row in enumerate(rows, start=7)]
+    assert sorted(found) == [(size, *row) for size in ("1", "1000", "3") for row in numbered]
 
 
 def test_headers(landing):
@@ -128,6 +182,7 @@ def test_headers(landing):
         "<f:Pmt/></f:File>",
         "fault in a row": payments("A1")[:-30],
         "fault in the header": payments("A1")[:30],
+        "hour 24": submission("", "<Sent>2024-05-31T24:00:00Z</Sent>"),
         "blank": "",
     }
     listing, root = landing(files)
@@ -145,5 +200,6 @@ def test_headers(landing):
         "prefixed": {"Id": "D"},
         "fault in a row": {"Id": "M1"},
         "fault in the header": None,
+        "hour 24": {"Sent": datetime(2024, 6, 1, tzinfo=UTC)},
         "blank": None,
     }
