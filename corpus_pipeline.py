@@ -17,7 +17,7 @@ from regmill.storage import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the quality rules or the model. Null and empty texts are too short to stay."""
+    """Drop what fails the quality rules or the model. Null and empty texts are too short."""
     model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return quality.judge_quality(_boxed(docs), model).where("kept").select(*_unboxed(docs))
 
@@ -44,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker and correct `n_chars`. Other rows stay exactly as they are."""
+    """Replace credentials by a marker and correct `n_chars`. Other rows stay as they are."""
     model = secret_scan.fit_secret_model(secret_scan.labelled_strings(docs))
     scanned = secret_scan.find_secrets(_boxed(docs), model)
     cleaned = scanned.withColumn("text", redact(F.col("text"), F.col("secrets")))
@@ -82,7 +82,7 @@ def _quoted(docs: DataFrame) -> list[str]:
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The text, and all other columns in one struct, where no operator's output can replace them."""
+    """The text, and all other columns in a struct, where no operator can replace them."""
     return docs.select("text", F.struct(*_quoted(docs.drop("text"))).alias("others"))
 
 

@@ -31,8 +31,9 @@ def buckets_of(word_hashes: np.ndarray) -> np.ndarray:
 class ConvNet:
     """Embeddings, filters, a rectifier, the maximum over the text and a logistic output.
 
-    Row `i + 1` of `embeddings` belongs to `known_buckets[i]`; row 0 is zero and stands for all other
-    buckets. A row of `filters` spans the widest window, and is zero beyond that filter's own width.
+    Row `i + 1` of `embeddings` belongs to `known_buckets[i]`; row 0 is zero and stands for all
+    other buckets. A row of `filters` spans the widest window, and is zero beyond that filter's own
+    width.
     """
 
     known_buckets: np.ndarray
@@ -116,7 +117,9 @@ class ConvTraining:
         squares = [np.full_like(weights, 1e-2) for weights in dense]
         starts = bounds_of(sizes)[:-1]
         for batch in islice(self._batches(len(sizes), random), self.steps):
-            windows, bounds = net.windows(buckets[ranges(starts[batch], sizes[batch])], sizes[batch])
+            windows, bounds = net.windows(
+                buckets[ranges(starts[batch], sizes[batch])], sizes[batch]
+            )
             is_shown = random.random(len(windows) + net.window - 1) >= self.word_dropout
             windows = windows * sliding_window_view(is_shown, net.window)
             rows, row_slopes, slopes = gradients(net, windows, bounds, labels[batch])
@@ -184,8 +187,8 @@ def _word_evidence(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that occur more than once, and how well each explains label 1, from 0 to 1.
 
-    This is a noisy-OR model: any one word may cause the label. Words compete for the texts that they
-    explain, so those that merely stand near a telling word get no credit.
+    This is a noisy-OR model: any one word may cause the label. Words compete for the texts that
+    they explain, so those that merely stand near a telling word get no credit.
     """
     occurrences = np.bincount(buckets)
     known = np.flatnonzero(occurrences > 1)

@@ -20,8 +20,16 @@ from pyspark.sql import functions as F
 
 from regmill.llm.frames import per_text, with_fields
 from regmill.llm.spans import merged
-from regmill.llm.words import ALPHANUMERIC, Texts, Words, blocks, bounds_of, list_array, ranges
-from regmill.llm.words import struct_array
+from regmill.llm.words import (
+    ALPHANUMERIC,
+    Texts,
+    Words,
+    blocks,
+    bounds_of,
+    list_array,
+    ranges,
+    struct_array,
+)
 from regmill.operators.skew import lookup_join
 from regmill.storage import materialize
 
@@ -74,7 +82,9 @@ def find_contamination(
     probed = _with_probes(texts, _TokenFilter(prefixes, sizes), matching)
     probed = materialize(probed.withColumn("row", F.monotonically_increasing_id()), "probes")
 
-    candidates = lookup_join(probed.select("row", "n_words", F.inline("probes")), prefixes, ["token"])
+    candidates = lookup_join(
+        probed.select("row", "n_words", F.inline("probes")), prefixes, ["token"]
+    )
     occurrences = _verified(candidates, matching).groupBy("row", "window")
     occurrences = occurrences.agg(F.sort_array(F.collect_set("span")).alias("spans"))
     hits = (
@@ -187,7 +197,7 @@ def _prefixes(tokens: DataFrame, frequencies: DataFrame, matching: Matching) ->
 
 
 def _with_probes(texts: DataFrame, wanted: _TokenFilter, matching: Matching) -> DataFrame:
-    """Replace each text by `n_words` and `probes`: its possible prefix tokens, with their context."""
+    """Replace each text by `n_words` and `probes`: its possible prefix tokens in their context."""
     reach = matching.window_words - matching.shingle_words
 
     def probe(block: pa.Array) -> pa.Array:

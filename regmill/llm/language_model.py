@@ -19,8 +19,16 @@ from pyspark.sql import functions as F
 
 from regmill.llm.frames import per_text, with_fields
 from regmill.llm.lattice import Vocabulary
-from regmill.llm.words import BLOCK_BYTES, NON_SPACE, Texts, Words, blocks, bounds_of, list_array
-from regmill.llm.words import struct_array
+from regmill.llm.words import (
+    BLOCK_BYTES,
+    NON_SPACE,
+    Texts,
+    Words,
+    blocks,
+    bounds_of,
+    list_array,
+    struct_array,
+)
 from regmill.operators.skew import lookup_join
 from regmill.session import task_count
 from regmill.storage import materialize
@@ -47,10 +55,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the tokens of all `documents`, and adapt the weights of the vocabulary to them.
 
-    The pieces themselves stay as they are. Their given probabilities count as much as `prior_pieces`
-    observed pieces, and each of `passes` is one step of expectation-maximisation over all distinct
-    words. With no passes or no documents, the vocabulary's own scores are used. Every row counts,
-    repeated ones too, and a null text is an end token alone.
+    The pieces themselves stay as they are. Their given probabilities count as much as
+    `prior_pieces` observed pieces, and each of `passes` is one step of expectation-maximisation
+    over all distinct words. With no passes or no documents, the vocabulary's own scores are used.
+    Every row counts, repeated ones too, and a null text is an end token alone.
     """
     texts = documents.select(F.col("text").cast("string").alias("text"))
     partial = texts.mapInArrow(_count_tokens, "token string, count long")
@@ -65,7 +73,9 @@ def fit_language_model(
     for _ in range(passes):
         pieces = prior + _expected_pieces(words, vocabulary, np.log(pieces / pieces.sum()))
     log_shares = np.log(np.append(pieces, ends + 1) / (pieces.sum() + ends + 1))
-    return LanguageModel(vocabulary, log_shares[:-1], log_shares[-1], counts, tokens, distinct, ends)
+    return LanguageModel(
+        vocabulary, log_shares[:-1], log_shares[-1], counts, tokens, distinct, ends
+    )
 
 
 def score_documents(
@@ -74,9 +84,9 @@ def score_documents(
     """Each row's `doc_id`, `n_tokens`, `n_known` (those seen in training) and two log10 scores.
 
     `score` is the text's probability, summed over all segmentations. `base_score` takes each token
-    by its training count plus ADDED_COUNT. The counts of the `frequent_words` commonest words, which
-    would be hot keys, are sent to every task. All other words are joined to their counts, so that
-    number changes no result.
+    by its training count plus ADDED_COUNT. The counts of the `frequent_words` commonest words,
+    which would be hot keys, are sent to every task. All other words are joined to their counts, so
+    that number changes no result.
 
     Texts are scored whole, and a null text like an empty one. Every row gives one result, whether
     its id is repeated or null. Other columns are ignored.
@@ -126,7 +136,9 @@ class _Scorer:
         entries = pc.index_in(distinct, self.words).fill_null(len(self.words)).to_numpy()
         is_rare = entries == len(self.words)
         marginals = self.log_marginals[entries]
-        marginals[is_rare] = self.vocabulary.log_marginals(distinct.filter(is_rare), self.log_weights)
+        marginals[is_rare] = self.vocabulary.log_marginals(
+            distinct.filter(is_rare), self.log_weights
+        )
         log_probabilities, gains = (
             np.bincount(words.owners(), values[uses], len(texts))
             for values in (marginals, self.gains[entries])
@@ -166,7 +178,9 @@ def _expected_pieces(
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(log_weights))
         for batch in batches:
-            uses += vocabulary.expected_counts(batch["token"], batch["count"].to_numpy(), log_weights)
+            uses += vocabulary.expected_counts(
+                batch["token"], batch["count"].to_numpy(), log_weights
+            )
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
     partial = words.mapInArrow(expect, "piece long, uses double")

@@ -1,9 +1,9 @@
 """Finding license wordings in text by diagonal voting, in DataFrame operations only.
 
 Every run of a few words in a text is joined to the places where it occurs in a template. Each hit
-votes for a diagonal: its place in the text minus its place in the template. A verbatim copy puts all
-its votes on one diagonal; added or missing words move the rest to a neighbouring one. The corpus is
-read once, and only the votes are shuffled.
+votes for a diagonal: its place in the text minus its place in the template. A verbatim copy puts
+all its votes on one diagonal; added or missing words move the rest to a neighbouring one. The
+corpus is read once, and only the votes are shuffled.
 """
 
 from __future__ import annotations
@@ -160,7 +160,8 @@ def _chain(votes: Column) -> Column:
     def extend(chain: Column, vote: Column) -> Column:
         end, template_end = vote["place"] + vote["size"], vote["template_place"] + vote["size"]
         gained = F.least(vote["size"], end - chain["end"], template_end - chain["template_end"])
-        # A chain of a single gram gives way to a later one that starts no further into the template.
+        # A chain of a single gram gives way to a later one that starts no further into the
+        # template.
         restarts = (chain["agreeing"] <= vote["size"]) & (template_end <= chain["template_end"])
         return (
             F.when(

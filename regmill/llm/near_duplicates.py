@@ -1,8 +1,8 @@
 """Grouping near-duplicate documents with a chosen-path similarity join.
 
 See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). Each node of a
-tree picks some orderings of all shingles, and sends a document on to one child for its first shingle
-in each. Similar documents tend to stay together. Nodes that have become small are compared
+tree picks some orderings of all shingles, and sends a document on to one child for its first
+shingle in each. Similar documents tend to stay together. Nodes that have become small are compared
 exhaustively, on the full sets, and independent trees make up for the pairs that one tree parts.
 
 Two things keep large groups of copies cheap. Equal sets enter the trees only once. And near copies,
@@ -41,9 +41,10 @@ class ChosenPath:
     """Documents are linked if they share `min_percent` of all their shingles.
 
     There are enough trees for a pair at that very limit to be found with probability `recall` even
-    if it must be followed to the greatest depth. Most pairs are compared after the first pass, where
-    the chance of a miss is some orders of magnitude less. Nodes still heavier than `leaf_weight`
-    after the last pass are compared block by block, so no pair is given up for its node's size.
+    if it must be followed to the greatest depth. Most pairs are compared after the first pass,
+    where the chance of a miss is some orders of magnitude less. Nodes still heavier than
+    `leaf_weight` after the last pass are compared block by block, so no pair is given up for its
+    node's size.
     """
 
     shingle_words: int = 5
@@ -60,7 +61,7 @@ class ChosenPath:
 
     @property
     def children(self) -> float:
-        """The mean number of orderings per node: a pair at the limit shares one child on average."""
+        """Orderings per node, such that a pair at the limit shares one child on average."""
         return 100 / self.min_percent
 
     @property
@@ -239,7 +240,7 @@ def _cells(placed: DataFrame, leaf_weight: int) -> DataFrame:
 
 
 def _compare(cells: DataFrame, texts: DataFrame, search: ChosenPath) -> DataFrame:
-    """Each `doc_id` with links in a cell: their number as `degree`, and the `least_id` they reach."""
+    """Each `doc_id` with links in a cell: its `degree`, and the `least_id` that they reach."""
 
     def link(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("doc_id")

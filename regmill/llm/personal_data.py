@@ -26,8 +26,8 @@ from regmill.storage import materialize
 
 FEATURE_BUCKETS = 1 << 18
 
-# Before it has seen any data, a labeler counts as right in 9 of 10 votes. Afterwards it stays better
-# than chance and short of certain.
+# Before it has seen any data, a labeler counts as right in 9 of 10 votes. Afterwards it stays
+# better than chance and short of certain.
 PRIOR_ACCURACY, PRIOR_VOTES = 0.9, 10
 ACCURACY_RANGE = (0.6, 0.94)
 
@@ -92,8 +92,8 @@ def find_personal_data(
     likely spans are other candidates that the classifier accepts and that overlap none of those.
     `spans.redact` removes spans from the text.
 
-    Each row is searched whole and on its own, so null or repeated ids do not matter. A null or empty
-    text has no spans. Other columns are kept, except one that is named `personal_data`.
+    Each row is searched whole and on its own, so null or repeated ids do not matter. A null or
+    empty text has no spans. Other columns are kept, except one that is named `personal_data`.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -167,7 +167,9 @@ def _features(candidate: Candidate) -> list[int]:
     shape = candidate.text
     for pattern, symbol in _SHAPES:
         shape = regex.sub(pattern, symbol, shape)
-    wording = (shape, candidate.words[:1], candidate.words[-1:], candidate.before[-1:], candidate.after)
+    wording = (
+        shape, candidate.words[:1], candidate.words[-1:], candidate.before[-1:], candidate.after
+    )
     seed = zlib.crc32(candidate.form.pattern.encode())
     traits = enumerate((None, *votes_on(candidate), *wording))
     return [zlib.crc32(ascii(trait).encode(), seed) % FEATURE_BUCKETS for trait in traits]
@@ -177,7 +179,12 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch["text"]):
             rows = [
-                (candidate.form.kind, candidate.is_certain, votes_on(candidate), _features(candidate))
+                (
+                    candidate.form.kind,
+                    candidate.is_certain,
+                    votes_on(candidate),
+                    _features(candidate),
+                )
                 for found in _candidates(batch["text"][block])
                 for candidate in found
             ]

@@ -20,23 +20,24 @@ def _word_set(words: str) -> frozenset[str]:
 
 # Common given names and surnames in English, French, German and Spanish.
 GIVEN_NAMES = _word_set("""
-    alice ana andreas anna anne antonio barbara camille carlos carmen catherine charles claire daniel
-    david elena elizabeth emily emma francisco françois george hans helen isabel isabelle jacques james
-    jane javier jean jennifer john josé joseph juan julia jürgen karen klaus laura linda lucía luis
-    manuel maria marie maría mary michael michel miguel monika nicolas patricia paul pedro peter petra
-    philippe pierre richard robert sabine sarah sophie stefan susan thomas ursula william wolfgang
+    alice ana andreas anna anne antonio barbara camille carlos carmen catherine charles claire
+    daniel david elena elizabeth emily emma francisco françois george hans helen isabel isabelle
+    jacques james jane javier jean jennifer john josé joseph juan julia jürgen karen klaus laura
+    linda lucía luis manuel maria marie maría mary michael michel miguel monika nicolas patricia
+    paul pedro peter petra philippe pierre richard robert sabine sarah sophie stefan susan thomas
+    ursula william wolfgang
 """)
 SURNAMES = _word_set("""
-    anderson becker bernard brown davis doe dubois dupont durand fernández fischer garcia garcía gonzález
-    gómez hoffmann jackson johnson jones lee lefebvre leroy lópez martin martínez meyer miller moore
-    moreau müller petit pérez rodríguez schmidt schneider schulz smith sánchez taylor thompson wagner
-    weber white williams wilson
+    anderson becker bernard brown davis doe dubois dupont durand fernández fischer garcia garcía
+    gonzález gómez hoffmann jackson johnson jones lee lefebvre leroy lópez martin martínez meyer
+    miller moore moreau müller petit pérez rodríguez schmidt schneider schulz smith sánchez taylor
+    thompson wagner weber white williams wilson
 """)
 # Capitalised words that belong to sentences, organisations and documents rather than to names.
 NOT_NAMES = _word_set("""
     agreement and bank company copyright das de der des die el en for foundation from general in
-    institute is it la las le les license los of on public that the this to un und university version
-    was with
+    institute is it la las le les license los of on public that the this to un und university
+    version was with
 """)
 STREET_WORDS = _word_set("avenue boulevard court drive lane place road square street terrace way")
 DOMAIN_ENDINGS = _word_set("at ca ch com de edu es eu fr gov info io it net nl org uk us")
@@ -101,8 +102,8 @@ _MAIL_CUES = _word_set("contact correo courriel email kontakt mail mailto reach
 _PHONE_CUES = _word_set("call cell dial fax mobile phone tel telefon telephone teléfono téléphone")
 _CARD_CUES = _word_set("amex card carte credit debit karte mastercard tarjeta visa")
 
-# A valid match of these forms is personal data, whatever the labelers say. (*SKIP) changes no match:
-# it keeps the search from starting again inside a run that has just failed.
+# A valid match of these forms is personal data, whatever the labelers say. (*SKIP) changes no
+# match: it keeps the search from starting again inside a run that has just failed.
 CERTAIN_FORMS = (
     Form(
         "email",
@@ -170,7 +171,8 @@ DOUBTFUL_FORMS = (
     Form(
         "birth_date",
         "[0-9]{4}",
-        r"\b(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./](?:19|20)[0-9]{2})\b",
+        r"\b(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}"
+        r"|[0-9]{1,2}[./][0-9]{1,2}[./](?:19|20)[0-9]{2})\b",
         _word_set("birth birthday born dob geboren nacida nacido naissance né née"),
         is_valid=lambda text: 0 < min(map(int, _TOKEN.findall(text))) <= 12,
         needs_cue=True,
@@ -188,7 +190,9 @@ DOUBTFUL_FORMS = (
         "name",
         r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}",
         r"\p{Lu}(?<!\w.)\p{Ll}{1,30}+(?=( \p{Lu}\p{Ll}{1,30}+)\b)",
-        _word_set("am contact dear dr frau herr madame monsieur mr mrs ms name señor señora signed"),
+        _word_set(
+            "am contact dear dr frau herr madame monsieur mr mrs ms name señor señora signed"
+        ),
         first_words=GIVEN_NAMES,
         last_words=SURNAMES,
     ),
@@ -225,7 +229,9 @@ def candidates_of(text: str, form: Form) -> Iterator[Candidate]:
                 (end, end + CONTEXT_CHARACTERS),
             )
         )
-        yield Candidate(form, start, end, text[start:end], words, before[-CONTEXT_WORDS:], after[:1])
+        yield Candidate(
+            form, start, end, text[start:end], words, before[-CONTEXT_WORDS:], after[:1]
+        )
 
 
 def _by_format(candidate: Candidate) -> int:

@@ -1,8 +1,9 @@
 """Ready-made corpus reports over a data folder, each a function of (spark, data_dir).
 
 The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `benchmark`
-(item_id, text) and `pages` (page_id, url), each as NAME.parquet. Every report applies one operator to
-its whole table and condenses the outcome into flat columns that are easy to compare between runs.
+(item_id, text) and `pages` (page_id, url), each as NAME.parquet. Every report applies one operator
+to its whole table and condenses the outcome into flat columns that are easy to compare between
+runs.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, and keep one of each group."""
+    """Group documents that share 80% of their four-word shingles, and keep one of each group."""
     search = near_duplicates.ChosenPath(shingle_words=4, min_percent=80)
     return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), search)
 
