@@ -7,7 +7,6 @@ comes back as slots, into which the pieces of each length are dealt by rank.
 
 from __future__ import annotations
 
-import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -38,11 +37,9 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        encoder = Encoder(definition)
         for batch in batches:
             for block in blocks(batch["text"]):
                 ids, bounds = encoder.encode(batch["text"][block])
@@ -151,7 +148,9 @@ def _slots(packing: Counter[Configuration]) -> pa.Table:
             offset += count * length
         next_sequence += copies
     fields = {
-        name: pa.array([[slot[place] for slot in own] for own in slots.values()], pa.list_(pa.int64()))
+        name: pa.array(
+            [[slot[place] for slot in own] for own in slots.values()], pa.list_(pa.int64())
+        )
         for place, name in enumerate(_SLOT_FIELDS)
     }
     return pa.table({"length": pa.array(list(slots), pa.int64()), **fields})

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import json
 import os
-from array import array
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from regmill.llm.words import NON_SPACE, Texts, Words
+from regmill.llm.words import Texts, bounds_of, byte_class
 
 ID_BYTES = 4
 
-_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 160
-_TEXTS_PER_CALL = 2_048
+# How a byte-level tokenizer splits a text before merging, and the bytes that it writes as
+# themselves.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+_LONG_STRETCH_BYTES = 4_096
+_VISIBLE = byte_class(rb"[\x21-\x7E]")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -31,61 +36,71 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class Encoder:
     """Gives the ids of a `tokenizers` definition, without added special tokens.
 
-    A plain byte-level tokenizer never joins a word to the white space after it. Its texts are cut
-    there, and the ids of each stretch are remembered as far as memory allows, which saves most of
-    the work and changes no id. Any other tokenizer gets whole texts.
+    If that is a plain byte-level BPE, `tiktoken` runs the same merges several times faster. Texts
+    with an added token or a very long unbroken stretch, which it handles badly, are still left to
+    `tokenizers`. The ids are the same either way.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cuts_at_spaces = _keeps_words_apart(self._tokenizer)
-        self._remembered: dict[str, bytes] = {}
-        self._free_bytes = _REMEMBERED_BYTES
+        parsed = json.loads(definition)
+        self._definition, self._ranks = definition, _merge_ranks(parsed)
+        self._added = [token["content"] for token in parsed["added_tokens"]]
 
     def encode(self, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds among them. Null is empty."""
-        stretches = self._stretches(Texts.of(block))
-        distinct = stretches.strings().dictionary_encode()
-        packed = self._packed_ids(distinct.dictionary.to_numpy(zero_copy_only=False))
-        ids = Texts.of(pa.array(packed, pa.large_binary()).take(distinct.indices))
-        return ids.data.view(np.uint32), ids.bounds[stretches.bounds] // ID_BYTES
-
-    def _stretches(self, texts: Texts) -> Words:
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(~NON_SPACE.take(texts.data))
-            last, second, third = (texts.data.take(spaces - n, mode="clip") for n in (1, 2, 3))
-            # The white space of Unicode beyond ASCII starts with the byte C2, E1, E2 or E3.
-            may_be_space = (last <= 0x20) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
-            is_cut[spaces[~may_be_space]] = True
-        is_cut[texts.bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        return texts.cut(cuts[:-1], cuts[1:])
-
-    def _packed_ids(self, stretches: np.ndarray) -> list[bytes]:
-        packed = list(map(self._remembered.get, stretches))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _TEXTS_PER_CALL):
-            places = unknown[first : first + _TEXTS_PER_CALL]
-            texts = stretches[places].tolist()
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, text, encoding in zip(places, texts, encodings):
-                packed[place] = ids = array("I", encoding.ids).tobytes()
-                if self._free_bytes > 0:
-                    self._remembered[text] = ids
-                    self._free_bytes -= _BYTES_PER_ENTRY + len(text) + len(ids)
-        return packed
-
-
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
+        is_ordinary = (
+            _longest_stretches(Texts.of(block)) < _LONG_STRETCH_BYTES
+        ) & bool(self._ranks)
+        ids = list(map(self._ids, block.fill_null("").to_pylist(), is_ordinary))
+        return np.concatenate(ids), bounds_of(list(map(len, ids)))
+
+    def _ids(self, text: str, is_ordinary: bool) -> np.ndarray:
+        if is_ordinary and not any(token in text for token in self._added):
+            return np.array(self._by_ranks.encode_ordinary(text), np.uint32)
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def _by_ranks(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+        )
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _merge_ranks(definition: dict) -> dict[bytes, int]:
+    """The id of each token, if the definition is a byte-level BPE whose ids follow its merges."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    is_plain = (
+        (model.get("type"), splitter.get("type"), definition["normalizer"])
+        == ("BPE", "ByteLevel", None)
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, extras))
     )
+    if not is_plain:
+        return {}
+    unprintable = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+    byte_of |= {chr(256 + place): byte for place, byte in enumerate(unprintable)}
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"].get(token, -1) for token in (*byte_of, *merged)]
+    if min(ids) < 0 or (np.diff(ids[256:]) <= 0).any():
+        return {}
+    return {bytes(map(byte_of.get, token)): rank for token, rank in zip((*byte_of, *merged), ids)}
+
+
+def _longest_stretches(texts: Texts) -> np.ndarray:
+    """For each text, the most bytes between two places where a space follows visible ASCII."""
+    is_break = np.zeros(len(texts.data) + 1, bool)
+    is_break[1:-1] = _VISIBLE.take(texts.data[:-1]) & (texts.data[1:] == ord(" "))
+    is_break[texts.bounds] = True
+    breaks, longest = np.flatnonzero(is_break), np.zeros(len(texts.bounds) - 1, np.int64)
+    np.maximum.at(longest, texts.cut(breaks[:-1], breaks[1:]).owners(), np.diff(breaks))
+    return longest
