@@ -3,17 +3,22 @@
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the data folder that holds the
 tables `labels` and `benchmark`. All but the last return the columns that they were given. An empty
 table passes through every stage as an empty table.
+
+    spark-submit corpus_pipeline.py DATA OUTPUT
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regmill.llm import decontamination, near_duplicates, quality, queries, secret_scan
 from regmill.llm.spans import redact
+from regmill.session import build_session
 from regmill.sources.tables import read_table
-from regmill.storage import materialize
+from regmill.storage import Scratch, materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,11 +74,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result as Parquet on shared storage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, and return the result of the last.
+
+    Each result is stored as Parquet under its stage's name: in `output`, or else in scratch space.
+    """
+    output = output or Scratch.new(spark, "corpus").uri
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
@@ -86,5 +96,11 @@ def _boxed(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.struct(*_quoted(docs.drop("text"))).alias("others"))
 
 
-def _unboxed(docs: DataFrame) -> list:
+def _unboxed(docs: DataFrame) -> list[Column | str]:
     return [name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns]
+
+
+if __name__ == "__main__":
+    data_dir, output_dir = sys.argv[1:]
+    with build_session() as session, Scratch.of_run(session):
+        run(session, data_dir, output_dir)
