@@ -196,10 +196,11 @@ def load_restart(
     afterwards with their original times, the older ones first.
     """
     catalog, scratch = catalog_of(spark, data_dir), Scratch.new(spark, "load-restart")
+    bronze_only = replace(MIFIR, publish_silver=False)
 
     def new_run(pages_per_batch: int | None = None) -> RegimeJob:
         folders = (scratch / "volume", scratch / "warehouse")
-        return RegimeJob(MIFIR, catalog, *folders, pages_per_batch=pages_per_batch)
+        return RegimeJob(bronze_only, catalog, *folders, pages_per_batch=pages_per_batch)
 
     files, day = _landing(spark, data_dir, MIFIR), utc_date("file_modification_time")
     first_day, last_day = first_wave
@@ -393,7 +394,7 @@ def _landed_job(
 
 def _cleaned_job(spark: SparkSession, data_dir: str, settings: RegimeSettings) -> RegimeJob:
     """A job that has loaded all files and cleaned up as of the last one's arrival."""
-    job = _landed_job(spark, data_dir, settings)
+    job = _landed_job(spark, data_dir, replace(settings, publish_silver=False))
     job.update(discover=False, now=_last_arrival(job.arrivals.read()))
     return job
 

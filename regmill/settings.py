@@ -25,8 +25,9 @@ class RegimeSettings:
     relative to the volume that holds the submissions. With `publish_bad_rows`, the wide silver
     table has a row for every raw row; without it, only for the good ones.
 
-    `silver_path` gives the silver tables a fixed place within the warehouse. `raw_source` and
-    `header_source` name Parquet tables from which they are published instead of the job's own.
+    Without `publish_silver` the job stops at bronze. `silver_path` gives the silver tables a fixed
+    place within the warehouse. `raw_source` and `header_source` name Parquet tables from which they
+    are published instead of the job's own.
     """
 
     regime: str
@@ -40,6 +41,7 @@ class RegimeSettings:
     clean_source_mode: str = "OFF"
     retention_days: int = 7
     retention_from: str = "MODIFIED"
+    publish_silver: bool = True
     publish_bad_rows: bool = True
     name_convention: NameConvention = NameConvention()
     silver_path: str = ""

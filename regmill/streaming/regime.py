@@ -68,7 +68,7 @@ class RegimeJob:
         field_map.check_paths(settings.envelope_map, (release.header_type for release in releases))
         release = catalog.release(settings.regime, settings.schema_release, settings.row_tag)
         bronze = bronze_tables(volume.uri, settings, release, self._scratch)
-        silver = design.silver_tables(settings, field_map)
+        silver = design.silver_tables(settings, field_map) if settings.publish_silver else []
         self._plans = bronze + silver
         self.bronze_names = [plan.name for plan in bronze]
         self.silver_names = [plan.name for plan in silver]

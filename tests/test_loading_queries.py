@@ -329,11 +329,11 @@ def test_landing_purge(spark, xml_dir):
     assert_same_rows(loading.landing_purge(spark, xml_dir), expected)
 
 
-def test_rebuild_from_archive(spark, xml_dir):
-    files, week = table_rows(xml_dir, "mifir_landing"), timedelta(days=7)
+def test_rebuild_from_archive(spark, data_dir):
+    files, week = table_rows(data_dir, "mifir_landing"), timedelta(days=7)
     first_run, late = max(file["file_modification_time"] for file in files), due_paths(files)
-    total = rows_by_file(xml_dir, "mifir")
-    bad = rows_by_file(xml_dir, "mifir", keep=lambda row: row is None)
+    total = rows_by_file(data_dir, "mifir")
+    bad = rows_by_file(data_dir, "mifir", keep=lambda row: row is None)
     expected = [
         {
             "file_path": (path := file["file_path"]),
@@ -346,7 +346,7 @@ def test_rebuild_from_archive(spark, xml_dir):
         }
         for file in files
     ]
-    assert_same_rows(loading.rebuild_from_archive(spark, xml_dir), expected)
+    assert_same_rows(loading.rebuild_from_archive(spark, data_dir), expected)
 
 
 def test_silver_without_field_map(spark, data_dir):

@@ -43,7 +43,7 @@ def new_job(spark, folder, tmp_path):
     warehouse = folder / "out"
 
     def new(field_map=None, pages_per_batch=None, **changes):
-        settings = replace(SETTINGS, **changes)
+        settings = replace(SETTINGS, **{"publish_silver": "silver_path" in changes} | changes)
         return RegimeJob(settings, catalog, folder, warehouse, field_map, pages_per_batch)
 
     return new
@@ -93,7 +93,7 @@ def test_each_file_is_loaded_once_however_old(new_job, land, tmp_path):
 def test_rows_carry_their_times_and_lie_in_folders_by_day(new_job, land, tmp_path):
     land({"a.xml": payments("A1", "b1")})
     land({"b-240105_.xml": payments("A2", "b2")}, NOW - WEEK)
-    job, started = new_job(), datetime.now(UTC)
+    job, started = new_job(publish_silver=True), datetime.now(UTC)
     job.update()
     ended = datetime.now(UTC)
     for table in ("report", "submission_file"):
@@ -211,7 +211,7 @@ def test_a_regime_has_its_own_name_convention(spark, new_job, land):
     assert convention == NameConvention(**patterns)
 
     land({"20240102v12.xml": payments("A1")})
-    job = new_job(name_convention=convention)
+    job = new_job(name_convention=convention, publish_silver=True)
     job.update()
     assert job.read("demo_file_headers").first().file_version == "12"
     assert str(job.read("report").first().reporting_date) == "2024-01-02"

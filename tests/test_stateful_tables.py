@@ -123,7 +123,7 @@ def test_a_merged_table_is_rewritten_now_and_then(spark, folder):
     for batch_id in (0, 1, 1, 2, 3, 4, 6):
         table.append(ones, batch_id)
     assert sorted(table.read().collect()) == [(0, 6), (1, 6), (2, 6)]
-    assert len(table.read().inputFiles()) <= 3
+    assert [commit.level for commit in table.live_commits()] == [1, 0, 0]
     with pytest.raises(ValueError, match="older"):
         table.append(ones, 5)
 
