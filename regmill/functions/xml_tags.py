@@ -73,7 +73,7 @@ def _attributes(markup: Column) -> Column:
 def _resolved(written: Column, as_document: Column, xpath: str) -> Column:
     """Trimmed text. The XML parser is asked only where it could make a difference."""
     parsed = F.xpath_string(as_document, F.lit(xpath))
-    text = F.when(written.rlike(r"[&<]|\S\s*[\t\r\n]\s*\S"), parsed).otherwise(written)
+    text = F.when(written.rlike(r"[&<]|\S *+[\t\r\n]\s*+\S"), parsed).otherwise(written)
     return F.btrim(text, F.lit(XML_SPACE))
 
 

@@ -23,6 +23,7 @@ from regmill.schemas.paths import ATTRIBUTE_PREFIX, VALUE_FIELD, unused_name
 from regmill.storage import materialize
 
 HEADER, ROW = "HEADER", "ROW"
+LIST_DEPTH = 4
 
 _ROW_NO = "_row_no"
 # Attributes and texts are handed to `from_xml` as elements, so its own naming is switched off.
@@ -36,8 +37,9 @@ class SplitDocuments:
     Both lose their root element and whatever is left empty.
 
     A struct cannot be of any width or depth. The `typed_paths` commonest paths of up to
-    `typed_depth` steps become fields, and the values at all other paths are listed in the column
-    `other_values`. A name that differs from a sibling's only by case gets a number.
+    `typed_depth` steps, where a list counts as LIST_DEPTH, become fields. The values at all other
+    paths are listed in the column `other_values`. A name that differs from a sibling's only by case
+    gets a number, and a dot in a name becomes an underscore.
     """
 
     def __init__(
@@ -103,7 +105,7 @@ class SplitDocuments:
             )
             .orderBy(F.desc("documents"), F.size("steps"), "steps")
         )
-        members = _members(paths.take(self._typed_paths), self._row_tag)
+        members = _members(paths.take(self._typed_paths), self._row_tag, self._typed_depth)
         fields = [(list(steps), one.name, bool(one.members)) for steps, one in members.items()]
         layout = "steps array<string>, field string, is_struct boolean"
         return members[()].data_type(), self._nodes.sparkSession.createDataFrame(fields, layout)
@@ -183,10 +185,15 @@ class _Member:
         return ArrayType(single) if self.repeats else single
 
 
-def _members(paths: Sequence[Row], row_tag: str) -> dict[tuple[str, ...], _Member]:
+def _members(paths: Sequence[Row], row_tag: str, max_depth: int) -> dict[tuple[str, ...], _Member]:
     """The member at each path that leads to a text or a row. All rows share one type."""
     row = _Member(row_tag, repeats=True, members={None: _Member(_ROW_NO)})
     found = {(): _Member("root", members={row_tag: row})}
+    depths = {(): 0}
+    for path in sorted(paths):
+        is_list = path.repeats or len(path.steps) == path.row_level
+        depths[tuple(path.steps)] = depths[tuple(path.steps[:-1])] + (LIST_DEPTH if is_list else 1)
+    paths = [path for path in paths if depths[tuple(path.steps)] <= max_depth]
     ends = (path.steps for path in paths if path.has_text or len(path.steps) == path.row_level)
     needed = {tuple(steps[:length]) for steps in ends for length in range(len(steps) + 1)}
     for path in sorted(path for path in paths if tuple(path.steps) in needed):
@@ -197,7 +204,7 @@ def _members(paths: Sequence[Row], row_tag: str) -> dict[tuple[str, ...], _Membe
         elif name not in siblings:
             taken = [VALUE_FIELD, *(one.name for one in siblings.values())]
             taken += [_ROW_NO if path.row_level else row_tag]
-            siblings[name] = _Member(unused_name(re.sub(r"^(?![^\W\d])", "_", name), taken))
+            siblings[name] = _Member(unused_name(re.sub(r"^(?![^\W\d])|\.", "_", name), taken))
         found[tuple(path.steps)] = member = siblings[name]
         member.repeats |= path.repeats
         member.has_text |= path.has_text

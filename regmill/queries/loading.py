@@ -113,7 +113,7 @@ def all_regimes_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def emir_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream EMIR files into the raw table, and show the main fields of every stored row."""
     return emir.TRADE_FIELDS.select(
-        _loaded_table(spark, data_dir, EMIR, EMIR.raw_table).select("*", _is_good()),
+        _loaded_rows(spark, data_dir, EMIR),
         *FILE_COLUMNS,
         "is_good",
         "trade_id",
@@ -131,7 +131,7 @@ def emir_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def mifir_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream MiFIR files into the raw table, and show the main fields of every stored row."""
     return mifir.TRANSACTION_FIELDS.select(
-        _loaded_table(spark, data_dir, MIFIR, MIFIR.raw_table).select("*", _is_good()),
+        _loaded_rows(spark, data_dir, MIFIR),
         *FILE_COLUMNS,
         "is_good",
         "action_type",
@@ -404,17 +404,16 @@ def _last_arrival(files: DataFrame) -> datetime:
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros or 0)
 
 
-def _loaded_table(
-    spark: SparkSession, data_dir: str, settings: RegimeSettings, table: str
-) -> DataFrame:
+def _loaded_rows(spark: SparkSession, data_dir: str, settings: RegimeSettings) -> DataFrame:
     job = _landed_job(spark, data_dir, settings)
-    job.load(table)
-    return job.read(table)
+    job.load(settings.raw_table, settings.unread_table)
+    return job.read(settings.raw_table).select("*", _is_good())
 
 
 def _loaded_headers(spark: SparkSession, data_dir: str, settings: RegimeSettings) -> DataFrame:
-    headers = _loaded_table(spark, data_dir, settings, settings.header_table)
-    return headers.withColumn("has_header", F.isnotnull(HEADER))
+    job = _landed_job(spark, data_dir, settings)
+    job.load(settings.header_table)
+    return job.read(settings.header_table).withColumn("has_header", F.isnotnull(HEADER))
 
 
 def _loaded_files(job: RegimeJob) -> DataFrame:

@@ -13,6 +13,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regmill.functions.xml import each_value
 from regmill.session import task_count
@@ -45,20 +46,22 @@ def with_chunks(files: DataFrame, root: str) -> DataFrame:
     """
     tree = FileTree(root)
 
-    def read_chunk(name: str, unread_from: int, chunk_no: int) -> tuple[int, bytes]:
-        with tree.open(name) as file:
-            start, end = (_chunk_start(file, unread_from, n) for n in (chunk_no, chunk_no + 1))
-            return start, file.read_at(end - start, start)
+    def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
+            (chunk,) = row.select(["stored_as", "unread_from", "chunk_no"]).to_pylist()
+            name, unread_from, chunk_no = chunk.values()
+            with tree.open(name) as file:
+                start, end = (_chunk_start(file, unread_from, n) for n in (chunk_no, chunk_no + 1))
+                content = pa.array([file.read_at(end - start, start)])
+            placed = row.append_column("chunk_offset", pa.array([start]))
+            yield placed.append_column("content", content)
 
     last_byte = F.greatest(F.col("size_bytes") - F.col("unread_from") - 1, F.lit(0))
     numbers = F.explode(F.sequence(F.lit(0), F.floor(last_byte / CHUNK_BYTES)))
-    layout = "chunk_offset bigint, content binary"
-    return (
-        files.withColumn("chunk_no", numbers)
-        .repartition(task_count(files.sparkSession), "stored_as", "chunk_no")
-        .withColumn("chunk", each_value(read_chunk, layout, "stored_as", "unread_from", "chunk_no"))
-        .select(*files.columns, "chunk_no", "chunk.*")
-    )
+    chunks = files.withColumn("chunk_no", numbers)
+    layout = StructType(list(chunks.schema)).add("chunk_offset", "long").add("content", "binary")
+    dealt = chunks.repartition(task_count(files.sparkSession), "stored_as", "chunk_no")
+    return dealt.mapInArrow(read_chunks, layout)
 
 
 def closed_rows(chunks: DataFrame, row_tag: str) -> DataFrame:

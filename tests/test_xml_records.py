@@ -246,3 +246,15 @@ def test_very_deep_and_very_wide_documents_lose_no_value(spark):
     typed, others = payloads["wide", 0].values()
     values = typed | {entry["path"]: entry["value"] for entry in others}
     assert len(typed) > 900 and values == {f"N{number}": str(number) for number in range(10_001)}
+
+
+@pytest.mark.parametrize(("step", "levels"), [("<a.b>", 27), ("<a.b/><a.b>", 6)])
+def test_structs_and_lists_are_typed_down_to_the_greatest_depth(spark, step, levels):
+    deeper = step * 30 + "<X>3</X>" + "</a.b>" * 30
+    nest = step * levels + f"<V>1</V><R><W>2</W></R>{deeper}" + "</a.b>" * levels
+    headers, payloads, _ = stored_split(spark, {"a": f"<F>{nest}</F>"})
+    assert payloads == {("a", 0): {"payload": {"W": "2"}, "other_values": None}}
+    innermost, (other,) = headers["a"].values()
+    for _ in range(levels):
+        (innermost,) = innermost["a_b"] if "/" in step else [innermost["a_b"]]
+    assert (innermost, other["value"]) == ({"V": "1"}, "3")
