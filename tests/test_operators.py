@@ -133,9 +133,10 @@ def test_a_lookup_join_runs_no_job_until_its_rows_are_needed(spark):
 def test_neighbours_reach_across_blocks_and_a_hot_group_is_spread(spark):
     key, sparse = F.least(F.col("id") % 3, F.lit(1)), F.when(F.col("id") % 700 < 2, F.col("id"))
     rows = spark.range(6_000).select("id", key.alias("key"), sparse.alias("sparse"))
+    rows = rows.withColumn("block", F.floor(F.col("id") / 50))
     columns = {"total": sum_before("id"), "following": first_after("sparse")}
     with configured(spark, LARGE_TABLES):
-        placed = with_neighbours(rows, ["key"], ["id"], F.floor(F.col("id") / 50), columns)
+        placed = with_neighbours(rows, ["key"], ["id"], "block", columns)
         found = sorted(placed.withColumn("task", F.spark_partition_id()).collect())
     for group in ([row for row in found if row.key == key] for key in (0, 1)):
         marks = [row.id for row in group if row.sparse is not None]
