@@ -48,14 +48,12 @@ class Encoder:
 
     def encode(self, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds among them. Null is empty."""
-        is_ordinary = (
-            _longest_stretches(Texts.of(block)) < _LONG_STRETCH_BYTES
-        ) & bool(self._ranks)
+        is_ordinary = _longest_stretches(Texts.of(block)) < _LONG_STRETCH_BYTES
         ids = list(map(self._ids, block.fill_null("").to_pylist(), is_ordinary))
         return np.concatenate(ids), bounds_of(list(map(len, ids)))
 
     def _ids(self, text: str, is_ordinary: bool) -> np.ndarray:
-        if is_ordinary and not any(token in text for token in self._added):
+        if self._ranks and is_ordinary and not any(token in text for token in self._added):
             return np.array(self._by_ranks.encode_ordinary(text), np.uint32)
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
