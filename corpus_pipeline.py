@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regmill.llm import decontamination, near_duplicates, quality, queries, secret_scan
+from regmill.llm.frames import split_by_ids
 from regmill.llm.spans import redact
 from regmill.session import build_session
 from regmill.sources.tables import read_table
@@ -36,16 +37,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     verdicts = near_duplicates.group_near_duplicates(docs).groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(verdicts.where("NOT kept OR rows > 1"), "duplicates")
-    single = docs.join(exceptions.select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(exceptions.where("kept").select("doc_id"), "doc_id", "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id"])).select(*_quoted(docs))
+    suspects, cleared = split_by_ids(docs, exceptions)
+    suspects = materialize(suspects, "suspects")
+    single = suspects.join(exceptions.select("doc_id"), "doc_id", "left_anti")
+    repeated = suspects.join(exceptions.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return cleared.unionByName(single).unionByName(repeated.dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that quotes a window of a benchmark item, with all rows of its id."""
     found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     tainted = materialize(found.where("contaminated").select("doc_id"), "contaminated")
-    return docs.join(tainted, docs["doc_id"].eqNullSafe(tainted["doc_id"]), "left_anti")
+    suspects, cleared = split_by_ids(docs, tainted)
+    has_same_id = F.col("suspect.doc_id").eqNullSafe(F.col("tainted.doc_id"))
+    return cleared.union(
+        suspects.alias("suspect").join(tainted.alias("tainted"), has_same_id, "anti")
+    )
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

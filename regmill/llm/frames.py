@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from regmill.llm.words import blocks
 
+ID_BITMAP_CELLS = 1 << 20
+
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply `compute`, which gives one value per text, to the column `text` in small blocks."""
@@ -35,6 +37,20 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns(fields).drop(holder)
 
 
+def split_by_ids(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `doc_id` may be one of `chosen`, and those whose id surely is not.
+
+    A hashed bitmap of a fixed size decides, so an exact join has to shuffle only the first part.
+    The more ids there are, the more other rows get into that part.
+    """
+    hashed = F.xxhash64("doc_id")
+    cell = F.pmod(F.shiftright(hashed, 6), F.lit(ID_BITMAP_CELLS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = chosen.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (cell == bitmap["cell"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    return tuple(rows.join(F.broadcast(bitmap), is_set, how) for how in ("semi", "anti"))
+
+
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` rows, chosen by their hash: the same ones under any partitioning."""
     return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(max_rows)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regmill.llm.frames import per_text, with_fields
+from regmill.llm.frames import per_text, split_by_ids, with_fields
 from regmill.llm.shingle_sets import MINHASHES, ShingleSets
 from regmill.llm.words import list_array, struct_array
 from regmill.operators.graph import connected_components
@@ -42,9 +42,8 @@ class ChosenPath:
 
     There are enough trees for a pair at that very limit to be found with probability `recall` even
     if it must be followed to the greatest depth. Most pairs are compared after the first pass,
-    where the chance of a miss is some orders of magnitude less. Nodes still heavier than
-    `leaf_weight` after the last pass are compared block by block, so no pair is given up for its
-    node's size.
+    where the chance of a miss is some orders of magnitude less. Heavy nodes are compared in blocks
+    of `leaf_weight`, after the last pass whatever their size, so no pair is given up for that.
     """
 
     shingle_words: int = 5
@@ -152,9 +151,13 @@ def _linked_groups(
         for _ in range(search.levels_per_pass):
             members = _children(members, search.children)
         members = members.drop("signature")
-        is_leaf = (F.col("outside") <= search.leaf_weight) | F.lit(number == search.passes)
+        # The longer a node has held together, the less is to be gained from another pass.
+        limit = search.leaf_weight * number**2
+        is_leaf = (F.col("outside") <= limit) | F.lit(number == search.passes)
         nodes = _open_nodes(members).withColumn("is_leaf", is_leaf)
         placed = (work / f"{number}/members").store(lookup_join(members, nodes, ["node"]))
+        if number == 1:
+            texts = (work / "texts").store(split_by_ids(texts, placed)[0])
         links = _compare(_cells(placed, search.leaf_weight), texts, search)
         links = (work / f"{number}/links").store(links)
         found = links.where("doc_id != least_id").select("doc_id", "least_id")
@@ -226,7 +229,7 @@ def _cells(placed: DataFrame, leaf_weight: int) -> DataFrame:
     blocks = F.when(is_leaf, F.ceil(F.col("outside") / leaf_weight)).otherwise(1)
     is_outside = F.coalesce(F.col("group") != F.col("main_group"), F.lit(True))
     is_guest = F.when(is_leaf, is_outside).otherwise(doc_id.isin(F.col("anchor"), F.col("hub")))
-    own_block = F.pmod(F.hash("node", doc_id), F.col("blocks"))
+    own_block = F.pmod(F.hash(doc_id, "anchor"), F.col("blocks"))
     own_slice = F.pmod(F.hash("anchor", doc_id), F.col("slices"))
     at_home = F.transform(every("blocks"), lambda block: cell(block, own_slice))
     visiting = F.transform(every("slices"), lambda part: cell(own_block, part))
