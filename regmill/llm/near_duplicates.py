@@ -156,9 +156,10 @@ def _linked_groups(
         is_leaf = (F.col("outside") <= limit) | F.lit(number == search.passes)
         nodes = _open_nodes(members).withColumn("is_leaf", is_leaf)
         placed = (work / f"{number}/members").store(lookup_join(members, nodes, ["node"]))
-        if number == 1:
-            texts = (work / "texts").store(split_by_ids(texts, placed)[0])
-        links = _compare(_cells(placed, search.leaf_weight), texts, search)
+        candidates, _ = split_by_ids(texts, placed)
+        if number == 1:  # later passes need not read the whole corpus again
+            texts = candidates = (work / "texts").store(candidates)
+        links = _compare(_cells(placed, search.leaf_weight), candidates, search)
         links = (work / f"{number}/links").store(links)
         found = links.where("doc_id != least_id").select("doc_id", "least_id")
         groups = connected_components(edges.union(found).distinct()).toDF("doc_id", "group")
@@ -167,7 +168,8 @@ def _linked_groups(
             break
         edges = groups.where("doc_id != group").toDF("high", "low")
         degrees = links.groupBy("doc_id").agg(F.sum("degree").alias("degree"))
-        members = crowded.join(sets.select("doc_id", "signature"), "doc_id")
+        signatures, _ = split_by_ids(sets.select("doc_id", "signature"), crowded)
+        members = crowded.join(signatures, "doc_id")
         members = members.join(groups.join(degrees, "doc_id"), "doc_id", "left")
         members = (work / f"{number}/crowded").store(members)
     return groups
