@@ -5,6 +5,7 @@ A span is a struct with `start` and `end`: places counted from 0, the end exclus
 
 from __future__ import annotations
 
+import codecs
 import operator
 import string
 
@@ -15,6 +16,10 @@ from regmill.functions.arrays import let, running
 
 REDACTED = "[REDACTED]"
 
+# Every code point has the same width in this encoding. Its decoder drops one leading mark.
+_FIXED_WIDTH, _CODE_POINT_BYTES = "UTF-32", 4
+_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
+
 
 def lower_ascii(text: Column) -> Column:
     """A-Z in lower case. Other letters stay as they are."""
@@ -58,12 +63,21 @@ def merged(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, marker: str = REDACTED) -> Column:
-    """The text with `marker` in place of each run of spans. Without spans it is unchanged."""
+    """The text with `marker` in place of each run of spans. Without spans it is unchanged.
+
+    A string is walked from its start for every slice. So the slices are taken from a copy of fixed
+    width, which keeps the work linear however many spans there are.
+    """
+
+    def around(given: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, size = start * _CODE_POINT_BYTES + 1, (end - start) * _CODE_POINT_BYTES
+            part = given["points"].substr(first, size)
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), _FIXED_WIDTH)
 
-    def around(cuts: Column) -> Column:
-        starts = F.array_prepend(cuts["end"], 0)
-        ends = F.array_append(cuts["start"], F.length(text))
-        kept = F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start))
-        return F.array_join(kept, marker)
+        starts = F.array_prepend(given["cuts"]["end"], 0)
+        ends = F.array_append(given["cuts"]["start"], F.length(text))
+        return F.array_join(F.zip_with(starts, ends, between), marker)
 
-    return F.when(F.size(spans) > 0, let(merged(spans), around)).otherwise(text)
+    given = F.struct(merged(spans).alias("cuts"), F.encode(text, _FIXED_WIDTH).alias("points"))
+    return F.when(F.size(spans) > 0, let(given, around)).otherwise(text)

@@ -50,3 +50,10 @@ def test_overlapping_spans_are_redacted_once(spark):
     layout = "text string, spans array<struct<start int, end int>>, expected string"
     rows = spark.createDataFrame([*cases, (None, [], None)], layout)
     assert rows.where(~redact(rows.text, rows.spans, "#").eqNullSafe(rows.expected)).isEmpty()
+
+
+def test_a_long_text_with_very_many_spans_keeps_everything_between_them(spark):
+    between = "\N{ZERO WIDTH NO-BREAK SPACE}é\U0001f600\x00\n"
+    rows = spark.createDataFrame([(f"{between}0123456789" * 100_000,)], "text string")
+    (redacted,) = rows.select(redact(rows.text, regex_matches(rows.text, "[0-9]+"), "#")).first()
+    assert redacted == f"{between}#" * 100_000
