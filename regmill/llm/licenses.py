@@ -2,8 +2,8 @@
 
 Every run of a few words in a text is joined to the places where it occurs in a template. Each hit
 votes for a diagonal: its place in the text minus its place in the template. A verbatim copy puts
-all its votes on one diagonal; added or missing words move the rest to a neighbouring one. The
-corpus is read once, and only the votes are shuffled.
+all its votes on one diagonal; added or missing words move the rest to a neighbouring one. Only
+votes and keys are shuffled, never a text.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from regmill.llm.frames import with_fields
 from regmill.llm.license_templates import TEMPLATES, Template
 from regmill.llm.spans import lower_ascii
+from regmill.operators.skew import lookup_join
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -31,15 +32,15 @@ def find_licenses(
     gram_words: int = 3,
     max_shift: int = 4,
 ) -> DataFrame:
-    """Each document's `doc_id`, `n_words` and `matches`, ordered by their start.
+    """Each row's `doc_id`, `n_words` and `matches`, ordered by their start.
 
     Words are runs of letters and digits, with A-Z in lower case. A match has `start` and `end` in
     words, the number of its `template`, that template's `label`, and a `score`: the words that
     agree, in order, as a share of the template or of the span, whichever is longer. Diagonals at
     most `max_shift` apart belong to one match, except for phrases, of which every place is a match.
 
-    Texts are read whole, and a null text has no words. Rows with the same id and text give one
-    row; a null id is an id like any other. Other columns are ignored.
+    Texts are read whole, and a null text has no words. Every row gives one result, whether it is
+    repeated or its id is null. Other columns are ignored.
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARACTERS} characters")
@@ -47,8 +48,8 @@ def find_licenses(
     shortest = wordings.agg(F.min(F.size("words"))).first()[0] or gram_words
     sizes = sorted({min(shortest, gram_words), gram_words})
     votes = _votes(documents, _template_grams(wordings, sizes), sizes)
-    # One shuffle by document serves all the steps that follow.
-    bands = _bands(votes.repartition("doc_id", "text_hash"), max_shift)
+    # Repeated rows vote once. Then one shuffle by document serves all the steps that follow.
+    bands = _bands(votes.distinct().repartition("doc_id", "text_hash"), max_shift)
     chained = with_fields(bands, _chain(F.col("votes")))
     span_words = F.col("end") - F.col("start")
     score = F.col("agreeing") / F.greatest(span_words, "template.n_words")
@@ -61,7 +62,14 @@ def find_licenses(
     )
     verified = F.when(F.isnotnull("template") & (score >= F.col("template.min_score")), match)
     matches = F.sort_array(F.collect_list(verified)).alias("matches")
-    return chained.groupBy(*_DOCUMENT).agg(matches).drop("text_hash")
+    key = F.struct("doc_id", "text_hash").alias("key")
+    found = chained.groupBy(*_DOCUMENT).agg(matches).select(key, "n_words", "matches")
+    rows = documents.select("doc_id", _text_hash()).select(key)
+    return lookup_join(rows, found, ["key"]).select("key.doc_id", "n_words", "matches")
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
 
 
 def _words(text: Column) -> Column:
@@ -100,11 +108,8 @@ def _template_grams(wordings: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 def _votes(documents: DataFrame, grams: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """A row per gram that a text shares with a template, and at least one row per text."""
-    text = F.col("text").cast("string")
-    worded = with_fields(
-        documents.select("doc_id", "text"),
-        F.struct(F.xxhash64(text).alias("text_hash"), _words(text).alias("words")),
-    )
+    words = _words(F.col("text").cast("string")).alias("words")
+    worded = with_fields(documents.select("doc_id", "text"), F.struct(_text_hash(), words))
     places = F.sequence(F.lit(0), F.greatest(F.size("words") - sizes[0], F.lit(0)))
     rolling = worded.withColumn("place", F.explode(places)).withColumn(
         "gram_hash", F.explode(F.array(*map(_gram_hash, sizes)))

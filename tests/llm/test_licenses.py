@@ -1,5 +1,7 @@
 """Diagonal voting on verbatim, edited and scattered wordings."""
 
+from collections import Counter
+
 import pytest
 
 from regmill.llm.license_templates import TEMPLATES, Template, phrase
@@ -48,6 +50,13 @@ def test_every_built_in_wording_is_recognised(spark):
         assert (1, number, 1.0) in [(match.start, match.template, match.score) for match in matches]
 
 
+def test_every_row_gets_its_own_result_whatever_its_id(spark):
+    cases = [(1, "cc by"), (1, "cc by"), (1, "x cc by cc by"), (None, "cc by"), (None, None)] * 2
+    found = find_licenses(table(spark, [{"doc_id": one, "text": text} for one, text in cases]))
+    counts = Counter((row.doc_id, row.n_words, len(row.matches)) for row in found.collect())
+    assert counts == {(1, 2, 1): 4, (1, 5, 2): 2, (None, 2, 1): 2, (None, 0, 0): 2}
+
+
 def test_no_templates_and_too_many(spark):
     assert matches_in(spark, ["cc by", None], []) == [[], []]
     with pytest.raises(ValueError):

@@ -169,7 +169,7 @@ def test_quality_verdicts(report, documents):
 
 def test_license_findings(report, documents):
     found = report("license_findings")
-    assert_agree(found, list({row["doc_id"]: plain.licenses(row) for row in documents}.values()))
+    assert_agree(found, list(map(plain.licenses, documents)))
     for row in found:
         assert set(row["base_labels"].split(",")) - {""} <= set(row["labels"].split(","))
         assert 0 <= row["score"] <= 1
