@@ -29,19 +29,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates, and one row if that id is repeated.
+    """Keep one row of each group of near duplicates, that with the least id.
 
-    Rows without an id cannot be traced through the later stages, and go too.
+    Unrelated texts under one id all stay. Rows without an id cannot be traced through the later
+    stages, and go.
     """
-    docs = docs.where(F.isnotnull("doc_id"))
-    verdicts = near_duplicates.group_near_duplicates(docs).groupBy("doc_id")
-    verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    exceptions = materialize(verdicts.where("NOT kept OR rows > 1"), "duplicates")
-    suspects, cleared = split_by_ids(docs, exceptions)
-    suspects = materialize(suspects, "suspects")
-    single = suspects.join(exceptions.select("doc_id"), "doc_id", "left_anti")
-    repeated = suspects.join(exceptions.where("kept").select("doc_id"), "doc_id", "left_semi")
-    return cleared.unionByName(single).unionByName(repeated.dropDuplicates(["doc_id"]))
+    return near_duplicates.without_near_duplicates(docs.where(F.isnotnull("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,13 +37,15 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns(fields).drop(holder)
 
 
-def split_by_ids(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `doc_id` may be one of `chosen`, and those whose id surely is not.
+def split_by_ids(
+    rows: DataFrame, chosen: DataFrame, id_column: str = "doc_id"
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may be one of `chosen`, and those whose id surely is not.
 
     A hashed bitmap of a fixed size decides, so an exact join has to shuffle only the first part.
     The more ids there are, the more other rows get into that part.
     """
-    hashed = F.xxhash64("doc_id")
+    hashed = F.xxhash64(id_column)
     cell = F.pmod(F.shiftright(hashed, 6), F.lit(ID_BITMAP_CELLS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     bitmap = chosen.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))

@@ -26,9 +26,9 @@ from regmill.llm.frames import per_text, split_by_ids, with_fields
 from regmill.llm.shingle_sets import MINHASHES, ShingleSets
 from regmill.llm.words import list_array, struct_array
 from regmill.operators.graph import connected_components
-from regmill.operators.skew import lookup_join
+from regmill.operators.skew import lookup_join, with_group_values
 from regmill.session import task_count
-from regmill.storage import Scratch
+from regmill.storage import Scratch, materialize
 
 # In a node, a long document weighs as much as several short ones.
 SHINGLES_PER_WEIGHT = 2_048
@@ -91,29 +91,65 @@ def group_near_duplicates(documents: DataFrame, search: ChosenPath = ChosenPath(
     Words are split at ASCII white space, with A-Z in lower case. The component is the least id that
     links lead to, and the document with that id is kept. A text with fewer words than a shingle is
     one shingle. A text without words, a null text and a row without an id link to nothing, and are
-    kept. Texts are compared whole. Repeated rows get the same result, and different texts under one
-    id may join their groups. Other columns are ignored.
+    kept. Texts are compared whole. Repeated rows get the same result, and sharing an id does not
+    link two texts. Other columns are ignored.
     """
+    component = F.col("first.doc_id")
+    return _grouped(documents, search).select(
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
+
+
+def without_near_duplicates(documents: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
+    """One row of each group of `group_near_duplicates`, with the least id and all its columns.
+
+    Of repeated rows one stays, and so does every row without an id. Unrelated texts under one id
+    all stay.
+    """
+    keys, is_first = ["doc_id", "row_hash"], F.col("first.row_hash") == F.col("row_hash")
+    verdicts = _grouped(documents, search).groupBy(*keys, is_first.alias("is_first")).count()
+    exceptions = materialize(verdicts.where("NOT is_first OR count > 1"), "duplicates")
+    suspects, cleared = split_by_ids(documents, exceptions)
+    suspects = suspects.select("doc_id", _row_hash(), F.struct("*").alias("row"))
+    suspects = materialize(suspects, "suspects")
+    single = lookup_join(suspects, exceptions, keys, "anti")
+    repeated = lookup_join(suspects, exceptions.where("is_first"), keys, "semi")
+    return cleared.union(single.union(repeated.dropDuplicates(keys)).select("row.*"))
+
+
+def _row_hash() -> Column:
+    """Tells apart the texts of one id."""
+    return F.xxhash64("doc_id", F.col("text").cast("string")).alias("row_hash")
+
+
+def _grouped(documents: DataFrame, search: ChosenPath) -> DataFrame:
+    """Each row's `doc_id`, `row_hash` and `n_shingles`, and the `first` row of its group."""
     scratch = Scratch.new(documents.sparkSession, "near-duplicates")
     work = scratch / "work"
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    texts = documents.select("doc_id", _row_hash(), F.col("text").cast("string").alias("text"))
     sketches = (work / "sketches").store(_sketches(texts, search.shingle_words))
     is_linkable = (F.col("n_shingles") > 0) & F.isnotnull("doc_id")
-    distinct = sketches.where(is_linkable).groupBy("fingerprint", "n_shingles", "signature")
-    sets = (work / "sets").store(distinct.agg(F.min("doc_id").alias("doc_id")))
-
-    groups = _linked_groups(sets, texts, search, work)
-    classes = sets.join(groups, "doc_id", "left").select(
-        "fingerprint", F.coalesce("group", "doc_id").alias("least_id")
+    linkable = sketches.where(is_linkable)
+    sets = linkable.groupBy("fingerprint", "n_shingles", "signature").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("row_hash", "doc_id").alias("row_hash")
     )
-    component = F.when(is_linkable, F.col("least_id")).otherwise(F.col("doc_id"))
-    result = lookup_join(sketches, classes, ["fingerprint"], "left").select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+    # The numbers are stored, so they stay the same when a task is run again.
+    sets = (work / "sets").store(sets.withColumn("member", F.monotonically_increasing_id()))
+
+    repeated = linkable.groupBy("row_hash").count().where("count > 1")
+    copies, others = split_by_ids(texts.drop("doc_id"), repeated, "row_hash")
+    groups = _linked_groups(sets, others.union(copies.distinct()), search, work)
+    own = F.struct("doc_id", "row_hash")
+    linked = with_group_values(sets.join(groups, "member"), ["group"], first=F.min(own))
+    classes = sets.join(linked.select("member", "first"), "member", "left").select(
+        "fingerprint", F.coalesce("first", own).alias("first")
     )
-    result = (scratch / "result").store(result)
+    first = F.when(is_linkable, F.col("first")).otherwise(own).alias("first")
+    result = lookup_join(sketches, classes, ["fingerprint"], "left")
+    result = (scratch / "result").store(result.select("doc_id", "row_hash", "n_shingles", first))
     work.discard()
     return result
 
@@ -135,18 +171,19 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
 def _linked_groups(
     sets: DataFrame, texts: DataFrame, search: ChosenPath, work: Scratch
 ) -> DataFrame:
-    """Each linked `doc_id` with the least id of its `group`."""
+    """Each linked `member` with the least of its `group`. Its `row_hash` finds its one text."""
     heaviest = max(search.leaf_weight // 4, 1)
     weight = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_WEIGHT), F.lit(heaviest))
     members = sets.select(
-        "doc_id",
+        "member",
+        "row_hash",
         "signature",
         weight.cast("int").alias("weight"),
         F.explode(F.sequence(F.lit(1), F.lit(search.trees))).alias("node"),
-        F.lit(None).cast(sets.schema["doc_id"].dataType).alias("group"),
+        F.lit(None).cast("long").alias("group"),
         F.lit(None).cast("long").alias("degree"),
     )
-    edges = sets.select(F.col("doc_id").alias("high"), F.col("doc_id").alias("low")).limit(0)
+    edges = sets.select(F.col("member").alias("high"), F.col("member").alias("low")).limit(0)
     for number in range(1, search.passes + 1):
         for _ in range(search.levels_per_pass):
             members = _children(members, search.children)
@@ -156,21 +193,21 @@ def _linked_groups(
         is_leaf = (F.col("outside") <= limit) | F.lit(number == search.passes)
         nodes = _open_nodes(members).withColumn("is_leaf", is_leaf)
         placed = (work / f"{number}/members").store(lookup_join(members, nodes, ["node"]))
-        candidates, _ = split_by_ids(texts, placed)
+        candidates, _ = split_by_ids(texts, placed, "row_hash")
         if number == 1:  # later passes need not read the whole corpus again
             texts = candidates = (work / "texts").store(candidates)
         links = _compare(_cells(placed, search.leaf_weight), candidates, search)
         links = (work / f"{number}/links").store(links)
-        found = links.where("doc_id != least_id").select("doc_id", "least_id")
-        groups = connected_components(edges.union(found).distinct()).toDF("doc_id", "group")
-        crowded = placed.where("NOT is_leaf").select("doc_id", "weight", "node")
+        found = links.where("member != least").select("member", "least")
+        groups = connected_components(edges.union(found).distinct()).toDF("member", "group")
+        crowded = placed.where("NOT is_leaf").select("member", "row_hash", "weight", "node")
         if crowded.isEmpty():
             break
-        edges = groups.where("doc_id != group").toDF("high", "low")
-        degrees = links.groupBy("doc_id").agg(F.sum("degree").alias("degree"))
-        signatures, _ = split_by_ids(sets.select("doc_id", "signature"), crowded)
-        members = crowded.join(signatures, "doc_id")
-        members = members.join(groups.join(degrees, "doc_id"), "doc_id", "left")
+        edges = groups.where("member != group").toDF("high", "low")
+        degrees = links.groupBy("member").agg(F.sum("degree").alias("degree"))
+        signatures, _ = split_by_ids(sets.select("member", "signature"), crowded, "member")
+        members = crowded.join(signatures, "member")
+        members = members.join(groups.join(degrees, "member"), "member", "left")
         members = (work / f"{number}/crowded").store(members)
     return groups
 
@@ -192,9 +229,9 @@ def _open_nodes(members: DataFrame) -> DataFrame:
     its least member, and the `hub` the member of the main group with the most links so far.
     """
     nodes = members.groupBy("node").agg(
-        F.sum("weight").alias("total"), F.min("doc_id").alias("anchor"), F.count("*").alias("size")
+        F.sum("weight").alias("total"), F.min("member").alias("anchor"), F.count("*").alias("size")
     )
-    hub = F.max(F.struct("degree", "doc_id"))["doc_id"].alias("hub")
+    hub = F.max(F.struct("degree", "member"))["member"].alias("hub")
     main_groups = (
         members.where(F.isnotnull("group"))
         .groupBy("node", F.col("group").alias("main_group"))
@@ -226,29 +263,29 @@ def _cells(placed: DataFrame, leaf_weight: int) -> DataFrame:
     def every(how_many: str) -> Column:
         return F.sequence(F.lit(0), F.col(how_many) - 1)
 
-    is_leaf, doc_id = F.col("is_leaf"), F.col("doc_id")
+    is_leaf, member = F.col("is_leaf"), F.col("member")
     slices = F.pow(2, F.ceil(F.log2(F.ceil(F.col("total") / leaf_weight))))
     blocks = F.when(is_leaf, F.ceil(F.col("outside") / leaf_weight)).otherwise(1)
     is_outside = F.coalesce(F.col("group") != F.col("main_group"), F.lit(True))
-    is_guest = F.when(is_leaf, is_outside).otherwise(doc_id.isin(F.col("anchor"), F.col("hub")))
-    own_block = F.pmod(F.hash(doc_id, "anchor"), F.col("blocks"))
-    own_slice = F.pmod(F.hash("anchor", doc_id), F.col("slices"))
+    is_guest = F.when(is_leaf, is_outside).otherwise(member.isin(F.col("anchor"), F.col("hub")))
+    own_block = F.pmod(F.hash(member, "anchor"), F.col("blocks"))
+    own_slice = F.pmod(F.hash("anchor", member), F.col("slices"))
     at_home = F.transform(every("blocks"), lambda block: cell(block, own_slice))
     visiting = F.transform(every("slices"), lambda part: cell(own_block, part))
     cells = F.when(is_guest, F.concat(at_home, visiting)).otherwise(at_home)
     return (
         placed.withColumns({"slices": slices.cast("int"), "blocks": blocks.cast("int")})
-        .select("anchor", "slices", F.inline(cells), "doc_id", "node")
-        .groupBy(*_CELL, "doc_id")
+        .select("anchor", "slices", F.inline(cells), "member", "row_hash", "node")
+        .groupBy(*_CELL, "member", "row_hash")
         .agg(F.collect_set("node").alias("nodes"))
     )
 
 
 def _compare(cells: DataFrame, texts: DataFrame, search: ChosenPath) -> DataFrame:
-    """Each `doc_id` with links in a cell: its `degree`, and the `least_id` that they reach."""
+    """Each `member` with links in a cell: its `degree`, and the `least` that they reach."""
 
     def link(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("doc_id")
+        cell = cell.sort_by("member")
         sets = ShingleSets.of(cell["text"].combine_chunks(), search.shingle_words)
         least, degrees = np.arange(len(cell)), np.zeros(len(cell), np.int64)
         for members in _distinct_nodes(cell["nodes"].to_pylist(), sets.sizes()):
@@ -256,14 +293,12 @@ def _compare(cells: DataFrame, texts: DataFrame, search: ChosenPath) -> DataFram
                 similar = sets.similar(members, search.min_percent)
                 degrees[members] += similar.sum(axis=1) - 1
                 least = _joined(least, *(members[side] for side in np.nonzero(similar)))
-        ids = cell["doc_id"]
-        links = pa.table({"doc_id": ids, "least_id": ids.take(least), "degree": degrees})
+        ids = cell["member"]
+        links = pa.table({"member": ids, "least": ids.take(least), "degree": degrees})
         return links.filter(degrees > 0)
 
-    id_type = texts.dtypes[0][1]
-    filled = cells.join(texts, "doc_id").repartition(task_count(texts.sparkSession), *_CELL)
-    layout = f"doc_id {id_type}, least_id {id_type}, degree long"
-    return filled.groupBy(*_CELL).applyInArrow(link, layout)
+    filled = cells.join(texts, "row_hash").repartition(task_count(texts.sparkSession), *_CELL)
+    return filled.groupBy(*_CELL).applyInArrow(link, "member long, least long, degree long")
 
 
 def _distinct_nodes(nodes_of_rows: list[list[int]], sizes: np.ndarray) -> list[np.ndarray]:

@@ -1,12 +1,13 @@
 """The chosen-path join against an exhaustive one."""
 
+from collections import Counter
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from regmill.llm import near_duplicates
-from regmill.llm.near_duplicates import ChosenPath, group_near_duplicates
+from regmill.llm.near_duplicates import ChosenPath, group_near_duplicates, without_near_duplicates
 from tests.compare import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpus import numbered, prose, table, with_odd_rows
@@ -64,6 +65,37 @@ def test_a_large_group_of_near_copies_costs_linear_work_in_small_cells(spark, mo
     assert max(cell_sizes) <= 2 * 32 and sum(cell_sizes) <= 6 * 3_000
 
 
+def test_a_very_common_id_or_row_fills_no_cell(spark, monkeypatch):
+    random, cell_sizes, compare = Random(4), [], near_duplicates._compare
+
+    def watched(cells, texts, search):
+        counted = cells.join(texts, "row_hash").groupBy(*near_duplicates._CELL).count()
+        cell_sizes.extend(row["count"] for row in counted.collect())
+        return compare(cells, texts, search)
+
+    monkeypatch.setattr(near_duplicates, "_compare", watched)
+    repeated, unrelated = prose(random, 200), [prose(random, 200) for _ in range(1_000)]
+    rows = [(1, repeated)] * 5_000 + [(2, text) for text in unrelated]
+    rows += [(3, edited(repeated, random, 1)), (0, edited(unrelated[0], random, 1))]
+    documents = table(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
+    counts = group_near_duplicates(documents).groupBy("doc_id", "component_id").count()
+    assert sorted(counts.collect()) == [(0, 0, 1), (1, 1, 5_000), (2, 0, 1), (2, 2, 999), (3, 1, 1)]
+    assert max(cell_sizes) == 2
+
+
+def test_one_row_of_each_group_stays_whatever_ids_are_shared(spark):
+    random = Random(5)
+    one, other, third = (prose(random, 200) for _ in range(3))
+    rows = [(1, one), (1, one), (1, other), (2, one), (2, third), (2, edited(third, random, 1))]
+    rows += [(3, None), (3, None), (4, ""), (None, one), (None, one)]
+    documents = table(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
+    kept = without_near_duplicates(documents)
+    assert kept.dtypes == documents.dtypes
+    found = Counter(map(tuple, kept.select("doc_id", "text").collect()))
+    certain = Counter([(1, one), (1, other), (3, None), (4, ""), (None, one), (None, one)])
+    assert found in (certain + Counter([rows[4]]), certain + Counter([rows[5]]))
+
+
 def test_more_trees_are_grown_for_a_higher_recall():
     assert ChosenPath(
         min_percent=100
