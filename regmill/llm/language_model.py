@@ -35,6 +35,7 @@ from regmill.storage import materialize
 
 END = ""  # the end token, which no word can equal
 ADDED_COUNT = 0.5
+FREQUENT_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -84,14 +85,15 @@ def score_documents(
     """Each row's `doc_id`, `n_tokens`, `n_known` (those seen in training) and two log10 scores.
 
     `score` is the text's probability, summed over all segmentations. `base_score` takes each token
-    by its training count plus ADDED_COUNT. The counts of the `frequent_words` commonest words,
-    which would be hot keys, are sent to every task. All other words are joined to their counts, so
-    that number changes no result.
+    by its training count plus ADDED_COUNT. The counts of the `frequent_words` commonest words of up
+    to FREQUENT_WORD_BYTES, which would be hot keys, are sent to every task. All other words are
+    joined to their counts, so neither number changes a result.
 
     Texts are scored whole, and a null text like an empty one. Every row gives one result, whether
     its id is repeated or null. Other columns are ignored.
     """
-    top = model.token_counts.orderBy(F.desc("count"), "token").limit(frequent_words).toArrow()
+    short = model.token_counts.where(F.octet_length("token") <= FREQUENT_WORD_BYTES)
+    top = short.orderBy(F.desc("count"), "token").limit(frequent_words).toArrow()
     scorer = _Scorer(model, top["token"].combine_chunks(), top["count"].to_numpy())
     scored = with_fields(documents.select("doc_id", "text"), per_text(scorer.score, _Scorer.LAYOUT))
     # The row numbers are stored, so they stay the same when a task is run again.

@@ -2,12 +2,16 @@
 
 See Kudo, "Subword Regularization" (2018). A word is spelled as a space and its UTF-8 bytes. Every
 single byte is a piece, so that each word has at least one segmentation.
+
+Between two bytes that stand side by side in no piece, every segmentation has a cut. So a word's
+probability is the product over its segments between such places, and a long text without spaces
+becomes many short lattices that are worked through together.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -30,30 +34,34 @@ class Vocabulary:
     """Pieces in a trie, with their `probabilities`.
 
     State 0 is the root. `arcs` holds state * 256 + byte in ascending order, and arc `i` leads to
-    `targets[i]`. `piece_of_state` is -1 where no piece ends.
+    `targets[i]`. `piece_of_state` is -1 where no piece ends. `is_joined[a, b]` says whether any
+    piece has byte `b` right after byte `a`.
     """
 
     arcs: np.ndarray
     targets: np.ndarray
     piece_of_state: np.ndarray
     probabilities: np.ndarray
+    is_joined: np.ndarray
 
     @staticmethod
     def of(weights: Mapping[bytes, float]) -> Vocabulary:
         """Pieces in proportion to `weights`. Missing single bytes get the least weight."""
         least = min(weights.values(), default=1.0)
         weights = {bytes([byte]): least for byte in range(256)} | dict(weights)
-        target_of_arc, ends = {}, []
+        target_of_arc, ends, is_joined = {}, [], np.zeros((256, 256), bool)
         for piece in weights:
             state = 0
             for byte in piece:
                 state = target_of_arc.setdefault(state << 8 | byte, len(target_of_arc) + 1)
             ends.append(state)
+            for pair in pairwise(piece):
+                is_joined[pair] = True
         piece_of_state = np.full(len(target_of_arc) + 1, -1)
         piece_of_state[ends] = np.arange(len(ends))
         arcs, targets = np.array(sorted(target_of_arc.items())).T.copy()
         shares = np.array(list(weights.values()), float)
-        return Vocabulary(arcs, targets, piece_of_state, shares / shares.sum())
+        return Vocabulary(arcs, targets, piece_of_state, shares / shares.sum(), is_joined)
 
     @staticmethod
     def from_sentencepiece(path: str | Path) -> Vocabulary:
@@ -75,10 +83,9 @@ class Vocabulary:
 
     def log_marginals(self, words: pa.Array, log_weights: np.ndarray) -> np.ndarray:
         """Each word's natural log probability, where `log_weights` are those of the pieces."""
-        totals = np.empty(len(words))
-        for block in blocks(words, LATTICE_BYTES):
-            lattice = _Lattice(self, words[block])
-            totals[block] = lattice.forward(log_weights)[lattice.last_nodes]
+        totals = np.zeros(len(words))
+        for lattice, owners in self._lattices(words):
+            np.add.at(totals, owners, lattice.forward(log_weights)[lattice.last_nodes])
         return totals
 
     def expected_counts(
@@ -86,21 +93,35 @@ class Vocabulary:
     ) -> np.ndarray:
         """How often each piece is expected in words that occur `counts` times."""
         expected = np.zeros(len(log_weights))
-        for block in blocks(words, LATTICE_BYTES):
-            expected += _Lattice(self, words[block]).expected_counts(counts[block], log_weights)
+        for lattice, owners in self._lattices(words):
+            expected += lattice.expected_counts(counts[owners], log_weights)
         return expected
 
+    def _lattices(self, words: pa.Array) -> Iterator[tuple[_Lattice, np.ndarray]]:
+        """Lattices over all segments of the words, with the number of each segment's word."""
+        for block in blocks(words):
+            spelled = Texts.of(pc.binary_join_element_wise("", words[block].cast(pa.string()), " "))
+            is_cut = np.ones(len(spelled.data) + 1, bool)
+            is_cut[1:-1] = ~self.is_joined[spelled.data[:-1], spelled.data[1:]]
+            is_cut[spelled.bounds] = True
+            cuts = np.flatnonzero(is_cut)
+            owners = block.start + spelled.cut(cuts[:-1], cuts[1:]).owners()
+            buffers = [None, pa.py_buffer(cuts), pa.py_buffer(spelled.data)]
+            segments = pa.Array.from_buffers(pa.large_binary(), len(owners), buffers)
+            for part in blocks(segments, LATTICE_BYTES):
+                yield _Lattice(self, segments[part]), owners[part]
+
 
 class _Lattice:
-    """A node before and after each byte of each word, and an edge wherever a piece fits.
+    """A node before and after each byte of each segment, and an edge wherever a piece fits.
 
-    The edges are grouped into `levels` by how far into their word they end, so that one step of a
-    recursion serves all words.
+    The edges are grouped into `levels` by how far into their segment they end, so that one step of
+    a recursion serves all segments.
     """
 
-    def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
-        spelled = Texts.of(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
-        owners = np.repeat(np.arange(len(words)), np.diff(spelled.bounds))
+    def __init__(self, vocabulary: Vocabulary, segments: pa.Array) -> None:
+        spelled = Texts.of(segments)
+        owners = np.repeat(np.arange(len(segments)), np.diff(spelled.bounds))
         starts, ends, pieces = _occurrences(vocabulary, spelled.data, spelled.bounds[1:][owners])
         owners = owners[starts]
         depths = ends - spelled.bounds[owners]
@@ -108,8 +129,8 @@ class _Lattice:
         self.sources, self.targets = (starts + owners)[order], (ends + owners)[order]
         self.pieces = pieces[order]
         self.levels = np.bincount(depths).cumsum().tolist()
-        self.first_nodes = spelled.bounds[:-1] + np.arange(len(words))
-        self.last_nodes = spelled.bounds[1:] + np.arange(len(words))
+        self.first_nodes = spelled.bounds[:-1] + np.arange(len(segments))
+        self.last_nodes = spelled.bounds[1:] + np.arange(len(segments))
 
     def forward(self, log_weights: np.ndarray) -> np.ndarray:
         """For each node, the log of the total weight of all paths that reach it."""

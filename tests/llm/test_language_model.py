@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from regmill.llm.language_model import fit_language_model, score_documents
-from regmill.llm.lattice import Vocabulary
+from regmill.llm.language_model import FREQUENT_WORD_BYTES, fit_language_model, score_documents
+from regmill.llm.lattice import LATTICE_BYTES, Vocabulary
 from regmill.llm.tokenizing import tokenizer_file
 from tests.compare import assert_same_rows, records
 from tests.llm import plain
@@ -47,6 +47,26 @@ def test_forward_and_backward_sum_over_all_segmentations():
     assert VOCABULARY.expected_counts(pa.array(words), counts, log_weights) == pytest.approx(uses)
 
 
+def test_a_very_long_word_is_scored_in_shallow_lattices_of_bounded_size():
+    log_weights, repeats = np.log(VOCABULARY.probabilities), 400_000
+    once, twice = (
+        math.log(sum(weight for _, weight in weighted_paths("ébab?" * n, log_weights)))
+        for n in (1, 2)
+    )
+    words = pa.array(["ébab?", "ébab?" * repeats, "ébab?" * 2])
+    expected = [once, once + (repeats - 1) * (twice - once), twice]
+    assert VOCABULARY.log_marginals(words, log_weights) == pytest.approx(expected, rel=1e-9)
+    for lattice, _ in VOCABULARY._lattices(words):
+        assert len(lattice.levels) <= 4 and lattice.last_nodes[-1] <= 2 * LATTICE_BYTES
+
+
+def test_words_too_long_to_be_broadcast_are_still_known(spark):
+    rows = numbered([f"{'ab' * FREQUENT_WORD_BYTES} a"] * 3)
+    model = fit_language_model(table(spark, rows), VOCABULARY, passes=0)
+    found = score_documents(table(spark, rows), model).drop("score")
+    assert_same_rows(found, plain.word_scores(rows, rows))
+
+
 @pytest.mark.parametrize("frequent_words", [0, 3, 1_000])
 def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, frequent_words):
     rows = numbered(["ab ab a\tbab", "AB é", None, "abab a a", "new ab", "ab ab a\tbab", "bab"])
