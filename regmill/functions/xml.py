@@ -20,6 +20,11 @@ from regmill.storage import Scratch
 
 CORRUPT_FIELD = "_corrupt_record"
 
+# Text is in local names already unless it holds one of these. Most rows do not: their only colons
+# stand in times, before a digit.
+_DECLARATION, _COMMENT, _PREFIX_OR_INSTRUCTION = "xmlns", "<!--", "[:?][^0-9 ]"
+NOT_LOCAL = f"{_DECLARATION}|{_COMMENT}|{_PREFIX_OR_INSTRUCTION}"
+
 _READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
@@ -32,6 +37,8 @@ _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _VERBATIM = rf"((?:<!\[CDATA\[.*?\]\]>|>)[^<]*+|{_QUOTED})"
 _REMARK = r"(?:<!--.*?-->|<\?.*?\?>)([^<]*+)"
 _PREFIX = r"""(?<=[<\s/])[^\s<>/:="']++:"""
+# From the end of one tag through the name of the next in one match, which is the usual step.
+_NEXT_NAME = rf"""(>[^<]*+</?+)(?![!?])(?:{_PREFIX})?+([^\s<>/"']*+)"""
 _HOUR_24 = "T24:00:00"
 
 
@@ -48,13 +55,20 @@ def each_value(function: Callable[..., object], result: str, *columns: Column |
     return F.arrow_udf(apply, spark_type)(*columns)
 
 
-def local_names(xml: Column) -> Column:
-    """Well-formed `xml` without prefixes, namespace declarations, comments and instructions."""
-    pattern = rf"(?s){_VERBATIM}|{_REMARK}|\s++(?:{NOT_CONTENT})\s*=\s*{_QUOTED}|{_PREFIX}"
+def local_names(xml: Column, needs_work: Column | None = None) -> Column:
+    """Well-formed `xml` without prefixes, namespace declarations, comments and instructions.
+
+    A caller who knows whether NOT_LOCAL occurs in the text passes that as `needs_work`, which
+    saves searching every row for it.
+    """
+    declaration = rf"\s++(?:{NOT_CONTENT})\s*=\s*{_QUOTED}"
+    pattern = f"(?s){_NEXT_NAME}|{_VERBATIM}|{_REMARK}|{declaration}|{_PREFIX}"
     xml = F.ltrim(xml, F.lit("\ufeff"))
-    # Most rows have none of these: their only colons stand in times, before a digit.
-    needs_work = xml.contains("xmlns") | xml.contains("<!--") | xml.rlike("[:?][^0-9 ]")
-    return F.when(needs_work, F.regexp_replace(xml, pattern, "$1$2")).otherwise(xml)
+    if needs_work is None:
+        needs_work = (
+            xml.contains(_DECLARATION) | xml.contains(_COMMENT) | xml.rlike(_PREFIX_OR_INSTRUCTION)
+        )
+    return F.when(needs_work, F.regexp_replace(xml, pattern, "$1$2$3$4")).otherwise(xml)
 
 
 def exact_names(xml: Column, schema: StructType) -> Column:

@@ -2,7 +2,8 @@
 
 Spark's validator only tells valid from invalid. Here one walk over a record lists its values and
 notes the elements that are out of place. The XSD's simple types become a constant table of facets,
-against which Spark expressions check each value.
+against which Spark expressions check each value. Nearly all values of a rejected record are sound,
+so the walk leaves out the codes, texts and dates that plainly are.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ EXPLANATIONS = {
 LAYOUT_VIOLATIONS = ("order", "text")
 
 _REMEMBERED_LAYOUTS = 20_000
+# Letters, digits, classes of them and counts, which mean the same in every kind of pattern.
+_PLAIN_PATTERN = r"(?a)(?:(?:\w|\[(?:\w(?:-\w)?)+\])(?:\{\d+(?:,\d+)?\})?)+"
+_PLAIN_TYPES = ("string", "boolean", "date", "dateTime", "time")
 _NODES = "array<struct<path string, violation string, value string, rule_no int>>"
 _RULES = """array<struct<
     base string, patterns array<string>, enumeration array<string>,
@@ -103,11 +107,14 @@ def explain_violations(violations: str) -> Column:
 
 
 class _Walk:
-    """Lists the values of a record with their rule numbers, and its misplaced elements."""
+    """Lists a record's doubtful values with their rule numbers, and its misplaced elements."""
 
     def __init__(self, root: Declaration, rule_of_path: dict[str, int]):
         self._declarations = dict(root.walk())
         self._rule_of_path = rule_of_path
+        self._sound_values = {
+            path: _sound_values(self._declarations[path].text) for path in rule_of_path
+        }
         self._sound_layouts: set[tuple[str, ...]] = set()
 
     def examine(self, text: str) -> tuple[str | None, list[tuple] | None]:
@@ -123,15 +130,18 @@ class _Walk:
             declaration = self._declarations.get(path)
             if declaration is None or declaration.is_open:
                 continue
-            text = own_text(element)
+            text = own_text(element) if len(element) else element.text or ""
             if declaration.text:
-                nodes.append((path, None, text, self._rule_of_path[path]))
+                if not self._sound_values[path].fullmatch(text):
+                    nodes.append((path, None, text, self._rule_of_path[path]))
             elif text.strip(XML_SPACE):
                 nodes.append((path, "text", None, None))
             for name, value in element.items():
                 ET.SubElement(element, ATTRIBUTE_PREFIX + name).text = value
-            names = [member.tag for member in element]
-            pending += [(f"{path}.{member.tag}", member) for member in element]
+            if not (members := element[:]) and not (declaration.members or declaration.choices):
+                continue
+            names = [member.tag for member in members]
+            pending += [(f"{path}.{member.tag}", member) for member in members]
             if (path, *names) not in self._sound_layouts:
                 nodes += self._check_layout(path, declaration, names)
         return nodes
@@ -162,6 +172,23 @@ def _misplaced(declaration: Declaration, names: Sequence[str]) -> Iterator[tuple
             yield f".{name}", "order"
 
 
+def _sound_values(text: SimpleType) -> re.Pattern[str]:
+    """A pattern that only sound values match, and none at all if the type has intricate rules."""
+    lengths = {"length": ".{%d}", "minLength": ".{%d,}", "maxLength": ".{0,%d}"}
+    is_plain = (
+        text.base in _PLAIN_TYPES
+        and all(name in lengths and 0 <= int(size) < 2**31 for name, size in text.facets.items())
+        and all(re.fullmatch(_PLAIN_PATTERN, pattern) for pattern in text.patterns)
+    )
+    if not is_plain:
+        return re.compile("(?!)")
+    forms = [*text.patterns, *(lengths[name] % int(size) for name, size in text.facets.items())]
+    if text.enumeration:
+        forms.append("|".join(map(re.escape, text.enumeration)))
+    facets = "".join(rf"(?=(?:{form})\Z)" for form in forms)
+    return re.compile(facets + LEXICAL_FORMS.get(text.base, ".*"), re.DOTALL)
+
+
 def _rule_json(text: SimpleType) -> str:
     def number(*names: str) -> int | None:
         return next((int(text.facets[name]) for name in names if name in text.facets), None)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regmill.functions.dates import utc_date
-from regmill.functions.xml import local_names
+from regmill.functions.xml import NOT_LOCAL, local_names
 from regmill.operators.frames import spread
 from regmill.operators.xml_records import INVALID, with_lenient_payload, with_payload, with_verdict
 from regmill.plans.table import PAYLOAD, TablePlan
@@ -57,9 +57,9 @@ def raw(
     A good row has its typed `payload`; a bad one has its text in `corrupted_record` instead. The
     row that ends a broken file has FILE_FAULT, with the reason and the byte offset.
     """
-    elements = scan_rows(files, root, row_tag, scratch=scratch)
+    elements = scan_rows(files, root, row_tag, scratch=scratch, searches={"not_local": NOT_LOCAL})
     text = F.col("xml")
-    document = F.when(F.isnull("fault"), local_names(text))
+    document = F.when(F.isnull("fault"), local_names(text, F.col("not_local")))
     if xsd is None:
         typed = with_lenient_payload(elements, text, document, row_type, row_tag)
     else:

@@ -16,14 +16,15 @@ and a task never holds more of it than one block and the rows of one Arrow batch
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from regmill.functions.xml import each_value
 from regmill.session import task_count
@@ -47,6 +48,7 @@ def scan_rows(
     row_tag: str,
     split_bytes: int = SPLIT_BYTES,
     scratch: Scratch | None = None,
+    searches: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per outermost `row_tag` element, plus one for each file that is not well-formed.
 
@@ -54,8 +56,11 @@ def scan_rows(
     columns are kept, and three are added: `xml`, the text as written; `row_no`, the 0-based place
     in the file; and `fault`, which is set only in the extra row that ends a broken file. A file
     that cannot be read fails the scan. `scratch` holds the parts of large files meanwhile.
+
+    Each name in `searches` adds a column that says whether its RE2 pattern occurs in `xml`.
+    Searching the batches as they are read costs far less than `rlike` on the rows afterwards.
     """
-    spark = files.sparkSession
+    spark, searches = files.sparkSession, searches or {}
     reader = _Reader(root, (scratch or Scratch.new(spark, "scan")).uri, row_tag)
     packed = files.select(F.struct("*").alias("file"))
     is_large = F.col("file.size_bytes") > split_bytes
@@ -69,10 +74,14 @@ def scan_rows(
             for rows in _in_batches(reader.rows_of(batch)):
                 *columns, places = zip(*rows)
                 found = pa.record_batch(list(map(list, columns)), schema=added_fields)
+                for name, pattern in searches.items():
+                    occurs = pc.match_substring_regex(found["xml"], pattern)
+                    found = found.append_column(name, occurs)
                 yield found.add_column(0, "file", batch["file"].take(list(places)))
 
-    rows = _deal_out(work).mapInArrow(read_parts, StructType([*packed.schema, *added]))
-    return rows.select("file.*", *added.names)
+    flags = [StructField(name, BooleanType()) for name in searches]
+    rows = _deal_out(work).mapInArrow(read_parts, StructType([*packed.schema, *added, *flags]))
+    return rows.select("file.*", *added.names, *searches)
 
 
 def _deal_out(work: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from regmill.queries.directory import all_queries
 from regmill.queries.inputs import current_release
 from regmill.schemas.paths import leaves
 from regmill.settings import EMIR, MIFIR
+from regmill.sources.landing import ARRIVAL_SCHEMA
 from regmill.sources.tables import read_table
+from tests.demo_regime import RELEASE
 
 CONFIGURATION = ("schema_files", "regime_settings", "field_map")
 
@@ -77,6 +79,13 @@ def test_child_tables_read_their_parent_once_and_do_not_shuffle(spark, data_dir,
         assert read < 45 and "Exchange" not in plan
 
 
+def test_raw_rows_are_searched_for_namespaces_only_in_the_scan(spark, folder, plan_of):
+    files = spark.createDataFrame([], ARRIVAL_SCHEMA)
+    plan = plan_of(bronze.raw(files, folder.uri, "Pmt", RELEASE.row_type, RELEASE.row_xsd))
+    assert "regexp_replace" in plan and "rowValidationXSDPath" in plan
+    assert "RLIKE" not in plan
+
+
 def python_steps(plan):
     return len(re.findall(r"^\(\d+\) \w*(?:Python|Arrow|Pandas)", plan, re.MULTILINE))
 

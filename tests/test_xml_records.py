@@ -20,6 +20,7 @@ from regmill.operators.xsd_rules import with_violations
 from regmill.storage import materialize
 from tests.compare import records
 from tests.demo_regime import RELEASE
+from tests.demo_regime import xsd as as_xsd
 from tests.sessions import configured
 
 
@@ -78,6 +79,34 @@ def test_every_kind_of_violation_is_found(spark):
         assert reported == expected, text
 
 
+def test_only_doubtful_values_are_checked_against_the_facets(spark, monkeypatch):
+    monkeypatch.setattr("regmill.operators.xsd_rules._violations_sql", lambda nodes, rules: nodes)
+    days = "<On>2024-02-29</On><On>2023-02-29</On>"
+    text = payment(f'<Amt Ccy="EUR">1</Amt>{days}<By><Self>true</Self></By>')
+    found = by_text(spark, [text], lambda r: with_violations(r, F.col("xml"), RELEASE.row_xsd))
+    assert [node["value"] for node in found[text]["violations"]] == ["A1", "1", "2023-02-29"]
+
+
+def test_a_plain_value_must_meet_all_its_facets(spark):
+    codes = "".join(f'<s:enumeration value="{code}"/>' for code in ("A", "AB", "ABCD", "ab"))
+    schema = as_xsd(f"""<s:element name="V"><s:simpleType><s:restriction base="s:string">{codes}
+        <s:pattern value="[A-Z]{{1,4}}"/><s:minLength value="2"/><s:maxLength value="3"/>
+        </s:restriction></s:simpleType></s:element>""")
+    cases = {
+        "<V>AB</V>": [],
+        "<V>A</V>": ["length"],
+        "<V>ABCD</V>": ["length"],
+        "<V>ab</V>": ["pattern"],
+        "<V>ABC</V>": ["enumeration"],
+        "<V>AB\n</V>": ["pattern", "enumeration"],
+        "<V>A<X/>B</V>": ["unknown"],
+        "<V x=''>AB</V>": ["unknown"],
+    }
+    found = by_text(spark, cases, lambda rows: with_violations(rows, F.col("xml"), schema))
+    kinds = {text: [one["violation"] for one in row["violations"]] for text, row in found.items()}
+    assert kinds == cases
+
+
 def test_verdicts_agree_with_the_violations_and_never_fail(spark):
     others = {
         None: "input is null",

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from regmill.functions.xml import NOT_LOCAL, local_names
 from regmill.sources import row_boundaries
 from regmill.sources.files import FileTree
 from regmill.sources.landing import FileArea
@@ -131,6 +132,24 @@ def test_a_large_file_is_read_about_once(spark, landing, monkeypatch):
     assert len(text) <= bytes_read.value <= 1.03 * len(text)
 
 
+@pytest.mark.parametrize("split_bytes", [40, 10_000])
+def test_the_scan_tells_which_rows_are_not_in_local_names(landing, split_bytes):
+    cases = {
+        "<Tx>10:00 or: é? </Tx>": "<Tx>10:00 or: é? </Tx>",
+        "<p:Tx><p:A p:k='p:v'>a/p:b</p:A><p:B/><p:q:C/></p:Tx>": (
+            "<Tx><A k='p:v'>a/p:b</A><B/><q:C/></Tx>"
+        ),
+        "<Tx><A\nxmlns='u'/></Tx>": "<Tx><A/></Tx>",
+        "<Tx>a<!--<p:A>-->b</Tx>": "<Tx>ab</Tx>",
+        "<Tx><?note?><é:A><![CDATA[<p:A>]]></é:A></Tx>": "<Tx><A><![CDATA[<p:A>]]></A></Tx>",
+    }
+    files = landing({"a.xml": document(cases)})
+    rows = scan_rows(*files, "Tx", split_bytes, searches={"found": NOT_LOCAL})
+    local = rows.select("xml", "found", local_names(F.col("xml"), F.col("found")))
+    expected = [(text, text != wanted, wanted) for text, wanted in cases.items()]
+    assert sorted(local.collect()) == sorted(expected)
+
+
 def test_a_file_that_cannot_be_read_fails_the_scan(landing):
     listing, root = landing({"a.xml": document(PIECES)})
     with pytest.raises(PythonException, match="gone.xml"):
